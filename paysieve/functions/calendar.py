@@ -21,6 +21,7 @@ def instant(moment: datetime | None = None) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from `start` to `end`."""
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
@@ -40,6 +41,7 @@ def days_truncated(start: Column, end: Column) -> Column:
 
 
 def month_start(moment: Column) -> Column:
+    """The first instant of the month."""
     return F.trunc(moment.cast("date"), "month").cast("timestamp_ntz")
 
 

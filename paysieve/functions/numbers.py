@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+# A value strictly more than this many standard deviations above the mean is unusual.
+UNUSUAL_SIGMAS = 3
+
+
+def as_written(number: float) -> Fraction:
+    """The decimal that a float stands for, so that arithmetic on 0.1 or 0.99 is exact."""
+    return Fraction(repr(number))
 
 
 def indicator(condition: Column) -> Column:
@@ -19,6 +28,7 @@ def fraction(part: Column, whole: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
+    """`fraction` in percent."""
     return fraction(part * 100, whole)
 
 

@@ -12,14 +12,19 @@ MEDIUM_RISK_ABOVE = 0.3
 FRAUD_ABOVE = 0.5
 HIGH_RISK_ABOVE = 0.6
 
+# How reports spell the labels 0 and 1.
+CLASS_NAMES = ("Normal", "Fraud")
+
 
 def fraud_predicted(probability: Column) -> Column:
+    """1 where fraud is more likely than not."""
     return indicator(probability > FRAUD_ABOVE)
 
 
 def risk_band(probability: Column) -> Column:
     """'High', 'Medium' or, for everything else, 'Low'."""
-    return F.when(probability > HIGH_RISK_ABOVE, "High").when(probability > MEDIUM_RISK_ABOVE, "Medium").otherwise("Low")
+    is_high, is_medium = probability > HIGH_RISK_ABOVE, probability > MEDIUM_RISK_ABOVE
+    return F.when(is_high, "High").when(is_medium, "Medium").otherwise("Low")
 
 
 def risk_level(probability: Column) -> Column:

@@ -5,8 +5,8 @@ Amounts keep the type they arrive in, so decimal amounts add up exactly in every
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.calendar import days_floored, instant
-from paysieve.functions.numbers import DEFAULT_SEED, indicator
+from paysieve.functions.numbers import DEFAULT_SEED, as_written, indicator
 from paysieve.operators.isolation import IsolationForest, Range, within_ranges
 from paysieve.operators.keys import first_per_key
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.schemas import AMOUNT, COMPANY_FLAGS, REGISTERED
-from paysieve.scratch import Workspace
+from paysieve.scratch import Workspace, materialize
 from paysieve.session import concurrently
 
 NO_PROMOTION = "No Promotion"
@@ -69,14 +69,18 @@ class Fences(NamedTuple):
 
     @classmethod
     def around(cls, q1: float | None, q3: float | None, width: float = FENCE_WIDTH) -> Fences:
-        return cls(None, None) if q1 is None else cls(q1 - width * (q3 - q1), q3 + width * (q3 - q1))
+        """The fences `width` interquartile ranges outside the given quartiles."""
+        if q1 is None:
+            return cls(None, None)
+        reach = as_written(width) * (as_written(q3) - as_written(q1))
+        return cls(float(as_written(q1) - reach), float(as_written(q3) + reach))
 
     def flag(self, value: Column) -> Column:
+        """1 for a value strictly outside the fences."""
         return indicator((value < F.lit(self.lower)) | (value > F.lit(self.upper)))
 
 
-@dataclass(frozen=True)
-class AmountRules:
+class AmountRules(NamedTuple):
     """What counts as an unusual amount, as learned from a population of payments."""
 
     fences: Fences
@@ -84,8 +88,8 @@ class AmountRules:
 
     @classmethod
     def learn(cls, payments: DataFrame, seed: int = DEFAULT_SEED) -> AmountRules:
-        with Workspace(payments.sparkSession) as workspace:
-            amounts = workspace.materialize(_amounts(payments))
+        """Find the quartile fences and fit the isolation forest."""
+        with _amounts(payments) as amounts:
             fences, ranges = concurrently(
                 payments.sparkSession,
                 lambda: _fences(amounts, FENCE_WIDTH),
@@ -102,19 +106,21 @@ class AmountRules:
 
 def flag_amount_outliers(payments: DataFrame, fence_width: float = FENCE_WIDTH) -> DataFrame:
     """Add `is_outlier_iqr`: 1 for amounts strictly outside the fences around the exact quartiles."""
-    with Workspace(payments.sparkSession) as workspace:
-        fences = _fences(workspace.materialize(_amounts(payments).select(AMOUNT)), fence_width)
+    with _amounts(payments) as amounts:
+        fences = _fences(amounts, fence_width)
     return payments.withColumn("is_outlier_iqr", fences.flag(F.col(AMOUNT).cast("double")))
 
 
-def flag_amount_anomalies(payments: DataFrame, contamination: float = CONTAMINATION, seed: int = DEFAULT_SEED) -> DataFrame:
+def flag_amount_anomalies(
+    payments: DataFrame, contamination: float = CONTAMINATION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add `anomaly_score`, and `anomaly` for the share of amounts that are easiest to isolate."""
-    with Workspace(payments.sparkSession) as workspace:
-        amounts = workspace.materialize(_amounts(payments))
+    with _amounts(payments) as amounts:
         forest = _forest(amounts, seed)
         ranges = forest.anomalous_ranges(amounts, AMOUNT, contamination)
-    anomaly = indicator(within_ranges(F.col(AMOUNT).cast("double"), ranges))
-    return forest.with_score(payments, AMOUNT).withColumn("anomaly", anomaly)
+    amount = F.col(AMOUNT).cast("double")
+    anomaly = indicator(within_ranges(amount, ranges))
+    return payments.withColumns({"anomaly_score": forest.score(amount), "anomaly": anomaly})
 
 
 def clean_payments(payments: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -133,21 +139,21 @@ def clean_companies(companies: DataFrame, as_of: datetime | None = None) -> Data
     filled = fill_defaults(distinct_companies(companies), COMPANY_DEFAULTS)
     typed = filled.withColumns({flag: F.col(flag).cast("int") for flag in COMPANY_FLAGS if flag in filled.columns})
     blacklist = F.col("blacklist_account_flag")
-    return typed.withColumns(
-        {
-            "blacklist_account_flag": F.when((F.col("user_fraud_flag") == 1) & (blacklist == 0), 1).otherwise(blacklist),
-            "company_age_days": days_floored(F.col(REGISTERED), instant(as_of)),
-        }
-    )
+    repaired = F.when((F.col("user_fraud_flag") == 1) & (blacklist == 0), 1).otherwise(blacklist)
+    age = days_floored(F.col(REGISTERED), instant(as_of))
+    return typed.withColumns({"blacklist_account_flag": repaired, "company_age_days": age})
 
 
 def clean_promotions(promotions: DataFrame) -> DataFrame:
+    """Every row, with a missing id, code or name filled in."""
     return fill_defaults(promotions, PROMOTION_DEFAULTS)
 
 
-def _amounts(payments: DataFrame) -> DataFrame:
-    """Sixteen bytes per payment: all that the repeated passes over the amounts need."""
-    return payments.select(F.xxhash64("dpt_id").alias("key"), F.col(AMOUNT).cast("double"))
+@contextmanager
+def _amounts(payments: DataFrame) -> Iterator[DataFrame]:
+    """Sixteen stored bytes per payment: all that the repeated passes over the amounts need."""
+    with Workspace(payments.sparkSession):
+        yield materialize(payments.select(F.xxhash64("dpt_id").alias("key"), F.col(AMOUNT).cast("double")))
 
 
 def _fences(amounts: DataFrame, width: float) -> Fences:

@@ -7,27 +7,24 @@ them all and shares the work between them.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.calendar import MICROS_PER_MINUTE, elapsed_micros
-from paysieve.functions.numbers import fraction, indicator
+from paysieve.functions.numbers import UNUSUAL_SIGMAS, fraction, indicator
 from paysieve.operators.cleaning import NO_PROMOTION, exclude_self_payments
 from paysieve.operators.joins import lookup
-from paysieve.operators.ordering import OrderedRows, top
+from paysieve.operators.moments import Moments, integer_moments
+from paysieve.operators.ordering import top, with_previous_time
 from paysieve.schemas import AMOUNT, CREATED, PAIR, ROLES
 from paysieve.scratch import materialize
 from paysieve.session import concurrently
 
 # A payment sooner than this after the buyer's previous one is part of a burst.
 BURST_MINUTES = 15
-# A standard score strictly above this is unusual.
-UNUSUAL_SIGMAS = 3
 
 # Each count feature, and the columns that the payments it counts have in common.
 COUNT_KEYS = {
@@ -39,18 +36,7 @@ PROMOTION_COUNTS = [f"promo_usage_count_{role}" for role in ROLES]
 PREVIOUS_CREATED = "previous_created_datetime"
 
 
-class Moments(NamedTuple):
-    """A mean and a sample standard deviation; the deviation is None where it is zero or undefined."""
-
-    mean: float | None
-    deviation: float | None
-
-    def z_score(self, value: Column) -> Column:
-        return ((value - F.lit(self.mean)) / F.lit(self.deviation)).cast("double")
-
-
-@dataclass(frozen=True)
-class FeatureStatistics:
+class FeatureStatistics(NamedTuple):
     """The population figures that turn a payment's counts, gap and amount into its other features."""
 
     counts: dict[str, Moments]
@@ -69,7 +55,31 @@ class FeatureStatistics:
         return add_self_payment_flag(payments).withColumns(columns).drop(PREVIOUS_CREATED)
 
 
+def build_features(payments: DataFrame) -> DataFrame:
+    """Add all sixteen behavioural features; the rows stay the same."""
+    return learn_features(store_timeline(payments))[0]
+
+
+def store_timeline(payments: DataFrame) -> DataFrame:
+    """The payments with the time of their buyer's previous one, stored for the passes that follow."""
+    return materialize(_with_previous(payments))
+
+
+def learn_features(timeline: DataFrame) -> tuple[DataFrame, FeatureStatistics]:
+    """The features of a stored timeline, and the statistics needed to give later payments the same ones."""
+    amount = F.col(AMOUNT).cast("double")
+    (counts, count_moments), gap_moments, amount_range = concurrently(
+        timeline.sparkSession,
+        lambda: _counts_with_moments(timeline, *COUNT_KEYS),
+        lambda: _gap_moments(timeline),
+        lambda: tuple(timeline.agg(F.min(amount), F.max(amount)).first()),
+    )
+    statistics = FeatureStatistics(count_moments, gap_moments, amount_range)
+    return statistics.apply(_attach_counts(timeline, counts)), statistics
+
+
 def add_self_payment_flag(payments: DataFrame) -> DataFrame:
+    """Add `is_self_transaction`: 1 where an account pays itself."""
     return payments.withColumn("is_self_transaction", indicator(F.col("buyer_id") == F.col("seller_id")))
 
 
@@ -80,28 +90,31 @@ def add_counts(payments: DataFrame, *names: str) -> DataFrame:
 
 def add_relationship_scores(payments: DataFrame, sigmas: float = UNUSUAL_SIGMAS) -> DataFrame:
     """Add how often the buyer pays the seller, its standard score, and a flag for unusually often."""
-    pairs = _count_table(payments, "transaction_count")
-    moments = _count_moments(pairs)["transaction_count"]
-    return _attach_counts(payments, pairs).withColumns(_relationship_columns(moments, sigmas))
+    pairs, moments = _counts_with_moments(payments, "transaction_count")
+    return _attach_counts(payments, pairs).withColumns(_relationship_columns(moments["transaction_count"], sigmas))
 
 
-def add_burst_flags(payments: DataFrame, burst_minutes: float = BURST_MINUTES, first_is_burst: bool = True) -> DataFrame:
+def add_burst_flags(
+    payments: DataFrame, burst_minutes: float = BURST_MINUTES, first_is_burst: bool = True
+) -> DataFrame:
     """Add the minutes since the buyer's previous payment, a burst flag and a burst intensity.
 
     A buyer's first payment, and one without a time, has a gap of 0. It counts as a burst
     unless `first_is_burst` is false.
     """
-    timed = _with_previous(_buyer_timelines(payments))
-    return timed.withColumns(_burst_columns(burst_minutes, first_is_burst)).drop(PREVIOUS_CREATED)
+    return _with_previous(payments).withColumns(_burst_columns(burst_minutes, first_is_burst)).drop(PREVIOUS_CREATED)
 
 
 def add_burst_features(
-    payments: DataFrame, burst_minutes: float = BURST_MINUTES, sigmas: float = UNUSUAL_SIGMAS, first_is_burst: bool = True
+    payments: DataFrame,
+    burst_minutes: float = BURST_MINUTES,
+    sigmas: float = UNUSUAL_SIGMAS,
+    first_is_burst: bool = True,
 ) -> DataFrame:
     """As `add_burst_flags`, plus the gap's standard score and a flag for unusually long gaps."""
-    timed = _with_previous(_buyer_timelines(payments))
-    columns = {**_burst_columns(burst_minutes, first_is_burst), **_gap_score_columns(_gap_moments(timed), sigmas)}
-    return timed.withColumns(columns).drop(PREVIOUS_CREATED)
+    timeline = store_timeline(payments)
+    columns = {**_burst_columns(burst_minutes, first_is_burst), **_gap_score_columns(_gap_moments(timeline), sigmas)}
+    return timeline.withColumns(columns).drop(PREVIOUS_CREATED)
 
 
 def add_promotion_exploitation(
@@ -113,8 +126,8 @@ def add_promotion_exploitation(
     such payments then have null counts and scores, and do not affect the others.
     """
     counted = payments if count_no_promotion else payments.where(F.col("dpt_promotion_id") != NO_PROMOTION)
-    usage = _count_table(counted, *PROMOTION_COUNTS)
-    return _attach_counts(payments, usage).withColumns(_promotion_columns(_count_moments(usage), sigmas))
+    usage, moments = _counts_with_moments(counted, *PROMOTION_COUNTS)
+    return _attach_counts(payments, usage).withColumns(_promotion_columns(moments, sigmas))
 
 
 def add_amount_scaling(payments: DataFrame) -> DataFrame:
@@ -129,31 +142,6 @@ def add_amount_scaling(payments: DataFrame) -> DataFrame:
     )
 
 
-def learn_features(payments: DataFrame) -> tuple[DataFrame, FeatureStatistics]:
-    """All sixteen behavioural features, and the statistics needed to give later payments the same ones."""
-    timelines = _buyer_timelines(payments)
-    timed = _with_previous(timelines)
-    amount = F.col(AMOUNT).cast("double")
-
-    def count() -> tuple[DataFrame, dict[str, Moments]]:
-        table = _count_table(timelines.rows, *COUNT_KEYS)
-        return table, _count_moments(table)
-
-    (counts, count_moments), gap_moments, amount_range = concurrently(
-        payments.sparkSession,
-        count,
-        lambda: _gap_moments(timed),
-        lambda: tuple(timelines.rows.agg(F.min(amount), F.max(amount)).first()),
-    )
-    statistics = FeatureStatistics(count_moments, gap_moments, amount_range)
-    return statistics.apply(_attach_counts(timed, counts)), statistics
-
-
-def build_features(payments: DataFrame) -> DataFrame:
-    """Add all sixteen behavioural features; the rows stay the same."""
-    return learn_features(payments)[0]
-
-
 def summarize_relationships(payments: DataFrame, sigmas: float = UNUSUAL_SIGMAS) -> DataFrame:
     """Volume, bursts, fraud and relationship score of each pair of different parties.
 
@@ -168,14 +156,14 @@ def summarize_relationships(payments: DataFrame, sigmas: float = UNUSUAL_SIGMAS)
             F.sum("is_fraud").alias("fraud_count"),
         )
     )
-    [moments] = _integer_moments(pairs, [F.col("transaction_count")], F.col("transaction_count"))
+    [moments] = integer_moments(pairs, ["transaction_count"], weight="transaction_count")
     return exclude_self_payments(pairs).withColumns(_relationship_columns(moments, sigmas))
 
 
 def top_anomalous_pairs(payments: DataFrame, count: int = 10, sigmas: float = UNUSUAL_SIGMAS) -> DataFrame:
     """The busiest pairs among those that trade unusually often."""
-    pairs = _count_table(payments, "transaction_count")
-    z_score = _count_moments(pairs)["transaction_count"].z_score(F.col("transaction_count"))
+    pairs, moments = _counts_with_moments(payments, "transaction_count")
+    z_score = moments["transaction_count"].z_score(F.col("transaction_count"))
     anomalous = pairs.where(z_score > sigmas).select(*PAIR, "transaction_count")
     return top(anomalous, [F.desc("transaction_count"), *PAIR], count)
 
@@ -197,6 +185,11 @@ def _count_table(payments: DataFrame, *names: str) -> DataFrame:
     return materialize(table.drop("_combination"))
 
 
+def _counts_with_moments(payments: DataFrame, *names: str) -> tuple[DataFrame, dict[str, Moments]]:
+    table = _count_table(payments, *names)
+    return table, dict(zip(names, integer_moments(table, names, weight="payments")))
+
+
 def _attach_counts(payments: DataFrame, table: DataFrame) -> DataFrame:
     names = [name for name in table.columns if name in COUNT_KEYS]
     keys = [name for name in table.columns if name not in (*names, "payments")]
@@ -204,47 +197,18 @@ def _attach_counts(payments: DataFrame, table: DataFrame) -> DataFrame:
     return lookup(payments, table.drop("payments"), keys, spread="dpt_id").select(*payments.columns, *names)
 
 
-def _count_moments(table: DataFrame) -> dict[str, Moments]:
-    names = [name for name in table.columns if name in COUNT_KEYS]
-    return dict(zip(names, _integer_moments(table, [F.col(name) for name in names], F.col("payments"))))
-
-
-def _gap_moments(timed: DataFrame) -> Moments:
-    return _integer_moments(timed.select(_gap_micros().alias("gap")), [F.col("gap")], F.lit(1))[0]
-
-
-def _integer_moments(rows: DataFrame, values: list[Column], weight: Column) -> list[Moments]:
-    """Moments of non-negative integers from exact sums, so that no bit of them depends on the row order.
-
-    Each value is squared as two base-10⁹ digits, which keeps the sums within 38 decimal digits.
-    """
-    base, sums = 10**9, []
-    exact_weight = weight.cast("decimal(18,0)")
-    for value in values:
-        high, low = F.call_function("div", value, F.lit(base)), value % base
-        sums.append(F.array(*[F.sum(term * exact_weight) for term in (value, high * high, high * low, low * low)]))
-    size, *totals = rows.agg(F.sum(weight), *sums).first()
-    if not size:
-        return [Moments(None, None)] * len(values)
-    moments = []
-    for total, high_high, high_low, low_low in (map(int, parts) for parts in totals):
-        spread = size * (high_high * base**2 + 2 * high_low * base + low_low) - total**2
-        moments.append(Moments(total / size, math.sqrt(Fraction(spread, size * (size - 1))) if spread else None))
-    return moments
-
-
-def _buyer_timelines(payments: DataFrame) -> OrderedRows:
-    return OrderedRows(payments, ["buyer_id"], [F.asc_nulls_last(CREATED), "dpt_id"])
-
-
-def _with_previous(timelines: OrderedRows) -> DataFrame:
-    return timelines.with_preceding_max(**{PREVIOUS_CREATED: F.col(CREATED)})
+def _with_previous(payments: DataFrame) -> DataFrame:
+    return with_previous_time(payments, "buyer_id", CREATED, "dpt_id", PREVIOUS_CREATED)
 
 
 def _gap_micros() -> Column:
     return F.zeroifnull(elapsed_micros(F.col(PREVIOUS_CREATED), F.col(CREATED)))
 
 
+def _gap_moments(timeline: DataFrame) -> Moments:
+    return integer_moments(timeline.select(_gap_micros().alias("gap")), ["gap"])[0]
+
+
 def _relationship_columns(moments: Moments, sigmas: float) -> dict[str, Column]:
     z_score = moments.z_score(F.col("transaction_count"))
     return {"relationship_score_z": z_score, "relationship_anomaly": indicator(z_score > sigmas)}
@@ -252,10 +216,10 @@ def _relationship_columns(moments: Moments, sigmas: float) -> dict[str, Column]:
 
 def _burst_columns(burst_minutes: float, first_is_burst: bool) -> dict[str, Column]:
     minutes = _gap_micros() / MICROS_PER_MINUTE
-    has_predecessor = F.col(PREVIOUS_CREATED).isNotNull() & F.col(CREATED).isNotNull()
+    may_be_burst = F.col(PREVIOUS_CREATED).isNotNull() | F.lit(first_is_burst)
     return {
         "time_diff_minutes": minutes,
-        "is_burst": indicator((minutes < burst_minutes) & (has_predecessor | F.lit(first_is_burst))),
+        "is_burst": indicator((minutes < burst_minutes) & may_be_burst),
         "burst_intensity": F.coalesce(F.try_divide(F.lit(1.0), F.log1p(minutes)), F.lit(1.0)),
     }
 
@@ -265,7 +229,7 @@ def _gap_score_columns(moments: Moments, sigmas: float) -> dict[str, Column]:
     return {"is_unusual_gap": indicator(z_score > sigmas), "time_diff_minutes_zscore": z_score}
 
 
-def _promotion_columns(moments: dict[str, Moments], sigmas: float) -> dict[str, Column]:
+def _promotion_columns(moments: Mapping[str, Moments], sigmas: float) -> dict[str, Column]:
     columns = {}
     for role, count in zip(ROLES, PROMOTION_COUNTS):
         z_score = moments[count].z_score(F.col(count))

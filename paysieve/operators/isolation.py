@@ -1,23 +1,22 @@
 """Isolation forest for one numeric column (Liu, Ting and Zhou, 2008).
 
 With a single column, every tree cuts the number line into intervals, and so does the whole
-forest. The model is therefore a step function of bounded size: scoring is one binary search
-in the JVM, and flagging is a test against a few ranges.
+forest. The model is therefore a step function of bounded size: scoring is one binary search,
+and flagging is a test against a few ranges that stays in the JVM.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
+from paysieve.functions.numbers import DEFAULT_SEED, as_written, uniform_draw
 
 Range = tuple[float, float]
 
@@ -52,32 +51,30 @@ class IsolationForest:
         lengths = [np.array(tree.lengths)[np.searchsorted(tree.starts, starts, side="right") - 1] for tree in grown]
         return cls(np.append(starts, np.inf), 2.0 ** (-np.mean(lengths, axis=0) / _mean_path_length(tree_rows)))
 
-    def with_score(self, rows: DataFrame, column: str, name: str = "anomaly_score") -> DataFrame:
-        """Add the isolation score, in (0, 1]; higher is more unusual."""
-        scores = F.from_json(F.lit(json.dumps(self.scores.tolist())), "array<double>")
-        return self._with_step(rows, column).withColumn(name, scores[F.col("_step")]).drop("_step")
+    def score(self, value: Column) -> Column:
+        """The isolation score, in (0, 1]; higher is more unusual."""
+        starts, scores = self.edges[:-1], self.scores
 
-    def anomalous_ranges(self, rows: DataFrame, column: str, contamination: float = 0.05) -> list[Range]:
+        @F.pandas_udf("double")
+        def isolation_score(values: pd.Series) -> pd.Series:
+            return pd.Series(scores[np.searchsorted(starts, values.to_numpy(), side="right") - 1])
+
+        return isolation_score(value.cast("double"))
+
+    def anomalous_ranges(self, rows: DataFrame, column: str, contamination: float) -> list[Range]:
         """The value ranges that score strictly above the (1 - contamination) quantile of the rows' scores."""
-        counts = np.zeros(len(self.scores), dtype=np.int64)
-        for step, count in self._with_step(rows, column).groupBy("_step").count().collect():
-            counts[step] = count
-        if not counts.any():
+        # There are no more distinct scores than the forest has leaves.
+        tally = rows.groupBy(self.score(F.col(column)).alias("score")).count().toArrow().sort_by("score")
+        if not tally.num_rows:
             return []
-        by_score = np.argsort(self.scores)
-        position = (1 - contamination) * (counts.sum() - 1)
-        steps = np.searchsorted(np.cumsum(counts[by_score]), [math.floor(position), math.ceil(position)], side="right")
-        below, above = self.scores[by_score[steps]]
-        flagged = self.scores > below + (above - below) * (position % 1)
+        rows_up_to = np.cumsum(tally["count"].to_numpy())
+        position = (1 - as_written(contamination)) * (int(rows_up_to[-1]) - 1)
+        neighbours = np.searchsorted(rows_up_to, [math.floor(position), math.ceil(position)], side="right")
+        below, above = tally["score"].to_numpy()[neighbours]
+        flagged = self.scores > below + (above - below) * float(position % 1)
         turning_points = self.edges[np.flatnonzero(np.diff(flagged, prepend=False, append=False))].tolist()
         return list(zip(turning_points[::2], turning_points[1::2]))
 
-    def _with_step(self, rows: DataFrame, column: str) -> DataFrame:
-        if len(self.scores) == 1:
-            return rows.withColumn("_step", F.lit(0))
-        stepped = Bucketizer(splits=self.edges.tolist(), inputCol=column, outputCol="_bucket").transform(rows)
-        return stepped.withColumn("_step", F.col("_bucket").cast("int")).drop("_bucket")
-
 
 def within_ranges(value: Column, ranges: list[Range]) -> Column:
     """Whether the value lies in one of the sorted, half-open ranges."""

@@ -3,86 +3,97 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
-from paysieve.session import small_frame
+from paysieve.scratch import materialize
+from paysieve.session import shuffle_width, small_frame
 
-SHARD = "_shard"
+# A hot group is cut into pieces of about a quarter of an average task, but not into tiny ones.
+PIECES_PER_TASK = 4
+MIN_PIECE_ROWS = 10_000
 
 # Key sizes are estimated from this share of the rows. The estimate only steers where rows are
 # joined; every row takes part in the join.
 _PROBE_SHARE = 0.01
-_ROWS_PER_SHARD = 10_000
-# Any key outside the busiest thousand holds under 0.1% of the rows, and adaptive execution splits those.
-_MAX_HOT_KEYS = 1_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether the table's planned size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def sized(table: DataFrame) -> DataFrame:
+    """The table as it is if known to be small; otherwise stored, which reveals its real size."""
+    return table if is_small(table) else materialize(table)
 
 
-class HotKeys:
-    """Salting for the busiest keys of `rows`.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str | None = None, how: str = "left"
+) -> DataFrame:
+    """Join `rows` to a table with one row per key; `how` is left, inner, left_semi or left_anti.
 
-    `split` deals the rows of each busy key out to several shards by the hash of `spread`, a
-    column that varies within a key. `replicate` gives the other side of a join one copy per
-    shard. Other keys have one shard, so they are not copied.
+    If either side passes the size check, the other is not shuffled. Otherwise the hot keys of
+    `rows` are salted by `spread`, a column that varies within a key. Leave it out when the keys
+    of `rows` are unique too.
     """
+    keys = list(keys)
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if is_small(rows):
+        wanted = F.broadcast(rows.select(*keys).distinct())
+        return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
+    if spread is None:
+        return rows.join(table, keys, how)
+    return SaltedRows(rows, keys, spread).join(table, how)
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str) -> None:
-        self.keys = list(keys)
-        self._spread = spread
-        busiest = (
-            rows.where(uniform_draw("hot keys", DEFAULT_SEED, spread) < _PROBE_SHARE)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg((F.count("*") / _PROBE_SHARE).alias("size"))
-            .where(F.col("size") > _ROWS_PER_SHARD)
-            .orderBy(F.desc("size"))
-            .take(_MAX_HOT_KEYS)
-        )
-        most_shards = 4 * shuffle_width(rows)
-        self.shards = {key: min(math.ceil(size / _ROWS_PER_SHARD), most_shards) for key, size in busiest}
-
-    def split(self, rows: DataFrame) -> DataFrame:
-        shard = F.pmod(F.hash(self._spread), F.col("_shards"))
-        return self._with_shard_count(rows).withColumn(SHARD, shard).drop("_shards")
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        return self._with_shard_count(table).withColumn(SHARD, shard).drop("_shards")
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        if not self.shards:
-            return rows.join(table, self.keys, how)
-        return self.split(rows).join(self.replicate(table), [*self.keys, SHARD], how).drop(SHARD)
 
-    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
-        counts = small_frame(rows.sparkSession, self.shards.items(), "_key_hash bigint, _shards int")
-        joined = rows.join(F.broadcast(counts), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
-        return joined.withColumn("_shards", F.coalesce("_shards", F.lit(1))).drop("_key_hash")
+def repeated_join(rows: DataFrame, keys: Sequence[str], spread: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare stored `rows` for an inner `lookup` in a different table at each step of an iteration."""
+    if is_small(rows):
+        return partial(F.broadcast(rows).join, on=list(keys))
+    return SaltedRows(rows, keys, spread).join
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "left") -> DataFrame:
-    """Join `rows` to a table with one row per key; `how` is left, inner, left_semi or left_anti.
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
 
-    A table that passes the size check is broadcast. Otherwise both sides are shuffled, with
-    the busiest keys of `rows` salted by `spread`.
+class SaltedRows:
+    """The many side of a join, with the rows of each hot key dealt out to several shards.
+
+    The other side gets one copy of a key per shard. Ordinary keys have one shard and are not copied.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys(rows, keys, spread).join(rows, table, how)
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str) -> None:
+        self._rows, self._keys, self._spread = rows, list(keys), spread
+        self.shards = self._plan_shards()
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a table with one row per key."""
+        if not self.shards:
+            return self._rows.join(table, self._keys, how)
+        rows = self._with_shard_count(self._rows).withColumn("_shard", F.pmod(F.hash(self._spread), "_shards"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        copies = self._with_shard_count(table).withColumn("_shard", every_shard)
+        return rows.drop("_shards").join(copies.drop("_shards"), [*self._keys, "_shard"], how).drop("_shard")
+
+    def _plan_shards(self) -> dict[int, int]:
+        """The number of shards by key hash, for the keys that fill more than one of a fixed number of pieces."""
+        pieces = PIECES_PER_TASK * shuffle_width(self._rows.sparkSession)
+        probe = self._rows.where(uniform_draw("hot keys", DEFAULT_SEED, self._spread) < _PROBE_SHARE)
+        sizes = probe.select(F.xxhash64(*self._keys).alias("key_hash")).rollup("key_hash").count()
+        largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
+        piece_size = max(largest.pop(None, 0) / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)
+        return {key: math.ceil(size / piece_size) for key, size in largest.items() if size > piece_size}
+
+    def _with_shard_count(self, rows: DataFrame) -> DataFrame:
+        counts = small_frame(rows.sparkSession, self.shards.items(), "_key_hash bigint, _shards int")
+        joined = rows.join(F.broadcast(counts), F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
+        return joined.withColumn("_shards", F.coalesce("_shards", F.lit(1))).drop("_key_hash")

@@ -11,6 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.joins import lookup, sized
+
+# Why a primary key refuses a row.
+NULL_KEY = "null_key"
+REPEATED_KEY = "repeated_key"
+
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the lowest value of the unique column `order` for each key.
@@ -26,6 +32,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFra
     return rows.groupBy(*keys).agg(F.max_by(values, order).alias("_row")).select(*keys, "_row.*")
 
 
+def with_key_verdict(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add `reason`: null for the row of lowest unique `order` of each key, and otherwise why the key refuses it.
+
+    Only repeated keys are joined back. They are usually few, and the rows then stay where they are.
+    """
+    counted = rows.groupBy(key).agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
+    repeated = sized(counted.where(F.col("_copies") > 1).select(key, "_first"))
+    reason = F.when(F.col(key).isNull(), NULL_KEY).when(F.col(order) > F.col("_first"), REPEATED_KEY)
+    return lookup(rows, repeated, [key], spread=order).select(*rows.columns, reason.alias("reason"))
+
+
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """Null and repeated keys, with their number of rows and of different rows."""
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -35,7 +52,7 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     is_null = F.col("key_value").isNull()
     return groups.where(is_null | (F.col("row_count") > 1)).select(
         "key_value",
-        F.when(is_null, "null_key").otherwise("repeated_key").alias("violation"),
+        F.when(is_null, NULL_KEY).otherwise(REPEATED_KEY).alias("violation"),
         "row_count",
         "version_count",
     )

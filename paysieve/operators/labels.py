@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import indicator
+from paysieve.functions.numbers import indicator, percentage
 from paysieve.functions.risk import verdict_columns
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import lookup, sized
 from paysieve.schemas import ROLES
 
 PARTY_ATTRIBUTES = [
@@ -19,6 +19,8 @@ PARTY_ATTRIBUTES = [
     "company_kyb_status_name",
     "company_age_days",
 ]
+# The attributes that reports group companies by, under their short names.
+TYPE_AND_KYC = {"type": "company_type_group", "kyc": "company_kyc_status_name"}
 
 
 def is_flagged(prefix: str = "") -> Column:
@@ -26,23 +28,30 @@ def is_flagged(prefix: str = "") -> Column:
     return (F.col(f"{prefix}user_fraud_flag") == 1) | (F.col(f"{prefix}blacklist_account_flag") == 1)
 
 
-def join_company(
-    rows: DataFrame, companies: DataFrame, role: str, columns: Mapping[str, str], spread: str = "dpt_id"
+def join_parties(
+    rows: DataFrame, companies: DataFrame, buyer: Mapping[str, str], seller: Mapping[str, str]
 ) -> DataFrame:
-    """Add attributes of the buyer's or seller's company, null for an unknown one.
+    """Add company attributes to payments or pairs, null for an unknown company.
 
-    `companies` has one row per company, and `columns` maps each new name to one of its columns.
+    `companies` has one row per company. For each role, a mapping such as `{"type": "company_type_group"}`
+    adds that column as `buyer_type` or `seller_type`.
     """
-    attributes = [F.col(source).alias(name) for name, source in columns.items()]
-    table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
-    return lookup(rows, table, [f"{role}_id"], spread).select(*rows.columns, *columns)
+    companies = sized(companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()])))
+    for role, other_role, columns in (("buyer", "seller", buyer), ("seller", "buyer", seller)):
+        if not columns:
+            continue
+        attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
+        table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
+        spread = "dpt_id" if "dpt_id" in rows.columns else f"{other_role}_id"
+        rows = lookup(rows, table, [f"{role}_id"], spread).select(*rows.columns, *table.columns[1:])
+    return rows
 
 
 def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Add both parties' attributes from the cleaned companies, and `is_fraud` where either is flagged."""
-    for role in ROLES:
-        payments = join_company(payments, companies, role, {f"{role}_{name}": name for name in PARTY_ATTRIBUTES})
-    return payments.withColumn("is_fraud", indicator(is_flagged("buyer_") | is_flagged("seller_")))
+    attributes = {name: name for name in PARTY_ATTRIBUTES}
+    joined = join_parties(payments, companies, attributes, attributes)
+    return joined.withColumn("is_fraud", indicator(is_flagged("buyer_") | is_flagged("seller_")))
 
 
 def flagged_companies(companies: DataFrame) -> DataFrame:
@@ -50,13 +59,17 @@ def flagged_companies(companies: DataFrame) -> DataFrame:
     return companies.where(is_flagged()).select("company_id")
 
 
-def with_fraud_label(payments: DataFrame, flagged: DataFrame, spread: str = "dpt_id") -> DataFrame:
-    """Add `is_fraud` alone, which takes only the few `flagged_companies` instead of the whole dimension."""
-    marks = flagged.withColumn("mark", F.lit(True))
-    for role in ROLES:
-        payments = join_company(payments, marks, role, {f"_{role}_flagged": "mark"}, spread)
-    is_fraud = indicator(F.col("_buyer_flagged") | F.col("_seller_flagged"))
-    return payments.withColumn("is_fraud", is_fraud).drop("_buyer_flagged", "_seller_flagged")
+def with_party_mark(rows: DataFrame, companies: DataFrame, name: str) -> DataFrame:
+    """Add a column that is 1 where the buyer or the seller is among the distinct `companies`, else 0."""
+    mark = {"is_listed": "mark"}
+    marked = join_parties(rows, companies.withColumn("mark", F.lit(True)), mark, mark)
+    either = indicator(F.col("buyer_is_listed") | F.col("seller_is_listed"))
+    return marked.withColumn(name, either).drop("buyer_is_listed", "seller_is_listed")
+
+
+def with_fraud_label(rows: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Add only `is_fraud` to payments or pairs. It takes the few `flagged_companies`, not the whole dimension."""
+    return with_party_mark(rows, flagged, "is_fraud")
 
 
 def with_screening_verdict(payments: DataFrame, scores: DataFrame, score: str = "live_score") -> DataFrame:
@@ -77,7 +90,7 @@ def label_breakdown(labelled: DataFrame) -> DataFrame:
         F.count_if(~modelled).alias("rows_dropped"),
         F.count_if(modelled).alias("rows_after"),
         count_flag("is_fraud").alias("fraud_count"),
-        F.try_divide(count_flag("is_fraud") * 100, F.count_if(modelled)).alias("fraud_rate_pct"),
+        percentage(count_flag("is_fraud"), F.count_if(modelled)).alias("fraud_rate_pct"),
         *[count_flag(f"{role}_user_fraud_flag").alias(f"{role}_fraud_count") for role in ROLES],
         *[count_flag(f"{role}_blacklist_account_flag").alias(f"{role}_blacklist_count") for role in ROLES],
     )

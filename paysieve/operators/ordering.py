@@ -1,76 +1,112 @@
-"""Running aggregates and positions over groups of any size.
+"""Windows over groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are first cut into even ranges
-of the sort order. The window runs inside each range, and a group that spans ranges is
-continued from a summary of its earlier ranges.
+A plain window sends a whole group to one task, so it is used only on tables that pass the size
+check. Larger tables are first cut into even stretches of the sort order. The window runs inside
+each stretch, and a group that spans several is continued from a short summary of the earlier ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
+from paysieve.operators.joins import MIN_PIECE_ROWS, PIECES_PER_TASK, is_small, sized
 from paysieve.scratch import materialize
+from paysieve.session import shuffle_width
 
-_RANGE = "_range"
+Order = Sequence[Column | str]
 
 
-class OrderedRows:
-    """`rows`, stored in even ranges of (`groups`, `order`).
+def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first `count` rows in the given order, with their `position` from 1."""
+    return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
-    Group columns must not be null, and `order` must not have ties within a group.
-    """
 
-    def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> None:
-        self._groups, self._order = list(groups), list(order)
-        self._stored = materialize(rows.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows as given, read from storage instead of computed again."""
-        return self._stored.drop(_RANGE)
-
-    def with_preceding_max(self, **values: Column) -> DataFrame:
-        """Add each value's maximum over the earlier rows of the group; null where there is none."""
-        return self._with_preceding(values, F.max, F.greatest)
-
-    def with_preceding_sum(self, **values: Column) -> DataFrame:
-        """Add each value's sum over the earlier rows of the group; 0 for the first row."""
-        return self._with_preceding(values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-
-    def _with_preceding(
-        self,
-        values: Mapping[str, Column],
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        piece = [*self._groups, _RANGE]
-        carried = {name: f"_carried_{name}" for name in values}
-        across_ranges = Window.partitionBy(*self._groups).orderBy(_RANGE)
-        earlier_ranges = across_ranges.rowsBetween(Window.unboundedPreceding, -1)
-        # Only one group can run into a range from the one before, so this has at most a row per range.
-        continuations = (
-            self._stored.groupBy(*piece)
-            .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
-            .withColumns({name: aggregate(F.col(name)).over(earlier_ranges) for name in carried.values()})
-            .dropna(how="all", subset=list(carried.values()))
-        )
-        earlier_rows = Window.partitionBy(*piece).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, -1)
-        results = [
-            combine(aggregate(value).over(earlier_rows), F.col(carried[name])).alias(name)
-            for name, value in values.items()
-        ]
-        return self._stored.join(F.broadcast(continuations), piece, "left").select(*self.rows.columns, *results)
+def with_position(rows: DataFrame, order: Order, name: str = "position", start: int = 1) -> DataFrame:
+    """Number any amount of rows consecutively in an order without ties."""
+    numbered = with_preceding_sum(rows, [], order, {name: F.lit(1)})
+    return numbered.withColumn(name, F.col(name) + start)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1) -> DataFrame:
-    """Number any amount of rows consecutively in the given order."""
-    numbered = OrderedRows(rows, [], order).with_preceding_sum(**{name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name) + start)
+def with_preceding_sum(rows: DataFrame, groups: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    """Add each value's sum over the earlier rows of the non-null group; 0 for the first row."""
+    return _with_preceding(rows, groups, order, values, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
-def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows in the given order, with their `position` from 1."""
-    return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+def with_preceding_max(rows: DataFrame, groups: Sequence[str], order: Order, values: Mapping[str, Column]) -> DataFrame:
+    """Add each value's maximum over the earlier rows of the non-null group; null where there is none."""
+    return _with_preceding(rows, groups, order, values, F.max, F.greatest)
+
+
+def with_previous_time(rows: DataFrame, group: str, time: str, row_id: str, name: str) -> DataFrame:
+    """Add the time of the group's previous row by (`time`, `row_id`); null for the first row and for null times.
+
+    Needs one shuffle. A bounded number of random rows serve as cuts, each ending a stretch of its
+    group, so the row before the first one of a stretch is the preceding cut itself.
+    """
+    moment = F.col(time)
+    if is_small(rows):
+        previous = F.lag(time).over(Window.partitionBy(group).orderBy(time, row_id))
+        return rows.withColumn(name, F.when(moment.isNotNull(), previous))
+
+    most_cuts = 2 * PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    place, stretch = F.struct(time, row_id), F.col("_stretch")
+    cuts = _random_cuts(rows.where(moment.isNotNull()).select(group, time, row_id), row_id, most_cuts)
+    cuts_by_group = cuts.groupBy(group).agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    placed = rows.join(F.broadcast(cuts_by_group), group, "left").withColumn("_stretch", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = stretch + 2**bit
+        placed = placed.withColumn("_stretch", F.when(F.get("_cuts", further - 1) < place, further).otherwise(stretch))
+    placed = placed.withColumn("_stretch", F.when(moment.isNotNull(), stretch).otherwise(F.hash(row_id)))
+    within_stretch = F.lag(time).over(Window.partitionBy(group, "_stretch").orderBy(time, row_id))
+    return placed.withColumn("_cut_time", F.get("_cuts", F.greatest(stretch, F.lit(0)) - 1)[time]).select(
+        *rows.columns, F.when(moment.isNotNull(), F.coalesce(within_stretch, "_cut_time")).alias(name)
+    )
+
+
+def _random_cuts(rows: DataFrame, row_id: str, most: int) -> DataFrame:
+    """Up to `most` evenly drawn rows. They only steer the partitioning, so any choice gives the same result."""
+    draw = uniform_draw("cuts", DEFAULT_SEED, row_id) * MIN_PIECE_ROWS
+    candidates = materialize(rows.where(draw < 1))
+    return candidates.where(draw * candidates.count() < most).orderBy(draw).limit(most)
+
+
+def _with_preceding(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    rows = sized(rows)
+    if is_small(rows):
+        earlier = _earlier_rows(groups, order)
+        return rows.withColumns(
+            {name: combine(aggregate(value).over(earlier), F.lit(None)) for name, value in values.items()}
+        )
+
+    stored = materialize(rows.repartitionByRange(*groups, *order).withColumn("_stretch", F.spark_partition_id()))
+    piece = [*groups, "_stretch"]
+    carried = {name: f"_carried_{name}" for name in values}
+    # Only one group can run into a stretch from the one before, so this has at most a row per stretch.
+    continuations = (
+        stored.groupBy(*piece)
+        .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+        .withColumns(
+            {name: aggregate(F.col(name)).over(_earlier_rows(groups, ["_stretch"])) for name in carried.values()}
+        )
+        .dropna(how="all", subset=list(carried.values()))
+    )
+    results = [
+        combine(aggregate(value).over(_earlier_rows(piece, order)), F.col(carried[name])).alias(name)
+        for name, value in values.items()
+    ]
+    return stored.join(F.broadcast(continuations), piece, "left").select(*rows.columns, *results)
+
+
+def _earlier_rows(groups: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

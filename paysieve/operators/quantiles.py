@@ -11,11 +11,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.numbers import as_written
+
 _BUCKETS_PER_LOG_UNIT = 128
 _BUCKETS_PER_PASS = 8_192
 
@@ -53,7 +56,7 @@ def order_statistics(rows: DataFrame, values: Sequence[Column], ranks: Callable[
     everything = [_Bucket(column, 0, math.inf, -math.inf, math.inf) for column in range(len(values))]
     parts = _subdivide(rows, values, everything)
     results = [Ranked(sum(part.size for part in parts[whole]), {}) for whole in everything]
-    searches = {(whole, rank) for whole, result in zip(everything, results) if result.size for rank in ranks(result.size)}
+    searches = {(whole, rank) for whole, (size, _) in zip(everything, results) if size for rank in ranks(size)}
     while searches:
         unsettled = set()
         for bucket, rank in searches:
@@ -71,18 +74,19 @@ def exact_quantiles(
     rows: DataFrame, values: Sequence[Column], probabilities: Sequence[float]
 ) -> list[list[float | None]]:
     """Each expression's quantiles, linearly interpolated at position p(n - 1); None without values."""
+    shares = [as_written(probability) for probability in probabilities]
 
     def ranks(size: int) -> list[int]:
-        return [nearest(p * (size - 1)) for p in probabilities for nearest in (math.floor, math.ceil)]
+        return [nearest(share * (size - 1)) for share in shares for nearest in (math.floor, math.ceil)]
 
-    def interpolate(ranked: Ranked, probability: float) -> float | None:
+    def interpolate(ranked: Ranked, share: Fraction) -> float | None:
         if not ranked.size:
             return None
-        position = probability * (ranked.size - 1)
-        below, above = ranked.at[math.floor(position)], ranked.at[math.ceil(position)]
-        return below + (above - below) * (position % 1)
+        position = share * (ranked.size - 1)
+        below, above = as_written(ranked.at[math.floor(position)]), as_written(ranked.at[math.ceil(position)])
+        return float(below + (above - below) * (position % 1))
 
-    return [[interpolate(ranked, p) for p in probabilities] for ranked in order_statistics(rows, values, ranks)]
+    return [[interpolate(ranked, share) for share in shares] for ranked in order_statistics(rows, values, ranks)]
 
 
 def _subdivide(rows: DataFrame, values: Sequence[Column], buckets: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
@@ -92,7 +96,8 @@ def _subdivide(rows: DataFrame, values: Sequence[Column], buckets: Sequence[_Buc
     memberships = []
     for index, bucket in enumerate(buckets):
         value = values[bucket.column].cast("double")
-        entry = F.struct(F.lit(index).alias("bucket"), bucket.part_of(value).cast("double").alias("part"), value.alias("value"))
+        part = bucket.part_of(value).cast("double")
+        entry = F.struct(F.lit(index).alias("bucket"), part.alias("part"), value.alias("value"))
         memberships.append(F.when(value.between(bucket.low, bucket.high), entry))
     counted = (
         rows.select(F.inline(F.array(*memberships)))

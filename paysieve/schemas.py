@@ -15,6 +15,9 @@ REGISTERED = "company_registered_datetime"
 PAIR = ["buyer_id", "seller_id"]
 ROLES = ["buyer", "seller"]
 
+# The type of a sum of money in the warehouse.
+MONEY = "decimal(38,2)"
+
 COMPANY_FLAGS = [
     "company_phone_verified_flag",
     "company_email_verified_flag",
@@ -149,7 +152,7 @@ NETWORK_NODES = {
 NETWORK_EDGES = {
     "buyer_id": "string",
     "seller_id": "string",
-    "weight": "decimal(38,2)",
+    "weight": MONEY,
     "tx_count": "bigint",
     "fraud_count": "bigint",
     "fraud_prob_avg": "decimal(6,5)",
@@ -166,3 +169,8 @@ def conform_present(rows: DataFrame, layout: Layout) -> DataFrame:
     """As `conform`, for those columns of the layout that `rows` has."""
     present = set(rows.columns)
     return conform(rows, {name: kind for name, kind in layout.items() if name in present})
+
+
+def as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
+    """Present exact numbers as floating point, as dashboards and plotting tools expect them."""
+    return rows.withColumns({name: rows[name].cast("double") for name in columns})

@@ -8,55 +8,82 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paysieve.sources.files import Location
 
 _PROCESS_FOLDER = f"paysieve-{uuid.uuid4().hex}"
+_open_workspace: ContextVar[str | None] = ContextVar("open_workspace", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`; only a local session may go without one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="paysieve-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this process's own scratch folder, which goes when the process ends."""
-    folder = Location(spark, checkpoint_root(spark)) / _PROCESS_FOLDER
-    folder.file_system.mkdirs(folder.hadoop_path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the innermost open `Workspace`, or else as long as the process."""
+    return f"{_open_workspace.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a scan of a scratch table, by default in their own session."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of a scratch table."""
-    return _write_and_scan(rows, scratch_path(rows.sparkSession, "table"))
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As `materialize`, with aggregates over the rows that are taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As `materialize`, for when the partitions and the order within them must be kept."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 class Workspace:
-    """Scratch tables that are only needed inside a `with` block, such as the steps of an iteration."""
+    """A `with` block whose scratch tables go when it ends, such as the steps of an iteration."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._enclosing = _open_workspace.get()
         self._folder = Location(spark, scratch_path(spark, "workspace"))
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        return _write_and_scan(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that is needed after the block."""
+        _open_workspace.set(self._enclosing)
+        try:
+            return materialize(rows)
+        finally:
+            _open_workspace.set(self._folder.path)
 
     def __enter__(self) -> Workspace:
+        _open_workspace.set(self._folder.path)
         return self
 
     def __exit__(self, *failure: object) -> None:
+        _open_workspace.set(self._enclosing)
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
 
-def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _process_folder(spark: SparkSession) -> str:
+    folder = Location(spark, checkpoint_root(spark)) / _PROCESS_FOLDER
+    if not folder.exists():
+        folder.file_system.mkdirs(folder.hadoop_path)
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.path

@@ -36,9 +36,10 @@ class TableStore:
         """A store in a subfolder of this one."""
         return TableStore(self.spark, (self.folder / name).path)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table by `rows`, as Parquet, and return a scan of what was stored."""
-        self.publish(name, rows.write.parquet, {"format": "parquet", "schema": rows.schema.jsonValue()})
+        save = partial(rows.write.parquet, partitionBy=partition_by)
+        self.publish(name, save, {"format": "parquet", "schema": rows.schema.jsonValue()})
         return self.read(name)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -51,7 +52,16 @@ class TableStore:
         stored = concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, stored))
 
+    def build_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """As `write_all`, for tables that already take Spark jobs to define; those run side by side too."""
+
+        def build(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        return dict(zip(builders, concurrently(self.spark, *[partial(build, name) for name in builders])))
+
     def read(self, name: str) -> DataFrame:
+        """Scan the current version of a table, with the schema it was written with."""
         version = self.current(name)
         description = self.describe(version)
         schema = StructType.fromJson(description["schema"])
@@ -69,6 +79,10 @@ class TableStore:
         (version / _PUBLISHED).create()
         return version
 
+    def note(self, name: str, description: Mapping) -> Location:
+        """Publish a version that consists of its description alone."""
+        return self.publish(name, lambda path: None, description)
+
     def describe(self, version: Location) -> dict:
         """The description that a version was published with."""
         return json.loads((version / _DESCRIPTION).read_text())
@@ -78,6 +92,7 @@ class TableStore:
         return next((version for version in self._attempts(name) if (version / _PUBLISHED).exists()), None)
 
     def current(self, name: str) -> Location:
+        """As `find`, for a table that must exist."""
         version = self.find(name)
         if version is None:
             raise FileNotFoundError(f"No published table {name!r} in {self.folder.path}")
