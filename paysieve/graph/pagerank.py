@@ -44,7 +44,7 @@ def pagerank(
             if state["move"] * damping / (1 - damping) <= tolerance:
                 unpaid = nodes.where(~F.col("is_paid")).select("id", F.lit(1.0).alias("mass"))
                 everyone = unpaid.union(masses.select("src", "mass"))
-                rank = F.col("mass") / (state["mass"] + totals["unpaid"])
+                rank = F.try_divide("mass", F.lit(state["mass"] + totals["unpaid"]))
                 return workspace.keep(everyone.select("id", rank.alias("pagerank")))
     raise RuntimeError(f"PageRank did not converge within {max_steps} steps.")
 

@@ -73,6 +73,8 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str) -> None:
         self._rows, self._keys, self._spread = rows, list(keys), spread
+        # Equal keys must hash alike on both sides, also where one holds an int and the other a bigint.
+        self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         self.shards = self._plan_shards()
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -88,12 +90,12 @@ class SaltedRows:
         """The number of shards by key hash, for the keys that fill more than one of a fixed number of pieces."""
         pieces = PIECES_PER_TASK * shuffle_width(self._rows.sparkSession)
         probe = self._rows.where(uniform_draw("hot keys", DEFAULT_SEED, self._spread) < _PROBE_SHARE)
-        sizes = probe.select(F.xxhash64(*self._keys).alias("key_hash")).rollup("key_hash").count()
+        sizes = probe.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
         largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
         piece_size = max(largest.pop(None, 0) / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)
         return {key: math.ceil(size / piece_size) for key, size in largest.items() if size > piece_size}
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
         counts = small_frame(rows.sparkSession, self.shards.items(), "_key_hash bigint, _shards int")
-        joined = rows.join(F.broadcast(counts), F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
+        joined = rows.join(F.broadcast(counts), self._key_hash == F.col("_key_hash"), "left")
         return joined.withColumn("_shards", F.coalesce("_shards", F.lit(1))).drop("_key_hash")

@@ -49,16 +49,13 @@ def parse_prediction_file(staged: DataFrame) -> DataFrame:
     """The warehouse's columns out of the hand-over file as text. Whole numbers may be spelled like 12.0."""
     whole = [name for name, kind in schemas.FRAUD_PREDICTIONS.items() if kind.endswith("int")]
     numbers = staged.withColumns({name: F.col(name).cast("decimal(19,0)") for name in whole})
-    return prediction_table(conform(numbers, schemas.FRAUD_PREDICTIONS))
+    return _without_negative_seller_ages(conform(numbers, schemas.FRAUD_PREDICTIONS))
 
 
 def prediction_table(predictions: DataFrame) -> DataFrame:
-    """Scored payments with money to 2 places and missing features as 0. A negative seller age counts as unknown."""
+    """Scored payments as a trip through the hand-over file would leave them, without making that trip."""
     filled = predictions.fillna(0, [name for name in predictions.columns if name in MODEL_FEATURES])
-    if "seller_company_age_days" in filled.columns:
-        age = F.col("seller_company_age_days")
-        filled = filled.withColumn("seller_company_age_days", F.when(age >= 0, age))
-    return conform_present(filled, schemas.FRAUD_PREDICTIONS)
+    return _without_negative_seller_ages(conform_present(filled, schemas.FRAUD_PREDICTIONS))
 
 
 def node_table(accounts: DataFrame) -> DataFrame:
@@ -76,3 +73,11 @@ def with_created_month(payments: DataFrame) -> DataFrame:
     if CREATED_MONTH in payments.columns:
         return payments
     return payments.withColumn(CREATED_MONTH, F.trunc(F.col(CREATED).cast("date"), "month"))
+
+
+def _without_negative_seller_ages(predictions: DataFrame) -> DataFrame:
+    """A seller that registered after the as-of time has no age in the warehouse."""
+    name = "seller_company_age_days"
+    if name not in predictions.columns:
+        return predictions
+    return predictions.withColumn(name, F.when(F.col(name) >= 0, F.col(name)))
