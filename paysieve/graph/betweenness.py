@@ -52,9 +52,8 @@ class _Core:
 
     def __init__(self, arcs: DataFrame, nodes: DataFrame, source_count: int, block_rows: int) -> None:
         kept = nodes.where((F.col("degree") > 1) | F.col("source").isNotNull())
-        for end, other_end in (("src", "dst"), ("dst", "src")):
-            arcs = lookup(arcs, kept.select(F.col("id").alias(end)), [end], spread=other_end, how="left_semi")
-        arcs = materialize(arcs)
+        from_kept = lookup(arcs, kept.selectExpr("id AS src"), ["src"], spread="dst", how="left_semi")
+        arcs = materialize(lookup(from_kept, kept.selectExpr("id AS dst"), ["dst"], "src", "left_semi", like=arcs))
         counted = kept.join(arcs.groupBy(F.col("dst").alias("id")).count(), "id", "left").fillna({"count": 0})
         kept, size = materialize_measured(
             counted.withColumn("leaves", F.col("degree") - F.col("count")),

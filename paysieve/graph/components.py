@@ -51,10 +51,10 @@ def _choose_labels(links: DataFrame, step: int, batches_per_chunk: int) -> DataF
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between different labels."""
-    links = lookup(links, labels.toDF("src", "src_label"), ["src"], spread="dst", how="inner")
-    links = lookup(links, labels.toDF("dst", "dst_label"), ["dst"], spread="src", how="inner")
+    half = lookup(links, labels.toDF("src", "src_label"), ["src"], spread="dst", how="inner")
+    labelled = lookup(half, labels.toDF("dst", "dst_label"), ["dst"], spread="src", how="inner", like=links)
     ends = ["src_label", "dst_label"]
-    between_labels = links.where(F.col("src_label") != F.col("dst_label"))
+    between_labels = labelled.where(F.col("src_label") != F.col("dst_label"))
     return between_labels.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 

@@ -147,7 +147,7 @@ class PaymentNetwork:
         links = self.edges
         for role, other_role, end in (("buyer", "seller", "src"), ("seller", "buyer", "dst")):
             numbers = self._accounts.select("node", "id").toDF(f"{role}_id", end)
-            links = lookup(links, numbers, [f"{role}_id"], spread=f"{other_role}_id", how="inner")
+            links = lookup(links, numbers, [f"{role}_id"], spread=f"{other_role}_id", how="inner", like=self.edges)
         return materialize(links.select("src", "dst", F.col("tx_count").alias("weight")))
 
     def _named(self, by_number: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from paysieve.modeling.classifiers import FraudClassifier
 from paysieve.modeling.matrix import feature_matrix
 from paysieve.operators.cleaning import PAYMENT_DEFAULTS, AmountRules, Fences, fill_defaults
 from paysieve.operators.feature_set import FeatureSet
-from paysieve.operators.features import COUNT_KEYS, PREVIOUS_CREATED, FeatureStatistics
+from paysieve.operators.features import COUNT_KEYS, GROUP_KEYS, PREVIOUS_CREATED, FeatureStatistics
 from paysieve.operators.joins import lookup
 from paysieve.operators.labels import PARTY_ATTRIBUTES, label_payments
 from paysieve.operators.moments import Moments
@@ -29,8 +29,6 @@ from paysieve.schemas import CREATED
 from paysieve.scratch import materialize
 from paysieve.sources.store import TableStore
 
-_GROUP_KEYS = ["buyer_id", "seller_id", "dpt_promotion_id"]
-
 
 @dataclass(frozen=True)
 class PaymentScorer:
@@ -44,7 +42,7 @@ class PaymentScorer:
     @classmethod
     def of(cls, classifier: FraudClassifier, features: FeatureSet, companies: DataFrame) -> PaymentScorer:
         """Bundle a classifier with the features and cleaned companies that it was trained on."""
-        history = features.timeline.select("dpt_id", *_GROUP_KEYS, CREATED, PREVIOUS_CREATED)
+        history = features.timeline.select("dpt_id", *GROUP_KEYS, CREATED, PREVIOUS_CREATED)
         counts = {name: history.groupBy(*keys).agg(F.count("*").alias(name)) for name, keys in COUNT_KEYS.items()}
         tables = {"history": history, "companies": companies.select("company_id", *PARTY_ATTRIBUTES), **counts}
         return cls(classifier, features.amount_rules, features.statistics, tables)
@@ -89,14 +87,13 @@ class PaymentScorer:
         return self.classifier.score(self.features(payments, key))
 
     def _with_counts(self, payments: DataFrame, key: str) -> DataFrame:
-        earlier_versions = self.tables["history"].select("dpt_id", F.struct(*_GROUP_KEYS).alias("earlier"))
+        earlier_versions = self.tables["history"].select("dpt_id", F.struct(*GROUP_KEYS).alias("earlier"))
         rows = materialize(lookup(payments, earlier_versions, ["dpt_id"], spread=key))
         counted = rows
         for name, keys in COUNT_KEYS.items():
             already_counted = reduce(and_, [F.col("earlier")[column] == F.col(column) for column in keys])
-            count = F.zeroifnull(name) + 1 - indicator(already_counted)
-            found = lookup(rows, self.tables[name], keys, spread=key)
-            counted = counted.join(found.select(key, count.alias(name)), key)
+            counted = lookup(counted, self.tables[name], keys, spread=key, like=rows)
+            counted = counted.withColumn(name, F.zeroifnull(name) + 1 - indicator(already_counted))
         return counted.drop("earlier")
 
     def _previous_times(self, payments: DataFrame, key: str) -> DataFrame:

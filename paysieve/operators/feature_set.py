@@ -21,10 +21,12 @@ class FeatureSet(NamedTuple):
     statistics: FeatureStatistics
 
     @classmethod
-    def learn(cls, raw_payments: DataFrame, seed: int = DEFAULT_SEED) -> FeatureSet:
+    def learn(cls, raw_payments: DataFrame, companies: DataFrame | None = None, seed: int = DEFAULT_SEED) -> FeatureSet:
         """Equal to `clean_payments` followed by `build_features`, but both work at once from one stored copy."""
         timeline = store_timeline(prepare_payments(raw_payments))
         amount_rules, (featured, statistics) = concurrently(
-            raw_payments.sparkSession, lambda: AmountRules.learn(timeline, seed), lambda: learn_features(timeline)
+            raw_payments.sparkSession,
+            lambda: AmountRules.learn(timeline, seed),
+            lambda: learn_features(timeline, companies),
         )
         return cls(amount_rules.apply(featured), timeline, amount_rules, statistics)

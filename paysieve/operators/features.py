@@ -7,7 +7,7 @@ them all and shares the work between them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from paysieve.functions.calendar import MICROS_PER_MINUTE, elapsed_micros
 from paysieve.functions.numbers import UNUSUAL_SIGMAS, fraction, indicator
 from paysieve.operators.cleaning import NO_PROMOTION, exclude_self_payments
 from paysieve.operators.joins import lookup
+from paysieve.operators.labels import label_payments
 from paysieve.operators.moments import Moments, integer_moments
 from paysieve.operators.ordering import top, with_previous_time
 from paysieve.schemas import AMOUNT, CREATED, PAIR, ROLES
@@ -32,6 +33,7 @@ COUNT_KEYS = {
     "promo_usage_count_buyer": ["buyer_id", "dpt_promotion_id"],
     "promo_usage_count_seller": ["seller_id", "dpt_promotion_id"],
 }
+GROUP_KEYS = [*PAIR, "dpt_promotion_id"]
 PROMOTION_COUNTS = [f"promo_usage_count_{role}" for role in ROLES]
 PREVIOUS_CREATED = "previous_created_datetime"
 
@@ -55,9 +57,12 @@ class FeatureStatistics(NamedTuple):
         return add_self_payment_flag(payments).withColumns(columns).drop(PREVIOUS_CREATED)
 
 
-def build_features(payments: DataFrame) -> DataFrame:
-    """Add all sixteen behavioural features; the rows stay the same."""
-    return learn_features(store_timeline(payments))[0]
+def build_features(payments: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+    """Add all sixteen behavioural features; the rows stay the same.
+
+    Given cleaned companies, also add what `label_payments` adds, without a further join of the payments.
+    """
+    return learn_features(store_timeline(payments), companies)[0]
 
 
 def store_timeline(payments: DataFrame) -> DataFrame:
@@ -65,12 +70,12 @@ def store_timeline(payments: DataFrame) -> DataFrame:
     return materialize(_with_previous(payments))
 
 
-def learn_features(timeline: DataFrame) -> tuple[DataFrame, FeatureStatistics]:
-    """The features of a stored timeline, and the statistics needed to give later payments the same ones."""
+def learn_features(timeline: DataFrame, companies: DataFrame | None = None) -> tuple[DataFrame, FeatureStatistics]:
+    """`build_features` for a stored timeline, with the statistics needed to give later payments the same features."""
     amount = F.col(AMOUNT).cast("double")
     (counts, count_moments), gap_moments, amount_range = concurrently(
         timeline.sparkSession,
-        lambda: _counts_with_moments(timeline, *COUNT_KEYS),
+        lambda: _counts_with_moments(timeline, list(COUNT_KEYS), companies),
         lambda: _gap_moments(timeline),
         lambda: tuple(timeline.agg(F.min(amount), F.max(amount)).first()),
     )
@@ -85,12 +90,12 @@ def add_self_payment_flag(payments: DataFrame) -> DataFrame:
 
 def add_counts(payments: DataFrame, *names: str) -> DataFrame:
     """Add the named `COUNT_KEYS` columns, without their standard scores."""
-    return _attach_counts(payments, _count_table(payments, *names))
+    return _attach_counts(payments, _count_table(payments, names))
 
 
 def add_relationship_scores(payments: DataFrame, sigmas: float = UNUSUAL_SIGMAS) -> DataFrame:
     """Add how often the buyer pays the seller, its standard score, and a flag for unusually often."""
-    pairs, moments = _counts_with_moments(payments, "transaction_count")
+    pairs, moments = _counts_with_moments(payments, ["transaction_count"])
     return _attach_counts(payments, pairs).withColumns(_relationship_columns(moments["transaction_count"], sigmas))
 
 
@@ -126,7 +131,7 @@ def add_promotion_exploitation(
     such payments then have null counts and scores, and do not affect the others.
     """
     counted = payments if count_no_promotion else payments.where(F.col("dpt_promotion_id") != NO_PROMOTION)
-    usage, moments = _counts_with_moments(counted, *PROMOTION_COUNTS)
+    usage, moments = _counts_with_moments(counted, PROMOTION_COUNTS)
     return _attach_counts(payments, usage).withColumns(_promotion_columns(moments, sigmas))
 
 
@@ -162,39 +167,43 @@ def summarize_relationships(payments: DataFrame, sigmas: float = UNUSUAL_SIGMAS)
 
 def top_anomalous_pairs(payments: DataFrame, count: int = 10, sigmas: float = UNUSUAL_SIGMAS) -> DataFrame:
     """The busiest pairs among those that trade unusually often."""
-    pairs, moments = _counts_with_moments(payments, "transaction_count")
+    pairs, moments = _counts_with_moments(payments, ["transaction_count"])
     z_score = moments["transaction_count"].z_score(F.col("transaction_count"))
     anomalous = pairs.where(z_score > sigmas).select(*PAIR, "transaction_count")
     return top(anomalous, [F.desc("transaction_count"), *PAIR], count)
 
 
-def _count_table(payments: DataFrame, *names: str) -> DataFrame:
+def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None) -> DataFrame:
     """The named counts for each combination of all their keys, and its number of `payments`.
 
-    Coarser counts are rolled up and joined on this table, so payments are aggregated once
-    and joined once however many counts they get.
+    Coarser counts and any company attributes are joined on this smaller table, so payments are
+    aggregated once and joined once however much they get.
     """
-    keys = list(dict.fromkeys(key for name in names for key in COUNT_KEYS[name]))
+    keys = [key for key in GROUP_KEYS if any(key in COUNT_KEYS[name] for name in names)]
     finest = materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments")))
     if len(names) == 1:
         return finest.withColumn(names[0], F.col("payments"))
-    table = finest.withColumn("_combination", F.xxhash64(*keys))
+    combinations = finest.withColumn("_combination", F.xxhash64(*keys))
+    table = combinations if companies is None else label_payments(combinations, companies)
     for name in names:
         rolled_up = finest.groupBy(*COUNT_KEYS[name]).agg(F.sum("payments").alias(name))
-        table = lookup(table, rolled_up, COUNT_KEYS[name], spread="_combination")
+        table = lookup(table, rolled_up, COUNT_KEYS[name], spread="_combination", like=combinations)
     return materialize(table.drop("_combination"))
 
 
-def _counts_with_moments(payments: DataFrame, *names: str) -> tuple[DataFrame, dict[str, Moments]]:
-    table = _count_table(payments, *names)
+def _counts_with_moments(
+    payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, Moments]]:
+    table = _count_table(payments, names, companies)
     return table, dict(zip(names, integer_moments(table, names, weight="payments")))
 
 
 def _attach_counts(payments: DataFrame, table: DataFrame) -> DataFrame:
-    names = [name for name in table.columns if name in COUNT_KEYS]
-    keys = [name for name in table.columns if name not in (*names, "payments")]
-    payments = payments.drop(*names)
-    return lookup(payments, table.drop("payments"), keys, spread="dpt_id").select(*payments.columns, *names)
+    """Add the columns of a `_count_table`, replacing any that the payments already have."""
+    keys = [name for name in table.columns if name in GROUP_KEYS]
+    added = [name for name in table.columns if name not in (*keys, "payments")]
+    payments = payments.drop(*added)
+    return lookup(payments, table.drop("payments"), keys, spread="dpt_id").select(*payments.columns, *added)
 
 
 def _with_previous(payments: DataFrame) -> DataFrame:

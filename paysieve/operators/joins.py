@@ -34,30 +34,36 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str | None = None, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: str | None = None,
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key; `how` is left, inner, left_semi or left_anti.
 
-    If either side passes the size check, the other is not shuffled. Otherwise the hot keys of
-    `rows` are salted by `spread`, a column that varies within a key. Leave it out when the keys
-    of `rows` are unique too.
+    If either side passes the size check, the other is not shuffled. Otherwise the hot keys of `rows`
+    are salted by `spread`, a column that varies within a key; leave it out when no key can be hot.
+    In a chain of lookups, give the rows that the chain started from as `like`. Hot keys are then
+    sought there, without running the earlier joins.
     """
-    keys = list(keys)
+    keys, source = list(keys), rows if like is None else like
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if is_small(rows):
-        wanted = F.broadcast(rows.select(*keys).distinct())
+    if is_small(source):
+        wanted = F.broadcast(source.select(*keys).distinct())
         return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
     if spread is None:
         return rows.join(table, keys, how)
-    return SaltedRows(rows, keys, spread).join(table, how)
+    return HotKeys(source, keys, spread).join(rows, table, how)
 
 
 def repeated_join(rows: DataFrame, keys: Sequence[str], spread: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare stored `rows` for an inner `lookup` in a different table at each step of an iteration."""
     if is_small(rows):
         return partial(F.broadcast(rows).join, on=list(keys))
-    return SaltedRows(rows, keys, spread).join
+    return partial(HotKeys(rows, keys, spread).join, rows)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,31 +71,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-class SaltedRows:
-    """The many side of a join, with the rows of each hot key dealt out to several shards.
+class HotKeys:
+    """The keys of a table that are too large for one task, and a join that deals their rows out to several shards.
 
     The other side gets one copy of a key per shard. Ordinary keys have one shard and are not copied.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str) -> None:
-        self._rows, self._keys, self._spread = rows, list(keys), spread
+        self._keys, self._spread = list(keys), spread
         # Equal keys must hash alike on both sides, also where one holds an int and the other a bigint.
         self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        self.shards = self._plan_shards()
+        self.shards = self._plan_shards(rows)
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a table with one row per key."""
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows with these hot keys to a table with one row per key."""
         if not self.shards:
-            return self._rows.join(table, self._keys, how)
-        rows = self._with_shard_count(self._rows).withColumn("_shard", F.pmod(F.hash(self._spread), "_shards"))
+            return rows.join(table, self._keys, how)
+        dealt = self._with_shard_count(rows).withColumn("_shard", F.pmod(F.hash(self._spread), "_shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         copies = self._with_shard_count(table).withColumn("_shard", every_shard)
-        return rows.drop("_shards").join(copies.drop("_shards"), [*self._keys, "_shard"], how).drop("_shard")
+        return dealt.drop("_shards").join(copies.drop("_shards"), [*self._keys, "_shard"], how).drop("_shard")
 
-    def _plan_shards(self) -> dict[int, int]:
-        """The number of shards by key hash, for the keys that fill more than one of a fixed number of pieces."""
-        pieces = PIECES_PER_TASK * shuffle_width(self._rows.sparkSession)
-        probe = self._rows.where(uniform_draw("hot keys", DEFAULT_SEED, self._spread) < _PROBE_SHARE)
+    def _plan_shards(self, rows: DataFrame) -> dict[int, int]:
+        """The number of shards by key hash. A hot key fills more than one piece, so there are fewer than pieces."""
+        pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+        probe = rows.where(uniform_draw("hot keys", DEFAULT_SEED, self._spread) < _PROBE_SHARE)
         sizes = probe.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
         largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
         piece_size = max(largest.pop(None, 0) / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)

@@ -37,14 +37,13 @@ def join_parties(
     adds that column as `buyer_type` or `seller_type`.
     """
     companies = sized(companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()])))
+    joined = rows
     for role, other_role, columns in (("buyer", "seller", buyer), ("seller", "buyer", seller)):
-        if not columns:
-            continue
         attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
         table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
         spread = "dpt_id" if "dpt_id" in rows.columns else f"{other_role}_id"
-        rows = lookup(rows, table, [f"{role}_id"], spread).select(*rows.columns, *table.columns[1:])
-    return rows
+        joined = lookup(joined, table, [f"{role}_id"], spread, like=rows).select(*joined.columns, *table.columns[1:])
+    return joined
 
 
 def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:

@@ -30,9 +30,7 @@ def feature_build_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Turn raw payments into cleaned, featured and labelled ones, and write the three exports."""
-    inputs = Inputs(spark, data_dir, as_of)
-    featured = FeatureSet.learn(inputs.payments).payments
-    stored = preparation.export_features(featured, inputs.clean_companies(), output_store(spark, output_dir))
+    stored = preparation.export_features(Inputs(spark, data_dir, as_of).featured(), output_store(spark, output_dir))
     return conform(stored, FEATURED_PAYMENTS)
 
 

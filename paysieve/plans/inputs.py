@@ -73,7 +73,7 @@ class Inputs:
 
     def featured(self) -> DataFrame:
         """All prepared payments with every feature, both parties' attributes and the label."""
-        return labels.label_payments(FeatureSet.learn(self.payments).payments, self.clean_companies())
+        return FeatureSet.learn(self.payments, self.clean_companies()).payments
 
     def labelled(self, payments: DataFrame) -> DataFrame:
         """The given payments with `is_fraud`."""

@@ -98,6 +98,11 @@ class TableStore:
             raise FileNotFoundError(f"No published table {name!r} in {self.folder.path}")
         return version
 
+    def data_bytes(self, name: str) -> int:
+        """The size of a table's data files."""
+        version = self.current(name)
+        return version.size_bytes() - (version / _DESCRIPTION).size_bytes()
+
     def contents(self) -> dict[str, str]:
         """The path of the current version of every table."""
         versions = {entry.name: self.find(entry.name) for entry in self.folder.children()}

@@ -12,6 +12,15 @@ from paysieve.session import session_settings, shuffle_width
 from paysieve.sources.store import TableStore
 
 _STATE_ROWS_PER_PARTITION = 50_000
+_MOST_ROWS_IN_MEMORY = 3_000_000
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+_ROCKSDB_SETTINGS = {
+    _PROVIDER: f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -33,6 +42,17 @@ def replay(table: DataFrame, store: TableStore, name: str, batches: int = 3) ->
 
 
 def state_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Streams started in this `with` block get no more state partitions than a backfill of `rows` needs."""
+    """Fit the state of streams started in this `with` block to a backfill that ends after `rows` rows.
+
+    They get no more state partitions than those rows need, and a small state stays in memory.
+    """
     partitions = min(rows // _STATE_ROWS_PER_PARTITION + 2, shuffle_width(spark))
-    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if rows <= _MOST_ROWS_IN_MEMORY:
+        settings[_PROVIDER] = spark.conf.get(_PROVIDER, f"{_PROVIDERS}.HDFSBackedStateStoreProvider")
+    return session_settings(spark, settings)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this `with` block keep their state in RocksDB, unless the session chooses otherwise."""
+    return session_settings(spark, {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()})

@@ -8,16 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.scratch import Workspace, materialize
-from paysieve.session import session_settings
 from paysieve.sources.keyed import AppendOnlyTable, KeyedTable
-
-# State outgrows executor memory, so it is kept in RocksDB unless the session chooses otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from paysieve.streaming.arrivals import state_on_disk
 
 
 class StreamJob(ABC):
@@ -51,8 +43,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", (store.folder / f"{self.table.name}_checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if store.spark.conf.get(name, None) is None}
-        with session_settings(store.spark, unset):
+        with state_on_disk(store.spark):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

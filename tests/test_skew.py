@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordering
-from paysieve.operators.joins import SaltedRows, lookup
+from paysieve.operators.joins import HotKeys, lookup
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.operators.sampling import lowest_draws
 from paysieve.scratch import materialize
@@ -38,9 +38,9 @@ def assert_same_rows(actual, expected):
 
 
 def test_only_the_hot_key_is_salted_and_no_task_gets_much_of_it(spark, skewed, many_tasks):
-    salted = SaltedRows(skewed, ["key"], spread="id")
-    assert len(salted.shards) == 1
-    task_sizes = salted.join(spark.range(5000).toDF("key")).groupBy(F.spark_partition_id()).count()
+    hot = HotKeys(skewed, ["key"], spread="id")
+    assert len(hot.shards) == 1
+    task_sizes = hot.join(skewed, spark.range(5000).toDF("key")).groupBy(F.spark_partition_id()).count()
     assert task_sizes.agg(F.max("count")).first()[0] < ROWS / 4
 
 
