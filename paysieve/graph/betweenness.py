@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from paysieve.session import small_frame
 # `values[i]` belongs to source number `sources[i]`; `leaves` counts the leaves folded into the node.
 _VECTOR_COLUMNS = ["id", "leaves", "sources", "values"]
 _VECTOR_SCHEMA = "id bigint, leaves bigint, sources array<int>, values array<double>"
+_MOST_BROADCAST_VALUES = 1_000_000
 
 
 def betweenness(links: DataFrame, sources: Sequence[int], block_rows: int = 4_096) -> DataFrame:
@@ -47,6 +49,13 @@ def betweenness(links: DataFrame, sources: Sequence[int], block_rows: int = 4_09
         return workspace.keep(nodes.join(totals, "id", "left").select("id", share.alias("betweenness")))
 
 
+class _Level(NamedTuple):
+    """The stored vectors of the `size` nodes that lie at one distance from some source."""
+
+    vectors: DataFrame
+    size: int
+
+
 class _Core:
     """The graph without its leaves, other than sources. A leaf is on no path, so it is only counted as a target."""
 
@@ -69,17 +78,21 @@ class _Core:
         self._has_hubs = size["hubs"] > 0
         self._block_count = max(math.ceil(size["arcs"] / block_rows), 1)
         self._width = source_count
-        self.start = kept.dropna(subset="source").select(
-            "id", "leaves", F.array("source").alias("sources"), F.array(F.lit(1.0)).alias("values")
-        )
+        origins = kept.dropna(subset="source")
+        start = origins.selectExpr("id", "leaves", "array(source) AS sources", "array(1D) AS values")
+        self.start = _Level(start, source_count)
 
-    def spread(self, vectors: DataFrame, own: DataFrame, settle: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def spread(self, level: _Level, own: DataFrame, settle: Callable[..., pa.Table], schema: str) -> _Level:
         """Send each vector to the node's neighbours, and let `settle` combine what arrives with their `own` vectors."""
-        arrivals = self._follow(vectors.selectExpr("id AS src", "sources", "values"))
+        # Vectors compress so well that their file size would mislead the planner into broadcasting them.
+        strategy = "broadcast" if level.size * self._width <= _MOST_BROADCAST_VALUES else "merge"
+        arrivals = self._follow(level.vectors.selectExpr("id AS src", "sources", "values").hint(strategy))
         if self._has_hubs:
             at_hubs = arrivals.where("hub_shard IS NOT NULL")
             arrivals = arrivals.where("hub_shard IS NULL").select(*_VECTOR_COLUMNS).union(self._subtotals(at_hubs))
-        return self._blocks(arrivals).cogroup(self._blocks(own)).applyInArrow(partial(settle, self._width), schema)
+        settled = self._blocks(arrivals).cogroup(self._blocks(own)).applyInArrow(partial(settle, self._width), schema)
+        stored, measured = materialize_measured(settled, size=F.count("*"))
+        return _Level(stored, measured["size"])
 
     def _subtotals(self, at_hubs: DataFrame) -> DataFrame:
         width = self._width
@@ -95,25 +108,22 @@ class _Core:
         return vectors.selectExpr(*columns, f"pmod(xxhash64(id), {self._block_count}) AS block").groupBy("block")
 
 
-def _path_counts(core: _Core) -> list[DataFrame]:
+def _path_counts(core: _Core) -> list[_Level]:
     """For each distance from 1, the number of shortest paths from the sources that far from each node."""
     levels = [core.start]
-    while True:
+    while levels[-1].size:
         # In an undirected graph, a neighbour that was reached before is in one of the last two levels.
-        reached = core.spread(levels[-1], union_all(levels[-2:]), _first_arrivals, _VECTOR_SCHEMA)
-        level, measured = materialize_measured(reached, nodes=F.count("*"))
-        if not measured["nodes"]:
-            return levels[1:]
-        levels.append(level)
+        visited = union_all(level.vectors for level in levels[-2:])
+        levels.append(core.spread(levels[-1], visited, _first_arrivals, _VECTOR_SCHEMA))
+    return levels[1:-1]
 
 
-def _dependencies(core: _Core, levels: Sequence[DataFrame]) -> DataFrame:
+def _dependencies(core: _Core, levels: Sequence[_Level]) -> DataFrame:
     """Walk back from the farthest level, giving each node its share of the paths to the nodes behind it."""
-    settled = [core.start.limit(0).withColumn("dependency", F.lit(0.0))]
+    settled = [_Level(core.start.vectors.limit(0).withColumn("dependency", F.lit(0.0)), 0)]
     for level in reversed(levels):
-        shares = core.spread(settled[-1], level, _path_shares, f"{_VECTOR_SCHEMA}, dependency double")
-        settled.append(materialize(shares))
-    return union_all(level.select("id", "dependency") for level in settled)
+        settled.append(core.spread(settled[-1], level.vectors, _path_shares, f"{_VECTOR_SCHEMA}, dependency double"))
+    return union_all(level.vectors.select("id", "dependency") for level in settled)
 
 
 def _first_arrivals(width: int, arrivals: pa.Table, visited: pa.Table) -> pa.Table:

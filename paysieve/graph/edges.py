@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import measures
 from paysieve.functions.numbers import fraction
+from paysieve.operators.joins import is_small, sized
 from paysieve.operators.labels import with_fraud_label
 from paysieve.schemas import PAIR
 from paysieve.scratch import materialize
@@ -33,7 +34,9 @@ def unlabelled_edge_totals(scored: DataFrame) -> DataFrame:
 
 def label_edges(totals: DataFrame, flagged: DataFrame) -> DataFrame:
     """Count all payments of a pair as fraud if either party is flagged; cheaper than labelling each payment."""
-    labelled = with_fraud_label(materialize(totals), flagged)
+    flagged = sized(flagged)
+    # A join that is not a broadcast also searches the totals for hot keys, so they are then stored first.
+    labelled = with_fraud_label(totals if is_small(flagged) else materialize(totals), flagged)
     return labelled.withColumn("fraud_count", F.col("tx_count") * F.col("is_fraud")).drop("is_fraud")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +66,10 @@ class PaymentNetwork:
 
     def accounts_with(self, *measures: str) -> DataFrame:
         """`accounts` with any of 'pagerank', 'betweenness' and 'components', which are computed side by side."""
-        spark, accounts = self._links.sparkSession, self.accounts
-        for table in concurrently(spark, *[lambda name=name: getattr(self, name) for name in measures]):
-            accounts = accounts.join(table, "node")
-        return materialize(accounts)
+        # All three start from the numbered links, which must exist before the threads ask for them.
+        links = self._links
+        tables = concurrently(links.sparkSession, *[partial(getattr, self, name) for name in measures])
+        return materialize(reduce(lambda left, right: left.join(right, "node"), tables, self.accounts))
 
     def degrees(self, hub_quantile: float = HUB_QUANTILE) -> DataFrame:
         """Payments received, made and in total, and whether the account is a hub."""

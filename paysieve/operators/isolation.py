@@ -90,12 +90,10 @@ def within_ranges(value: Column, ranges: list[Range]) -> Column:
 def _offer_to_trees(rows: DataFrame, column: str, key: str, trees: int, chance: float, seed: int) -> DataFrame:
     """Offer each row to each tree with the given chance, thinning the table before it is fanned out."""
     pool_chance = min(1.0, chance * trees)
-    return (
-        rows.where(uniform_draw("forest pool", seed, key) < pool_chance)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .select("tree", F.col(column).cast("double").alias("value"), uniform_draw("tree", seed, key, "tree").alias("draw"))
-        .where(F.col("draw") < chance / pool_chance)
-    )
+    pool = rows.where(uniform_draw("forest pool", seed, key) < pool_chance)
+    fanned_out = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    offers = fanned_out.select("tree", F.col(column).cast("double"), uniform_draw("tree", seed, key, "tree"))
+    return offers.toDF("tree", "value", "draw").where(F.col("draw") < chance / pool_chance)
 
 
 def _leaves(sample: np.ndarray, random: np.random.Generator) -> list[tuple[float, float]]:

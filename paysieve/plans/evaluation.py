@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.modeling import metrics
 from paysieve.plans.inputs import Inputs
+from paysieve.schemas import VERDICT
 
 # Each screening model, and its column in `screening_scores`.
 SCORE_COLUMNS = {"live": "live_score", "trial_a": "trial_a_score", "trial_b": "trial_b_score"}
@@ -14,7 +15,7 @@ SCORE_COLUMNS = {"live": "live_score", "trial_a": "trial_a_score", "trial_b": "t
 def risk_banding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened payment's live probability, with the prediction and risk level that follow from it."""
     inputs = Inputs(spark, data_dir)
-    return inputs.screened(inputs.modelled()).select("dpt_id", "fraud_probability", "fraud_predicted", "risk_level")
+    return inputs.screened(inputs.modelled()).select("dpt_id", *VERDICT)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from paysieve.operators.feature_review import CORRELATED_FEATURES, WARNING_FLAGS
 from paysieve.operators.labels import PARTY_ATTRIBUTES
 from paysieve.plans.inputs_sql import POPULATIONS, histogram
+from paysieve.schemas import ROLES
 
-_PARTY_COLUMNS = ", ".join(f"{role}.{name} AS {role}_{name}" for name in PARTY_ATTRIBUTES for role in ("buyer", "seller"))
+_PARTY_COLUMNS = ", ".join(f"{role}.{name} AS {role}_{name}" for name in PARTY_ATTRIBUTES for role in ROLES)
 _PARTIES = """
 LEFT JOIN clean_company buyer ON buyer.company_id = buyer_id
 LEFT JOIN clean_company seller ON seller.company_id = seller_id"""

@@ -14,6 +14,7 @@ UPDATED = "transaction_updated_datetime"
 REGISTERED = "company_registered_datetime"
 PAIR = ["buyer_id", "seller_id"]
 ROLES = ["buyer", "seller"]
+VERDICT = ["fraud_probability", "fraud_predicted", "risk_level"]
 
 # The type of a sum of money in the warehouse.
 MONEY = "decimal(38,2)"

@@ -1,13 +1,18 @@
-"""Streams of Parquet files, and the settings for the state that is kept about them."""
+"""Streams of arriving rows, and the settings for the state that is kept about them."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from paysieve.operators.cleaning import PAYMENT_DEFAULTS, fill_defaults
+from paysieve.schemas import PAIR
 from paysieve.session import session_settings, shuffle_width
 from paysieve.sources.store import TableStore
 
@@ -28,6 +33,25 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType | str, file
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each non-null key once, however often or late it is delivered again.
+
+    Spark's streaming deduplication sends all copies of a key to one task, so copies that arrive
+    together are dropped before the shuffle.
+    """
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_in_batch, stream.schema).dropDuplicates([key])
+
+
+def new_payments(stream: DataFrame) -> DataFrame:
+    """The streaming form of `prepare_payments`."""
+    return fill_defaults(first_deliveries(stream.dropna(subset=PAIR), "dpt_id"), PAYMENT_DEFAULTS)
+
+
 def replay(table: DataFrame, store: TableStore, name: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, for a backfill.
 

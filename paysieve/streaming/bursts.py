@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.calendar import MICROS_PER_MINUTE, elapsed_micros, floor_divide, instant
 from paysieve.functions.numbers import indicator
-from paysieve.operators.cleaning import prepare_payments
 from paysieve.operators.features import BURST_MINUTES
 from paysieve.operators.joins import lookup
 from paysieve.schemas import AMOUNT, CREATED, PAIR
 from paysieve.scratch import materialize
 from paysieve.sources.keyed import KeyedTable
 from paysieve.sources.store import TableStore
+from paysieve.streaming.arrivals import new_payments
 from paysieve.streaming.job import StreamJob
 
 
@@ -33,7 +33,7 @@ class BuyerBursts(StreamJob):
 
     def new_rows(self, payments: DataFrame) -> DataFrame:
         timed = payments.select("dpt_id", *PAIR, AMOUNT, CREATED).where(F.col(CREATED).isNotNull())
-        return prepare_payments(timed).select("buyer_id", AMOUNT, CREATED)
+        return new_payments(timed).select("buyer_id", AMOUNT, CREATED)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         pieces = self._slot_pieces(rows).withColumn("is_new", F.lit(True))

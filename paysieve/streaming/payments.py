@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from paysieve.modeling.scorer import PaymentScorer
-from paysieve.operators.cleaning import exclude_self_payments, prepare_payments
+from paysieve.operators.cleaning import exclude_self_payments
 from paysieve.operators.features import add_self_payment_flag
 from paysieve.operators.labels import with_fraud_label
+from paysieve.schemas import VERDICT
 from paysieve.sources.keyed import AppendOnlyTable
 from paysieve.sources.store import TableStore
+from paysieve.streaming.arrivals import first_deliveries, new_payments
 from paysieve.streaming.job import StreamJob
 
 
@@ -21,7 +23,7 @@ class LabelledPayments(StreamJob):
         self._flagged = flagged
 
     def new_rows(self, payments: DataFrame) -> DataFrame:
-        return add_self_payment_flag(prepare_payments(payments))
+        return add_self_payment_flag(new_payments(payments))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(with_fraud_label(rows, self._flagged), batch_id)
@@ -35,9 +37,8 @@ class ScoredUpdates(StreamJob):
         self._scorer = scorer
 
     def new_rows(self, updates: DataFrame) -> DataFrame:
-        return exclude_self_payments(updates).dropDuplicates(["update_id"])
+        return first_deliveries(exclude_self_payments(updates), "update_id")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         scored = self._scorer.score(rows, key="update_id")
-        verdicts = scored.select("update_id", "dpt_id", "is_fraud", "fraud_probability", "fraud_predicted", "risk_level")
-        self.table.append(verdicts, batch_id)
+        self.table.append(scored.select("update_id", "dpt_id", "is_fraud", *VERDICT), batch_id)

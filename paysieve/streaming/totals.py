@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import measures
 from paysieve.graph.edges import label_edges, present_edges, unlabelled_edge_totals
-from paysieve.operators.cleaning import exclude_self_payments, prepare_payments
+from paysieve.operators.cleaning import exclude_self_payments
 from paysieve.operators.joins import lookup
 from paysieve.operators.labels import with_fraud_label, with_screening_verdict
 from paysieve.operators.profiling import mark_spikes
@@ -15,6 +15,7 @@ from paysieve.schemas import AMOUNT, CREATED, PAIR
 from paysieve.scratch import materialize
 from paysieve.sources.keyed import KeyedTable
 from paysieve.sources.store import TableStore
+from paysieve.streaming.arrivals import new_payments
 from paysieve.streaming.job import StreamJob
 
 
@@ -27,7 +28,7 @@ class DailyFraudTotals(StreamJob):
 
     def new_rows(self, payments: DataFrame) -> DataFrame:
         dated = payments.select("dpt_id", *PAIR, AMOUNT, CREATED).where(F.col(CREATED).isNotNull())
-        return prepare_payments(exclude_self_payments(dated))
+        return new_payments(exclude_self_payments(dated))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         by_day = with_fraud_label(rows, self._flagged).groupBy(F.col(CREATED).cast("date").alias("payment_date"))
@@ -51,7 +52,7 @@ class NetworkEdges(StreamJob):
         self._flagged = flagged
 
     def new_rows(self, payments: DataFrame, scores: DataFrame) -> DataFrame:
-        modelled = prepare_payments(exclude_self_payments(payments.select("dpt_id", *PAIR, AMOUNT)))
+        modelled = new_payments(exclude_self_payments(payments.select("dpt_id", *PAIR, AMOUNT)))
         return with_screening_verdict(modelled, scores).select(*PAIR, AMOUNT, "fraud_probability")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve import schemas
 from paysieve.modeling.classifiers import TrainingSettings
+from paysieve.sources.csv_lines import DELIVERY_COLUMNS
 
 START = datetime(2023, 6, 1)
 
@@ -38,7 +39,7 @@ _LAYOUTS = {
     "screening_scores": {"dpt_id": "string", "live_score": "score", "trial_a_score": "score", "trial_b_score": "score"},
     "payment_updates": {"update_id": "bigint", **_PAYMENT},
     "company_updates": {"update_id": "bigint", **_COMPANY},
-    "csv_lines": {"line_id": "bigint", "dataset": "string", "file_name": "string", "line_no": "bigint", "line": "string"},
+    "csv_lines": {**dict.fromkeys(DELIVERY_COLUMNS, "string"), "line_id": "bigint", "line_no": "bigint"},
 }
 
 

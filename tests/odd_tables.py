@@ -23,6 +23,8 @@ def odd_tables() -> dict[str, list[dict]]:
     payments += [payment(f"hot{n}", "c3", "c4", 100, n // 2 * 15 / 7, "promo") for n in range(45)]
     payments += [payment(f"chain{n}", f"x{n}", f"x{n + 1}", minute=None) for n in range(4)]
     payments += [payment(f"ring{n}", f"y{n}", f"y{(n + 1) % 5}", minute=30 * _DAY) for n in range(5)]
+    # Payments every 40 minutes through 3 September 2023, when some clocks skipped the first hour of the day.
+    payments += [payment(f"night{n}", "c5", "c6", minute=94 * _DAY + 40 * n) for n in range(-2, 4)]
     scored = [row["dpt_id"] for row in payments if not row["dpt_id"].endswith("7")] + ["no such payment"]
     payment_updates = [_payment(random, f"p{random.randrange(650, 730)}", update_id=n) for n in range(150)]
     company_updates = [_company(random, random.choice(_PARTIES), update_id=n) for n in range(40)]
@@ -49,7 +51,7 @@ def _payment(random: Random, dpt_id: str, **other) -> dict:
         buyer,
         random.choice([None, buyer, buyer, *_PARTIES[:4], *_PARTIES[-8:]]),
         amount=random.choice([*_AMOUNTS, *[round(random.lognormvariate(6, 2), 4)] * 12]),
-        minute=random.choice([None, 0, 15, 30 * _DAY, *[random.uniform(-40 * _DAY, 40 * _DAY)] * 3, random.random() * 60]),
+        minute=random.choice([None, 0, 15, 30 * _DAY, *[random.uniform(-40, 40) * _DAY] * 3, random.random() * 60]),
         promotion=random.choice([None, None, "No Promotion", "promo", "Promo", ""]),
         updated=random.choice([None, -5, 0, 5]),
         payment_method_name=random.choice(_NAMES),
@@ -84,8 +86,8 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 def _csv_lines() -> list[dict]:
     """Files that are deliberately corrupted in every way the importers know."""
-    time = "2023-11-16 19:30:20"
-    amounts = ["", "1.005", "-1.005", "007", "1.", ".5", "+1", "1e3", " 1", '"1,250.50"', "NA", "9" * 18, "9" * 18 + ".995"]
+    time, most = "2023-11-16 19:30:20", "9" * 18
+    amounts = ["", "1.005", "-1.005", "007", "1.", ".5", "+1", "1e3", " 1", '"1,250.50"', "NA", most, f"{most}.995"]
     times = [f"{time}.123456", f"{time}.1234567", "2023-02-30 00:00:00", "2023-11-16", "2023-11-16 24:00:00", "N/A"]
     texts = ['""', '"a,""b"""', 'a"b', '"open', '"a"b', ' "a"', "back\\", "NULL", '"NA"', "a\rb", "one,too many", "ü"]
     payments = [
@@ -96,7 +98,7 @@ def _csv_lines() -> list[dict]:
     ]
     flags = ["", "1", "1.0", "0.5", "-0.5", "0.49", "32767.4", "32767.5", "yes", "NA"]
     companies = [f"c{n},K,,,{flag},0,1,,0,plan,2024-07-0{n % 3 + 1} 12:00:00" for n, flag in enumerate(flags)]
-    requests = ["1,2,3,x,", f"-4,2.5,{2**63},{time},NA", '"5",1e-3,,"a,b",', "6,7", '7,1,1,",', ""]
+    requests = ["1,2,3,x,", f"-4,2.5,{2**63},{time},NA", '"5",1e-3,,"a,b",', "6,7", '7,1,1,",', "", '8,8,8,"a\nb",']
     return [
         *csv_file("payments", "z first.csv", [",".join(schemas.PAYMENTS), "a1,,b,s,77,m,p,,"]),
         *csv_file("payments", "a/second%.csv", ["any header", *payments]),

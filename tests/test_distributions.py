@@ -112,7 +112,7 @@ def test_estimated_distinct_counts_are_close(spark, request, folder):
 
 
 def test_heavy_pairs_are_found_however_the_rows_are_spread(spark):
-    pair = "CASE WHEN id % 490 = 0 THEN 'even' WHEN id < 230 THEN 'clumped' WHEN id < 320 THEN 'light' ELSE string(id) END"
+    pair = "if(id % 490 = 0, 'even', if(id < 230, 'clumped', if(id < 320, 'light', string(id))))"
     payments = spark.range(100_000).selectExpr(f"{pair} AS buyer_id", "if(id < 99000, 's', NULL) AS seller_id")
     assert rows_of(sketches.heavy_pairs(payments)) == [
         ("clumped", "s", 229, 99_000),

@@ -83,13 +83,13 @@ def test_oversampling_fills_up_the_smaller_class(spark, normal, fraud, synthetic
     assert balanced.where("NOT is_synthetic").count() == normal + fraud
 
 
-def test_synthetic_rows_lie_between_near_training_neighbours(spark, small_dir, as_if_large):
-    rows = modeling.smote_oversampling(spark, small_dir).toPandas()
-    train = modeling.stratified_split(spark, small_dir).where("split = 'train'").toPandas()
+def test_synthetic_rows_lie_between_near_training_neighbours(spark, odd_dir, as_if_large):
+    rows = modeling.smote_oversampling(spark, odd_dir).toPandas()
+    train = modeling.stratified_split(spark, odd_dir).where("split = 'train'").toPandas()
     real = rows[~rows.is_synthetic]
     assert sorted(real.parent_id) == sorted(train.dpt_id)
     assert rows.is_fraud.mean() == 0.5
-    minority = real[real.is_fraud == 1]
+    minority = real[real.is_fraud == real.is_fraud.value_counts().idxmin()]
     ids, points = minority.parent_id.tolist(), np.stack(minority.features.tolist())
     for row in rows[rows.is_synthetic].itertuples():
         parent, neighbour = ids.index(row.parent_id), ids.index(row.neighbour_id)
@@ -118,6 +118,36 @@ def test_training_job_picks_a_winner_that_generalises(spark, medium_dir, store):
     assert set(MODEL_FEATURES) <= set(stored.columns)
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Fraudsters pay more than others, and nothing else tells them apart. Some rows are repeated or incomplete."""
+    payments = [
+        payment(n, f"buyer {n}", amount=None if n % 50 == 1 else n % 90 + 1000 * (n % 6 == 0), minute=None)
+        for n in range(400)
+    ]
+    payments += [*payments[:20], payment("self", "b", "b"), payment("no buyer", None)]
+    companies = [company(f"buyer {n}", fraud=1) for n in range(0, 400, 6)]
+    return write_tables(tmp_path_factory.mktemp("planted"), payments=payments, companies=companies)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [modeling.random_forest_classifier, modeling.boosted_trees_classifier, modeling.boosted_trees_smote_classifier],
+)
+def test_each_classifier_finds_a_planted_pattern_in_held_out_rows(spark, planted_dir, query):
+    scores = query(spark, planted_dir, settings=QUICK_TRAINING).toPandas()
+    assert len(scores) == scores.dpt_id.nunique() == 400
+    assert held_out_auc(scores) >= 0.99
+
+
+def test_importance_goes_to_the_planted_pattern(spark, planted_dir):
+    importances = modeling.feature_importance(spark, planted_dir, QUICK_TRAINING)
+    ranking = rows_of(importances, "position", "feature", "importance")
+    assert [position for position, _, _ in ranking] == list(range(1, 19))
+    used = {feature for _, feature, importance in ranking if importance > 0}
+    assert used and used <= {"transaction_amount", "transaction_amount_scaled", "is_outlier_iqr", "anomaly"}
+
+
 def test_a_classifier_reports_its_test_results_and_class_counts(spark, small_dir, store):
     scores = modeling.boosted_trees_smote_classifier(spark, small_dir, store.folder.path, QUICK_TRAINING).toPandas()
     normal, fraud = scores[scores.split == "train"].is_fraud.value_counts().sort_index()
@@ -155,7 +185,8 @@ def test_a_new_or_corrected_payment_is_the_only_change_to_the_history(spark, tmp
     history = [payment(1, minute=0), payment(2, minute=10), payment(3, minute=100), payment(4, "f", "b")]
     inputs = Inputs(spark, write_tables(tmp_path / "input", payments=history, companies=[company("f", fraud=1)]))
     train_scorer(inputs.payments, inputs.clean_companies(), store, settings=QUICK_TRAINING)
-    updates = [payment(5, minute=30), payment(6, minute=31), payment(2, minute=50), payment(2, "x"), payment(7, minute=None)]
+    corrections = [payment(2, minute=50), payment(2, buyer="x")]
+    updates = [payment(5, minute=30), payment(6, minute=31), *corrections, payment(7, minute=None)]
     arrivals = table(spark, "payment_updates", [{**row, "update_id": n} for n, row in enumerate(updates)])
     features = PaymentScorer.load(store).features(arrivals, "update_id")
     expected = [(0, 4, 20), (1, 4, 21), (2, 3, 50), (3, 1, 0), (4, 4, 0)]

@@ -16,19 +16,19 @@ from tests.comparison import assert_matches_sql, assert_same_table, rows_of, run
 
 
 @pytest.fixture(scope="module")
-def links(small_dir):
-    edges = run_duckdb(network_sql.NETWORK_EDGES, small_dir).to_pylist()
+def links(odd_dir):
+    edges = run_duckdb(network_sql.NETWORK_EDGES, odd_dir).to_pylist()
     return [(edge["buyer_id"], edge["seller_id"], edge["tx_count"]) for edge in edges]
 
 
 @pytest.fixture(scope="module")
-def accounts(small_dir, links):
+def accounts(odd_dir, links):
     """Every account's true measures, by descending PageRank."""
     ranks = brute_force.pagerank(links)
     between = brute_force.betweenness(links, ranks.keys())
     measured = [
         {**row, "pagerank": ranks[row["node"]], "betweenness": between[row["node"]]}
-        for row in run_duckdb(network_sql.ACCOUNT_MEASURES, small_dir).to_pylist()
+        for row in run_duckdb(network_sql.ACCOUNT_MEASURES, odd_dir).to_pylist()
     ]
     return sorted(measured, key=lambda row: (-round(row["pagerank"], 12), row["node"]))
 
@@ -45,59 +45,64 @@ def assert_accounts(found, expected):
             assert row[name] == (pytest.approx(true[name], rel=tolerances[name]) if name in tolerances else true[name])
 
 
-def test_network_job_measures_every_account_and_writes_its_exports(spark, small_dir, store, accounts):
-    assert_accounts(network.network_analysis_job(spark, small_dir, store.folder.path), accounts)
+def test_network_job_measures_every_account_and_writes_its_exports(spark, odd_dir, store, accounts):
+    assert_accounts(network.network_analysis_job(spark, odd_dir, store.folder.path), accounts)
     assert store.read("network_nodes").columns == list(NETWORK_NODES)
     assert_accounts(store.read("network_components"), accounts)
-    assert_matches_sql(store.read("network_edges"), network_sql.TOP_NETWORK_EDGES, small_dir)
-    assert_matches_sql(store.read("network_summary"), network_sql.NETWORK_SUMMARY, small_dir)
+    assert_matches_sql(store.read("network_edges"), network_sql.TOP_NETWORK_EDGES, odd_dir)
+    assert_matches_sql(store.read("network_summary"), network_sql.NETWORK_SUMMARY, odd_dir)
 
 
-def test_betweenness_is_that_of_the_marked_sources(spark, small_dir, links):
-    found = PaymentNetwork(Inputs(spark, small_dir).unlabelled_edges(), source_count=25).betweenness.collect()
+@pytest.mark.parametrize("query", [network.account_pagerank, network.sampled_betweenness])
+def test_a_single_measure(spark, odd_dir, accounts, query):
+    assert_accounts(query(spark, odd_dir), accounts)
+
+
+def test_betweenness_is_that_of_the_marked_sources(spark, odd_dir, links):
+    found = PaymentNetwork(Inputs(spark, odd_dir).unlabelled_edges(), source_count=25).betweenness.collect()
     sources = {row.node for row in found if row.is_source}
     assert len(sources) == 25
     assert {row.node: row.betweenness for row in found} == pytest.approx(brute_force.betweenness(links, sources))
 
 
-def test_top_fraud_accounts(spark, small_dir, accounts):
+def test_top_fraud_accounts(spark, odd_dir, accounts):
     expected = [row for row in accounts if row["is_fraud_node"]][:10]
     placed = [{**row, "position": position} for position, row in enumerate(expected, start=1)]
-    assert_accounts(network.top_fraud_accounts(spark, small_dir), placed)
+    assert_accounts(network.top_fraud_accounts(spark, odd_dir), placed)
 
 
-def test_top_pagerank_accounts(spark, small_dir, accounts):
+def test_top_pagerank_accounts(spark, odd_dir, accounts):
     def in_percent(row):
         percent = (Decimal(str(row["avg_fraud_prob"])) * 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
         return {**row, "avg_fraud_prob_pct": percent}
 
-    assert_accounts(warehouse.top_pagerank_accounts(spark, small_dir), map(in_percent, accounts[:10]))
+    assert_accounts(warehouse.top_pagerank_accounts(spark, odd_dir), map(in_percent, accounts[:10]))
 
 
-def test_subgraph_of_the_most_central_accounts(spark, small_dir, store, links, accounts):
+def test_subgraph_of_the_most_central_accounts(spark, odd_dir, store, links, accounts):
     marks = {row["node"]: row["is_fraud_node"] for row in accounts[:30]}
-    found = network.top_pagerank_subgraph(spark, small_dir, store.folder.path).drop("buyer_pagerank", "seller_pagerank")
+    found = network.top_pagerank_subgraph(spark, odd_dir, store.folder.path).drop("buyer_pagerank", "seller_pagerank")
     assert rows_of(found) == sorted((a, b, n, marks[a], marks[b]) for a, b, n in links if a in marks and b in marks)
     assert_accounts(store.read("subgraph_nodes"), accounts[:30])
 
 
-def test_peripheral_risk_accounts(spark, small_dir, accounts):
+def test_peripheral_risk_accounts(spark, odd_dir, accounts):
     risky = [row for row in accounts if row["fraud_count"] and row["avg_fraud_prob"] > 0.6]
     expected = [row for row in risky if row["pagerank"] < 1 / len(accounts)]
     assert 0 < len(expected)
-    assert_accounts(network.peripheral_risk_accounts(spark, small_dir), expected)
+    assert_accounts(network.peripheral_risk_accounts(spark, odd_dir), expected)
 
 
-def test_network_mart(spark, small_dir, accounts):
+def test_network_mart(spark, odd_dir, accounts):
     def with_labels(row):
         band = ("Low", "Medium", "High")[(row["avg_fraud_prob"] > 0.3) + (row["avg_fraud_prob"] > 0.6)]
         return {**row, "node_short": row["node"][:12], "risk_label": band}
 
-    assert_accounts(dashboard.network_top_mart(spark, small_dir), map(with_labels, accounts))
+    assert_accounts(dashboard.network_top_mart(spark, odd_dir), map(with_labels, accounts))
 
 
-def test_degree_histograms_count_every_account(spark, small_dir, store, accounts):
-    network.account_degrees_and_hubs(spark, small_dir, store.folder.path)
+def test_degree_histograms_count_every_account(spark, odd_dir, store, accounts):
+    network.account_degrees_and_hubs(spark, odd_dir, store.folder.path)
     totals = store.read("degree_histograms").groupBy("scale").agg({"bin": "count", "value_count": "sum"})
     expected = [("log", 50, len(accounts)), ("plain", 50, len(accounts))]
     assert rows_of(totals, "scale", "count(bin)", "sum(value_count)") == expected
