@@ -29,6 +29,8 @@ from paysieve.schemas import CREATED
 from paysieve.scratch import materialize
 from paysieve.sources.store import TableStore
 
+_SAVED_AS = "scorer"
+
 
 @dataclass(frozen=True)
 class PaymentScorer:
@@ -47,7 +49,7 @@ class PaymentScorer:
         tables = {"history": history, "companies": companies.select("company_id", *PARTY_ATTRIBUTES), **counts}
         return cls(classifier, features.amount_rules, features.statistics, tables)
 
-    def save(self, store: TableStore, name: str = "scorer") -> None:
+    def save(self, store: TableStore) -> None:
         """Publish the model, tables and statistics together, so that they can never be mixed with another's."""
 
         def write(path: str) -> None:
@@ -59,12 +61,17 @@ class PaymentScorer:
             "amount_rules": self.amount_rules,
             "statistics": self.statistics,
         }
-        store.publish(name, write, figures)
+        store.publish(_SAVED_AS, write, figures)
+
+    @staticmethod
+    def is_saved(store: TableStore) -> bool:
+        """Whether the store holds a complete scorer."""
+        return store.find(_SAVED_AS) is not None
 
     @classmethod
-    def load(cls, store: TableStore, name: str = "scorer") -> PaymentScorer:
+    def load(cls, store: TableStore) -> PaymentScorer:
         """Read what `save` published."""
-        version = store.current(name)
+        version = store.current(_SAVED_AS)
         figures, tables = store.describe(version), TableStore(store.spark, version.path)
         (fences, ranges), (counts, gap, amount_range) = figures["amount_rules"], figures["statistics"]
         count_moments = {feature: Moments(*moments) for feature, moments in counts.items()}

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 
 from paysieve.functions.numbers import DEFAULT_SEED
 from paysieve.operators.cleaning import AmountRules, prepare_payments
-from paysieve.operators.features import FeatureStatistics, learn_features, store_timeline
+from paysieve.operators.features import GROUP_KEYS, FeatureStatistics, learn_features, store_timeline
+from paysieve.schemas import AMOUNT, CREATED
 from paysieve.session import concurrently
 
+# The raw columns that features are computed from.
+FEATURE_INPUTS = ["dpt_id", *GROUP_KEYS, AMOUNT, CREATED]
+
 
 class FeatureSet(NamedTuple):
     """Payments with both amount flags and all behavioural features, and everything learned on the way."""

@@ -11,7 +11,6 @@ from paysieve.jobs import preparation
 from paysieve.operators import cleaning, feature_review, features, labels
 from paysieve.operators.correlation import correlation_matrix
 from paysieve.operators.distributions import box_statistics
-from paysieve.operators.feature_set import FeatureSet
 from paysieve.operators.sampling import sample_rows
 from paysieve.plans.inputs import AS_OF, Inputs, output_store
 from paysieve.schemas import AMOUNT, CREATED, FEATURED_PAYMENTS, PAIR, as_doubles, conform, conform_present
@@ -30,13 +29,13 @@ def feature_build_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Turn raw payments into cleaned, featured and labelled ones, and write the three exports."""
-    stored = preparation.export_features(Inputs(spark, data_dir, as_of).featured(), output_store(spark, output_dir))
-    return conform(stored, FEATURED_PAYMENTS)
+    labelled = Inputs(spark, data_dir, as_of).labelled_features(all_columns=True)
+    return conform(preparation.export_features(labelled, output_store(spark, output_dir)), FEATURED_PAYMENTS)
 
 
 def feature_review_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables behind all feature charts from one feature build, and return the label breakdown."""
-    labelled = materialize(Inputs(spark, data_dir).featured())
+    labelled = materialize(Inputs(spark, data_dir).labelled_features())
     return preparation.review_features(labelled, output_store(spark, output_dir))
 
 
@@ -116,7 +115,7 @@ def top_anomalous_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correlations between the rule-based features. The written matrix also has the learned anomaly flag."""
     names = feature_review.CORRELATED_FEATURES
-    values = materialize(FeatureSet.learn(Inputs(spark, data_dir).payments).payments.select(*names))
+    values = materialize(Inputs(spark, data_dir).features().select(*names))
     matrix = output_store(spark, output_dir).write("feature_correlations", correlation_matrix(values, names))
     return matrix.where((F.col("feature_a") != "anomaly") & (F.col("feature_b") != "anomaly"))
 

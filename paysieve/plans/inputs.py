@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.graph.edges import label_edges, unlabelled_edge_totals
 from paysieve.graph.network import PaymentNetwork
 from paysieve.operators import cleaning, labels, warehouse
-from paysieve.operators.feature_set import FeatureSet
+from paysieve.operators.feature_set import FEATURE_INPUTS, FeatureSet
 from paysieve.schemas import AMOUNT, PAIR
 from paysieve.scratch import scratch_path
 from paysieve.sources.store import TableStore
@@ -71,9 +71,14 @@ class Inputs:
         two_party = cleaning.exclude_self_payments(self.payments)
         return cleaning.prepare_payments(two_party).select("dpt_id", *PAIR, *columns)
 
-    def featured(self) -> DataFrame:
-        """All prepared payments with every feature, both parties' attributes and the label."""
-        return FeatureSet.learn(self.payments, self.clean_companies()).payments
+    def features(self) -> DataFrame:
+        """Prepared payments with every feature. Raw columns that no feature needs are left unread."""
+        return FeatureSet.learn(self.payments.select(*FEATURE_INPUTS)).payments
+
+    def labelled_features(self, all_columns: bool = False) -> DataFrame:
+        """As `features`, with both parties' attributes and the label, and on request all raw columns."""
+        payments = self.payments if all_columns else self.payments.select(*FEATURE_INPUTS)
+        return FeatureSet.learn(payments, self.clean_companies()).payments
 
     def labelled(self, payments: DataFrame) -> DataFrame:
         """The given payments with `is_fraud`."""

@@ -13,6 +13,7 @@ from paysieve.modeling.scorer import PaymentScorer
 from paysieve.plans.inputs import Inputs, output_store
 from paysieve.schemas import AMOUNT, as_doubles
 from paysieve.scratch import materialize
+from paysieve.sources.tables import read_table, table_path
 from paysieve.streaming.arrivals import replay, state_sized_for
 from paysieve.streaming.bursts import BuyerBursts
 from paysieve.streaming.job import StreamJob
@@ -22,29 +23,26 @@ from paysieve.streaming.totals import DailyFraudTotals, NetworkEdges
 
 def stream_labelled_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and label payments as they arrive, appending each exactly once."""
-    inputs = Inputs(spark, data_dir)
-    job = LabelledPayments(output_store(spark, output_dir), materialize(inputs.flagged()))
-    return as_doubles(_backfill(job, payments=inputs.payments), AMOUNT)
+    job = LabelledPayments(output_store(spark, output_dir), _flagged(spark, data_dir))
+    return as_doubles(_backfill(job, data_dir, "payments"), AMOUNT)
 
 
 def stream_buyer_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect runs of rapid payments per buyer as payments arrive."""
     job = BuyerBursts(output_store(spark, output_dir))
-    return as_doubles(_backfill(job, payments=Inputs(spark, data_dir).payments), "total_amount")
+    return as_doubles(_backfill(job, data_dir, "payments"), "total_amount")
 
 
 def stream_daily_fraud_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily payment and fraud totals, with spike marks, current as payments arrive."""
-    inputs = Inputs(spark, data_dir)
-    job = DailyFraudTotals(output_store(spark, output_dir), materialize(inputs.flagged()))
-    return as_doubles(_backfill(job, payments=inputs.payments), "total_amount", "fraud_amount")
+    job = DailyFraudTotals(output_store(spark, output_dir), _flagged(spark, data_dir))
+    return as_doubles(_backfill(job, data_dir, "payments"), "total_amount", "fraud_amount")
 
 
 def stream_network_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match arriving payments with their arriving scores, and keep the edge table current."""
-    inputs = Inputs(spark, data_dir)
-    job = NetworkEdges(output_store(spark, output_dir), materialize(inputs.flagged()))
-    return as_doubles(_backfill(job, payments=inputs.payments, scores=inputs.scores), "weight")
+    job = NetworkEdges(output_store(spark, output_dir), _flagged(spark, data_dir))
+    return as_doubles(_backfill(job, data_dir, "payments", "screening_scores"), "weight")
 
 
 def stream_model_scoring(
@@ -52,15 +50,19 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Train and save a model on the stored payments, then score the stream of payment updates with it."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir)
-    if store.find("scorer") is None:
+    if not PaymentScorer.is_saved(store):
         train_scorer(inputs.payments, inputs.clean_companies(), store, settings=settings)
-    return _backfill(ScoredUpdates(store, PaymentScorer.load(store)), updates=inputs.table("payment_updates"))
+    return _backfill(ScoredUpdates(store, PaymentScorer.load(store)), data_dir, "payment_updates")
 
 
-def _backfill(job: StreamJob, **tables: DataFrame) -> DataFrame:
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(Inputs(spark, data_dir).flagged())
+
+
+def _backfill(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
     store = job.table.store
-    streams = [replay(table, store, f"{name}_landing") for name, table in tables.items()]
-    with state_sized_for(store.spark, sum(table.count() for table in tables.values())):
+    streams = [replay(table_path(data_dir, name), store) for name in tables]
+    with state_sized_for(store.spark, sum(read_table(store.spark, data_dir, name).count() for name in tables)):
         query = job.start(*streams)
     query.awaitTermination()
     return job.read()

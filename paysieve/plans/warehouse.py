@@ -36,7 +36,9 @@ def warehouse_load_job(
     inputs = Inputs(spark, data_dir, as_of)
     network = inputs.network()
     predictions, nodes = concurrently(
-        spark, lambda: inputs.screened(inputs.featured()), lambda: network.accounts_with("pagerank", "betweenness")
+        spark,
+        lambda: inputs.screened(inputs.labelled_features()),
+        lambda: network.accounts_with("pagerank", "betweenness"),
     )
     raw, store = read_datasets(spark, data_dir), output_store(spark, output_dir)
     return load_warehouse(raw, predictions, nodes, present_edges(network.edges), store, as_of)
@@ -47,7 +49,7 @@ def prediction_table_load(
 ) -> DataFrame:
     """Hand screened payments to the warehouse as a wide CSV, and return the typed table imported from it."""
     inputs = Inputs(spark, data_dir, as_of)
-    return hand_over_predictions(inputs.screened(inputs.featured()), output_store(spark, output_dir))
+    return hand_over_predictions(inputs.screened(inputs.labelled_features()), output_store(spark, output_dir))
 
 
 def report_catalog_job(
@@ -174,7 +176,7 @@ def _predictions(inputs: Inputs) -> DataFrame:
 
 
 def _featured_predictions(inputs: Inputs) -> DataFrame:
-    return warehouse.prediction_table(inputs.screened(inputs.featured()))
+    return warehouse.prediction_table(inputs.screened(inputs.labelled_features()))
 
 
 def _edges(inputs: Inputs) -> DataFrame:

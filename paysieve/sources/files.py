@@ -43,10 +43,8 @@ class Location:
         """The size of this file, or of all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def modified_at(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
-
     def read_text(self) -> str:
+        """The contents of a small file."""
         stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,17 +53,20 @@ def new_payments(stream: DataFrame) -> DataFrame:
     return fill_defaults(first_deliveries(stream.dropna(subset=PAIR), "dpt_id"), PAYMENT_DEFAULTS)
 
 
-def replay(table: DataFrame, store: TableStore, name: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, for a backfill.
+def replay(path: str, store: TableStore, batches: int = 3) -> DataFrame:
+    """The Parquet table at `path` as a stream of about `batches` batches, for a backfill.
 
-    The rows are copied to a landing folder once, so a resumed replay sees the same files.
+    A table with too few files is first split into a landing folder of the store. That happens once,
+    so a resumed replay sees the same files.
     """
-    if store.find(name) is None:
-        rows_per_file = math.ceil(table.count() / batches)
-        store.publish(name, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    folder = store.current(name).path
-    files = store.spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return file_stream(store.spark, folder, table.schema, math.ceil(len(files) / batches))
+    spark, landing = store.spark, f"landing_{PurePosixPath(path).stem}"
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < batches:
+        if store.find(landing) is None:
+            store.publish(landing, table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet)
+        path = store.current(landing).path
+        table = spark.read.schema(table.schema).parquet(path)
+    return file_stream(spark, path, table.schema, max(len(table.inputFiles()) // batches, 1))
 
 
 def state_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
