@@ -61,17 +61,16 @@ class _Core:
 
     def __init__(self, arcs: DataFrame, nodes: DataFrame, source_count: int, block_rows: int) -> None:
         kept = nodes.where((F.col("degree") > 1) | F.col("source").isNotNull())
-        from_kept = lookup(arcs, kept.selectExpr("id AS src"), ["src"], spread="dst", how="left_semi")
-        arcs = materialize(lookup(from_kept, kept.selectExpr("id AS dst"), ["dst"], "src", "left_semi", like=arcs))
-        counted = kept.join(arcs.groupBy(F.col("dst").alias("id")).count(), "id", "left").fillna({"count": 0})
+        arcs, inner_degree = materialize(_arcs_among(arcs, kept)), F.col("inner_degree")
+        counted = kept.join(arcs.groupBy("id").agg(F.count("*").alias("inner_degree")), "id", "left")
         kept, size = materialize_measured(
-            counted.withColumn("leaves", F.col("degree") - F.col("count")),
-            arcs=F.zeroifnull(F.sum("count")),
-            hubs=F.count_if(F.col("count") > block_rows),
+            counted.withColumn("leaves", F.col("degree") - F.zeroifnull(inner_degree)),
+            arcs=F.zeroifnull(F.sum(inner_degree)),
+            hubs=F.count_if(inner_degree > block_rows),
         )
         # What reaches a hub is added up in two stages, each over the square root of its degree.
-        shard = F.when(F.col("count") > block_rows, F.pmod(F.hash("src"), F.ceil(F.sqrt("count"))))
-        routes = lookup(arcs.withColumnRenamed("dst", "id"), kept, ["id"], spread="src", how="inner")
+        shard = F.when(inner_degree > block_rows, F.pmod(F.hash("src"), F.ceil(F.sqrt(inner_degree))))
+        routes = lookup(arcs, kept, ["id"], spread="src", how="inner")
         routes = materialize(routes.select("src", "id", "leaves", shard.alias("hub_shard")))
 
         self._follow = repeated_join(routes, ["src"], spread="id")
@@ -108,6 +107,13 @@ class _Core:
         return vectors.selectExpr(*columns, f"pmod(xxhash64(id), {self._block_count}) AS block").groupBy("block")
 
 
+def _arcs_among(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The arcs with both ends among the nodes, as (`src`, `id`)."""
+    arcs = arcs.withColumnRenamed("dst", "id")
+    from_nodes = lookup(arcs, nodes.selectExpr("id AS src"), ["src"], spread="id", how="left_semi")
+    return lookup(from_nodes, nodes.select("id"), ["id"], spread="src", how="left_semi", like=arcs)
+
+
 def _path_counts(core: _Core) -> list[_Level]:
     """For each distance from 1, the number of shortest paths from the sources that far from each node."""
     levels = [core.start]

@@ -29,6 +29,7 @@ def fraud_overview(predictions: DataFrame) -> DataFrame:
 def risk_level_distribution(predictions: DataFrame) -> DataFrame:
     """How payments and money spread over the risk levels, riskiest first."""
     level, payments = F.col("risk_level"), measures.payment_count()
+    # The window runs after the aggregation, over at most four rows.
     all_payments = F.sum(payments).over(Window.partitionBy())
     levels = predictions.groupBy(level).agg(
         payments.alias("tx_count"),

@@ -33,6 +33,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("feature_a", "feature_b")
         .agg(*[merge(name).alias(name) for name, merge in _MEASURES.items()])
     )
+    # `merged` has one row per pair of columns, or none at all for an empty table.
     names = F.explode(F.lit(list(columns)))
     pairs = rows.sparkSession.range(1, numPartitions=1).select(names.alias("feature_a")).withColumn("feature_b", names)
     return pairs.join(F.broadcast(merged), ["feature_a", "feature_b"], "left").select(

@@ -1,7 +1,8 @@
 """The numbers behind distribution charts: summaries, histograms, density curves and box plots.
 
 The functions take several named series at once and serve them all from the same few scans, so
-pass rows that are cheap to scan again. Nulls are left out of every series.
+pass rows that are cheap to scan again. Nulls are left out of every series. Whatever is broadcast
+here has one row per bin, point or box, however many values there are.
 """
 
 from __future__ import annotations
