@@ -1,168 +1,134 @@
 """Betweenness centrality from sampled sources (Brandes, 2001; Brandes and Pich, 2007).
 
-The searches from all sources advance together, one join per distance. A node's state at one
-distance is a sparse vector over the sources, so a join moves one row per link rather than one per
-link and source. The vectors that reach a node are added up by NumPy, in hash blocks of bounded size.
+The searches from all sources advance together, one shuffle per distance. A node's state at one distance is a
+sparse vector with a position for each source. On the way out it counts shortest paths. On the way back it
+holds the targets that each of those paths serves, and travels only where paths came from.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import lookup, repeated_join, union_all
+from paysieve.graph.blocks import Block, BlockGraph, Step
+from paysieve.graph.vectors import MAX_WIDTH, occupied, pack, sums
+from paysieve.operators.joins import lookup, union_all
 from paysieve.scratch import Workspace, materialize, materialize_measured
 from paysieve.session import small_frame
 
-# `values[i]` belongs to source number `sources[i]`; `leaves` counts the leaves folded into the node.
-_VECTOR_COLUMNS = ["id", "leaves", "sources", "values"]
-_VECTOR_SCHEMA = "id bigint, leaves bigint, sources array<int>, values array<double>"
-_MOST_BROADCAST_VALUES = 1_000_000
+# The kinds of vector: path counts on their way to a port and at a node, and the same for the way back.
+_ARRIVING, _PATHS = "arriving", "paths"
+_RETURNING, _DEPENDENCY = "returning", "dependency"
 
 
-def betweenness(links: DataFrame, sources: Sequence[int], block_rows: int = 4_096) -> DataFrame:
+def betweenness(links: DataFrame, sources: Sequence[int], block_links: int = 16_000) -> DataFrame:
     """The `betweenness` of each `id` in stored links (`src`, `dst`), taken as undirected and unweighted.
 
     It is the mean share of shortest paths through the node, over all pairs of a source and another
-    node. With every node as a source it is exact. A task adds up about `block_rows` vectors at a time.
+    node. With every node as a source it is exact. A task works on about `block_links` links at a time.
     """
-    spark, source_count = links.sparkSession, len(sources)
+    spark, width = links.sparkSession, len(sources)
+    if width > MAX_WIDTH:
+        raise ValueError(f"Betweenness takes at most {MAX_WIDTH} sources, not {width}.")
     with Workspace(spark) as workspace:
-        arcs = materialize(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())
-        numbered = F.broadcast(small_frame(spark, enumerate(sources), "source int, id bigint"))
-        degrees = arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-        nodes, graph = materialize_measured(degrees.join(numbered, "id", "left"), size=F.count("*"))
-
-        core = _Core(arcs, nodes, source_count, block_rows)
-        dependencies = _dependencies(core, _path_counts(core))
-        totals = dependencies.groupBy("id").agg(F.sum("dependency").alias("dependency"))
-        other_sources = source_count - F.col("source").isNotNull().cast("int")
-        share = F.zeroifnull(F.try_divide("dependency", other_sources * float(graph["size"] - 2)))
-        return workspace.keep(nodes.join(totals, "id", "left").select("id", share.alias("betweenness")))
-
-
-class _Level(NamedTuple):
-    """The stored vectors of the `size` nodes that lie at one distance from some source."""
-
-    vectors: DataFrame
-    size: int
-
-
-class _Core:
-    """The graph without its leaves, other than sources. A leaf is on no path, so it is only counted as a target."""
-
-    def __init__(self, arcs: DataFrame, nodes: DataFrame, source_count: int, block_rows: int) -> None:
-        kept = nodes.where((F.col("degree") > 1) | F.col("source").isNotNull())
-        arcs, inner_degree = materialize(_arcs_among(arcs, kept)), F.col("inner_degree")
-        counted = kept.join(arcs.groupBy("id").agg(F.count("*").alias("inner_degree")), "id", "left")
-        kept, size = materialize_measured(
-            counted.withColumn("leaves", F.col("degree") - F.zeroifnull(inner_degree)),
-            arcs=F.zeroifnull(F.sum(inner_degree)),
-            hubs=F.count_if(inner_degree > block_rows),
-        )
-        # What reaches a hub is added up in two stages, each over the square root of its degree.
-        shard = F.when(inner_degree > block_rows, F.pmod(F.hash("src"), F.ceil(F.sqrt(inner_degree))))
-        routes = lookup(arcs, kept, ["id"], spread="src", how="inner")
-        routes = materialize(routes.select("src", "id", "leaves", shard.alias("hub_shard")))
-
-        self._follow = repeated_join(routes, ["src"], spread="id")
-        self._has_hubs = size["hubs"] > 0
-        self._block_count = max(math.ceil(size["arcs"] / block_rows), 1)
-        self._width = source_count
-        origins = kept.dropna(subset="source")
-        start = origins.selectExpr("id", "leaves", "array(source) AS sources", "array(1D) AS values")
-        self.start = _Level(start, source_count)
-
-    def spread(self, level: _Level, own: DataFrame, settle: Callable[..., pa.Table], schema: str) -> _Level:
-        """Send each vector to the node's neighbours, and let `settle` combine what arrives with their `own` vectors."""
-        # Vectors compress so well that their file size would mislead the planner into broadcasting them.
-        strategy = "broadcast" if level.size * self._width <= _MOST_BROADCAST_VALUES else "merge"
-        arrivals = self._follow(level.vectors.selectExpr("id AS src", "sources", "values").hint(strategy))
-        if self._has_hubs:
-            at_hubs = arrivals.where("hub_shard IS NOT NULL")
-            arrivals = arrivals.where("hub_shard IS NULL").select(*_VECTOR_COLUMNS).union(self._subtotals(at_hubs))
-        settled = self._blocks(arrivals).cogroup(self._blocks(own)).applyInArrow(partial(settle, self._width), schema)
-        stored, measured = materialize_measured(settled, size=F.count("*"))
-        return _Level(stored, measured["size"])
-
-    def _subtotals(self, at_hubs: DataFrame) -> DataFrame:
-        width = self._width
-
-        def add_up(shard: pa.Table) -> pa.Table:
-            return _first_arrivals(width, shard, visited=shard[:0])
-
-        return at_hubs.groupBy("id", "hub_shard").applyInArrow(add_up, _VECTOR_SCHEMA)
-
-    def _blocks(self, vectors: DataFrame) -> GroupedData:
-        # Fresh aliases let Spark tell the two sides of a cogroup apart when they share a table.
-        columns = [f"`{name}` AS `{name}`" for name in _VECTOR_COLUMNS]
-        return vectors.selectExpr(*columns, f"pmod(xxhash64(id), {self._block_count}) AS block").groupBy("block")
-
-
-def _arcs_among(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The arcs with both ends among the nodes, as (`src`, `id`)."""
-    arcs = arcs.withColumnRenamed("dst", "id")
-    from_nodes = lookup(arcs, nodes.selectExpr("id AS src"), ["src"], spread="id", how="left_semi")
-    return lookup(from_nodes, nodes.select("id"), ["id"], spread="src", how="left_semi", like=arcs)
-
-
-def _path_counts(core: _Core) -> list[_Level]:
-    """For each distance from 1, the number of shortest paths from the sources that far from each node."""
-    levels = [core.start]
+        pairs = materialize(links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+        degrees = pairs.selectExpr("stack(2, src, dst) AS id").groupBy("id").agg(F.count("*").alias("degree"))
+        marks = F.broadcast(small_frame(spark, [(source, 1) for source in sources], "id bigint, is_source int"))
+        nodes, measured = materialize_measured(degrees.join(marks, "id", "left").fillna(0), nodes=F.count("*"))
+
+        oriented, core = materialize_measured(_orient(pairs, nodes), links=F.count_if(~F.col("is_leaf")))
+        graph = BlockGraph(oriented, core["links"], sources, block_links)
+        dependencies = _dependencies(graph, _path_counts(graph, width), width)
+        share = F.zeroifnull(F.try_divide("dependency", (width - F.col("is_source")) * float(measured["nodes"] - 2)))
+        return workspace.keep(nodes.join(dependencies, "id", "left").select("id", share.alias("betweenness")))
+
+
+def _orient(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link from its better connected `hub` to its `spoke`.
+
+    A leaf that is not a source lies on no path and starts none, so it only has to be counted as a target.
+    """
+    ranks = nodes.select("id", F.col("degree") + F.col("is_source"))
+    half = lookup(pairs, ranks.toDF("src", "src_rank"), ["src"], spread="dst", how="inner")
+    ranked = lookup(half, ranks.toDF("dst", "dst_rank"), ["dst"], spread="src", how="inner", like=pairs)
+    return ranked.selectExpr(
+        "if(src_rank > dst_rank, src, dst) AS hub",
+        "if(src_rank > dst_rank, dst, src) AS spoke",
+        "least(src_rank, dst_rank) = 1 AS is_leaf",
+    )
+
+
+def _path_counts(graph: BlockGraph, width: int) -> list[Step]:
+    """For each distance from 0, the shortest paths that end at each node, and those that go on from there."""
+    levels = [graph.step(graph.enter(_ARRIVING), partial(_advance, width))]
     while levels[-1].size:
         # In an undirected graph, a neighbour that was reached before is in one of the last two levels.
-        visited = union_all(level.vectors for level in levels[-2:])
-        levels.append(core.spread(levels[-1], visited, _first_arrivals, _VECTOR_SCHEMA))
-    return levels[1:-1]
-
-
-def _dependencies(core: _Core, levels: Sequence[_Level]) -> DataFrame:
-    """Walk back from the farthest level, giving each node its share of the paths to the nodes behind it."""
-    settled = [_Level(core.start.vectors.limit(0).withColumn("dependency", F.lit(0.0)), 0)]
-    for level in reversed(levels):
-        settled.append(core.spread(settled[-1], level.vectors, _path_shares, f"{_VECTOR_SCHEMA}, dependency double"))
-    return union_all(level.vectors.select("id", "dependency") for level in settled)
-
-
-def _first_arrivals(width: int, arrivals: pa.Table, visited: pa.Table) -> pa.Table:
-    """Add up the path counts that reach each node, for the sources that have not reached it before."""
-    ids, first_seen = np.unique(arrivals["id"].to_numpy(), return_index=True)
-    paths = _dense_sums(arrivals, ids, width)
-    paths[_dense_sums(visited, ids, width) > 0] = 0
-    return _sparse_rows(ids, arrivals["leaves"].to_numpy()[first_seen], paths).filter(paths.any(axis=1))
-
-
-def _path_shares(width: int, arrivals: pa.Table, level: pa.Table) -> pa.Table:
-    """Give each node of a level its dependency, and as its vector the targets that each path to it serves."""
-    level = level.sort_by("id")
-    ids, leaves = level["id"].to_numpy(), level["leaves"].to_numpy()
-    paths = _dense_sums(level, ids, width)
-    reached = paths > 0
-    dependencies = paths * _dense_sums(arrivals, ids, width) + leaves[:, None] * reached
-    per_path = np.divide(1 + dependencies, paths, out=np.zeros_like(paths), where=reached)
-    return _sparse_rows(ids, leaves, per_path).append_column("dependency", pa.array(dependencies.sum(axis=1)))
-
-
-def _dense_sums(vectors: pa.Table, ids: np.ndarray, width: int) -> np.ndarray:
-    """One matrix row per sorted id, with the sum of its vectors."""
-    vectors = vectors.filter(np.isin(vectors["id"].to_numpy(), ids))
-    rows = np.searchsorted(ids, vectors["id"].to_numpy())
-    cells = np.repeat(rows * width, pc.list_value_length(vectors["sources"]).to_numpy())
-    cells += pc.list_flatten(vectors["sources"]).to_numpy()
-    sums = np.bincount(cells, pc.list_flatten(vectors["values"]).to_numpy(), minlength=len(ids) * width)
-    return sums.astype(float, copy=False).reshape(len(ids), width)
-
-
-def _sparse_rows(ids: np.ndarray, leaves: np.ndarray, matrix: np.ndarray) -> pa.Table:
-    present = matrix > 0
-    offsets = np.append(0, np.cumsum(present.sum(axis=1)))
-    sources = pa.ListArray.from_arrays(offsets, np.nonzero(present)[1].astype(np.int32))
-    return pa.table([ids, leaves, sources, pa.ListArray.from_arrays(offsets, matrix[present])], _VECTOR_COLUMNS)
+        visited = [_positions(level, _PATHS) for level in levels[-2:]]
+        levels.append(graph.step(_together(_whole(levels[-1], _ARRIVING), *visited), partial(_advance, width)))
+    return levels
+
+
+def _dependencies(graph: BlockGraph, levels: Sequence[Step], width: int) -> DataFrame:
+    """Walk back from the farthest level, and add up each node's share of the paths to the nodes behind it."""
+    *reached, beyond = levels
+    settled = [Step(beyond.vectors.withColumn("dependency", F.lit(0.0)), 0)]
+    for level, nearer in pairwise(reversed(reached)):
+        given = _together(_whole(settled[-1], _RETURNING), _whole(level, _PATHS), _positions(nearer, _ARRIVING))
+        settled.append(graph.step(given, partial(_retreat, width), "dependency double"))
+    shares = union_all(step.vectors for step in settled).where(F.col("kind") == _DEPENDENCY)
+    return shares.groupBy(F.col("key").alias("id")).agg(F.sum("dependency").alias("dependency"))
+
+
+def _advance(width: int, block: Block, vectors: pa.Table) -> pa.Table:
+    """Count the paths that reach each node from sources that have not reached it before, and pass them on."""
+    arriving = _of_kind(vectors, _ARRIVING)
+    ids = np.unique(block.ids[np.isin(block.ports, arriving["key"])])
+    paths = sums(arriving, block.ports, block.ids, ids, width)
+    paths[occupied(_of_kind(vectors, _PATHS), ids, width)] = 0
+    reached = pack(ids, paths)
+
+    ports = np.unique(block.ports[np.isin(block.ids, reached["key"])])
+    onward = sums(reached, block.ids, block.ports, ports, width)
+    return pa.concat_tables([block.kept(_PATHS, reached), block.sent(_ARRIVING, ports, onward)])
+
+
+def _retreat(width: int, block: Block, vectors: pa.Table) -> pa.Table:
+    """Give each node of a level its dependency, and tell the level before how many targets each path serves."""
+    level, arrived = _of_kind(vectors, _PATHS), _of_kind(vectors, _ARRIVING)
+    ids = level["key"].to_numpy()
+    paths = sums(level, ids, ids, ids, width)
+    rows, sources = np.nonzero(paths != 0)
+    served = sums(_of_kind(vectors, _RETURNING), block.ports, block.ids, ids, width)[rows, sources]
+    dependencies = paths[rows, sources] * served + block.leaf_counts(ids)[rows]
+    totals = pa.table({"key": ids, "dependency": np.bincount(rows, dependencies, len(ids)).astype(float)})
+
+    paths[rows, sources] = (1 + dependencies) / paths[rows, sources]
+    ports = arrived["key"].to_numpy()
+    back = sums(pack(ids, paths), block.ids, block.ports, ports, width)
+    back *= occupied(arrived, ports, width)
+    results = [block.kept(_DEPENDENCY, totals), block.sent(_RETURNING, ports, back)]
+    return pa.concat_tables(results, promote_options="default")
+
+
+def _of_kind(vectors: pa.Table, kind: str) -> pa.Table:
+    return vectors.filter(pc.equal(vectors["kind"], kind))
+
+
+def _whole(step: Step, kind: str) -> Step:
+    return Step(step.vectors.where(f"kind = '{kind}'").select("block", "kind", "key", "positions", "values"), step.size)
+
+
+def _positions(step: Step, kind: str) -> Step:
+    """As `_whole`, leaving the values unread."""
+    return Step(_whole(step, kind).vectors.withColumn("values", F.lit(None).cast("binary")), step.size)
+
+
+def _together(*steps: Step) -> Step:
+    return Step(union_all(step.vectors for step in steps), sum(step.size for step in steps))

@@ -5,13 +5,18 @@ When nodes without outgoing links pass their rank evenly to everyone, PageRank i
 2005). That form needs no global total between steps, so several steps run as one Spark job. It also
 fixes the mass of a node that receives nothing at 1, so such nodes, which are most buyers, take no
 part in the iteration.
+
+Mass that circles in a ring of accounts settles slowly. Each job therefore starts from the best blend of the
+previous job's steps (reduced rank extrapolation; Sidi, 2008), which about halves the number of shuffles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import lookup, repeated_join
@@ -20,7 +25,7 @@ from paysieve.scratch import Workspace, materialize, materialize_measured
 DAMPING = 0.85
 MAX_STEPS = 200
 
-_STEPS_PER_JOB = 8
+_STEPS_PER_JOB = 6
 
 
 def pagerank(
@@ -33,20 +38,10 @@ def pagerank(
     """
     with Workspace(links.sparkSession) as workspace:
         nodes, totals = materialize_measured(_nodes(links), unpaid=F.count_if(~F.col("is_paid")))
-        follow = repeated_join(materialize(_transfers(links, nodes, damping)), ["src"], spread="dst")
-        masses = nodes.where("is_paid").select(F.col("id").alias("src"), F.lit(1.0).alias("mass"))
-        for steps_done in range(0, max_steps, _STEPS_PER_JOB):
-            for _ in range(min(_STEPS_PER_JOB, max_steps - steps_done)):
-                masses = _step(follow, masses)
-            last_move = F.max(F.abs(1 - F.col("previous") / F.col("mass")))
-            masses, state = materialize_measured(masses, move=F.zeroifnull(last_move), mass=F.zeroifnull(F.sum("mass")))
-            # Moves shrink at least by the damping factor, so those still to come add up to a geometric series.
-            if state["move"] * damping / (1 - damping) <= tolerance:
-                unpaid = nodes.where(~F.col("is_paid")).select("id", F.lit(1.0).alias("mass"))
-                everyone = unpaid.union(masses.select("src", "mass"))
-                rank = F.try_divide("mass", F.lit(state["mass"] + totals["unpaid"]))
-                return workspace.keep(everyone.select("id", rank.alias("pagerank")))
-    raise RuntimeError(f"PageRank did not converge within {max_steps} steps.")
+        paid, paid_mass = _settle(materialize(_transfers(links, nodes, damping)), damping, tolerance, max_steps)
+        everyone = nodes.where(~F.col("is_paid")).select("id", F.lit(1.0).alias("mass")).union(paid)
+        rank = F.try_divide("mass", F.lit(paid_mass + totals["unpaid"]))
+        return workspace.keep(everyone.select("id", rank.alias("pagerank")))
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -67,9 +62,47 @@ def _transfers(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return passed_on.unionByName(own.withColumns({"src": F.col("dst"), "share": F.lit(0.0)}))
 
 
-def _step(follow: Callable[[DataFrame], DataFrame], masses: DataFrame) -> DataFrame:
-    return (
-        follow(masses)
-        .groupBy(F.expr("dst AS src"))
-        .agg(F.expr("sum(fixed + share * mass) AS mass"), F.expr("max(if(src = dst, mass, NULL)) AS previous"))
-    )
+def _settle(transfers: DataFrame, damping: float, tolerance: float, max_steps: int) -> tuple[DataFrame, float]:
+    """Each paid node with its mass at the fixed point, and the total of those masses."""
+    follow = repeated_join(transfers, ["src"], spread="dst")
+    masses = transfers.where("src = dst").selectExpr("src", "fixed AS mass_0")
+    is_blending, earlier_move = True, np.inf
+    for steps_done in range(0, max_steps, _STEPS_PER_JOB):
+        names = [f"mass_{step}" for step in range(min(_STEPS_PER_JOB, max_steps - steps_done) + 1)]
+        for step in range(1, len(names)):
+            masses = _step(follow, masses, names[:step], names[step])
+        moves = [f"({after} - {before}) / {names[-1]}" for before, after in pairwise(names)]
+        products = [f"sum({first} * {second})" for first, second in combinations_with_replacement(moves, 2)]
+        masses, state = materialize_measured(
+            masses,
+            total=F.zeroifnull(F.sum(names[-1])),
+            last_move=F.zeroifnull(F.expr(f"max(abs({moves[-1]}))")),
+            products=F.expr(f"array({', '.join(products)})"),
+        )
+        # Moves shrink at least by the damping factor, so those still to come add up to a geometric series.
+        if state["last_move"] * damping / (1 - damping) <= tolerance:
+            return masses.select("src", names[-1]), state["total"]
+        # Mass that runs down a long chain is only held up by blending, so that must keep beating plain steps.
+        is_blending &= state["last_move"] < earlier_move * damping ** len(moves)
+        earlier_move = state["last_move"]
+        start = _blend(names[1:], state["products"]) if is_blending else F.col(names[-1])
+        masses = masses.select("src", start.alias("mass_0"))
+    raise RuntimeError(f"PageRank did not converge within {max_steps} steps.")
+
+
+def _step(follow: Callable[[DataFrame], DataFrame], masses: DataFrame, earlier: Sequence[str], name: str) -> DataFrame:
+    """Add the mass after one more step. A node's `earlier` masses ride on its row to itself."""
+    carried = [F.expr(f"max(if(src = dst, {mass}, NULL)) AS {mass}") for mass in earlier]
+    received = F.expr(f"sum(fixed + share * {earlier[-1]}) AS {name}")
+    return follow(masses).groupBy(F.expr("dst AS src")).agg(*carried, received)
+
+
+def _blend(names: Sequence[str], move_products: Sequence[float]) -> Column:
+    """The weighted mean of the named masses under which the moves that led to them come closest to cancelling out."""
+    steps = len(names)
+    products = np.zeros((steps, steps))
+    products[np.triu_indices(steps)] = products.T[np.triu_indices(steps)] = move_products
+    # A little extra on the diagonal keeps the system solvable when the moves are multiples of each other.
+    weights = np.linalg.solve(products + 1e-10 * np.diag(np.diag(products)), np.ones(steps))
+    blend = sum(weight * F.col(name) for weight, name in zip((weights / weights.sum()).tolist(), names))
+    return F.greatest(blend, F.lit(1.0))

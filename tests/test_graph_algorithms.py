@@ -5,8 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import array_shapes, arrays
 
+from paysieve.graph import vectors
 from paysieve.graph.betweenness import betweenness
 from paysieve.graph.components import connected_components
 from paysieve.graph.pagerank import pagerank
@@ -52,6 +58,11 @@ def test_pagerank_of_a_ring_that_one_busy_node_feeds(spark):
     assert dict(pagerank(stored(spark, links)).collect()) == pytest.approx(brute_force.pagerank(links), rel=1e-3)
 
 
+def test_pagerank_of_a_long_chain_that_one_busy_node_feeds(spark):
+    links = [(n, n + 1, 1) for n in range(25)] + [(buyer, 0, 1) for buyer in range(100, 900)]
+    assert dict(pagerank(stored(spark, links)).collect()) == pytest.approx(brute_force.pagerank(links), rel=1e-3)
+
+
 def test_pagerank_says_when_it_has_not_converged(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         pagerank(stored(spark, mixed_graph()), max_steps=3)
@@ -66,12 +77,28 @@ def test_betweenness_of_a_single_link(spark):
     assert dict(betweenness(stored(spark, [(0, 1, 1)]), [0, 1]).collect()) == {0: 0, 1: 0}
 
 
-def test_betweenness_from_some_sources_with_many_blocks_and_split_hubs(spark, many_tasks):
+def test_betweenness_from_some_sources_with_hubs_that_span_many_blocks(spark, many_tasks):
     sources = [0, 3, 8, 21, 59, 71, 102, 200, 202, 300]
-    found = dict(betweenness(stored(spark, mixed_graph()), sources, block_rows=6).collect())
+    found = dict(betweenness(stored(spark, mixed_graph()), sources, block_links=6).collect())
     assert found == pytest.approx(brute_force.betweenness(mixed_graph(), sources), rel=1e-9)
 
 
+def test_betweenness_of_a_star_whose_centre_is_the_only_source(spark):
+    star = stored(spark, [(0, leaf, 1) for leaf in range(1, 5)])
+    assert dict(betweenness(star, [0]).collect()) == dict.fromkeys(range(5), 0)
+
+
+@settings(max_examples=50, deadline=None, database=None, derandomize=True)
+@given(arrays(float, array_shapes(min_dims=2, max_dims=2, min_side=0), elements=st.sampled_from([0, 0, 1, 0.1, 1e300])))
+def test_packed_vectors_add_up_like_the_rows_of_their_matrix(matrix):
+    keys, width = np.arange(len(matrix)) * -7, matrix.shape[1]
+    packed = vectors.pack(keys, matrix)
+    in_pieces = pa.concat_tables([packed[1:], packed[:1]])
+    assert np.array_equal(vectors.occupied(in_pieces, keys, width), matrix != 0)
+    totals = vectors.sums(in_pieces, keys, keys % 2, np.array([1, 0, 5]), width)
+    assert np.allclose(totals, [matrix[1::2].sum(axis=0), matrix[::2].sum(axis=0), np.zeros(width)])
+
+
 def test_components_from_chunks_that_each_hold_a_few_links(spark, many_tasks):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         labels = connected_components(stored(spark, mixed_graph()), batches_per_chunk=1)
