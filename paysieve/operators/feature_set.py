@@ -1,4 +1,4 @@
-"""Cleaning and feature building in one go, straight from raw payments."""
+"""Amount flags and behavioural features in one go."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from paysieve.functions.numbers import DEFAULT_SEED
-from paysieve.operators.cleaning import AmountRules, prepare_payments
+from paysieve.operators.cleaning import AmountRules
 from paysieve.operators.features import GROUP_KEYS, FeatureStatistics, learn_features, store_timeline
 from paysieve.schemas import AMOUNT, CREATED
 from paysieve.session import concurrently
@@ -25,11 +25,11 @@ class FeatureSet(NamedTuple):
     statistics: FeatureStatistics
 
     @classmethod
-    def learn(cls, raw_payments: DataFrame, companies: DataFrame | None = None, seed: int = DEFAULT_SEED) -> FeatureSet:
-        """Equal to `clean_payments` followed by `build_features`, but both work at once from one stored copy."""
-        timeline = store_timeline(prepare_payments(raw_payments))
+    def learn(cls, prepared: DataFrame, companies: DataFrame | None = None, seed: int = DEFAULT_SEED) -> FeatureSet:
+        """Flag the amounts of `prepare_payments` and run `build_features`, both at once and from one stored copy."""
+        timeline = store_timeline(prepared)
         amount_rules, (featured, statistics) = concurrently(
-            raw_payments.sparkSession,
+            prepared.sparkSession,
             lambda: AmountRules.learn(timeline, seed),
             lambda: learn_features(timeline, companies),
         )

@@ -183,12 +183,12 @@ def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame
     finest = materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments")))
     if len(names) == 1:
         return finest.withColumn(names[0], F.col("payments"))
-    combinations = finest.withColumn("_combination", F.xxhash64(*keys))
-    table = combinations if companies is None else label_payments(combinations, companies)
+    table = combinations = finest.withColumn("_combination", F.xxhash64(*keys))
     for name in names:
         rolled_up = finest.groupBy(*COUNT_KEYS[name]).agg(F.sum("payments").alias(name))
         table = lookup(table, rolled_up, COUNT_KEYS[name], spread="_combination", like=combinations)
-    return materialize(table.drop("_combination"))
+    table = table.drop("_combination")
+    return materialize(table if companies is None else label_payments(table, companies, like=finest))
 
 
 def _counts_with_moments(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numbers import indicator, percentage
 from paysieve.functions.risk import verdict_columns
 from paysieve.operators.joins import lookup, sized
-from paysieve.schemas import ROLES
+from paysieve.schemas import LIVE_SCORE, ROLES
 
 PARTY_ATTRIBUTES = [
     "user_fraud_flag",
@@ -29,27 +29,31 @@ def is_flagged(prefix: str = "") -> Column:
 
 
 def join_parties(
-    rows: DataFrame, companies: DataFrame, buyer: Mapping[str, str], seller: Mapping[str, str]
+    rows: DataFrame,
+    companies: DataFrame,
+    buyer: Mapping[str, str],
+    seller: Mapping[str, str],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add company attributes to payments or pairs, null for an unknown company.
 
     `companies` has one row per company. For each role, a mapping such as `{"type": "company_type_group"}`
-    adds that column as `buyer_type` or `seller_type`.
+    adds that column as `buyer_type` or `seller_type`. `like` is as in `lookup`.
     """
     companies = sized(companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()])))
-    joined = rows
+    joined, like = rows, rows if like is None else like
     for role, other_role, columns in (("buyer", "seller", buyer), ("seller", "buyer", seller)):
         attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
         table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
         spread = "dpt_id" if "dpt_id" in rows.columns else f"{other_role}_id"
-        joined = lookup(joined, table, [f"{role}_id"], spread, like=rows).select(*joined.columns, *table.columns[1:])
+        joined = lookup(joined, table, [f"{role}_id"], spread, like=like).select(*joined.columns, *table.columns[1:])
     return joined
 
 
-def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:
+def label_payments(payments: DataFrame, companies: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add both parties' attributes from the cleaned companies, and `is_fraud` where either is flagged."""
     attributes = {name: name for name in PARTY_ATTRIBUTES}
-    joined = join_parties(payments, companies, attributes, attributes)
+    joined = join_parties(payments, companies, attributes, attributes, like)
     return joined.withColumn("is_fraud", indicator(is_flagged("buyer_") | is_flagged("seller_")))
 
 
@@ -71,10 +75,18 @@ def with_fraud_label(rows: DataFrame, flagged: DataFrame) -> DataFrame:
     return with_party_mark(rows, flagged, "is_fraud")
 
 
-def with_screening_verdict(payments: DataFrame, scores: DataFrame, score: str = "live_score") -> DataFrame:
-    """Keep the payments that an outside model has scored, and add its probability, verdict and risk level."""
-    known = scores.select("dpt_id", score).where(F.col(score).isNotNull())
-    return payments.join(known, "dpt_id").withColumns(verdict_columns(F.col(score))).drop(score)
+def with_live_score(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the score of the outside model in service; null for a payment that it has not scored.
+
+    Straight after `prepare_payments` the payments are still partitioned by id, and are not shuffled again.
+    """
+    return payments.join(scores.select("dpt_id", LIVE_SCORE), "dpt_id", "left")
+
+
+def with_screening_verdict(payments: DataFrame) -> DataFrame:
+    """Keep the payments that have a live score, and turn it into a probability, verdict and risk level."""
+    score = F.col(LIVE_SCORE)
+    return payments.where(score.isNotNull()).withColumns(verdict_columns(score)).drop(LIVE_SCORE)
 
 
 def label_breakdown(labelled: DataFrame) -> DataFrame:

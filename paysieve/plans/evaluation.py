@@ -14,8 +14,7 @@ SCORE_COLUMNS = {"live": "live_score", "trial_a": "trial_a_score", "trial_b": "t
 
 def risk_banding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened payment's live probability, with the prediction and risk level that follow from it."""
-    inputs = Inputs(spark, data_dir)
-    return inputs.screened(inputs.modelled()).select("dpt_id", *VERDICT)
+    return Inputs(spark, data_dir).screened().select("dpt_id", *VERDICT)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from paysieve.operators.correlation import correlation_matrix
 from paysieve.operators.distributions import box_statistics
 from paysieve.operators.sampling import sample_rows
 from paysieve.plans.inputs import AS_OF, Inputs, output_store
-from paysieve.schemas import AMOUNT, CREATED, FEATURED_PAYMENTS, PAIR, as_doubles, conform, conform_present
+from paysieve.schemas import AMOUNT, CREATED, FEATURED_PAYMENTS, PAIR, PAYMENTS, as_doubles, conform, conform_present
 from paysieve.scratch import materialize
 from paysieve.sources.tables import read_datasets
 
@@ -29,7 +29,7 @@ def feature_build_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Turn raw payments into cleaned, featured and labelled ones, and write the three exports."""
-    labelled = Inputs(spark, data_dir, as_of).labelled_features(all_columns=True)
+    labelled = Inputs(spark, data_dir, as_of).labelled_features(*PAYMENTS)
     return conform(preparation.export_features(labelled, output_store(spark, output_dir)), FEATURED_PAYMENTS)
 
 

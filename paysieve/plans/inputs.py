@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from paysieve.graph.edges import label_edges, unlabelled_edge_totals
 from paysieve.graph.network import PaymentNetwork
 from paysieve.operators import cleaning, labels, warehouse
 from paysieve.operators.feature_set import FEATURE_INPUTS, FeatureSet
-from paysieve.schemas import AMOUNT, PAIR
+from paysieve.schemas import AMOUNT, LIVE_SCORE, PAIR
 from paysieve.scratch import scratch_path
 from paysieve.sources.store import TableStore
 from paysieve.sources.tables import read_table
@@ -25,6 +26,11 @@ def output_store(spark: SparkSession, output_dir: str | None) -> TableStore:
     return TableStore(spark, output_dir or scratch_path(spark, "output"))
 
 
+def only_screened(payments: DataFrame) -> DataFrame:
+    """Narrow payments with a `LIVE_SCORE` column to the screened ones, once all of them have shaped the features."""
+    return labels.with_screening_verdict(cleaning.exclude_self_payments(payments))
+
+
 class Inputs:
     """Opens each table on first use."""
 
@@ -63,34 +69,35 @@ class Inputs:
         return labels.flagged_companies(cleaning.distinct_companies(self.companies))
 
     def prepared(self, *columns: str) -> DataFrame:
-        """Distinct payments that name both parties: their three ids and the given columns, defaults filled."""
-        return cleaning.prepare_payments(self.payments).select("dpt_id", *PAIR, *columns)
+        """Distinct payments that name both parties, defaults filled: their three ids and the given columns.
+
+        Besides the columns of `payments`, the `LIVE_SCORE` may be asked for.
+        """
+        return self._prepare(self.payments, columns)
 
     def modelled(self, *columns: str) -> DataFrame:
         """As `prepared`, without self-payments."""
-        two_party = cleaning.exclude_self_payments(self.payments)
-        return cleaning.prepare_payments(two_party).select("dpt_id", *PAIR, *columns)
+        return self._prepare(cleaning.exclude_self_payments(self.payments), columns)
 
-    def features(self) -> DataFrame:
-        """Prepared payments with every feature. Raw columns that no feature needs are left unread."""
-        return FeatureSet.learn(self.payments.select(*FEATURE_INPUTS)).payments
+    def screened(self, *columns: str) -> DataFrame:
+        """As `modelled`, for the payments that have a live score, with its verdict."""
+        return labels.with_screening_verdict(self.modelled(LIVE_SCORE, *columns))
 
-    def labelled_features(self, all_columns: bool = False) -> DataFrame:
-        """As `features`, with both parties' attributes and the label, and on request all raw columns."""
-        payments = self.payments if all_columns else self.payments.select(*FEATURE_INPUTS)
-        return FeatureSet.learn(payments, self.clean_companies()).payments
+    def features(self, *columns: str) -> DataFrame:
+        """As `prepared`, with every feature. Raw columns that no feature needs are read only on request."""
+        return FeatureSet.learn(self.prepared(*FEATURE_INPUTS, *columns)).payments
+
+    def labelled_features(self, *columns: str) -> DataFrame:
+        """As `features`, with both parties' attributes and the label."""
+        return FeatureSet.learn(self.prepared(*FEATURE_INPUTS, *columns), self.clean_companies()).payments
 
     def labelled(self, payments: DataFrame) -> DataFrame:
         """The given payments with `is_fraud`."""
         return labels.with_fraud_label(payments, self.flagged())
 
-    def screened(self, payments: DataFrame) -> DataFrame:
-        """Those of the given payments that are between two parties and have a live score, with its verdict."""
-        return labels.with_screening_verdict(cleaning.exclude_self_payments(payments), self.scores)
-
     def unlabelled_edges(self) -> DataFrame:
         """The edge totals of the screened payments, for measures that do not involve fraud."""
-        return unlabelled_edge_totals(self.screened(self.modelled(AMOUNT)))
+        return unlabelled_edge_totals(self.screened(AMOUNT))
 
     def edges(self) -> DataFrame:
         """The edge totals of the screened payments."""
@@ -99,3 +106,9 @@ class Inputs:
     def network(self) -> PaymentNetwork:
         """The network of the screened payments."""
         return PaymentNetwork(self.edges())
+
+    def _prepare(self, payments: DataFrame, columns: Sequence[str]) -> DataFrame:
+        prepared = cleaning.prepare_payments(payments)
+        if LIVE_SCORE in columns:
+            prepared = labels.with_live_score(prepared, self.scores)
+        return prepared.select(*dict.fromkeys(["dpt_id", *PAIR, *columns]))

@@ -60,9 +60,10 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+    """Replay the tables into the job. Its stream keeps state about the first of them only."""
     store = job.table.store
     streams = [replay(table_path(data_dir, name), store) for name in tables]
-    with state_sized_for(store.spark, sum(read_table(store.spark, data_dir, name).count() for name in tables)):
+    with state_sized_for(store.spark, read_table(store.spark, data_dir, tables[0]).count()):
         query = job.start(*streams)
     query.awaitTermination()
     return job.read()

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.risk import HIGH_RISK_ABOVE
-from paysieve.graph.edges import present_edges
+from paysieve.graph.edges import edge_totals, present_edges
 from paysieve.graph.network import PaymentNetwork
 from paysieve.jobs import catalog
 from paysieve.jobs.warehouse import hand_over_predictions, load_warehouse
 from paysieve.operators import briefing, cleaning, reports, views, warehouse
 from paysieve.operators.features import add_counts
-from paysieve.plans.inputs import AS_OF, Inputs, output_store
-from paysieve.schemas import AMOUNT, CREATED
+from paysieve.operators.labels import with_live_score
+from paysieve.plans.inputs import AS_OF, Inputs, only_screened, output_store
+from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR
 from paysieve.scratch import materialize
 from paysieve.session import concurrently
 from paysieve.sources.tables import read_datasets
@@ -37,7 +38,7 @@ def warehouse_load_job(
     network = inputs.network()
     predictions, nodes = concurrently(
         spark,
-        lambda: inputs.screened(inputs.labelled_features()),
+        lambda: _screened_features(inputs),
         lambda: network.accounts_with("pagerank", "betweenness"),
     )
     raw, store = read_datasets(spark, data_dir), output_store(spark, output_dir)
@@ -48,8 +49,7 @@ def prediction_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Hand screened payments to the warehouse as a wide CSV, and return the typed table imported from it."""
-    inputs = Inputs(spark, data_dir, as_of)
-    return hand_over_predictions(inputs.screened(inputs.labelled_features()), output_store(spark, output_dir))
+    return hand_over_predictions(_screened_features(Inputs(spark, data_dir, as_of)), output_store(spark, output_dir))
 
 
 def report_catalog_job(
@@ -109,15 +109,15 @@ def monthly_fraud_report(
     """Nine lines of text on fraud in one month, compared with the month before."""
     inputs, first_day = Inputs(spark, data_dir), F.make_date(F.lit(year), F.lit(month), F.lit(1))
     two_months = inputs.payments.where(F.col(CREATED).between(F.add_months(first_day, -1), F.add_months(first_day, 1)))
-    predictions = inputs.labelled(inputs.screened(cleaning.prepare_payments(two_months)))
-    return reports.monthly_fraud_report(warehouse.prediction_table(predictions), year, month)
+    screened = only_screened(with_live_score(cleaning.prepare_payments(two_months), inputs.scores))
+    return reports.monthly_fraud_report(warehouse.prediction_table(inputs.labelled(screened)), year, month)
 
 
 def promo_misuse_report(spark: SparkSession, data_dir: str, threshold: int = reports.MISUSE_THRESHOLD) -> DataFrame:
     """The buyers who use one promotion at least `threshold` times, with their fraud figures and a risk label."""
     inputs = Inputs(spark, data_dir)
-    counted = add_counts(materialize(inputs.prepared("dpt_promotion_id", AMOUNT)), "promo_usage_count_buyer")
-    predictions = warehouse.prediction_table(inputs.labelled(inputs.screened(counted)))
+    labelled = materialize(inputs.labelled(inputs.prepared("dpt_promotion_id", AMOUNT, LIVE_SCORE)))
+    predictions = warehouse.prediction_table(only_screened(add_counts(labelled, "promo_usage_count_buyer")))
     return reports.promotion_misuse(predictions, inputs.dim_company(), threshold)
 
 
@@ -134,8 +134,9 @@ def high_risk_accounts(
 ) -> DataFrame:
     """The buyers and sellers with a high mean fraud probability, with their centrality and flag status."""
     inputs = Inputs(spark, data_dir)
-    ranks = PaymentNetwork(inputs.unlabelled_edges()).pagerank
-    return reports.high_risk_accounts(_predictions(inputs), inputs.dim_company(), ranks, min_probability, min_payments)
+    predictions = materialize(_predictions(inputs).select(*PAIR, AMOUNT, "is_fraud", "fraud_probability"))
+    ranks = PaymentNetwork(edge_totals(predictions)).pagerank
+    return reports.high_risk_accounts(predictions, inputs.dim_company(), ranks, min_probability, min_payments)
 
 
 def top_high_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +151,7 @@ def fraud_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How payments and money spread over the risk levels."""
-    inputs = Inputs(spark, data_dir)
-    return briefing.risk_level_distribution(warehouse.prediction_table(inputs.screened(inputs.modelled(AMOUNT))))
+    return briefing.risk_level_distribution(warehouse.prediction_table(Inputs(spark, data_dir).screened(AMOUNT)))
 
 
 def top_high_risk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,11 +172,15 @@ def top_pagerank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(inputs: Inputs) -> DataFrame:
-    return warehouse.prediction_table(inputs.labelled(inputs.screened(inputs.modelled(AMOUNT, CREATED))))
+    return warehouse.prediction_table(inputs.labelled(inputs.screened(AMOUNT, CREATED)))
+
+
+def _screened_features(inputs: Inputs) -> DataFrame:
+    return only_screened(inputs.labelled_features(LIVE_SCORE))
 
 
 def _featured_predictions(inputs: Inputs) -> DataFrame:
-    return warehouse.prediction_table(inputs.screened(inputs.labelled_features()))
+    return warehouse.prediction_table(_screened_features(inputs))
 
 
 def _edges(inputs: Inputs) -> DataFrame:

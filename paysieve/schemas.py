@@ -12,6 +12,7 @@ AMOUNT = "transaction_amount"
 CREATED = "transaction_created_datetime"
 UPDATED = "transaction_updated_datetime"
 REGISTERED = "company_registered_datetime"
+LIVE_SCORE = "live_score"
 PAIR = ["buyer_id", "seller_id"]
 ROLES = ["buyer", "seller"]
 VERDICT = ["fraud_probability", "fraud_predicted", "risk_level"]

@@ -7,7 +7,7 @@ slot of the calendar, about 35,000 a year, and a window over those is safe.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,9 +38,7 @@ class BuyerBursts(StreamJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         pieces = self._slot_pieces(rows).withColumn("is_new", F.lit(True))
         if self.table.exists():
-            buyers = rows.select("buyer_id").distinct()
-            stored = lookup(self.table.read(), buyers, ["buyer_id"], how="left_semi")
-            pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
+            pieces = pieces.unionByName(self._runs_within_reach(rows).withColumn("is_new", F.lit(False)))
         changing = materialize(self._pieces_of_changed_runs(pieces))
         runs = changing.groupBy("buyer_id", "run").agg(
             F.min("burst_start").alias("burst_start"),
@@ -64,6 +62,12 @@ class BuyerBursts(StreamJob):
         )
         return pieces.drop("slot")
 
+    def _runs_within_reach(self, payments: DataFrame) -> DataFrame:
+        """The stored runs that the payments may touch. The time bound lets the scan skip the older history."""
+        gap = F.lit(timedelta(microseconds=self._gap))
+        recent = self.table.read().where(F.col("burst_end") > payments.agg(F.min(CREATED) - gap).scalar())
+        return lookup(recent, payments.select("buyer_id").distinct(), ["buyer_id"], how="left_semi")
+
     def _pieces_of_changed_runs(self, pieces: DataFrame) -> DataFrame:
         """Number each buyer's runs, and keep the pieces of those that contain a new one."""
         in_order = Window.partitionBy("buyer_id").orderBy("burst_start", "is_new")

@@ -30,6 +30,10 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Update the table with one stored batch of `new_rows`."""
 
+    def is_applied(self, batch_id: int) -> bool:
+        """Whether `apply` has run to its end for a batch."""
+        return self.table.has_batch(batch_id)
+
     def read(self) -> DataFrame:
         """The result so far."""
         return self.table.read()
@@ -51,5 +55,5 @@ class StreamJob(ABC):
         with Workspace(spark):
             # Even a batch to skip is evaluated, because that is what commits the stream's state.
             rows = materialize(batch, reader=spark)
-            if not self.table.has_batch(batch_id):
+            if not self.is_applied(batch_id):
                 self.apply(rows, batch_id)

@@ -11,7 +11,7 @@ from paysieve.operators.cleaning import exclude_self_payments
 from paysieve.operators.joins import lookup
 from paysieve.operators.labels import with_fraud_label, with_screening_verdict
 from paysieve.operators.profiling import mark_spikes
-from paysieve.schemas import AMOUNT, CREATED, PAIR
+from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR
 from paysieve.scratch import materialize
 from paysieve.sources.keyed import KeyedTable
 from paysieve.sources.store import TableStore
@@ -45,27 +45,55 @@ class DailyFraudTotals(StreamJob):
 
 
 class NetworkEdges(StreamJob):
-    """The edges of the payment network, from payments and their scores, whichever of the two arrives first."""
+    """The edges of the payment network, from payments and their scores, whichever of the two arrives first.
+
+    The first waits in a stored table and leaves it when its partner comes. Spark's own join of two streams
+    would keep both for ever, because without a watermark it cannot know that they are done.
+    """
 
     def __init__(self, store: TableStore, flagged: DataFrame) -> None:
         super().__init__(KeyedTable(store, "network_edges", PAIR))
+        self.waiting = KeyedTable(store, "unmatched_arrivals", ["dpt_id"])
         self._flagged = flagged
 
     def new_rows(self, payments: DataFrame, scores: DataFrame) -> DataFrame:
         modelled = new_payments(exclude_self_payments(payments.select("dpt_id", *PAIR, AMOUNT)))
-        return with_screening_verdict(modelled, scores).select(*PAIR, AMOUNT, "fraud_probability")
+        return modelled.unionByName(scores.select("dpt_id", LIVE_SCORE).dropna(), allowMissingColumns=True)
+
+    def is_applied(self, batch_id: int) -> bool:
+        return self.waiting.has_batch(batch_id)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        changed = label_edges(unlabelled_edge_totals(rows), self._flagged)
-        if self.table.exists():
-            added = materialize(changed)
-            touched = lookup(self.table.read(), added.select(*PAIR), PAIR, how="left_semi")
-            changed = _add_up(touched, added, PAIR)
-        self.table.upsert(changed, batch_id=batch_id)
+        paired = materialize(self._paired(rows))
+        is_matched = F.col("buyer_id").isNotNull() & F.col(LIVE_SCORE).isNotNull()
+        # Edges go first. After a stop between the two tables, the same partners are still waiting.
+        if not self.table.has_batch(batch_id):
+            self.table.upsert(self._changed_edges(paired.where(is_matched)), batch_id=batch_id)
+        done_waiting = paired.where(is_matched & F.col("has_waited")).select("dpt_id")
+        self.waiting.upsert(paired.where(~is_matched).select(*rows.columns), done_waiting, batch_id)
 
     def read(self) -> DataFrame:
         return present_edges(self.table.read())
 
+    def _paired(self, rows: DataFrame) -> DataFrame:
+        """One row per id of the batch, with as much of its payment and its score as has arrived so far."""
+        known = rows.withColumn("has_waited", F.lit(False))
+        if self.waiting.exists():
+            partners = lookup(self.waiting.read(), rows.select("dpt_id"), ["dpt_id"], how="left_semi")
+            known = known.unionByName(materialize(partners).withColumn("has_waited", F.lit(True)))
+        is_score = F.col(LIVE_SCORE).isNotNull()
+        scores = known.where(is_score).groupBy("dpt_id")
+        scores = scores.agg(F.max(LIVE_SCORE).alias(LIVE_SCORE), F.bool_or("has_waited").alias("score_has_waited"))
+        paired = known.where(~is_score).drop(LIVE_SCORE).join(scores, "dpt_id", "full")
+        return paired.withColumn("has_waited", F.col("has_waited") | F.col("score_has_waited"))
+
+    def _changed_edges(self, matched: DataFrame) -> DataFrame:
+        added = label_edges(unlabelled_edge_totals(with_screening_verdict(matched)), self._flagged)
+        if not self.table.exists():
+            return added
+        added = materialize(added)
+        return _add_up(lookup(self.table.read(), added.select(*PAIR), PAIR, how="left_semi"), added, PAIR)
+
 
 def _add_up(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
     """Sum the other columns of `added` over both tables, keeping their types."""

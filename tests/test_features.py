@@ -81,7 +81,8 @@ def test_paying_without_a_promotion_can_be_left_out(spark):
 
 @pytest.mark.parametrize("count", [1, 3])
 def test_constant_payments_have_no_scores_and_raise_no_flags(spark, count):
-    featured = FeatureSet.learn(table(spark, "payments", [payment(n, amount=0.1) for n in range(count)])).payments
+    raw = table(spark, "payments", [payment(n, amount=0.1) for n in range(count)])
+    featured = FeatureSet.learn(cleaning.prepare_payments(raw)).payments
     scores = ["relationship_score_z", "time_diff_minutes_zscore", "promo_exploit_z_buyer", "transaction_amount_scaled"]
     flags = ["is_outlier_iqr", "anomaly", "relationship_anomaly", "is_unusual_gap", "promo_exploit_seller"]
     assert rows_of(featured, *scores, *flags) == [(None,) * 4 + (0,) * 5] * count
@@ -90,7 +91,7 @@ def test_constant_payments_have_no_scores_and_raise_no_flags(spark, count):
 def test_features_are_the_same_to_the_bit_by_either_route_and_in_any_order(spark, odd_dir):
     raw = Inputs(spark, odd_dir).payments
     stepwise = features.build_features(cleaning.clean_payments(raw.repartition(5)))
-    assert rows_of(FeatureSet.learn(raw).payments, *stepwise.columns) == rows_of(stepwise)
+    assert rows_of(FeatureSet.learn(cleaning.prepare_payments(raw)).payments, *stepwise.columns) == rows_of(stepwise)
 
 
 def test_isolation_forest_flags_the_extremes(spark, medium_dir):

@@ -110,5 +110,5 @@ def test_degree_histograms_count_every_account(spark, odd_dir, store, accounts):
 
 def test_labelling_pairs_equals_labelling_payments(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    per_payment = edge_totals(inputs.labelled(inputs.screened(inputs.modelled(AMOUNT))))
+    per_payment = edge_totals(inputs.labelled(inputs.screened(AMOUNT)))
     assert_same_table(present_edges(inputs.edges()), present_edges(per_payment))
