@@ -1,17 +1,19 @@
-"""The command line: run everything, run one named query, or ask a loaded warehouse in SQL."""
+"""The command line: full runs, single queries, streams, merges, and SQL over a loaded warehouse."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from paysieve.jobs.catalog import open_warehouse
 from paysieve.jobs.end_to_end import run_end_to_end
+from paysieve.modeling.classifiers import DEFAULT_TRAINING, TrainingSettings
 from paysieve.plans import (
     dashboard,
     evaluation,
@@ -23,11 +25,16 @@ from paysieve.plans import (
     streams,
     warehouse,
 )
+from paysieve.plans.inputs import Inputs
 from paysieve.session import build_session
 from paysieve.sources.store import TableStore
+from paysieve.streaming.arrivals import file_stream
 
 _PLAN_MODULES = [ingestion, exploration, features, modeling, evaluation, network, warehouse, dashboard, streams]
 
+# A query's parameter becomes an option if its default has one of these types.
+_OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `plans` modules, by name."""
@@ -47,51 +54,98 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="paysieve", description="Fraud analytics for business-to-business payments.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="paysieve", description="Fraud analytics for business-to-business payments.")
     parser.add_argument("--rows", type=int, default=25, help="how many result rows to print")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run, or resume, every stage from raw data to dashboard and warehouse")
+    def add_command(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    run = add_command("run", _run)
     run.add_argument("--input", required=True, help="folder with the raw tables, as Parquet or CSV")
     run.add_argument("--output", required=True, help="folder for the tables of all stages")
     run.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the time at which ages are taken")
-    run.set_defaults(command=_run)
+    _add_options(run, asdict(DEFAULT_TRAINING))
+
+    add_command("list", _list)
 
-    commands.add_parser("list", help="describe the named queries").set_defaults(command=_list)
+    queries = add_command("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in named_queries().items():
+        _describe_query(queries.add_parser(name, description=query.__doc__), query)
 
-    query = commands.add_parser("query", help="run one named query")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--input", required=True, help="folder with the input tables, as Parquet")
-    query.add_argument("--output", help="folder for the result and any other tables that the query writes")
-    query.set_defaults(command=_query)
+    stream = add_command("stream", _stream)
+    stream.add_argument("name", choices=streams.JOBS)
+    stream.add_argument("--input", required=True, help="folder with the companies and the history, as Parquet")
+    stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files for each table")
+    stream.add_argument("--output", required=True, help="folder for the stream's table and checkpoint")
+    stream.add_argument("--interval", help="such as '1 minute' to keep running; otherwise stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, default=100)
 
-    sql = commands.add_parser("sql", help="run a statement against a loaded warehouse, its views and its reports")
+    sql = add_command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, help="folder of the warehouse, such as <output>/warehouse")
-    sql.set_defaults(command=_sql)
     return parser
 
 
-def _run(options: argparse.Namespace) -> None:
-    run_end_to_end(build_session(), options.input, options.output, options.as_of).show(options.rows, truncate=False)
+def _describe_query(parser: ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    parser.set_defaults(query=query)
+    parser.add_argument("--input", required=True, help="folder with the input tables, as Parquet")
+    parser.add_argument("--output", dest="output_dir", help="folder for the result and any other tables it writes")
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    _add_options(parser, {name: value for name, value in defaults.items() if type(value) in _OPTION_TYPES})
+    if "settings" in defaults:
+        _add_options(parser, asdict(defaults["settings"]))
+
+
+def _add_options(parser: ArgumentParser, defaults: dict[str, object]) -> None:
+    for name, value in defaults.items():
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, type=_OPTION_TYPES[type(value)], default=value, help=f"default: {value}")
+
 
+def _training(options: Namespace) -> TrainingSettings:
+    return TrainingSettings(**{name: getattr(options, name, value) for name, value in asdict(DEFAULT_TRAINING).items()})
 
-def _list(options: argparse.Namespace) -> None:
+
+def _run(options: Namespace) -> None:
+    """Run, or resume, every stage from raw data to dashboard and warehouse."""
+    monthly = run_end_to_end(build_session(), options.input, options.output, options.as_of, _training(options))
+    monthly.show(options.rows, truncate=False)
+
+
+def _list(options: Namespace) -> None:
+    """Describe the named queries."""
     for name, function in named_queries().items():
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _query(options: argparse.Namespace) -> None:
-    spark, query = build_session(), named_queries()[options.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.input, **({"output_dir": options.output} if writes_tables else {}))
-    if options.output:
-        result = TableStore(spark, options.output).write(f"{options.name}_result", result)
+def _query(options: Namespace) -> None:
+    """Run one named query; `query <name> --help` shows its options."""
+    spark, query, given = build_session(), options.query, {**vars(options), "settings": _training(options)}
+    arguments = {name: given[name] for name in inspect.signature(query).parameters if name in given}
+    result = query(spark, options.input, **arguments)
+    if options.output_dir:
+        result = TableStore(spark, options.output_dir).write(f"{query.__name__}_result", result)
     result.show(options.rows, truncate=False)
 
 
-def _sql(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
+    """Keep one table current as files arrive, picking up where the last run stopped."""
+    spark = build_session()
+    inputs = Inputs(spark, options.input)
+    job = streams.JOBS[options.name](inputs, TableStore(spark, options.output))
+    arrivals = [
+        file_stream(spark, f"{options.landing}/{name}", inputs.table(name).schema, options.files_per_batch)
+        for name in job.reads
+    ]
+    job.start(*arrivals, interval=options.interval).awaitTermination()
+
+
+def _sql(options: Namespace) -> None:
+    """Run a statement against a loaded warehouse, its views and its reports."""
     spark = build_session()
     open_warehouse(TableStore(spark, options.warehouse))
     spark.sql(options.statement).show(options.rows, truncate=False)

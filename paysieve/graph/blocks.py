@@ -105,7 +105,7 @@ class BlockGraph:
         return F.pmod(F.xxhash64(node), F.lit(self._block_count)).cast("int")
 
     def _wire(self, links: DataFrame) -> DataFrame:
-        """One row per block, with its `wires` and the `leaves` of its nodes."""
+        """One row per block, with its `wires` and the `leaves` of its nodes. No list here outgrows a block."""
         bundled = links.where("NOT is_leaf").groupBy("hub", self._block_of("spoke").alias("spoke_block"))
         bundles = bundled.agg(F.collect_list("spoke").alias("spokes"), self._block_of("hub").alias("hub_block"))
         # The two ports of a bundle differ in their last bit.

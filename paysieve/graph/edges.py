@@ -1,4 +1,4 @@
-"""Aggregating scored payments into the edges of the network.
+"""Aggregating scored payments into the edges and accounts of the network.
 
 An edge is kept as additive totals, so edges from different batches can be merged exactly.
 Means and rates are derived only for presentation.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import measures
-from paysieve.functions.numbers import fraction
+from paysieve.functions.numbers import fraction, indicator
 from paysieve.operators.joins import is_small, sized
 from paysieve.operators.labels import with_fraud_label
 from paysieve.schemas import PAIR
@@ -56,3 +56,21 @@ def present_edges(totals: DataFrame) -> DataFrame:
 def busiest_edges(edges: DataFrame, count: int = 5_000) -> DataFrame:
     """The edges with the most payments: as many as a dashboard can draw."""
     return edges.orderBy(F.desc("tx_count"), *PAIR).limit(count)
+
+
+def account_totals(edges: DataFrame) -> DataFrame:
+    """Each account's payments received and made, and its exposure to fraud over both roles, from edge totals."""
+    ends = edges.selectExpr(
+        "stack(2, buyer_id, 0L, tx_count, seller_id, tx_count, 0L) AS (node, received, made)",
+        "tx_count",
+        "fraud_count",
+        "probability_sum",
+    )
+    return ends.groupBy("node").agg(
+        F.sum("received").alias("in_degree"),
+        F.sum("made").alias("out_degree"),
+        F.sum("tx_count").alias("payment_count"),
+        F.sum("fraud_count").alias("fraud_count"),
+        fraction(F.sum("probability_sum"), F.sum("tx_count")).alias("avg_fraud_prob"),
+        indicator(F.sum("fraud_count") > 0).alias("is_fraud_node"),
+    )

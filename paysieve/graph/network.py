@@ -7,10 +7,11 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import DEFAULT_SEED, fraction, indicator, uniform_draw
+from paysieve.functions.numbers import DEFAULT_SEED, fraction, uniform_draw
 from paysieve.functions.risk import HIGH_RISK_ABOVE
 from paysieve.graph.betweenness import betweenness
 from paysieve.graph.components import connected_components
+from paysieve.graph.edges import account_totals
 from paysieve.graph.pagerank import pagerank
 from paysieve.operators.distributions import densities, histograms, plain_and_log
 from paysieve.operators.joins import lookup
@@ -33,7 +34,7 @@ class PaymentNetwork:
     def __init__(self, totals: DataFrame, source_count: int = BETWEENNESS_SOURCES, seed: int = DEFAULT_SEED) -> None:
         self._spark, self._source_count, self._seed = totals.sparkSession, source_count, seed
         self.edges = materialize(totals)
-        numbered = _account_totals(self.edges).withColumn("id", F.monotonically_increasing_id())
+        numbered = account_totals(self.edges).withColumn("id", F.monotonically_increasing_id())
         self._accounts, measured = materialize_measured(numbered, accounts=F.count("*"))
         self.node_count: int = measured["accounts"]
 
@@ -162,20 +163,3 @@ def most_central(ranked: DataFrame, count: int) -> DataFrame:
 def most_central_fraud_accounts(ranked: DataFrame, count: int = 10) -> DataFrame:
     """As `most_central`, among the accounts that have been party to fraud."""
     return most_central(ranked.where(F.col("is_fraud_node") == 1), count)
-
-
-def _account_totals(edges: DataFrame) -> DataFrame:
-    ends = edges.selectExpr(
-        "stack(2, buyer_id, 0L, tx_count, seller_id, tx_count, 0L) AS (node, received, made)",
-        "tx_count",
-        "fraud_count",
-        "probability_sum",
-    )
-    return ends.groupBy("node").agg(
-        F.sum("received").alias("in_degree"),
-        F.sum("made").alias("out_degree"),
-        F.sum("tx_count").alias("payment_count"),
-        F.sum("fraud_count").alias("fraud_count"),
-        fraction(F.sum("probability_sum"), F.sum("tx_count")).alias("avg_fraud_prob"),
-        indicator(F.sum("fraud_count") > 0).alias("is_fraud_node"),
-    )

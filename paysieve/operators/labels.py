@@ -34,19 +34,23 @@ def join_parties(
     buyer: Mapping[str, str],
     seller: Mapping[str, str],
     like: DataFrame | None = None,
+    as_view: bool = False,
 ) -> DataFrame:
     """Add company attributes to payments or pairs, null for an unknown company.
 
     `companies` has one row per company. For each role, a mapping such as `{"type": "company_type_group"}`
-    adds that column as `buyer_type` or `seller_type`. `like` is as in `lookup`.
+    adds that column as `buyer_type` or `seller_type`. `like` is as in `lookup`. Defining a view must not
+    start a job, so with `as_view` hot accounts are left to Spark's adaptive skew join instead of being sought.
     """
-    companies = sized(companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()])))
+    companies = companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()]))
+    companies = companies if as_view else sized(companies)
     joined, like = rows, rows if like is None else like
     for role, other_role, columns in (("buyer", "seller", buyer), ("seller", "buyer", seller)):
         attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
         table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
         spread = "dpt_id" if "dpt_id" in rows.columns else f"{other_role}_id"
-        joined = lookup(joined, table, [f"{role}_id"], spread, like=like).select(*joined.columns, *table.columns[1:])
+        described = lookup(joined, table, [f"{role}_id"], None if as_view else spread, like=like)
+        joined = described.select(*joined.columns, *table.columns[1:])
     return joined
 
 

@@ -1,6 +1,6 @@
 """What the exploration queries must return, in DuckDB SQL."""
 
-from paysieve.plans.inputs_sql import POPULATIONS, histogram
+from paysieve.plans.inputs_sql import DESCRIPTION, POPULATIONS, histogram
 
 _PAIRS = """
 SELECT buyer_id, seller_id, count(*) AS payment_count FROM payments
@@ -22,12 +22,7 @@ COLUMN_PROFILE = " UNION ALL ".join(
     _TABLE_PROFILE.format(table) for table in ("payments", "companies", "promotions", "payment_requests")
 )
 
-AMOUNT_STATISTICS = """
-SELECT count(x) AS value_count, avg(x) AS mean, stddev(x) AS stddev, min(x) AS minimum,
-    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum,
-    if(count(x) > 2 AND min(x) = max(x), 0, skewness(x)) AS skewness,
-    if(count(x) > 3 AND min(x) = max(x), 0, kurtosis(x)) AS kurtosis
-FROM (SELECT transaction_amount::DOUBLE AS x FROM payments)"""
+AMOUNT_STATISTICS = f"SELECT {DESCRIPTION} FROM (SELECT transaction_amount::DOUBLE AS x FROM payments)"
 
 AMOUNT_HISTOGRAMS = POPULATIONS + histogram(
     """SELECT 'plain', 50, transaction_amount::DOUBLE FROM payments

@@ -11,6 +11,7 @@ from paysieve.jobs import preparation
 from paysieve.operators import cleaning, feature_review, features, labels
 from paysieve.operators.correlation import correlation_matrix
 from paysieve.operators.distributions import box_statistics
+from paysieve.operators.promotions import cashback_exposure
 from paysieve.operators.sampling import sample_rows
 from paysieve.plans.inputs import AS_OF, Inputs, output_store
 from paysieve.schemas import AMOUNT, CREATED, FEATURED_PAYMENTS, PAIR, PAYMENTS, as_doubles, conform, conform_present
@@ -107,6 +108,18 @@ def feature_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_review.warning_flag_rates(_behavioural_features(spark, data_dir))
 
 
+def relationship_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution over payments of the pair count, its standard score and its anomaly flag."""
+    scored = pair_relationship_scores(spark, data_dir).select(*feature_review.RELATIONSHIP_FEATURES)
+    return feature_review.relationship_statistics(materialize(scored))
+
+
+def promotion_cashback_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each promotion has cost in cashback, and how much of that went to fraud and to self-payments."""
+    inputs = Inputs(spark, data_dir)
+    return cashback_exposure(inputs.labelled(inputs.prepared("dpt_promotion_id")), inputs.table("promotions"))
+
+
 def top_anomalous_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pairs whose payment frequency is anomalous."""
     return features.top_anomalous_pairs(Inputs(spark, data_dir).prepared())

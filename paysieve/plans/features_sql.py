@@ -1,8 +1,8 @@
 """What the cleaning and feature queries must return, in DuckDB SQL."""
 
-from paysieve.operators.feature_review import CORRELATED_FEATURES, WARNING_FLAGS
+from paysieve.operators.feature_review import CORRELATED_FEATURES, RELATIONSHIP_FEATURES, WARNING_FLAGS
 from paysieve.operators.labels import PARTY_ATTRIBUTES
-from paysieve.plans.inputs_sql import POPULATIONS, histogram
+from paysieve.plans.inputs_sql import DESCRIPTION, POPULATIONS, histogram
 from paysieve.schemas import ROLES
 
 _PARTY_COLUMNS = ", ".join(f"{role}.{name} AS {role}_{name}" for name in PARTY_ATTRIBUTES for role in ROLES)
@@ -78,6 +78,23 @@ FEATURE_HISTOGRAMS = POPULATIONS + histogram(
     "feature",
 )
 
+RELATIONSHIP_STATISTICS = POPULATIONS + " UNION ALL ".join(
+    f"\nSELECT '{name}' AS feature, {DESCRIPTION} FROM (SELECT {name}::DOUBLE AS x FROM features)"
+    for name in RELATIONSHIP_FEATURES
+)
+
+CASHBACK_EXPOSURE = f"""{POPULATIONS},
+terms AS (FROM promotions QUALIFY row_no = min(row_no) OVER (PARTITION BY dpt_promotion_id)),
+uses AS (
+    SELECT *, transaction_promo_cashback_amount AS cashback_per_use, (buyer_id = seller_id)::INT AS is_self
+    FROM labelled LEFT JOIN terms USING (dpt_promotion_id) WHERE dpt_promotion_id <> 'No Promotion'
+)
+SELECT dpt_promotion_id, count(*) AS usage_count, sum(is_fraud)::BIGINT AS fraud_count,
+    sum(is_self)::BIGINT AS self_payment_count, promotion_name, cashback_per_use,
+    sum(cashback_per_use) AS total_cashback, sum(cashback_per_use * is_fraud) AS fraud_cashback,
+    sum(cashback_per_use * is_self) AS self_payment_cashback
+FROM uses GROUP BY ALL"""
+
 FEATURE_FLAG_RATES = POPULATIONS + " UNION ALL ".join(
     f"""
     SELECT '{flag}' AS flag, count(*) FILTER ({flag} = 1) AS flagged_count, count(*) AS total_rows,

@@ -52,17 +52,25 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the payments, merge corrected and late ones into them, and return the merged table."""
+    """Merge corrected and late payments into the stored ones, and return the merged table.
+
+    The first run on an `output_dir` stores the payments there; later runs only merge their updates.
+    """
     inputs, ledger = Inputs(spark, data_dir), PaymentLedger(output_store(spark, output_dir))
-    ledger.load(inputs.payments)
+    if not ledger.is_loaded():
+        ledger.load(inputs.payments)
     ledger.merge(inputs.table("payment_updates"))
     return ledger.read()
 
 
 def company_upsert_relabel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store companies and labels, merge newer company profiles, and return the payments whose label changes."""
+    """Merge newer company profiles into the stored ones, and return the payments whose label changes.
+
+    The first run on an `output_dir` stores the companies and labels there; later runs only merge their updates.
+    """
     inputs, book = Inputs(spark, data_dir), LabelBook(output_store(spark, output_dir))
-    book.load(inputs.companies, inputs.payments)
+    if not book.is_loaded():
+        book.load(inputs.companies, inputs.payments)
     return book.merge(inputs.table("company_updates"))
 
 

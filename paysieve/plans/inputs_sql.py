@@ -96,6 +96,12 @@ nodes AS (
     FROM roles GROUP BY ALL
 )"""
 
+# The summary statistics of a column x.
+DESCRIPTION = """count(x) AS value_count, avg(x) AS mean, stddev(x) AS stddev, min(x) AS minimum,
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS maximum,
+    if(count(x) > 2 AND min(x) = max(x), 0, skewness(x)) AS skewness,
+    if(count(x) > 3 AND min(x) = max(x), 0, kurtosis(x)) AS kurtosis"""
+
 
 def rounded(part: str, whole: str, places: int) -> str:
     """`part / whole` rounded half away from zero in integer arithmetic, as DuckDB divides in floating point."""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.graph.edges import busiest_edges, present_edges
-from paysieve.graph.network import PaymentNetwork, most_central, most_central_fraud_accounts
+from paysieve.graph.edges import account_totals, busiest_edges, present_edges
+from paysieve.graph.network import BETWEENNESS_SOURCES, PaymentNetwork, most_central, most_central_fraud_accounts
 from paysieve.jobs.network import analyse_network
 from paysieve.plans.inputs import Inputs, output_store
 from paysieve.schemas import as_doubles
@@ -37,14 +37,19 @@ def account_degrees_and_hubs(spark: SparkSession, data_dir: str, output_dir: str
     return output_store(spark, output_dir).build_all(tables)["degrees"]
 
 
+def degree_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts have how many payments, in 50 equal bins on the plain and the logarithmic scale."""
+    return PaymentNetwork(Inputs(spark, data_dir).unlabelled_edges()).degree_histograms()
+
+
 def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's PageRank, with links weighted by their numbers of payments."""
     return PaymentNetwork(Inputs(spark, data_dir).unlabelled_edges()).pagerank
 
 
-def sampled_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each account lies on the shortest paths between others, from 500 sampled sources."""
-    return PaymentNetwork(Inputs(spark, data_dir).unlabelled_edges()).betweenness
+def sampled_betweenness(spark: SparkSession, data_dir: str, sources: int = BETWEENNESS_SOURCES) -> DataFrame:
+    """How often each account lies on the shortest paths between others, by default from 500 sampled sources."""
+    return PaymentNetwork(Inputs(spark, data_dir).unlabelled_edges(), sources).betweenness
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's exposure to fraud across its buying and selling."""
-    return Inputs(spark, data_dir).network().accounts.drop("in_degree", "out_degree")
+    return account_totals(Inputs(spark, data_dir).edges()).drop("in_degree", "out_degree")
 
 
 def top_fraud_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the network queries with a fixed result must return, in DuckDB SQL."""
 
-from paysieve.plans.inputs_sql import POPULATIONS
+from paysieve.plans.inputs_sql import POPULATIONS, histogram
 
 _COMPONENTS = f"""{POPULATIONS},
 arcs AS (SELECT buyer_id AS here, seller_id AS there FROM edges UNION SELECT seller_id, buyer_id FROM edges),
@@ -32,6 +32,10 @@ TOP_NETWORK_EDGES = f"{NETWORK_EDGES} ORDER BY tx_count DESC, buyer_id, seller_i
 ACCOUNT_DEGREES_AND_HUBS = f"""{POPULATIONS}
 SELECT node, in_degree, out_degree, degree, degree > quantile_cont(degree, 0.99) OVER () + 1e-9 AS is_hub FROM nodes"""
 
+DEGREE_HISTOGRAMS = POPULATIONS + histogram(
+    "SELECT 'plain', 50, degree::DOUBLE FROM nodes UNION ALL SELECT 'log', 50, ln(1 + degree) FROM nodes", "scale"
+)
+
 ACCOUNT_FRAUD_EXPOSURE = f"""{POPULATIONS}
 SELECT node, degree AS payment_count, fraud_count, score_sum / degree AS avg_fraud_prob, is_fraud_node FROM nodes"""
 

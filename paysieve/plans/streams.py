@@ -5,65 +5,74 @@ Given the same `output_dir` again, a backfill resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.training import train_scorer
 from paysieve.modeling.classifiers import DEFAULT_TRAINING, TrainingSettings
 from paysieve.modeling.scorer import PaymentScorer
-from paysieve.plans.inputs import Inputs, output_store
+from paysieve.plans.inputs import AS_OF, Inputs, output_store
 from paysieve.schemas import AMOUNT, as_doubles
 from paysieve.scratch import materialize
-from paysieve.sources.tables import read_table, table_path
+from paysieve.sources.store import TableStore
+from paysieve.sources.tables import table_path
 from paysieve.streaming.arrivals import replay, state_sized_for
 from paysieve.streaming.bursts import BuyerBursts
 from paysieve.streaming.job import StreamJob
 from paysieve.streaming.payments import LabelledPayments, ScoredUpdates
 from paysieve.streaming.totals import DailyFraudTotals, NetworkEdges
 
+# How to set up each streaming job, given the static inputs and the store for its table.
+JOBS: dict[str, Callable[[Inputs, TableStore], StreamJob]] = {
+    "labels": lambda inputs, store: LabelledPayments(store, materialize(inputs.flagged())),
+    "bursts": lambda inputs, store: BuyerBursts(store),
+    "days": lambda inputs, store: DailyFraudTotals(store, materialize(inputs.flagged())),
+    "edges": lambda inputs, store: NetworkEdges(store, materialize(inputs.flagged())),
+    "scores": lambda inputs, store: ScoredUpdates(store, PaymentScorer.load(store)),
+}
+
 
 def stream_labelled_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and label payments as they arrive, appending each exactly once."""
-    job = LabelledPayments(output_store(spark, output_dir), _flagged(spark, data_dir))
-    return as_doubles(_backfill(job, data_dir, "payments"), AMOUNT)
+    return as_doubles(_backfill("labels", data_dir, output_store(spark, output_dir)), AMOUNT)
 
 
 def stream_buyer_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect runs of rapid payments per buyer as payments arrive."""
-    job = BuyerBursts(output_store(spark, output_dir))
-    return as_doubles(_backfill(job, data_dir, "payments"), "total_amount")
+    return as_doubles(_backfill("bursts", data_dir, output_store(spark, output_dir)), "total_amount")
 
 
 def stream_daily_fraud_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily payment and fraud totals, with spike marks, current as payments arrive."""
-    job = DailyFraudTotals(output_store(spark, output_dir), _flagged(spark, data_dir))
-    return as_doubles(_backfill(job, data_dir, "payments"), "total_amount", "fraud_amount")
+    return as_doubles(_backfill("days", data_dir, output_store(spark, output_dir)), "total_amount", "fraud_amount")
 
 
 def stream_network_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match arriving payments with their arriving scores, and keep the edge table current."""
-    job = NetworkEdges(output_store(spark, output_dir), _flagged(spark, data_dir))
-    return as_doubles(_backfill(job, data_dir, "payments", "screening_scores"), "weight")
+    return as_doubles(_backfill("edges", data_dir, output_store(spark, output_dir)), "weight")
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = DEFAULT_TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Train and save a model on the stored payments, then score the stream of payment updates with it."""
-    inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir, as_of), output_store(spark, output_dir)
     if not PaymentScorer.is_saved(store):
         train_scorer(inputs.payments, inputs.clean_companies(), store, settings=settings)
-    return _backfill(ScoredUpdates(store, PaymentScorer.load(store)), data_dir, "payment_updates")
-
-
-def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Inputs(spark, data_dir).flagged())
+    return _backfill("scores", data_dir, store)
 
 
-def _backfill(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    """Replay the tables into the job. Its stream keeps state about the first of them only."""
-    store = job.table.store
-    streams = [replay(table_path(data_dir, name), store) for name in tables]
-    with state_sized_for(store.spark, read_table(store.spark, data_dir, tables[0]).count()):
+def _backfill(name: str, data_dir: str, store: TableStore) -> DataFrame:
+    inputs = Inputs(store.spark, data_dir)
+    job = JOBS[name](inputs, store)
+    streams = [replay(table_path(data_dir, table), store) for table in job.reads]
+    with state_sized_for(store.spark, inputs.table(job.reads[0]).count()):
         query = job.start(*streams)
     query.awaitTermination()
     return job.read()

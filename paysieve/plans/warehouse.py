@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.risk import HIGH_RISK_ABOVE
-from paysieve.graph.edges import edge_totals, present_edges
+from paysieve.graph.edges import account_totals, edge_totals, present_edges
 from paysieve.graph.network import PaymentNetwork
 from paysieve.jobs import catalog
 from paysieve.jobs.warehouse import hand_over_predictions, load_warehouse
@@ -77,7 +77,7 @@ def transaction_detail_view(spark: SparkSession, data_dir: str, as_of: datetime
 def fraud_pairs_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer-seller pair with fraud, with company types and a risk label."""
     inputs = Inputs(spark, data_dir)
-    return views.fraud_pairs(_edges(inputs), inputs.dim_company())
+    return views.fraud_pairs(materialize(_edges(inputs).where(F.col("fraud_count") > 0)), inputs.dim_company())
 
 
 def flagged_accounts_view(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -162,7 +162,7 @@ def top_high_risk_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_account_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The flagged companies by status: how many, how old and how risky."""
     inputs = Inputs(spark, data_dir, as_of)
-    nodes = warehouse.node_table(PaymentNetwork(inputs.unlabelled_edges()).accounts)
+    nodes = warehouse.node_table(account_totals(inputs.unlabelled_edges()))
     return briefing.flagged_account_summary(views.flagged_with_nodes(inputs.dim_company(), nodes))
 
 

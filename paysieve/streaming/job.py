@@ -19,6 +19,9 @@ class StreamJob(ABC):
     same atomic step as its rows, so a batch that did get through is recognised and skipped.
     """
 
+    # The tables that `new_rows` takes as streams. State is kept about the rows of the first.
+    reads: tuple[str, ...] = ("payments",)
+
     def __init__(self, table: KeyedTable | AppendOnlyTable) -> None:
         self.table = table
 

@@ -32,6 +32,8 @@ class LabelledPayments(StreamJob):
 class ScoredUpdates(StreamJob):
     """Scores each new or corrected payment between two parties, once per `update_id`."""
 
+    reads = ("payment_updates",)
+
     def __init__(self, store: TableStore, scorer: PaymentScorer) -> None:
         super().__init__(AppendOnlyTable(store, "update_scores"))
         self._scorer = scorer

@@ -51,6 +51,8 @@ class NetworkEdges(StreamJob):
     would keep both for ever, because without a watermark it cannot know that they are done.
     """
 
+    reads = ("payments", "screening_scores")
+
     def __init__(self, store: TableStore, flagged: DataFrame) -> None:
         super().__init__(KeyedTable(store, "network_edges", PAIR))
         self.waiting = KeyedTable(store, "unmatched_arrivals", ["dpt_id"])
