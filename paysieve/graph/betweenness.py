@@ -70,8 +70,8 @@ def _path_counts(graph: BlockGraph, width: int) -> list[Step]:
     levels = [graph.step(graph.enter(_ARRIVING), partial(_advance, width))]
     while levels[-1].size:
         # In an undirected graph, a neighbour that was reached before is in one of the last two levels.
-        visited = [_positions(level, _PATHS) for level in levels[-2:]]
-        levels.append(graph.step(_together(_whole(levels[-1], _ARRIVING), *visited), partial(_advance, width)))
+        visited = [_vectors(level, _PATHS, with_values=False) for level in levels[-2:]]
+        levels.append(graph.step(_together(_vectors(levels[-1], _ARRIVING), *visited), partial(_advance, width)))
     return levels
 
 
@@ -80,7 +80,8 @@ def _dependencies(graph: BlockGraph, levels: Sequence[Step], width: int) -> Data
     *reached, beyond = levels
     settled = [Step(beyond.vectors.withColumn("dependency", F.lit(0.0)), 0)]
     for level, nearer in pairwise(reversed(reached)):
-        given = _together(_whole(settled[-1], _RETURNING), _whole(level, _PATHS), _positions(nearer, _ARRIVING))
+        arrived = _vectors(nearer, _ARRIVING, with_values=False)
+        given = _together(_vectors(settled[-1], _RETURNING), _vectors(level, _PATHS), arrived)
         settled.append(graph.step(given, partial(_retreat, width), "dependency double"))
     shares = union_all(step.vectors for step in settled).where(F.col("kind") == _DEPENDENCY)
     return shares.groupBy(F.col("key").alias("id")).agg(F.sum("dependency").alias("dependency"))
@@ -121,13 +122,10 @@ def _of_kind(vectors: pa.Table, kind: str) -> pa.Table:
     return vectors.filter(pc.equal(vectors["kind"], kind))
 
 
-def _whole(step: Step, kind: str) -> Step:
-    return Step(step.vectors.where(f"kind = '{kind}'").select("block", "kind", "key", "positions", "values"), step.size)
-
-
-def _positions(step: Step, kind: str) -> Step:
-    """As `_whole`, leaving the values unread."""
-    return Step(_whole(step, kind).vectors.withColumn("values", F.lit(None).cast("binary")), step.size)
+def _vectors(step: Step, kind: str, with_values: bool = True) -> Step:
+    values = "values" if with_values else "binary(NULL) AS values"
+    chosen = step.vectors.where(f"kind = '{kind}'").selectExpr("block", "kind", "key", "positions", values)
+    return Step(chosen, step.size)
 
 
 def _together(*steps: Step) -> Step:

@@ -53,7 +53,7 @@ class Block(NamedTuple):
 
 
 class Step(NamedTuple):
-    """The `size` stored vectors that came out of one step, each with its `block` and `kind`."""
+    """At most `size` stored vectors that came out of a step, each with its `block` and `kind`."""
 
     vectors: DataFrame
     size: int

@@ -39,15 +39,9 @@ class BuyerBursts(StreamJob):
         pieces = self._slot_pieces(rows).withColumn("is_new", F.lit(True))
         if self.table.exists():
             pieces = pieces.unionByName(self._runs_within_reach(rows).withColumn("is_new", F.lit(False)))
-        changing = materialize(self._pieces_of_changed_runs(pieces))
-        runs = changing.groupBy("buyer_id", "run").agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("payment_count").alias("payment_count"),
-            F.sum("total_amount").cast(changing.schema["total_amount"].dataType).alias("total_amount"),
-        )
-        superseded = changing.where(~F.col("is_new")).select(*self.table.keys)
-        self.table.upsert(runs.drop("run"), superseded, batch_id)
+        runs = materialize(self._changed_runs(pieces))
+        superseded = runs.select("buyer_id", F.explode("stored_starts").alias("burst_start"))
+        self.table.upsert(runs.drop("stored_starts"), superseded, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("payment_count") > 1)
@@ -68,14 +62,18 @@ class BuyerBursts(StreamJob):
         recent = self.table.read().where(F.col("burst_end") > payments.agg(F.min(CREATED) - gap).scalar())
         return lookup(recent, payments.select("buyer_id").distinct(), ["buyer_id"], how="left_semi")
 
-    def _pieces_of_changed_runs(self, pieces: DataFrame) -> DataFrame:
-        """Number each buyer's runs, and keep the pieces of those that contain a new one."""
+    def _changed_runs(self, pieces: DataFrame) -> DataFrame:
+        """The runs that contain a new piece, each with the `stored_starts` of the runs that it replaces."""
         in_order = Window.partitionBy("buyer_id").orderBy("burst_start", "is_new")
         latest_end = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_run = indicator(elapsed_micros(latest_end, F.col("burst_start")) >= self._gap)
-        return (
-            pieces.withColumn("run", starts_run)
-            .withColumn("run", F.sum("run").over(in_order))
-            .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy("buyer_id", "run")))
-            .where("changed")
+        numbered = pieces.withColumn("starts_run", starts_run).withColumn("run", F.sum("starts_run").over(in_order))
+        runs = numbered.groupBy("buyer_id", "run").agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("payment_count").alias("payment_count"),
+            F.sum("total_amount").cast(pieces.schema["total_amount"].dataType).alias("total_amount"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("burst_start"))).alias("stored_starts"),
+            F.bool_or("is_new").alias("is_changed"),
         )
+        return runs.where("is_changed").drop("run", "is_changed")
