@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.graph.blocks import Block, BlockGraph, Step
+from paysieve.graph.links import with_end_values
 from paysieve.graph.vectors import MAX_WIDTH, occupied, pack, sums
-from paysieve.operators.joins import lookup, union_all
+from paysieve.operators.joins import union_all
 from paysieve.scratch import Workspace, materialize, materialize_measured
 from paysieve.session import small_frame
 
@@ -56,9 +57,7 @@ def _orient(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     A leaf that is not a source lies on no path and starts none, so it only has to be counted as a target.
     """
     ranks = nodes.select("id", F.col("degree") + F.col("is_source"))
-    half = lookup(pairs, ranks.toDF("src", "src_rank"), ["src"], spread="dst", how="inner")
-    ranked = lookup(half, ranks.toDF("dst", "dst_rank"), ["dst"], spread="src", how="inner", like=pairs)
-    return ranked.selectExpr(
+    return with_end_values(pairs, ranks, "rank").selectExpr(
         "if(src_rank > dst_rank, src, dst) AS hub",
         "if(src_rank > dst_rank, dst, src) AS spoke",
         "least(src_rank, dst_rank) = 1 AS is_leaf",

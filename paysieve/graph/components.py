@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.graph.links import with_end_values
 from paysieve.operators.joins import lookup
 from paysieve.scratch import Workspace, materialize, materialize_measured
 
@@ -51,10 +52,8 @@ def _choose_labels(links: DataFrame, step: int, batches_per_chunk: int) -> DataF
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct links between different labels."""
-    half = lookup(links, labels.toDF("src", "src_label"), ["src"], spread="dst", how="inner")
-    labelled = lookup(half, labels.toDF("dst", "dst_label"), ["dst"], spread="src", how="inner", like=links)
     ends = ["src_label", "dst_label"]
-    between_labels = labelled.where(F.col("src_label") != F.col("dst_label"))
+    between_labels = with_end_values(links, labels, "label").where(F.col("src_label") != F.col("dst_label"))
     return between_labels.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 

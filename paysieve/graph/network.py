@@ -12,6 +12,7 @@ from paysieve.functions.risk import HIGH_RISK_ABOVE
 from paysieve.graph.betweenness import betweenness
 from paysieve.graph.components import connected_components
 from paysieve.graph.edges import account_totals
+from paysieve.graph.links import with_end_values
 from paysieve.graph.pagerank import pagerank
 from paysieve.operators.distributions import densities, histograms, plain_and_log
 from paysieve.operators.joins import lookup
@@ -145,11 +146,9 @@ class PaymentNetwork:
     @cached_property
     def _links(self) -> DataFrame:
         """The edges between account numbers, which are a fraction of the size of account ids."""
-        links = self.edges
-        for role, other_role, end in (("buyer", "seller", "src"), ("seller", "buyer", "dst")):
-            numbers = self._accounts.select("node", "id").toDF(f"{role}_id", end)
-            links = lookup(links, numbers, [f"{role}_id"], spread=f"{other_role}_id", how="inner", like=self.edges)
-        return materialize(links.select("src", "dst", F.col("tx_count").alias("weight")))
+        links = self.edges.select(*PAIR, "tx_count").toDF("src", "dst", "weight")
+        numbered = with_end_values(links, self._accounts.select("node", "id"), "id")
+        return materialize(numbered.selectExpr("src_id AS src", "dst_id AS dst", "weight"))
 
     def _named(self, by_number: DataFrame) -> DataFrame:
         return self._accounts.select("id", "node").join(by_number, "id").drop("id")

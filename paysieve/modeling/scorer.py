@@ -21,7 +21,7 @@ from paysieve.modeling.matrix import feature_matrix
 from paysieve.operators.cleaning import PAYMENT_DEFAULTS, AmountRules, Fences, fill_defaults
 from paysieve.operators.feature_set import FeatureSet
 from paysieve.operators.features import COUNT_KEYS, GROUP_KEYS, PREVIOUS_CREATED, FeatureStatistics
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import Lookup, lookup, lookup_all
 from paysieve.operators.labels import PARTY_ATTRIBUTES, label_payments
 from paysieve.operators.moments import Moments
 from paysieve.operators.ordering import with_preceding_max
@@ -96,10 +96,9 @@ class PaymentScorer:
     def _with_counts(self, payments: DataFrame, key: str) -> DataFrame:
         earlier_versions = self.tables["history"].select("dpt_id", F.struct(*GROUP_KEYS).alias("earlier"))
         rows = materialize(lookup(payments, earlier_versions, ["dpt_id"], spread=key))
-        counted = rows
+        counted = lookup_all(rows, [Lookup(self.tables[name], keys, spread=key) for name, keys in COUNT_KEYS.items()])
         for name, keys in COUNT_KEYS.items():
             already_counted = reduce(and_, [F.col("earlier")[column] == F.col(column) for column in keys])
-            counted = lookup(counted, self.tables[name], keys, spread=key, like=rows)
             counted = counted.withColumn(name, F.zeroifnull(name) + 1 - indicator(already_counted))
         return counted.drop("earlier")
 

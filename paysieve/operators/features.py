@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.calendar import MICROS_PER_MINUTE, elapsed_micros
 from paysieve.functions.numbers import UNUSUAL_SIGMAS, fraction, indicator
 from paysieve.operators.cleaning import NO_PROMOTION, exclude_self_payments
-from paysieve.operators.joins import lookup
-from paysieve.operators.labels import label_payments
+from paysieve.operators.joins import Lookup, lookup, lookup_all
+from paysieve.operators.labels import attribute_lookups, with_label_from_parties
 from paysieve.operators.moments import Moments, integer_moments
 from paysieve.operators.ordering import top, with_previous_time
 from paysieve.schemas import AMOUNT, CREATED, PAIR, ROLES
@@ -180,15 +180,19 @@ def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame
     aggregated once and joined once however much they get.
     """
     keys = [key for key in GROUP_KEYS if any(key in COUNT_KEYS[name] for name in names)]
-    finest = materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments")))
-    if len(names) == 1:
+    finest, parties = concurrently(
+        payments.sparkSession,
+        lambda: materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments"))),
+        lambda: [] if companies is None else attribute_lookups(companies, spread="_combination"),
+    )
+    if len(names) == 1 and not parties:
         return finest.withColumn(names[0], F.col("payments"))
-    table = combinations = finest.withColumn("_combination", F.xxhash64(*keys))
-    for name in names:
-        rolled_up = finest.groupBy(*COUNT_KEYS[name]).agg(F.sum("payments").alias(name))
-        table = lookup(table, rolled_up, COUNT_KEYS[name], spread="_combination", like=combinations)
-    table = table.drop("_combination")
-    return materialize(table if companies is None else label_payments(table, companies, like=finest))
+    counts = [
+        Lookup(finest.groupBy(*COUNT_KEYS[name]).agg(F.sum("payments").alias(name)), COUNT_KEYS[name], "_combination")
+        for name in names
+    ]
+    table = lookup_all(finest.withColumn("_combination", F.xxhash64(*keys)), [*counts, *parties]).drop("_combination")
+    return materialize(with_label_from_parties(table) if parties else table)
 
 
 def _counts_with_moments(

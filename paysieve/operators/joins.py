@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
@@ -33,37 +34,52 @@ def sized(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
+class Lookup(NamedTuple):
+    """A table with one row per key, to be joined to some rows; `how` is left, inner, left_semi or left_anti.
+
+    `spread` is a column of those rows that varies within a key. Leave it out when no key can be hot.
+    """
+
+    table: DataFrame
+    keys: list[str]
+    spread: str | None = None
+    how: str = "left"
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread: str | None = None,
-    how: str = "left",
-    like: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str | None = None, how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a table with one row per key; `how` is left, inner, left_semi or left_anti.
+    """`lookup_all` for a single `Lookup`."""
+    return lookup_all(rows, [Lookup(table, list(keys), spread, how)])
+
 
-    If either side passes the size check, the other is not shuffled. Otherwise the hot keys of `rows`
-    are salted by `spread`, a column that varies within a key; leave it out when no key can be hot.
-    In a chain of lookups, give the rows that the chain started from as `like`. Hot keys are then
-    sought there, without running the earlier joins.
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Join `rows`, which must have all the keys, to each table in turn.
+
+    If either side of a join passes the size check, the other is not shuffled. Otherwise the hot keys
+    of `rows` are salted; one pass finds them for all the joins.
     """
-    keys, source = list(keys), rows if like is None else like
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if is_small(source):
-        wanted = F.broadcast(source.select(*keys).distinct())
-        return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
-    if spread is None:
-        return rows.join(table, keys, how)
-    return HotKeys(source, keys, spread).join(rows, table, how)
-
-
-def repeated_join(rows: DataFrame, keys: Sequence[str], spread: str) -> Callable[[DataFrame], DataFrame]:
+    large = [index for index, each in enumerate(lookups) if not is_small(each.table)]
+    rows_are_few = bool(large) and is_small(rows)
+    at_risk = [index for index in large if lookups[index].spread and not rows_are_few]
+    groupings = [(lookups[index].keys, lookups[index].spread) for index in at_risk]
+    hot_keys = dict(zip(at_risk, find_hot_keys(rows, groupings)))
+    joined = rows
+    for index, (table, keys, _, how) in enumerate(lookups):
+        if index not in large:
+            table = F.broadcast(table)
+        elif rows_are_few:
+            table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        joined = hot_keys[index].join(joined, table, how) if index in hot_keys else joined.join(table, keys, how)
+    return joined
+
+
+def repeated_join(rows: DataFrame, keys: list[str], spread: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare stored `rows` for an inner `lookup` in a different table at each step of an iteration."""
     if is_small(rows):
-        return partial(F.broadcast(rows).join, on=list(keys))
-    return partial(HotKeys(rows, keys, spread).join, rows)
+        return partial(F.broadcast(rows).join, on=keys)
+    [hot_keys] = find_hot_keys(rows, [(keys, spread)])
+    return partial(hot_keys.join, rows)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,37 +87,44 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
-class HotKeys:
-    """The keys of a table that are too large for one task, and a join that deals their rows out to several shards.
-
-    The other side gets one copy of a key per shard. Ordinary keys have one shard and are not copied.
-    """
+class HotKeys(NamedTuple):
+    """The keys that are too large for one task, as the number of `shards` for each of their hashes."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str) -> None:
-        self._keys, self._spread = list(keys), spread
-        # Equal keys must hash alike on both sides, also where one holds an int and the other a bigint.
-        self._key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        self.shards = self._plan_shards(rows)
+    keys: list[str]
+    spread: str
+    key_hash: Column
+    shards: dict[int, int]
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows with these hot keys to a table with one row per key."""
+        """Deal the rows of a hot key out to its shards, and copy its row of the table to each. Others have one."""
         if not self.shards:
-            return rows.join(table, self._keys, how)
-        dealt = self._with_shard_count(rows).withColumn("_shard", F.pmod(F.hash(self._spread), "_shards"))
+            return rows.join(table, self.keys, how)
+        dealt = self._with_shard_count(rows).withColumn("_shard", F.pmod(F.hash(self.spread), "_shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         copies = self._with_shard_count(table).withColumn("_shard", every_shard)
-        return dealt.drop("_shards").join(copies.drop("_shards"), [*self._keys, "_shard"], how).drop("_shard")
-
-    def _plan_shards(self, rows: DataFrame) -> dict[int, int]:
-        """The number of shards by key hash. A hot key fills more than one piece, so there are fewer than pieces."""
-        pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-        probe = rows.where(uniform_draw("hot keys", DEFAULT_SEED, self._spread) < _PROBE_SHARE)
-        sizes = probe.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
-        largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
-        piece_size = max(largest.pop(None, 0) / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)
-        return {key: math.ceil(size / piece_size) for key, size in largest.items() if size > piece_size}
+        return dealt.drop("_shards").join(copies.drop("_shards"), [*self.keys, "_shard"], how).drop("_shard")
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
         counts = small_frame(rows.sparkSession, self.shards.items(), "_key_hash bigint, _shards int")
-        joined = rows.join(F.broadcast(counts), self._key_hash == F.col("_key_hash"), "left")
+        joined = rows.join(F.broadcast(counts), self.key_hash == F.col("_key_hash"), "left")
         return joined.withColumn("_shards", F.coalesce("_shards", F.lit(1))).drop("_key_hash")
+
+
+def find_hot_keys(rows: DataFrame, groupings: Sequence[tuple[list[str], str]]) -> list[HotKeys]:
+    """The hot keys for each (keys, spread). A hot key fills more than one piece, so there are fewer than pieces."""
+    if not groupings:
+        return []
+    pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    # Equal keys must hash alike on both sides, also where one holds an int and the other a bigint.
+    hashes = [F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]) for keys, _ in groupings]
+    draw = uniform_draw("hot keys", DEFAULT_SEED, *sorted({spread for _, spread in groupings}))
+    probe = rows.where(draw < _PROBE_SHARE).select(F.posexplode(F.array(*hashes)).alias("grouping", "key_hash"))
+    sizes = probe.groupingSets([probe.columns, []], *probe.columns).count()
+    largest = sizes.orderBy(F.desc("count"), "grouping").take(len(groupings) * pieces + 1)
+    probed_rows = largest.pop(0)["count"] / len(groupings) if largest else 0
+    piece_size = max(probed_rows / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)
+    found = [HotKeys(keys, spread, key_hash, {}) for (keys, spread), key_hash in zip(groupings, hashes)]
+    for grouping, key_hash, size in largest:
+        if size > piece_size:
+            found[grouping].shards[key_hash] = math.ceil(size / piece_size)
+    return found

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import indicator, percentage
 from paysieve.functions.risk import verdict_columns
-from paysieve.operators.joins import lookup, sized
+from paysieve.operators.joins import Lookup, lookup_all, sized
 from paysieve.schemas import LIVE_SCORE, ROLES
 
 PARTY_ATTRIBUTES = [
@@ -19,6 +20,7 @@ PARTY_ATTRIBUTES = [
     "company_kyb_status_name",
     "company_age_days",
 ]
+_UNRENAMED_ATTRIBUTES = {name: name for name in PARTY_ATTRIBUTES}
 # The attributes that reports group companies by, under their short names.
 TYPE_AND_KYC = {"type": "company_type_group", "kyc": "company_kyc_status_name"}
 
@@ -29,36 +31,39 @@ def is_flagged(prefix: str = "") -> Column:
 
 
 def join_parties(
-    rows: DataFrame,
-    companies: DataFrame,
-    buyer: Mapping[str, str],
-    seller: Mapping[str, str],
-    like: DataFrame | None = None,
-    as_view: bool = False,
+    rows: DataFrame, companies: DataFrame, buyer: Mapping[str, str], seller: Mapping[str, str], as_view: bool = False
 ) -> DataFrame:
     """Add company attributes to payments or pairs, null for an unknown company.
 
     `companies` has one row per company. For each role, a mapping such as `{"type": "company_type_group"}`
-    adds that column as `buyer_type` or `seller_type`. `like` is as in `lookup`. Defining a view must not
-    start a job, so with `as_view` hot accounts are left to Spark's adaptive skew join instead of being sought.
+    adds that column as `buyer_type` or `seller_type`. Defining a view must not start a job, so with `as_view`
+    hot accounts are not sought but left to Spark's adaptive skew join.
     """
     companies = companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()]))
-    companies = companies if as_view else sized(companies)
-    joined, like = rows, rows if like is None else like
-    for role, other_role, columns in (("buyer", "seller", buyer), ("seller", "buyer", seller)):
-        attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
-        table = companies.select(F.col("company_id").alias(f"{role}_id"), *attributes)
-        spread = "dpt_id" if "dpt_id" in rows.columns else f"{other_role}_id"
-        described = lookup(joined, table, [f"{role}_id"], None if as_view else spread, like=like)
-        joined = described.select(*joined.columns, *table.columns[1:])
-    return joined
-
-
-def label_payments(payments: DataFrame, companies: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    if as_view:
+        spreads = [None, None]
+    else:
+        companies = sized(companies)
+        spreads = ["dpt_id", "dpt_id"] if "dpt_id" in rows.columns else ["seller_id", "buyer_id"]
+    lookups = list(map(partial(_party_lookup, companies), ROLES, (buyer, seller), spreads))
+    added = [name for each in lookups for name in each.table.columns[1:]]
+    return lookup_all(rows, lookups).select(*rows.columns, *added)
+
+
+def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Add both parties' attributes from the cleaned companies, and `is_fraud` where either is flagged."""
-    attributes = {name: name for name in PARTY_ATTRIBUTES}
-    joined = join_parties(payments, companies, attributes, attributes, like)
-    return joined.withColumn("is_fraud", indicator(is_flagged("buyer_") | is_flagged("seller_")))
+    return with_label_from_parties(join_parties(payments, companies, _UNRENAMED_ATTRIBUTES, _UNRENAMED_ATTRIBUTES))
+
+
+def attribute_lookups(companies: DataFrame, spread: str) -> list[Lookup]:
+    """The joins of `label_payments`, for a caller that runs them along with others."""
+    attributes = sized(companies.select("company_id", *PARTY_ATTRIBUTES))
+    return [_party_lookup(attributes, role, _UNRENAMED_ATTRIBUTES, spread) for role in ROLES]
+
+
+def with_label_from_parties(rows: DataFrame) -> DataFrame:
+    """Add `is_fraud` to rows that have both parties' attributes."""
+    return rows.withColumn("is_fraud", indicator(is_flagged("buyer_") | is_flagged("seller_")))
 
 
 def flagged_companies(companies: DataFrame) -> DataFrame:
@@ -109,3 +114,8 @@ def label_breakdown(labelled: DataFrame) -> DataFrame:
         *[count_flag(f"{role}_user_fraud_flag").alias(f"{role}_fraud_count") for role in ROLES],
         *[count_flag(f"{role}_blacklist_account_flag").alias(f"{role}_blacklist_count") for role in ROLES],
     )
+
+
+def _party_lookup(companies: DataFrame, role: str, columns: Mapping[str, str], spread: str | None) -> Lookup:
+    attributes = [F.col(source).alias(f"{role}_{name}") for name, source in columns.items()]
+    return Lookup(companies.select(F.col("company_id").alias(f"{role}_id"), *attributes), [f"{role}_id"], spread)

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordering
-from paysieve.operators.joins import HotKeys, lookup
+from paysieve.operators.joins import Lookup, find_hot_keys, lookup, lookup_all
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.operators.sampling import lowest_draws
 from paysieve.scratch import materialize
@@ -38,8 +38,8 @@ def assert_same_rows(actual, expected):
 
 
 def test_only_the_hot_key_is_salted_and_no_task_gets_much_of_it(spark, skewed, many_tasks):
-    hot = HotKeys(skewed, ["key"], spread="id")
-    assert len(hot.shards) == 1
+    unique, hot = find_hot_keys(skewed, [(["id"], "key"), (["key"], "id")])
+    assert len(hot.shards) == 1 and not unique.shards
     task_sizes = hot.join(skewed, spark.range(5000).toDF("key")).groupBy(F.spark_partition_id()).count()
     assert task_sizes.agg(F.max("count")).first()[0] < ROWS / 4
 
@@ -50,6 +50,13 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(lookup(skewed, table, ["key"], "id", how), skewed.join(table, "key", how))
 
 
+def test_lookups_with_different_hot_keys_equal_plain_joins(spark, skewed, as_if_large):
+    by_key = spark.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")
+    by_time = materialize(skewed.groupBy("time").count())
+    salted = lookup_all(skewed, [Lookup(by_key, ["key"], "id"), Lookup(by_time, ["time"], "id")])
+    assert_same_rows(salted, skewed.join(by_key, "key", "left").join(by_time, "time", "left"))
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_lookup_of_a_few_rows_in_a_large_table(spark, skewed, how):
     few = small_frame(spark, [(5,), (5,), (None,), (-1,)], "id bigint")
