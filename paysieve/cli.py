@@ -82,6 +82,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files for each table")
     stream.add_argument("--output", required=True, help="folder for the stream's table and checkpoint")
     stream.add_argument("--interval", help="such as '1 minute' to keep running; otherwise stop when caught up")
+    stream.add_argument("--scorer", help="folder in which the scorer was saved, if not the output folder")
     stream.add_argument("--files-per-batch", type=int, default=100)
 
     sql = add_command("sql", _sql)
@@ -135,8 +136,8 @@ def _query(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Keep one table current as files arrive, picking up where the last run stopped."""
     spark = build_session()
-    inputs = Inputs(spark, options.input)
-    job = streams.JOBS[options.name](inputs, TableStore(spark, options.output))
+    inputs, store = Inputs(spark, options.input), TableStore(spark, options.output)
+    job = streams.JOBS[options.name](inputs, store, TableStore(spark, options.scorer) if options.scorer else store)
     arrivals = [
         file_stream(spark, f"{options.landing}/{name}", inputs.table(name).schema, options.files_per_batch)
         for name in job.reads

@@ -24,13 +24,13 @@ from paysieve.streaming.job import StreamJob
 from paysieve.streaming.payments import LabelledPayments, ScoredUpdates
 from paysieve.streaming.totals import DailyFraudTotals, NetworkEdges
 
-# How to set up each streaming job, given the static inputs and the store for its table.
-JOBS: dict[str, Callable[[Inputs, TableStore], StreamJob]] = {
-    "labels": lambda inputs, store: LabelledPayments(store, materialize(inputs.flagged())),
-    "bursts": lambda inputs, store: BuyerBursts(store),
-    "days": lambda inputs, store: DailyFraudTotals(store, materialize(inputs.flagged())),
-    "edges": lambda inputs, store: NetworkEdges(store, materialize(inputs.flagged())),
-    "scores": lambda inputs, store: ScoredUpdates(store, PaymentScorer.load(store)),
+# How to set up each streaming job, given the static inputs, the store for its table and that of a saved scorer.
+JOBS: dict[str, Callable[[Inputs, TableStore, TableStore], StreamJob]] = {
+    "labels": lambda inputs, store, _: LabelledPayments(store, materialize(inputs.flagged())),
+    "bursts": lambda inputs, store, _: BuyerBursts(store),
+    "days": lambda inputs, store, _: DailyFraudTotals(store, materialize(inputs.flagged())),
+    "edges": lambda inputs, store, _: NetworkEdges(store, materialize(inputs.flagged())),
+    "scores": lambda inputs, store, saved: ScoredUpdates(store, PaymentScorer.load(saved)),
 }
 
 
@@ -70,7 +70,7 @@ def stream_model_scoring(
 
 def _backfill(name: str, data_dir: str, store: TableStore) -> DataFrame:
     inputs = Inputs(store.spark, data_dir)
-    job = JOBS[name](inputs, store)
+    job = JOBS[name](inputs, store, store)
     streams = [replay(table_path(data_dir, table), store) for table in job.reads]
     with state_sized_for(store.spark, inputs.table(job.reads[0]).count()):
         query = job.start(*streams)

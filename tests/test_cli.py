@@ -44,7 +44,7 @@ def test_each_run_merges_into_what_the_earlier_ones_stored(tmp_path, store):
 
 
 def test_a_stream_takes_up_the_files_that_landed_since_its_last_run(spark, odd_dir, tmp_path, store):
-    job = streams.JOBS["edges"](Inputs(spark, odd_dir), store)
+    job = streams.JOBS["edges"](Inputs(spark, odd_dir), store, store)
     for name in job.reads:
         (tmp_path / name).mkdir()
     for name in job.reads:
