@@ -1,15 +1,15 @@
 """Betweenness centrality from sampled sources (Brandes, 2001; Brandes and Pich, 2007).
 
-The searches from all sources advance together, one shuffle per distance. A node's state at one distance is a
-sparse vector with a position for each source. On the way out it counts shortest paths. On the way back it
-holds the targets that each of those paths serves, and travels only where paths came from.
+The searches from hundreds of sources advance together, one shuffle per distance. A node's state at one
+distance is a sparse vector with a position for each source. On the way out it counts shortest paths. On the way
+back it holds the targets that each of those paths serves, and travels only where paths came from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paysieve.graph.blocks import Block, BlockGraph, Step
 from paysieve.graph.links import with_end_values
-from paysieve.graph.vectors import MAX_WIDTH, occupied, pack, sums
+from paysieve.graph.vectors import occupied, pack, sums
 from paysieve.operators.joins import union_all
 from paysieve.scratch import Workspace, materialize, materialize_measured
 from paysieve.session import small_frame
@@ -29,15 +29,15 @@ _ARRIVING, _PATHS = "arriving", "paths"
 _RETURNING, _DEPENDENCY = "returning", "dependency"
 
 
-def betweenness(links: DataFrame, sources: Sequence[int], block_links: int = 16_000) -> DataFrame:
+def betweenness(
+    links: DataFrame, sources: Sequence[int], block_links: int = 16_000, sources_per_pass: int = 500
+) -> DataFrame:
     """The `betweenness` of each `id` in stored links (`src`, `dst`), taken as undirected and unweighted.
 
-    It is the mean share of shortest paths through the node, over all pairs of a source and another
-    node. With every node as a source it is exact. A task works on about `block_links` links at a time.
+    It is the mean share of shortest paths through the node, over all pairs of a source and another node.
+    With every node as a source it is exact. Lower either of the last two arguments to save task memory.
     """
-    spark, width = links.sparkSession, len(sources)
-    if width > MAX_WIDTH:
-        raise ValueError(f"Betweenness takes at most {MAX_WIDTH} sources, not {width}.")
+    spark = links.sparkSession
     with Workspace(spark) as workspace:
         pairs = materialize(links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
         degrees = pairs.selectExpr("stack(2, src, dst) AS id").groupBy("id").agg(F.count("*").alias("degree"))
@@ -46,9 +46,12 @@ def betweenness(links: DataFrame, sources: Sequence[int], block_links: int = 16_
 
         oriented, core = materialize_measured(_orient(pairs, nodes), links=F.count_if(~F.col("is_leaf")))
         graph = BlockGraph(oriented, core["links"], sources, block_links)
-        dependencies = _dependencies(graph, _path_counts(graph, width), width)
-        share = F.zeroifnull(F.try_divide("dependency", (width - F.col("is_source")) * float(measured["nodes"] - 2)))
-        return workspace.keep(nodes.join(dependencies, "id", "left").select("id", share.alias("betweenness")))
+        shares = [nodes.select("id", F.lit(0.0).alias("dependency"))]
+        shares += [_search(graph, some_sources) for some_sources in batched(sources, sources_per_pass)]
+        totals = union_all(shares).groupBy("id").agg(F.sum("dependency").alias("dependency")).join(marks, "id", "left")
+        pair_count = (len(sources) - F.zeroifnull("is_source")) * float(measured["nodes"] - 2)
+        mean_share = F.zeroifnull(F.try_divide("dependency", pair_count))
+        return workspace.keep(totals.select("id", mean_share.alias("betweenness")))
 
 
 def _orient(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -64,9 +67,16 @@ def _orient(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _path_counts(graph: BlockGraph, width: int) -> list[Step]:
+def _search(graph: BlockGraph, sources: Sequence[int]) -> DataFrame:
+    """Each node's dependency on some of the sources. Their path counts take much room, and go afterwards."""
+    with Workspace(graph.spark) as workspace:
+        levels = _path_counts(graph, graph.enter(sources, _ARRIVING), len(sources))
+        return workspace.keep(_dependencies(graph, levels, len(sources)))
+
+
+def _path_counts(graph: BlockGraph, start: Step, width: int) -> list[Step]:
     """For each distance from 0, the shortest paths that end at each node, and those that go on from there."""
-    levels = [graph.step(graph.enter(_ARRIVING), partial(_advance, width))]
+    levels = [graph.step(start, partial(_advance, width))]
     while levels[-1].size:
         # In an undirected graph, a neighbour that was reached before is in one of the last two levels.
         visited = [_vectors(level, _PATHS, with_values=False) for level in levels[-2:]]

@@ -66,21 +66,23 @@ class BlockGraph:
     """
 
     def __init__(self, links: DataFrame, link_count: int, entrances: Sequence[int], block_links: int) -> None:
-        spark = self._spark = links.sparkSession
+        spark = self.spark = links.sparkSession
         # A hub has a port for every block, so there must not be more blocks than a block has room for.
         needed = math.ceil(link_count / max(block_links, math.isqrt(link_count)))
         self._tasks = min(max(needed, link_count // _FEWEST_LINKS_PER_TASK, 1), shuffle_width(spark))
         self._block_count = self._tasks * max(math.ceil(needed / self._tasks), 1)
 
+        # Bundles number their ports upward from 0, and entrances theirs downward from -1.
         doors = small_frame(spark, [(node, ~index) for index, node in enumerate(entrances)], "id bigint, port bigint")
         self._doors = doors.withColumns({"block": self._block_of("id"), "peer": F.lit(_NOWHERE)})
         self._blocks = materialize(self._wire(links))
 
-    def enter(self, kind: str) -> Step:
-        """For the port of entrance i, a vector that is 1 at position i."""
-        doors = self._doors.toArrow().sort_by([("port", "descending")])
+    def enter(self, entrances: Sequence[int], kind: str) -> Step:
+        """For the port of the i-th of some entrances, a vector that is 1 at position i."""
+        doors = self._doors.toArrow()
+        doors = doors.take(pc.index_in(pa.array(entrances), doors["id"]))
         vectors = _placed(pack(doors["port"].to_numpy(), np.eye(len(doors))), kind, doors["block"].to_numpy())
-        return Step(self._spark.createDataFrame(vectors), len(vectors))
+        return Step(self.spark.createDataFrame(vectors), len(vectors))
 
     def step(self, given: Step, work: Callable[[Block, pa.Table], pa.Table], *added_columns: str) -> Step:
         """Bring the given vectors to their blocks, and store what `work` makes of them there."""

@@ -13,12 +13,13 @@ VECTOR_SCHEMA = "key bigint, positions binary, values binary"
 
 _POSITION = np.dtype("<u2")
 _VALUE = np.dtype("<f8")
-MAX_WIDTH = np.iinfo(_POSITION).max + 1
 
 
 def pack(keys: np.ndarray, matrix: np.ndarray) -> pa.Table:
     """One vector for each row of the matrix that is not all zeros."""
     height, width = matrix.shape
+    if width > np.iinfo(_POSITION).max:
+        raise ValueError(f"A vector cannot have {width} positions.")
     cells = np.flatnonzero(matrix != 0)
     starts = np.searchsorted(cells, np.arange(height + 1) * width)
     filled = np.diff(starts) > 0

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paysieve.sources.files import Location
 
+# Without dictionaries a table is quicker to write, and its file size says more about its size in memory.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _PROCESS_FOLDER = f"paysieve-{uuid.uuid4().hex}"
 _open_workspace: ContextVar[str | None] = ContextVar("open_workspace", default=None)
 
@@ -40,7 +43,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, by default in their own session."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

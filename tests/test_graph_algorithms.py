@@ -73,6 +73,12 @@ def test_betweenness_of_a_ring_of_four(spark):
     assert dict(betweenness(ring, [0, 1, 2, 3]).collect()) == pytest.approx(dict.fromkeys(range(4), 1 / 6))
 
 
+def test_betweenness_adds_up_over_passes(spark):
+    diamond = [(0, 1, 1), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 3, 1), (1, 4, 1)]
+    found = dict(betweenness(stored(spark, diamond), range(5), sources_per_pass=3).collect())
+    assert found == pytest.approx(brute_force.betweenness(diamond, range(5)), rel=1e-9)
+
+
 def test_betweenness_of_a_single_link(spark):
     assert dict(betweenness(stored(spark, [(0, 1, 1)]), [0, 1]).collect()) == {0: 0, 1: 0}
 
