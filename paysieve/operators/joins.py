@@ -121,6 +121,7 @@ def find_hot_keys(rows: DataFrame, groupings: Sequence[tuple[list[str], str]]) -
     probe = rows.where(draw < _PROBE_SHARE).select(F.posexplode(F.array(*hashes)).alias("grouping", "key_hash"))
     sizes = probe.groupingSets([probe.columns, []], *probe.columns).count()
     largest = sizes.orderBy(F.desc("count"), "grouping").take(len(groupings) * pieces + 1)
+    # The grand total comes first. It counts each probed row once per grouping.
     probed_rows = largest.pop(0)["count"] / len(groupings) if largest else 0
     piece_size = max(probed_rows / pieces, MIN_PIECE_ROWS * _PROBE_SHARE)
     found = [HotKeys(keys, spread, key_hash, {}) for (keys, spread), key_hash in zip(groupings, hashes)]

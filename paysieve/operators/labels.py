@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ def join_parties(
     else:
         companies = sized(companies)
         spreads = ["dpt_id", "dpt_id"] if "dpt_id" in rows.columns else ["seller_id", "buyer_id"]
-    lookups = list(map(partial(_party_lookup, companies), ROLES, (buyer, seller), spreads))
+    lookups = [_party_lookup(companies, *party) for party in zip(ROLES, (buyer, seller), spreads)]
     added = [name for each in lookups for name in each.table.columns[1:]]
     return lookup_all(rows, lookups).select(*rows.columns, *added)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from pathlib import PurePosixPath
+from threading import RLock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,9 @@ _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Threads that change the same settings at once would restore each other's values, so streams start one at a time.
+_starting = RLock()
+
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, oldest first."""
@@ -69,18 +73,25 @@ def replay(path: str, store: TableStore, batches: int = 3) -> DataFrame:
     return file_stream(spark, path, table.schema, max(len(table.inputFiles()) // batches, 1))
 
 
-def state_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+@contextmanager
+def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
     """Fit the state of streams started in this `with` block to a backfill that ends after `rows` rows.
 
     They get no more state partitions than those rows need, and a small state stays in memory.
     """
-    partitions = min(rows // _STATE_ROWS_PER_PARTITION + 2, shuffle_width(spark))
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    if rows <= _MOST_ROWS_IN_MEMORY:
-        settings[_PROVIDER] = spark.conf.get(_PROVIDER, f"{_PROVIDERS}.HDFSBackedStateStoreProvider")
-    return session_settings(spark, settings)
+    with _starting:
+        partitions = min(rows // _STATE_ROWS_PER_PARTITION + 2, shuffle_width(spark))
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        if rows <= _MOST_ROWS_IN_MEMORY:
+            settings[_PROVIDER] = spark.conf.get(_PROVIDER, f"{_PROVIDERS}.HDFSBackedStateStoreProvider")
+        with session_settings(spark, settings):
+            yield
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this `with` block keep their state in RocksDB, unless the session chooses otherwise."""
-    return session_settings(spark, {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()})
+    with _starting:
+        settings = {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()}
+        with session_settings(spark, settings):
+            yield

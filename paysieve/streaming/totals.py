@@ -84,8 +84,8 @@ class NetworkEdges(StreamJob):
             partners = lookup(self.waiting.read(), rows.select("dpt_id"), ["dpt_id"], how="left_semi")
             known = known.unionByName(materialize(partners).withColumn("has_waited", F.lit(True)))
         is_score = F.col(LIVE_SCORE).isNotNull()
-        scores = known.where(is_score).groupBy("dpt_id")
-        scores = scores.agg(F.max(LIVE_SCORE).alias(LIVE_SCORE), F.bool_or("has_waited").alias("score_has_waited"))
+        by_payment = known.where(is_score).groupBy("dpt_id")
+        scores = by_payment.agg(F.max(LIVE_SCORE).alias(LIVE_SCORE), F.bool_or("has_waited").alias("score_has_waited"))
         paired = known.where(~is_score).drop(LIVE_SCORE).join(scores, "dpt_id", "full")
         return paired.withColumn("has_waited", F.col("has_waited") | F.col("score_has_waited"))
 
