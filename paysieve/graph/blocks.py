@@ -69,8 +69,8 @@ class BlockGraph:
         spark = self.spark = links.sparkSession
         # A hub has a port for every block, so there must not be more blocks than a block has room for.
         needed = math.ceil(link_count / max(block_links, math.isqrt(link_count)))
-        self._tasks = min(max(needed, link_count // _FEWEST_LINKS_PER_TASK, 1), shuffle_width(spark))
-        self._block_count = self._tasks * max(math.ceil(needed / self._tasks), 1)
+        for_speed = min(link_count // _FEWEST_LINKS_PER_TASK, shuffle_width(spark))
+        self._block_count = max(needed, for_speed, 1)
 
         # Bundles number their ports upward from 0, and entrances theirs downward from -1.
         doors = small_frame(spark, [(node, ~index) for index, node in enumerate(entrances)], "id bigint, port bigint")
@@ -101,7 +101,8 @@ class BlockGraph:
         return Step(stored, measured["size"])
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._tasks, "block").groupBy("block")
+        """One block per task, so that a Python worker has read all its input before it writes."""
+        return rows.repartitionById(self._block_count, "block").groupBy("block")
 
     def _block_of(self, node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(self._block_count)).cast("int")

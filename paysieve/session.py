@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Every task zeroes whole pages, which by default grow to 64 MB with the heap.
     "spark.buffer.pageSize": "4m",
+    # A Python worker that falls silent fails its task, which a cluster then tries again.
+    "spark.python.worker.idleTimeoutSeconds": "1800",
+    "spark.python.worker.killOnIdleTimeout": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
