@@ -63,10 +63,10 @@ def _label_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         priorities = np.concatenate([chunk["src_priority"], chunk["dst_priority"]])
         _, first_seen, ranks = np.unique(priorities, return_index=True, return_inverse=True)
         nodes = np.concatenate([chunk["src"], chunk["dst"]])[first_seen]
-        yield pa.record_batch({"id": nodes, "label": nodes[_lowest_connected(ranks.reshape(2, -1), len(nodes))]})
+        yield pa.record_batch({"id": nodes, "label": nodes[lowest_connected(ranks.reshape(2, -1), len(nodes))]})
 
 
-def _lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
     """Hook the higher root of each link under the lower and flatten the trees, until no link joins two."""
     roots = np.arange(node_count)
     while ends.size:
