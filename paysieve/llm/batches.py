@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
 # The arrays derived from a batch are some tens of times its size. A longer text is a batch of its own.
@@ -123,6 +125,11 @@ def map_texts(work: Callable[..., pa.Array], result_type: str, text: Column | st
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(whole_text(text), *others))
 
 
+def arrow_type(spark_type: str) -> pa.DataType:
+    """The Arrow type in which a task returns values of a Spark type."""
+    return to_arrow_type(DataType.fromDDL(spark_type))
+
+
 def all_characters() -> pa.Array:
     """A string for each code point, from which to build lookup tables. Surrogates are question marks."""
     text = "".join(map(chr, range(sys.maxunicode + 1)))

@@ -25,10 +25,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from paysieve.llm.batches import ALPHANUMERIC, TextBatch, as_bytes, map_texts, tally, text_batches, whole_text, xxhash64
+from paysieve.llm.batches import (
+    ALPHANUMERIC,
+    TextBatch,
+    arrow_type,
+    as_bytes,
+    map_texts,
+    tally,
+    text_batches,
+    whole_text,
+    xxhash64,
+)
 from paysieve.llm.identifiers import Span, canonical_form, find_identifiers
 from paysieve.llm.joins import KeyFilter, document_key, with_findings
 from paysieve.operators.joins import Lookup, lookup, lookup_all
@@ -83,8 +91,10 @@ def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         suspects, _ = KeyFilter(revealing, F.xxhash64("term")).split(terms, F.xxhash64("term"))
         found = lookup(suspects, revealing, ["term"], spread="key", how="inner")
         findings = workspace.keep(found.groupBy("key").agg(F.collect_set("term").alias("revealing")))
-    rewrite = map_texts(partial(_for_suspects, _rewrite, _arrow(_REWRITTEN)), _REWRITTEN, "document.text", "revealing")
-    rewritten = with_findings(documents, findings).select("document", rewrite.alias("new"))
+    rewrite = partial(_for_suspects, _rewrite, arrow_type(_REWRITTEN))
+    rewritten = with_findings(documents, findings).select(
+        "document", map_texts(rewrite, _REWRITTEN, "document.text", "revealing").alias("new")
+    )
     return rewritten.select(
         F.col("document").withField("text", F.coalesce("new.text", "document.text")).alias("document"),
         F.coalesce("new.spans", F.array()).alias("spans"),
@@ -93,7 +103,7 @@ def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _mentions(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A stored row for each document with an identifier: its terms, and its entities with the terms near them."""
-    describe = partial(_for_suspects, partial(_describe, policy.context_words), _arrow(_MENTIONS))
+    describe = partial(_for_suspects, partial(_describe, policy.context_words), arrow_type(_MENTIONS))
     described = documents.select(document_key(), map_texts(describe, _MENTIONS, "text").alias("found"))
     return materialize(described.where(F.isnotnull("found.entities")).select("key", "found.*"))
 
@@ -131,10 +141,6 @@ def _count_documents(is_wanted: Callable, batches: Iterator[pa.RecordBatch]) ->
                 yield pa.record_batch({"term": names.take(found), "n": counts})
 
 
-def _arrow(fields: str) -> pa.DataType:
-    return to_arrow_type(DataType.fromDDL(fields))
-
-
 def _for_suspects(work: Callable, result_type: pa.DataType, batch: TextBatch, *others: pa.Array) -> pa.Array:
     """Apply `work` to each text that has a digit or an at sign, without which there is no identifier."""
     telling = np.flatnonzero((batch.data - np.uint8(ord("0")) < 10) | (batch.data == ord("@")))

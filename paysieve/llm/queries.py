@@ -9,6 +9,9 @@ from paysieve.llm.bpe import BytePairEncoding, tokenize
 from paysieve.llm.decontamination import find_contamination
 from paysieve.llm.identifiers import IDENTIFIER_KINDS
 from paysieve.llm.language import LanguageIdentifier
+from paysieve.llm.licences import UNKNOWN, scan_licences, train_licence_classifier
+from paysieve.llm.likelihood import score_documents
+from paysieve.llm.page_templates import extract_articles
 from paysieve.llm.personal_data import find_personal_data
 from paysieve.llm.quality import judge_quality
 from paysieve.llm.simhash import near_duplicates
@@ -42,6 +45,26 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", *reasons)
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document declares, and the paragraphs that declare them."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = scan_licences(documents, train_licence_classifier(documents))
+    licence = F.when(F.size("families") > 0, F.array_join("families", ",")).otherwise(UNKNOWN)
+    return scanned.select("doc_id", licence.alias("licence"), "unknown_probability", "n_paragraphs", "notices")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of each web page by the template of its host."""
+    return extract_articles(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by word counts and by subword lattices, learning from all but a held-out seventh."""
+    held_out = _held_out(folds=7)
+    scored = score_documents(read_table(spark, data_dir, "documents"), is_training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language with a classifier that has not seen a held-out quarter of them."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4)

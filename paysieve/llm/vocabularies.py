@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
+from sentencepiece import SentencePieceProcessor
+
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """A file in `folder`, which defaults to the environment variable TOKENIZER_DIR."""
@@ -19,3 +23,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a `.tiktoken` file, which has a line of base64 bytes and their rank for each."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+def read_piece_probabilities(path: str) -> dict[bytes, float]:
+    """The pieces of a SentencePiece model, with a blank for the start of a word, and the probability of each.
+
+    The scores of a unigram model are log probabilities. Those of a BPE model are negated merge ranks, which
+    become probabilities by Zipf's law. Every byte is a piece too, as rare as the rarest, so any text can be spelled.
+    """
+    model = SentencePieceProcessor(model_file=path)
+    is_special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    ids = [each for each in range(len(model)) if not any(test(each) for test in is_special)]
+    scores = np.array(model.get_score(ids))
+    are_ranks = np.array_equal(scores, scores.round())
+    weights = 1 / (1 + np.minimum(-scores, len(ids))) if are_ranks else np.exp(scores)
+    total = weights.sum() + 256 * weights.min()
+    probabilities = defaultdict(float, {bytes([byte]): weights.min() / total for byte in range(256)})
+    for piece, weight in zip(model.id_to_piece(ids), weights):
+        probabilities[piece.replace("\u2581", " ").encode()] += weight / total
+    return dict(probabilities)

@@ -86,6 +86,7 @@ def test_digests_of_the_sample_documents(spark, small_dir, library):
     rows = by_id(byte_pair_round_trip(spark, small_dir))
     for document in read_table(spark, small_dir, "documents").collect():
         ids = library.encode_ordinary(document.text)
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), document.text.encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, document.text.encode())]
         assert tuple(rows.pop(document.doc_id)) == (document.doc_id, len(ids), *digests)
     assert not rows

@@ -110,4 +110,5 @@ def test_overlapping_adjacent_and_late_identifiers(spark):
 
 def test_an_entity_that_every_document_names_is_revealed_by_nothing(spark):
     texts = ["write to help@example.org", "or write to help@example.org"]
-    assert rows_of(find_personal_data(documents_of(spark, texts)), "text") == [("or write to [EMAIL]",), ("write to [EMAIL]",)]
+    found = find_personal_data(documents_of(spark, texts))
+    assert rows_of(found, "text") == [("or write to [EMAIL]",), ("write to [EMAIL]",)]

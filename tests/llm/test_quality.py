@@ -76,6 +76,7 @@ def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
 
 
 def test_hosts_come_from_urls_or_names(spark):
-    hosts = {"https://jo@WWW.Example.org:8080/a?b": "example.org", "//a.b#c": "a.b", "Src1": "src1", "": None, None: None}
+    hosts = {"https://jo@WWW.Example.org:8080/a?b": "example.org", "//a.b#c": "a.b", "Src1": "src1"}
+    hosts |= {"": None, None: None}
     sources = small_frame(spark, [(source,) for source in hosts], "source string")
     assert dict(sources.select("source", host_name("source")).collect()) == hosts
