@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.graph.blocks import Block, BlockGraph, Step
+from paysieve.graph.islands import island_dependencies, split_off_islands
 from paysieve.graph.links import with_end_values
 from paysieve.graph.vectors import occupied, pack, sums
 from paysieve.operators.joins import union_all
@@ -27,15 +28,18 @@ from paysieve.session import small_frame
 # The kinds of vector: path counts on their way to a port and at a node, and the same for the way back.
 _ARRIVING, _PATHS = "arriving", "paths"
 _RETURNING, _DEPENDENCY = "returning", "dependency"
+# What a task holds at its peak for each link of its block and each source of a pass.
+_BYTES_PER_LINK_AND_SOURCE = 64
 
 
 def betweenness(
-    links: DataFrame, sources: Sequence[int], block_links: int = 16_000, sources_per_pass: int = 500
+    links: DataFrame, sources: Sequence[int], block_links: int = 16_000, task_bytes: int = 512 * 2**20
 ) -> DataFrame:
     """The `betweenness` of each `id` in stored links (`src`, `dst`), taken as undirected and unweighted.
 
     It is the mean share of shortest paths through the node, over all pairs of a source and another node.
-    With every node as a source it is exact. Lower either of the last two arguments to save task memory.
+    With every node as a source it is exact. The sources go in as many passes as it takes to keep the arrays
+    of a task to about `task_bytes`. Components that fit into one block are searched apart, in a single step.
     """
     spark = links.sparkSession
     with Workspace(spark) as workspace:
@@ -44,16 +48,25 @@ def betweenness(
         marks = F.broadcast(small_frame(spark, [(source, 1) for source in sources], "id bigint, is_source int"))
         nodes, measured = materialize_measured(degrees.join(marks, "id", "left").fillna(0), nodes=F.count("*"))
 
-        oriented, core = materialize_measured(_orient(pairs, nodes), links=F.count_if(~F.col("is_leaf")))
-        graph = BlockGraph(oriented, core["links"], sources, block_links)
+        islands, mainland = split_off_islands(pairs, sources, block_links)
         shares = [nodes.select("id", F.lit(0.0).alias("dependency"))]
-        shares += [_search(graph, some_sources) for some_sources in batched(sources, sources_per_pass)]
+        shares.append(island_dependencies(islands, sources, sources_per_pass(block_links, task_bytes)))
+        if mainland is not None:
+            oriented, core = materialize_measured(_orient(mainland, nodes), links=F.count_if(~F.col("is_leaf")))
+            graph = BlockGraph(oriented, core["links"], sources, block_links)
+            passes = batched(sources, sources_per_pass(graph.block_links, task_bytes))
+            shares += [_search(graph, some_sources) for some_sources in passes]
         totals = union_all(shares).groupBy("id").agg(F.sum("dependency").alias("dependency")).join(marks, "id", "left")
         pair_count = (len(sources) - F.zeroifnull("is_source")) * float(measured["nodes"] - 2)
         mean_share = F.zeroifnull(F.try_divide("dependency", pair_count))
         return workspace.keep(totals.select("id", mean_share.alias("betweenness")))
 
 
+def sources_per_pass(block_links: int, task_bytes: int) -> int:
+    """How many searches can advance together over a block of links, within the memory of a task."""
+    return max(task_bytes // (_BYTES_PER_LINK_AND_SOURCE * block_links), 1)
+
+
 def _orient(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link from its better connected `hub` to its `spoke`.
 

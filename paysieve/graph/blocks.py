@@ -68,7 +68,8 @@ class BlockGraph:
     def __init__(self, links: DataFrame, link_count: int, entrances: Sequence[int], block_links: int) -> None:
         spark = self.spark = links.sparkSession
         # A hub has a port for every block, so there must not be more blocks than a block has room for.
-        needed = math.ceil(link_count / max(block_links, math.isqrt(link_count)))
+        self.block_links = max(block_links, math.isqrt(link_count))
+        needed = math.ceil(link_count / self.block_links)
         for_speed = min(link_count // _FEWEST_LINKS_PER_TASK, shuffle_width(spark))
         self._block_count = max(needed, for_speed, 1)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from paysieve.graph import vectors
-from paysieve.graph.betweenness import betweenness
+from paysieve.graph.betweenness import betweenness, sources_per_pass
+from paysieve.graph.blocks import BlockGraph
 from paysieve.graph.components import connected_components
 from paysieve.graph.pagerank import pagerank
 from paysieve.scratch import materialize
@@ -73,12 +75,23 @@ def test_betweenness_of_a_ring_of_four(spark):
     assert dict(betweenness(ring, [0, 1, 2, 3]).collect()) == pytest.approx(dict.fromkeys(range(4), 1 / 6))
 
 
-def test_betweenness_adds_up_over_passes(spark):
+@pytest.mark.parametrize("block_links", [5, 6])
+def test_betweenness_adds_up_over_the_passes_that_its_memory_allows(spark, block_links):
     diamond = [(0, 1, 1), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 3, 1), (1, 4, 1)]
-    found = dict(betweenness(stored(spark, diamond), range(5), sources_per_pass=3).collect())
+    assert sources_per_pass(block_links, task_bytes=1200) == 3
+    found = dict(betweenness(stored(spark, diamond), range(5), block_links, task_bytes=1200).collect())
     assert found == pytest.approx(brute_force.betweenness(diamond, range(5)), rel=1e-9)
 
 
+def test_a_long_side_chain_adds_no_steps_to_the_search_of_the_main_component(spark):
+    links = [(0, leaf, 1) for leaf in range(1, 300)] + [(1000 + n, 1001 + n, 1) for n in range(200)]
+    sources = [0, 5, 1000, 1077]
+    with patch.object(BlockGraph, "step", autospec=True, side_effect=BlockGraph.step) as step:
+        found = dict(betweenness(stored(spark, links), sources, block_links=250).collect())
+    assert found == pytest.approx(brute_force.betweenness(links, sources), rel=1e-9)
+    assert 0 < step.call_count <= 6
+
+
 def test_betweenness_of_a_single_link(spark):
     assert dict(betweenness(stored(spark, [(0, 1, 1)]), [0, 1]).collect()) == {0: 0, 1: 0}
 
@@ -89,9 +102,10 @@ def test_betweenness_from_some_sources_with_hubs_that_span_many_blocks(spark, ma
     assert found == pytest.approx(brute_force.betweenness(mixed_graph(), sources), rel=1e-9)
 
 
-def test_betweenness_of_a_star_whose_centre_is_the_only_source(spark):
+@pytest.mark.parametrize("block_links", [2, 100])
+def test_betweenness_of_a_star_whose_centre_is_the_only_source(spark, block_links):
     star = stored(spark, [(0, leaf, 1) for leaf in range(1, 5)])
-    assert dict(betweenness(star, [0]).collect()) == dict.fromkeys(range(5), 0)
+    assert dict(betweenness(star, [0], block_links).collect()) == dict.fromkeys(range(5), 0)
 
 
 @settings(max_examples=50, deadline=None, database=None, derandomize=True)
