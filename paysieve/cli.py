@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +29,10 @@ from paysieve.plans import (
 from paysieve.plans.inputs import Inputs
 from paysieve.session import build_session
 from paysieve.sources.store import TableStore
-from paysieve.streaming.arrivals import file_stream
 
 _PLAN_MODULES = [ingestion, exploration, features, modeling, evaluation, network, warehouse, dashboard, streams]
 
-# A query's parameter becomes an option if its default has one of these types.
+# A query's parameter becomes an option if its default has one of these types, or if it is an optional number.
 _OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
@@ -84,6 +84,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '1 minute' to keep running; otherwise stop when caught up")
     stream.add_argument("--scorer", help="folder in which the scorer was saved, if not the output folder")
     stream.add_argument("--files-per-batch", type=int, default=100)
+    stream.add_argument("--state-partitions", type=int, help="for a new stream; default: spark.sql.shuffle.partitions")
 
     sql = add_command("sql", _sql)
     sql.add_argument("statement")
@@ -97,6 +98,9 @@ def _describe_query(parser: ArgumentParser, query: Callable[..., DataFrame]) ->
     parser.add_argument("--output", dest="output_dir", help="folder for the result and any other tables it writes")
     defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
     _add_options(parser, {name: value for name, value in defaults.items() if type(value) in _OPTION_TYPES})
+    for name, kind in get_type_hints(query).items():
+        if kind == int | None:
+            parser.add_argument(f"--{name}", type=int)
     if "settings" in defaults:
         _add_options(parser, asdict(defaults["settings"]))
 
@@ -134,15 +138,15 @@ def _query(options: Namespace) -> None:
 
 
 def _stream(options: Namespace) -> None:
-    """Keep one table current as files arrive, picking up where the last run stopped."""
+    """Keep one table current as files arrive, picking up where the last run or a backfill stopped."""
     spark = build_session()
     inputs, store = Inputs(spark, options.input), TableStore(spark, options.output)
     job = streams.JOBS[options.name](inputs, store, TableStore(spark, options.scorer) if options.scorer else store)
     arrivals = [
-        file_stream(spark, f"{options.landing}/{name}", inputs.table(name).schema, options.files_per_batch)
+        job.feed(name, inputs.table(name).schema).watching(f"{options.landing}/{name}", options.files_per_batch)
         for name in job.reads
     ]
-    job.start(*arrivals, interval=options.interval).awaitTermination()
+    job.start(*arrivals, interval=options.interval, state_partitions=options.state_partitions).awaitTermination()
 
 
 def _sql(options: Namespace) -> None:

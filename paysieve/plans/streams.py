@@ -1,6 +1,6 @@
 """Backfills of the streaming jobs: stored tables are replayed in several batches, and the final table is returned.
 
-Given the same `output_dir` again, a backfill resumes where it stopped.
+Given the same `output_dir` again, a backfill resumes where it stopped, and `paysieve stream` continues it live.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from paysieve.schemas import AMOUNT, as_doubles
 from paysieve.scratch import materialize
 from paysieve.sources.store import TableStore
 from paysieve.sources.tables import table_path
-from paysieve.streaming.arrivals import replay, state_sized_for
 from paysieve.streaming.bursts import BuyerBursts
 from paysieve.streaming.job import StreamJob
 from paysieve.streaming.payments import LabelledPayments, ScoredUpdates
@@ -71,8 +70,6 @@ def stream_model_scoring(
 def _backfill(name: str, data_dir: str, store: TableStore) -> DataFrame:
     inputs = Inputs(store.spark, data_dir)
     job = JOBS[name](inputs, store, store)
-    streams = [replay(table_path(data_dir, table), store) for table in job.reads]
-    with state_sized_for(store.spark, inputs.table(job.reads[0]).count()):
-        query = job.start(*streams)
-    query.awaitTermination()
+    feeds = {table: job.feed(table, inputs.table(table).schema) for table in job.reads}
+    job.start(*[feed.replaying(table_path(data_dir, table)) for table, feed in feeds.items()]).awaitTermination()
     return job.read()

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import PurePosixPath
-from threading import RLock
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,21 +15,19 @@ from pyspark.sql.types import StructType
 from paysieve.operators.cleaning import PAYMENT_DEFAULTS, fill_defaults
 from paysieve.schemas import PAIR
 from paysieve.session import session_settings, shuffle_width
+from paysieve.sources.files import Location
 from paysieve.sources.store import TableStore
 
-_STATE_ROWS_PER_PARTITION = 50_000
-_MOST_ROWS_IN_MEMORY = 3_000_000
-
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
 _ROCKSDB_SETTINGS = {
-    _PROVIDER: f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Threads that change the same settings at once would restore each other's values, so streams start one at a time.
-_starting = RLock()
+_starting = Lock()
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -57,41 +54,62 @@ def new_payments(stream: DataFrame) -> DataFrame:
     return fill_defaults(first_deliveries(stream.dropna(subset=PAIR), "dpt_id"), PAYMENT_DEFAULTS)
 
 
-def replay(path: str, store: TableStore, batches: int = 3) -> DataFrame:
-    """The Parquet table at `path` as a stream of about `batches` batches, for a backfill.
+class Feed:
+    """One input of a streaming job: a stored history, and a landing folder for the files that arrive later.
 
-    A table with too few files is first split into a landing folder of the store. That happens once,
-    so a resumed replay sees the same files.
+    A checkpoint is tied to the sources of its stream, so the stream always has both. One that has not been
+    named yet is an empty folder. A job can thus be backfilled and then go live, or the other way round,
+    with the same state and batch numbers. `notes` is where the feed remembers its folders.
     """
-    spark, landing = store.spark, f"landing_{PurePosixPath(path).stem}"
-    table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
-        if store.find(landing) is None:
-            store.publish(landing, table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet)
-        path = store.current(landing).path
-        table = spark.read.schema(table.schema).parquet(path)
-    return file_stream(spark, path, table.schema, max(len(table.inputFiles()) // batches, 1))
+
+    def __init__(self, notes: TableStore, schema: StructType) -> None:
+        self._notes, self._schema = notes, schema
+
+    def replaying(self, path: str, batches: int = 3) -> DataFrame:
+        """The stream, with the Parquet table at `path` as its history in about `batches` batches.
+
+        A table with too few files is first split. That happens once, so a resumed replay sees the same files.
+        """
+        if not self._is_known("history", path):
+            spark, folder = self._notes.spark, path
+            table = spark.read.schema(self._schema).parquet(path)
+            if len(table.inputFiles()) < batches:
+                split = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+                folder = self._notes.publish("split_history", split.parquet).path
+            files = len(spark.read.schema(self._schema).parquet(folder).inputFiles())
+            self._notes.note("history", {"given": path, "folder": folder, "files_per_batch": max(files // batches, 1)})
+        return self._source("history").union(self._source("landing"))
+
+    def watching(self, folder: str, files_per_batch: int) -> DataFrame:
+        """The stream, with `folder` as its landing folder."""
+        if not self._is_known("landing", folder):
+            self._notes.note("landing", {"given": folder, "folder": folder, "files_per_batch": files_per_batch})
+        return self._source("history").union(file_stream(self._notes.spark, folder, self._schema, files_per_batch))
+
+    def _is_known(self, role: str, path: str) -> bool:
+        note = self._notes.find(role)
+        if not note and not Location(self._notes.spark, path).exists():
+            raise FileNotFoundError(f"There is no {role} at {path}.")
+        if note and (known := self._notes.describe(note)["given"]) != path:
+            raise ValueError(f"This stream's {role} is {known}. Use a new output folder to read {path}.")
+        return note is not None
+
+    def _source(self, role: str) -> DataFrame:
+        if note := self._notes.find(role):
+            known = self._notes.describe(note)
+            return file_stream(self._notes.spark, known["folder"], self._schema, known["files_per_batch"])
+        nothing = self._notes.find("nothing") or self._notes.note("nothing", {})
+        return file_stream(self._notes.spark, nothing.path, self._schema, files_per_batch=1)
 
 
 @contextmanager
-def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Fit the state of streams started in this `with` block to a backfill that ends after `rows` rows.
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Streams started in this `with` block keep their state in RocksDB, unless the session chooses otherwise.
 
-    They get no more state partitions than those rows need, and a small state stays in memory.
+    A new stream keeps the number of state `partitions` for good. It defaults to `spark.sql.shuffle.partitions`.
     """
-    with _starting:
-        partitions = min(rows // _STATE_ROWS_PER_PARTITION + 2, shuffle_width(spark))
-        settings = {"spark.sql.shuffle.partitions": str(partitions)}
-        if rows <= _MOST_ROWS_IN_MEMORY:
-            settings[_PROVIDER] = spark.conf.get(_PROVIDER, f"{_PROVIDERS}.HDFSBackedStateStoreProvider")
-        with session_settings(spark, settings):
-            yield
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this `with` block keep their state in RocksDB, unless the session chooses otherwise."""
     with _starting:
         settings = {name: spark.conf.get(name, value) for name, value in _ROCKSDB_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions or shuffle_width(spark))
         with session_settings(spark, settings):
             yield

@@ -18,7 +18,7 @@ from paysieve.operators.features import BURST_MINUTES
 from paysieve.operators.joins import lookup
 from paysieve.schemas import AMOUNT, CREATED, PAIR
 from paysieve.scratch import materialize
-from paysieve.sources.keyed import KeyedTable
+from paysieve.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from paysieve.sources.store import TableStore
 from paysieve.streaming.arrivals import new_payments
 from paysieve.streaming.job import StreamJob
@@ -27,8 +27,8 @@ from paysieve.streaming.job import StreamJob
 class BuyerBursts(StreamJob):
     """Stores every run, also a lone payment that a late one may yet join; a burst is a run of two or more."""
 
-    def __init__(self, store: TableStore, burst_minutes: float = BURST_MINUTES) -> None:
-        super().__init__(KeyedTable(store, "buyer_runs", ["buyer_id", "burst_start"]))
+    def __init__(self, store: TableStore, burst_minutes: float = BURST_MINUTES, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(KeyedTable(store, "buyer_runs", ["buyer_id", "burst_start"], buckets))
         self._gap = round(burst_minutes * MICROS_PER_MINUTE)
 
     def new_rows(self, payments: DataFrame) -> DataFrame:
@@ -57,9 +57,9 @@ class BuyerBursts(StreamJob):
         return pieces.drop("slot")
 
     def _runs_within_reach(self, payments: DataFrame) -> DataFrame:
-        """The stored runs that the payments may touch. The time bound lets the scan skip the older history."""
+        """The stored runs that the payments may touch. The scan skips other buyers' buckets and the older history."""
         gap = F.lit(timedelta(microseconds=self._gap))
-        recent = self.table.read().where(F.col("burst_end") > payments.agg(F.min(CREATED) - gap).scalar())
+        recent = self.table.read(near=payments).where(F.col("burst_end") > payments.agg(F.min(CREATED) - gap).scalar())
         return lookup(recent, payments.select("buyer_id").distinct(), ["buyer_id"], how="left_semi")
 
     def _changed_runs(self, pieces: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from paysieve.scratch import Workspace, materialize
 from paysieve.sources.keyed import AppendOnlyTable, KeyedTable
-from paysieve.streaming.arrivals import state_on_disk
+from paysieve.streaming.arrivals import Feed, state_on_disk
 
 
 class StreamJob(ABC):
@@ -41,8 +42,17 @@ class StreamJob(ABC):
         """The result so far."""
         return self.table.read()
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an `interval` such as '1 minute' keep running."""
+    def feed(self, name: str, schema: StructType) -> Feed:
+        """The job's input for one of the tables that it `reads`."""
+        return Feed(self.table.store.section(f"{self.table.name}_feeds").section(name), schema)
+
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or with an `interval` such as '1 minute' keep running.
+
+        The first start fixes the number of `state_partitions`, so choose it for the size that the stream will reach.
+        """
         store = self.table.store
         writer = (
             self.new_rows(*streams)
@@ -50,7 +60,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", (store.folder / f"{self.table.name}_checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with state_on_disk(store.spark):
+        with state_on_disk(store.spark, state_partitions):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

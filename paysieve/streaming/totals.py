@@ -13,7 +13,7 @@ from paysieve.operators.labels import with_fraud_label, with_screening_verdict
 from paysieve.operators.profiling import mark_spikes
 from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR
 from paysieve.scratch import materialize
-from paysieve.sources.keyed import KeyedTable
+from paysieve.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from paysieve.sources.store import TableStore
 from paysieve.streaming.arrivals import new_payments
 from paysieve.streaming.job import StreamJob
@@ -53,9 +53,9 @@ class NetworkEdges(StreamJob):
 
     reads = ("payments", "screening_scores")
 
-    def __init__(self, store: TableStore, flagged: DataFrame) -> None:
-        super().__init__(KeyedTable(store, "network_edges", PAIR))
-        self.waiting = KeyedTable(store, "unmatched_arrivals", ["dpt_id"])
+    def __init__(self, store: TableStore, flagged: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(KeyedTable(store, "network_edges", PAIR, buckets))
+        self.waiting = KeyedTable(store, "unmatched_arrivals", ["dpt_id"], buckets)
         self._flagged = flagged
 
     def new_rows(self, payments: DataFrame, scores: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ class NetworkEdges(StreamJob):
         """One row per id of the batch, with as much of its payment and its score as has arrived so far."""
         known = rows.withColumn("has_waited", F.lit(False))
         if self.waiting.exists():
-            partners = lookup(self.waiting.read(), rows.select("dpt_id"), ["dpt_id"], how="left_semi")
+            partners = lookup(self.waiting.read(near=rows), rows.select("dpt_id"), ["dpt_id"], how="left_semi")
             known = known.unionByName(materialize(partners).withColumn("has_waited", F.lit(True)))
         is_score = F.col(LIVE_SCORE).isNotNull()
         by_payment = known.where(is_score).groupBy("dpt_id")
@@ -94,7 +94,7 @@ class NetworkEdges(StreamJob):
         if not self.table.exists():
             return added
         added = materialize(added)
-        return _add_up(lookup(self.table.read(), added.select(*PAIR), PAIR, how="left_semi"), added, PAIR)
+        return _add_up(lookup(self.table.read(near=added), added.select(*PAIR), PAIR, how="left_semi"), added, PAIR)
 
 
 def _add_up(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:

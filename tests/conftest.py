@@ -26,14 +26,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +57,15 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def as_if_large(spark):
     """No table passes the size check, so every operator takes the way it would take on a cluster."""
