@@ -33,54 +33,20 @@ _SAVED_AS = "scorer"
 
 
 @dataclass(frozen=True)
-class PaymentScorer:
-    """A classifier with the statistics and lookup tables that its features need."""
+class PaymentHistory:
+    """The statistics and lookup tables from which later payments get their features."""
 
-    classifier: FraudClassifier
     amount_rules: AmountRules
     statistics: FeatureStatistics
     tables: dict[str, DataFrame]
 
     @classmethod
-    def of(cls, classifier: FraudClassifier, features: FeatureSet, companies: DataFrame) -> PaymentScorer:
-        """Bundle a classifier with the features and cleaned companies that it was trained on."""
+    def of(cls, features: FeatureSet, companies: DataFrame) -> PaymentHistory:
+        """The history behind a set of features, with the cleaned companies."""
         history = features.timeline.select("dpt_id", *GROUP_KEYS, CREATED, PREVIOUS_CREATED)
         counts = {name: history.groupBy(*keys).agg(F.count("*").alias(name)) for name, keys in COUNT_KEYS.items()}
         tables = {"history": history, "companies": companies.select("company_id", *PARTY_ATTRIBUTES), **counts}
-        return cls(classifier, features.amount_rules, features.statistics, tables)
-
-    def save(self, store: TableStore) -> None:
-        """Publish the model, tables and statistics together, so that they can never be mixed with another's."""
-
-        def write(path: str) -> None:
-            self.classifier.model.save(f"{path}/model")
-            TableStore(store.spark, path).write_all(self.tables)
-
-        figures = {
-            "class_rows": list(self.classifier.class_rows.items()),
-            "amount_rules": self.amount_rules,
-            "statistics": self.statistics,
-        }
-        store.publish(_SAVED_AS, write, figures)
-
-    @staticmethod
-    def is_saved(store: TableStore) -> bool:
-        """Whether the store holds a complete scorer."""
-        return store.find(_SAVED_AS) is not None
-
-    @classmethod
-    def load(cls, store: TableStore) -> PaymentScorer:
-        """Read what `save` published."""
-        version = store.current(_SAVED_AS)
-        figures, tables = store.describe(version), TableStore(store.spark, version.path)
-        (fences, ranges), (counts, gap, amount_range) = figures["amount_rules"], figures["statistics"]
-        count_moments = {feature: Moments(*moments) for feature, moments in counts.items()}
-        return cls(
-            FraudClassifier(PipelineModel.load((version / "model").path), dict(figures["class_rows"])),
-            AmountRules(Fences(*fences), [tuple(bounds) for bounds in ranges]),
-            FeatureStatistics(count_moments, Moments(*gap), tuple(amount_range)),
-            {table: tables.read(table) for table in tables.contents()},
-        )
+        return cls(features.amount_rules, features.statistics, tables)
 
     def features(self, payments: DataFrame, key: str) -> DataFrame:
         """The `feature_matrix` of stored, raw payments, in which the column `key` is unique."""
@@ -89,10 +55,6 @@ class PaymentScorer:
         featured = materialize(self.amount_rules.apply(self.statistics.apply(timed)))
         return feature_matrix(label_payments(featured, self.tables["companies"]), key)
 
-    def score(self, payments: DataFrame, key: str) -> DataFrame:
-        """`features`, with the classifier's verdict."""
-        return self.classifier.score(self.features(payments, key))
-
     def _with_counts(self, payments: DataFrame, key: str) -> DataFrame:
         earlier_versions = self.tables["history"].select("dpt_id", F.struct(*GROUP_KEYS).alias("earlier"))
         rows = materialize(lookup(payments, earlier_versions, ["dpt_id"], spread=key))
@@ -115,3 +77,48 @@ class PaymentScorer:
         latest = F.col("latest")
         previous = F.when(latest["dpt_id"] == F.col("dpt_id"), latest[PREVIOUS_CREATED]).otherwise(latest[CREATED])
         return placed.where(F.col("entry").isNull()).select(key, previous.alias(PREVIOUS_CREATED))
+
+
+@dataclass(frozen=True)
+class PaymentScorer:
+    """A classifier with the history that it was trained on."""
+
+    classifier: FraudClassifier
+    history: PaymentHistory
+
+    def save(self, store: TableStore) -> None:
+        """Publish the model, tables and statistics together, so that they can never be mixed with another's."""
+
+        def write(path: str) -> None:
+            self.classifier.model.save(f"{path}/model")
+            TableStore(store.spark, path).write_all(self.history.tables)
+
+        figures = {
+            "class_rows": list(self.classifier.class_rows.items()),
+            "amount_rules": self.history.amount_rules,
+            "statistics": self.history.statistics,
+        }
+        store.publish(_SAVED_AS, write, figures)
+
+    @staticmethod
+    def is_saved(store: TableStore) -> bool:
+        """Whether the store holds a complete scorer."""
+        return store.find(_SAVED_AS) is not None
+
+    @classmethod
+    def load(cls, store: TableStore) -> PaymentScorer:
+        """Read what `save` published."""
+        version = store.current(_SAVED_AS)
+        figures, tables = store.describe(version), TableStore(store.spark, version.path)
+        (fences, ranges), (counts, gap, amount_range) = figures["amount_rules"], figures["statistics"]
+        count_moments = {feature: Moments(*moments) for feature, moments in counts.items()}
+        history = PaymentHistory(
+            AmountRules(Fences(*fences), [tuple(bounds) for bounds in ranges]),
+            FeatureStatistics(count_moments, Moments(*gap), tuple(amount_range)),
+            {table: tables.read(table) for table in tables.contents()},
+        )
+        return cls(FraudClassifier(PipelineModel.load((version / "model").path), dict(figures["class_rows"])), history)
+
+    def score(self, payments: DataFrame, key: str) -> DataFrame:
+        """`PaymentHistory.features`, with the classifier's verdict."""
+        return self.classifier.score(self.history.features(payments, key))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,18 @@ class FeatureSet(NamedTuple):
     statistics: FeatureStatistics
 
     @classmethod
-    def learn(cls, prepared: DataFrame, companies: DataFrame | None = None, seed: int = DEFAULT_SEED) -> FeatureSet:
+    def learn(
+        cls,
+        prepared: DataFrame,
+        companies: DataFrame | None = None,
+        seed: int = DEFAULT_SEED,
+        carried: Sequence[str] = (),
+    ) -> FeatureSet:
         """Flag the amounts of `prepare_payments` and run `build_features`, both at once and from one stored copy."""
         timeline = store_timeline(prepared)
         amount_rules, (featured, statistics) = concurrently(
             prepared.sparkSession,
             lambda: AmountRules.learn(timeline, seed),
-            lambda: learn_features(timeline, companies),
+            lambda: learn_features(timeline, companies, carried),
         )
         return cls(amount_rules.apply(featured), timeline, amount_rules, statistics)

@@ -70,12 +70,17 @@ def store_timeline(payments: DataFrame) -> DataFrame:
     return materialize(_with_previous(payments))
 
 
-def learn_features(timeline: DataFrame, companies: DataFrame | None = None) -> tuple[DataFrame, FeatureStatistics]:
-    """`build_features` for a stored timeline, with the statistics needed to give later payments the same features."""
+def learn_features(
+    timeline: DataFrame, companies: DataFrame | None = None, carried: Sequence[str] = ()
+) -> tuple[DataFrame, FeatureStatistics]:
+    """`build_features` for a stored timeline, with the statistics needed to give later payments the same features.
+
+    The `carried` columns of the companies come along for both parties, at no further join of the payments.
+    """
     amount = F.col(AMOUNT).cast("double")
     (counts, count_moments), gap_moments, amount_range = concurrently(
         timeline.sparkSession,
-        lambda: _counts_with_moments(timeline, list(COUNT_KEYS), companies),
+        lambda: _counts_with_moments(timeline, list(COUNT_KEYS), companies, carried),
         lambda: _gap_moments(timeline),
         lambda: tuple(timeline.agg(F.min(amount), F.max(amount)).first()),
     )
@@ -173,7 +178,9 @@ def top_anomalous_pairs(payments: DataFrame, count: int = 10, sigmas: float = UN
     return top(anomalous, [F.desc("transaction_count"), *PAIR], count)
 
 
-def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None) -> DataFrame:
+def _count_table(
+    payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """The named counts for each combination of all their keys, and its number of `payments`.
 
     Coarser counts and any company attributes are joined on this smaller table, so payments are
@@ -183,7 +190,7 @@ def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame
     finest, parties = concurrently(
         payments.sparkSession,
         lambda: materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments"))),
-        lambda: [] if companies is None else attribute_lookups(companies, spread="_combination"),
+        lambda: [] if companies is None else attribute_lookups(companies, "_combination", carried),
     )
     if len(names) == 1 and not parties:
         return finest.withColumn(names[0], F.col("payments"))
@@ -196,9 +203,9 @@ def _count_table(payments: DataFrame, names: Sequence[str], companies: DataFrame
 
 
 def _counts_with_moments(
-    payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None
+    payments: DataFrame, names: Sequence[str], companies: DataFrame | None = None, carried: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, Moments]]:
-    table = _count_table(payments, names, companies)
+    table = _count_table(payments, names, companies, carried)
     return table, dict(zip(names, integer_moments(table, names, weight="payments")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +49,24 @@ def join_parties(
     return lookup_all(rows, lookups).select(*rows.columns, *added)
 
 
+def with_missing_parties(
+    rows: DataFrame, companies: DataFrame, buyer: Mapping[str, str], seller: Mapping[str, str], as_view: bool = False
+) -> DataFrame:
+    """`join_parties`, unless the rows have carried those attributes along from an earlier join."""
+    wanted = {f"{role}_{name}" for role, names in zip(ROLES, (buyer, seller)) for name in names}
+    return rows if wanted <= set(rows.columns) else join_parties(rows, companies, buyer, seller, as_view)
+
+
 def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:
     """Add both parties' attributes from the cleaned companies, and `is_fraud` where either is flagged."""
     return with_label_from_parties(join_parties(payments, companies, _UNRENAMED_ATTRIBUTES, _UNRENAMED_ATTRIBUTES))
 
 
-def attribute_lookups(companies: DataFrame, spread: str) -> list[Lookup]:
-    """The joins of `label_payments`, for a caller that runs them along with others."""
-    attributes = sized(companies.select("company_id", *PARTY_ATTRIBUTES))
-    return [_party_lookup(attributes, role, _UNRENAMED_ATTRIBUTES, spread) for role in ROLES]
+def attribute_lookups(companies: DataFrame, spread: str, carried: Sequence[str] = ()) -> list[Lookup]:
+    """The joins of `label_payments` and of any further `carried` columns, for a caller that runs them with others."""
+    columns = {name: name for name in (*PARTY_ATTRIBUTES, *carried)}
+    attributes = sized(companies.select("company_id", *columns))
+    return [_party_lookup(attributes, role, columns, spread) for role in ROLES]
 
 
 def with_label_from_parties(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ with only some of its columns keeps those, which lets a report skip measures tha
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -52,10 +53,11 @@ def parse_prediction_file(staged: DataFrame) -> DataFrame:
     return _without_negative_seller_ages(conform(numbers, schemas.FRAUD_PREDICTIONS))
 
 
-def prediction_table(predictions: DataFrame) -> DataFrame:
-    """Scored payments as a trip through the hand-over file would leave them, without making that trip."""
+def prediction_table(predictions: DataFrame, carried: Collection[str] = ()) -> DataFrame:
+    """Scored payments as a trip through the hand-over file would leave them, and any `carried` columns as they are."""
     filled = predictions.fillna(0, [name for name in predictions.columns if name in MODEL_FEATURES])
-    return _without_negative_seller_ages(conform_present(filled, schemas.FRAUD_PREDICTIONS))
+    unchanged = {name: kind for name, kind in predictions.dtypes if name in carried}
+    return _without_negative_seller_ages(conform_present(filled, {**schemas.FRAUD_PREDICTIONS, **unchanged}))
 
 
 def node_table(accounts: DataFrame) -> DataFrame:

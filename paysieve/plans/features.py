@@ -7,15 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.graph.edges import account_totals
 from paysieve.jobs import preparation
 from paysieve.operators import cleaning, feature_review, features, labels
 from paysieve.operators.correlation import correlation_matrix
-from paysieve.operators.distributions import box_statistics
+from paysieve.operators.distributions import box_statistics, densities
+from paysieve.operators.joins import union_all
 from paysieve.operators.promotions import cashback_exposure
 from paysieve.operators.sampling import sample_rows
 from paysieve.plans.inputs import AS_OF, Inputs, output_store
 from paysieve.schemas import AMOUNT, CREATED, FEATURED_PAYMENTS, PAIR, PAYMENTS, as_doubles, conform, conform_present
 from paysieve.scratch import materialize
+from paysieve.session import concurrently
 from paysieve.sources.tables import read_datasets
 
 
@@ -103,6 +106,21 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_review.feature_histograms(materialize(featured.select(*feature_review.CHART_BINS)))
 
 
+def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth curves over the histograms of pair counts, their scores, gaps, promotion use and account degrees."""
+
+    def of_payments() -> DataFrame:
+        charted = _behavioural_features(spark, data_dir).select(*feature_review.CHART_BINS, "relationship_score_z")
+        return feature_review.feature_densities(materialize(charted))
+
+    def of_accounts() -> DataFrame:
+        degrees = materialize(account_totals(Inputs(spark, data_dir).unlabelled_edges()).select("payment_count"))
+        series = {"degree": F.col("payment_count"), "log_degree": F.log1p("payment_count")}
+        return densities(degrees, series, label="feature")
+
+    return union_all(concurrently(spark, of_payments, of_accounts))
+
+
 def feature_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each behavioural warning fires."""
     return feature_review.warning_flag_rates(_behavioural_features(spark, data_dir))

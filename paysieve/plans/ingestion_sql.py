@@ -104,6 +104,10 @@ FROM (FROM payments UNION ALL BY NAME FROM payment_updates)
 QUALIFY row_number() OVER (
     PARTITION BY dpt_id ORDER BY transaction_updated_datetime DESC NULLS LAST, update_id DESC NULLS LAST) = 1"""
 
+MERGED_COMPANIES = """
+SELECT * EXCLUDE (update_id) REPLACE (0::BIGINT AS row_no) FROM (FROM companies UNION ALL BY NAME FROM company_updates)
+QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY update_id DESC NULLS LAST, row_no) = 1"""
+
 CHANGED_LABELS = f"""{POPULATIONS},
 now_flagged AS (
     SELECT company_id FROM (FROM company UNION ALL BY NAME FROM company_updates)

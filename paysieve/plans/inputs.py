@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.graph.edges import label_edges, unlabelled_edge_totals
 from paysieve.graph.network import PaymentNetwork
@@ -32,14 +33,14 @@ def only_screened(payments: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """Opens each table on first use."""
+    """Opens each table on first use. Tables given by name stand in for those of the folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> None:
-        self._spark, self._data_dir, self._as_of = spark, data_dir, as_of
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, **given: DataFrame) -> None:
+        self._spark, self._data_dir, self._as_of, self._given = spark, data_dir, as_of, given
 
     def table(self, name: str) -> DataFrame:
         """Any table of the folder, as stored."""
-        return read_table(self._spark, self._data_dir, name)
+        return self._given[name] if name in self._given else read_table(self._spark, self._data_dir, name)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -91,6 +92,12 @@ class Inputs:
         """As `features`, with both parties' attributes and the label."""
         return FeatureSet.learn(self.prepared(*FEATURE_INPUTS, *columns), self.clean_companies()).payments
 
+    def described_features(self, source: DataFrame, attributes: Mapping[str, str], *columns: str) -> DataFrame:
+        """As `labelled_features`, with more `attributes` of both parties, by name and column in a company table."""
+        named = source.select("company_id", *[F.col(column).alias(name) for name, column in attributes.items()])
+        companies = self.clean_companies().join(named, "company_id", "left")
+        return FeatureSet.learn(self.prepared(*FEATURE_INPUTS, *columns), companies, carried=list(attributes)).payments
+
     def labelled(self, payments: DataFrame) -> DataFrame:
         """The given payments with `is_fraud`."""
         return labels.with_fraud_label(payments, self.flagged())

@@ -6,7 +6,7 @@ measures that it shows. It returns what it would return over a loaded warehouse.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from paysieve.operators import briefing, cleaning, reports, views, warehouse
 from paysieve.operators.features import add_counts
 from paysieve.operators.labels import with_live_score
 from paysieve.plans.inputs import AS_OF, Inputs, only_screened, output_store
-from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR
+from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR, ROLES
 from paysieve.scratch import materialize
 from paysieve.session import concurrently
 from paysieve.sources.tables import read_datasets
@@ -71,7 +71,9 @@ def report_catalog_job(
 def transaction_detail_view(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each screened payment with its score, features, calendar fields and both parties' attributes."""
     inputs = Inputs(spark, data_dir, as_of)
-    return views.transaction_detail(_featured_predictions(inputs), inputs.dim_company())
+    described = only_screened(inputs.described_features(inputs.dim_company(), views.DETAIL_BUYER, LIVE_SCORE))
+    carried = [f"{role}_{name}" for role in ROLES for name in views.DETAIL_BUYER]
+    return views.transaction_detail(warehouse.prediction_table(described, carried), inputs.dim_company())
 
 
 def fraud_pairs_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +105,17 @@ def sizeable_company_type_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefing.sizeable_company_types(risk_by_company_type(spark, data_dir))
 
 
+def standard_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`monthly_fraud_report` for the month of the standard questions, June 2023."""
+    return monthly_fraud_report(spark, data_dir, REPORT_YEAR, REPORT_MONTH)
+
+
 def monthly_fraud_report(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH
+    spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None
 ) -> DataFrame:
-    """Nine lines of text on fraud in one month, compared with the month before."""
+    """Nine lines of text on fraud in one month, by default the current one, compared with the month before."""
+    today = date.today()
+    year, month = year or today.year, month or today.month
     inputs, first_day = Inputs(spark, data_dir), F.make_date(F.lit(year), F.lit(month), F.lit(1))
     two_months = inputs.payments.where(F.col(CREATED).between(F.add_months(first_day, -1), F.add_months(first_day, 1)))
     screened = only_screened(with_live_score(cleaning.prepare_payments(two_months), inputs.scores))

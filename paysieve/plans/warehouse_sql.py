@@ -45,8 +45,8 @@ SELECT buyer_id, seller_id, tx_count, fraud_count, {rounded("fraud_count", "tx_c
     round(weight, 2) AS total_amount, {rounded("score_sum", "tx_count", 5)} AS fraud_prob_avg,
     buyer.company_type_group AS buyer_type, seller.company_type_group AS seller_type,
     buyer.company_kyc_status_name AS buyer_kyc,
-    if(fraud_rate <= 0.2, 'LOW', if(fraud_rate <= 0.5 OR tx_count <= 10, 'MEDIUM', 'HIGH')) || ' RISK'
-        AS pair_risk_label
+    CASE WHEN fraud_rate > 0.5 AND tx_count > 10 THEN 'HIGH RISK' WHEN fraud_rate > 0.2 THEN 'MEDIUM RISK'
+         ELSE 'LOW RISK' END AS pair_risk_label
 FROM edges {_PARTIES} WHERE fraud_count > 0"""
 
 TOP_HIGH_RISK_PAIRS = f"""
@@ -61,8 +61,8 @@ SELECT company_id, company_type_group, company_kyc_status_name, company_kyb_stat
     user_fraud_flag::SMALLINT AS user_fraud_flag, blacklist_account_flag::SMALLINT AS blacklist_account_flag,
     package_active_name, trunc(age)::INT AS company_age_days, in_degree, out_degree, degree AS network_fraud_count,
     {rounded("score_sum", "degree", 5)} AS avg_fraud_prob,
-    ['FRAUD ONLY', 'BLACKLIST ONLY', 'FRAUD + BLACKLIST'][user_fraud_flag + 2 * blacklist_account_flag]
-        AS account_status
+    CASE WHEN user_fraud_flag = 0 THEN 'BLACKLIST ONLY' WHEN blacklist_account_flag = 0 THEN 'FRAUD ONLY'
+         ELSE 'FRAUD + BLACKLIST' END AS account_status
 FROM company SEMI JOIN flagged USING (company_id) LEFT JOIN nodes ON node = company_id"""
 
 FLAGGED_ACCOUNT_SUMMARY = f"""
@@ -107,7 +107,8 @@ PROMOTION_MISUSE = f"""{POPULATIONS}
 SELECT buyer_id, count(*) AS promo_usage_count, sum(booked) AS total_amount, {_FRAUDS} AS fraud_count,
     {_FRAUD_PCT} AS fraud_rate, {_MEAN_SCORE} AS avg_fraud_prob,
     company_type_group AS company_type, company_kyc_status_name AS kyc_status,
-    if(sum(live_score - 0.3) <= 0, 'LOW', if(sum(live_score - 0.6) <= 0, 'MEDIUM', 'HIGH')) || ' RISK' AS risk_label
+    CASE WHEN sum(live_score) > 0.6 * count(*) THEN 'HIGH RISK' WHEN sum(live_score) > 0.3 * count(*) THEN 'MEDIUM RISK'
+         ELSE 'LOW RISK' END AS risk_label
 FROM scored JOIN measured USING (dpt_id) LEFT JOIN company ON company_id = buyer_id
 WHERE promo_usage_count_buyer >= 5 GROUP BY ALL"""
 
@@ -119,8 +120,9 @@ FROM ({PROMOTION_MISUSE}) QUALIFY position <= 20"""
 UNRANKED_HIGH_RISK_ACCOUNTS = f"""{POPULATIONS}
 SELECT node AS account_id, role, count(*) AS total_tx, {_FRAUDS} AS fraud_tx, {_FRAUD_PCT} AS fraud_rate_pct,
     {_MEAN_SCORE} AS avg_fraud_prob, sum(booked) AS total_amount,
-    coalesce(['FRAUD FLAGGED', 'BLACKLISTED', 'FRAUD + BLACKLIST'][user_fraud_flag + 2 * blacklist_account_flag],
-        'ML DETECTED') AS account_status
+    CASE WHEN user_fraud_flag = 1 AND blacklist_account_flag = 1 THEN 'FRAUD + BLACKLIST'
+         WHEN user_fraud_flag = 1 THEN 'FRAUD FLAGGED' WHEN blacklist_account_flag = 1 THEN 'BLACKLISTED'
+         ELSE 'ML DETECTED' END AS account_status
 FROM roles LEFT JOIN company ON company_id = node
 GROUP BY ALL HAVING count(*) >= 3 AND sum(live_score - 0.6) >= 0"""
 

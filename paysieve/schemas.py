@@ -58,6 +58,17 @@ PROMOTIONS = {
     "transaction_promo_cashback_amount": "double",
 }
 
+# The usual columns of the payment requests. The jobs that only pass them on accept any.
+PAYMENT_REQUESTS = {
+    "request_id": "bigint",
+    "dpt_id": "string",
+    "document_type": "string",
+    "fee_amount": "double",
+    "due_days": "int",
+    "requested_datetime": "timestamp_ntz",
+    "memo": "string",
+}
+
 FEATURED_PAYMENTS = {
     **PAYMENTS,
     "is_outlier_iqr": "int",

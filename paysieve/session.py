@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The SQL views cannot look for hot accounts themselves, so Spark splits those even if it takes another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose smaller side turns out to fit in memory task by task needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The steps of an iteration, and the batches of a stream, reuse each other's generated code.

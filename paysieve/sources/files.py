@@ -51,9 +51,18 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self.file_system.create(self.hadoop_path, False)
+    def move_onto(self, target: Location) -> None:
+        """Make this file the contents of `target`, in one step where the file system can."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self.file_system.getUri(), settings)
+        context.rename(self.hadoop_path, target.hadoop_path, options)
+
+    def create(self, text: str = "", overwrite: bool = False) -> None:
+        """Write a small file. Without `overwrite`, an existing one is an error."""
+        stream = self.file_system.create(self.hadoop_path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

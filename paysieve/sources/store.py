@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve.session import concurrently
-from paysieve.sources.csv_files import read_csv, write_csv
 from paysieve.sources.files import Location
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
@@ -39,12 +38,7 @@ class TableStore:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table by `rows`, as Parquet, and return a scan of what was stored."""
         save = partial(rows.write.parquet, partitionBy=partition_by)
-        self.publish(name, save, {"format": "parquet", "schema": rows.schema.jsonValue()})
-        return self.read(name)
-
-    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by `rows`, as headered CSV, and return a scan of what was stored."""
-        self.publish(name, partial(write_csv, rows), {"format": "csv", "schema": rows.schema.jsonValue()})
+        self.publish(name, save, {"schema": rows.schema.jsonValue()})
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -63,10 +57,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Scan the current version of a table, with the schema it was written with."""
         version = self.current(name)
-        description = self.describe(version)
-        schema = StructType.fromJson(description["schema"])
-        if description["format"] == "csv":
-            return read_csv(self.spark, version.path, schema)
+        schema = StructType.fromJson(self.describe(version)["schema"])
         return self.spark.read.schema(schema).parquet(version.path)
 
     def publish(self, name: str, save: Callable[[str], None], description: Mapping | None = None) -> Location:
@@ -98,11 +89,6 @@ class TableStore:
             raise FileNotFoundError(f"No published table {name!r} in {self.folder.path}")
         return version
 
-    def data_bytes(self, name: str) -> int:
-        """The size of a table's data files."""
-        version = self.current(name)
-        return version.size_bytes() - (version / _DESCRIPTION).size_bytes()
-
     def contents(self) -> dict[str, str]:
         """The path of the current version of every table."""
         versions = {entry.name: self.find(entry.name) for entry in self.folder.children()}

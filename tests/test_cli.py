@@ -31,6 +31,8 @@ def test_parameters_become_options(tmp_path, small_dir, store):
     data_dir = write_tables(tmp_path / "input", companies=[company("a", registered=at(0))])
     companies = run_query(store, "clean_companies", data_dir, "--as-of", "2023-06-11")
     assert rows_of(companies, "company_age_days") == [(10,)]
+    report = run_query(store, "monthly_fraud_report", data_dir, "--year", "2024", "--month", "3")
+    assert dict(rows_of(report))["Period"] == "March     2024"
     scores = run_query(store, "boosted_trees_classifier", small_dir, "--boosted-trees", "1", "--boosted-depth", "1")
     assert scores.select("fraud_probability").distinct().count() == 2
 

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from paysieve.jobs.training import train_scorer
-from paysieve.modeling import metrics
-from paysieve.modeling.classifiers import TRAINERS
+from paysieve.modeling import metrics, neighbours
+from paysieve.modeling.classifiers import DEFAULT_TRAINING, TRAINERS
 from paysieve.modeling.experiment import Experiment
 from paysieve.modeling.matrix import class_weights
-from paysieve.modeling.neighbours import nearest_neighbours
 from paysieve.modeling.oversampling import smote
 from paysieve.modeling.scorer import PaymentScorer
 from paysieve.operators.sampling import with_stratified_split
-from paysieve.plans import modeling
+from paysieve.plans import modeling, modeling_sql
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import MODEL_FEATURES, as_doubles
 from paysieve.scratch import materialize
 from paysieve.session import small_frame
 from tests.builders import QUICK_TRAINING, company, payment, table, write_tables
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, rows_of, run_duckdb
 
 
 def labelled_rows(spark, normal, fraud):
@@ -63,17 +66,23 @@ def test_ranking_measures_and_ties_between_models(spark):
     ]
 
 
-@pytest.mark.parametrize("cell_points", [40, 700])
-def test_neighbours_are_exact_among_ties_copies_and_outliers(spark, cell_points):
+@pytest.mark.parametrize(("cell_points", "first_depth"), [(40, 12), (700, 12), (30, 1)])
+def test_neighbours_are_exact_in_bounded_tasks_among_copies_and_outliers(spark, monkeypatch, cell_points, first_depth):
+    def find_closer_if_bounded(count, visitors, residents, find_closer=neighbours._find_closer):
+        if max(len(visitors), len(residents)) > 5 * cell_points:
+            raise ValueError(f"{len(visitors)} visitors and {len(residents)} residents in one task")
+        return find_closer(count, visitors, residents)
+
+    monkeypatch.setattr(neighbours, "_find_closer", lambda count, a, b: find_closer_if_bounded(count, a, b))
     points = np.random.default_rng(5).lognormal(0, [3, 2, 1, 0.1], (1500, 4))
     points[:500, 0], points[500:1000] = 10, points[500]
     stored = materialize(small_frame(spark, enumerate(points.tolist()), "id bigint, features array<double>"))
-    found = dict(nearest_neighbours(stored, 5, cell_points).collect())
+    found = dict(neighbours.nearest_neighbours(stored, 5, cell_points, first_depth).collect())
     assert len(found) == len(points)
-    for index, neighbours in found.items():
+    for index, nearest in found.items():
         distances = distances_from(points, index)
-        assert len(set(neighbours) - {index}) == 5
-        assert distances[neighbours] == pytest.approx(np.sort(distances)[1:6])
+        assert len(set(nearest) - {index}) == 5
+        assert distances[nearest] == pytest.approx(np.sort(distances)[1:6])
 
 
 @pytest.mark.parametrize(("normal", "fraud", "synthetic"), [(3, 9, [(0, 6)]), (9, 1, []), (4, 4, []), (0, 0, [])])
@@ -140,6 +149,56 @@ def test_each_classifier_finds_a_planted_pattern_in_held_out_rows(spark, planted
     assert held_out_auc(scores) >= 0.99
 
 
+@pytest.mark.parametrize("name", TRAINERS)
+def test_the_default_sizes_and_the_class_weights_reach_the_fit(spark, name):
+    with patch.object(Estimator, "fit", autospec=True) as fit:
+        TRAINERS[name](labelled_rows(spark, 80, 20))
+    estimator, examples = fit.call_args.args
+    forest = {"numTrees": 200, "maxDepth": 10, "featureSubsetStrategy": "sqrt"}
+    boosting = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
+    sizes, classes = {
+        "random_forest": (forest, [(0, 0.625, 80), (1, 2.5, 20)]),
+        "boosted_trees": (boosting, [(0, 1, 80), (1, 4, 20)]),
+        "boosted_trees_smote": (boosting, [(0, 1, 80), (1, 1, 80)]),
+    }[name]
+    assert {parameter: estimator.getOrDefault(parameter) for parameter in sizes} == sizes
+    assert rows_of(examples.groupBy("label", estimator.getWeightCol()).count()) == classes
+    assert estimator.getSeed() == 42
+
+
+def test_training_tasks_grow_with_the_rows():
+    counts = {1: 1, 100_000: 8, 10**7: 134, 10**9: 13_334}
+    assert {rows: DEFAULT_TRAINING.partitions_for(rows) for rows in counts} == counts
+
+
+def test_no_held_out_company_is_in_a_training_row(spark, medium_dir, store, monkeypatch):
+    learned_from = []
+
+    def recording(trainer, train, settings):
+        learned_from.append(sorted(train.toPandas().dpt_id))
+        return trainer(train, settings)
+
+    for name, trainer in list(TRAINERS.items()):
+        monkeypatch.setitem(TRAINERS, name, partial(recording, trainer))
+    rows = modeling.company_holdout_evaluation(spark, medium_dir, store.folder.path, QUICK_TRAINING).toPandas()
+    marks = {*zip(rows.buyer_id, rows.buyer_held_out), *zip(rows.seller_id, rows.seller_held_out)}
+    held_out, parties = {party for party, is_held in marks if is_held}, set(dict(marks))
+    flagged = parties & set(Inputs(spark, medium_dir).flagged().toPandas().company_id)
+    assert len(marks) == len(parties) and len(rows) == Inputs(spark, medium_dir).modelled().count()
+    assert all(len(held_out & group) == round(len(group) / 5) for group in (flagged, parties - flagged))
+    ends_held_out = rows.buyer_id.isin(held_out).astype(int) + rows.seller_id.isin(held_out)
+    assert rows.split.tolist() == [("train", "mixed", "test")[ends] for ends in ends_held_out]
+    assert learned_from == [sorted(rows.dpt_id[ends_held_out == 0])] * 3
+
+    sizes = rows.groupby("split").is_fraud.agg(["size", "sum"])
+    assert rows_of(store.read("holdout_sizes")) == list(sizes.itertuples(name=None))
+    quality = store.read("holdout_quality").collect()
+    assert len(quality) == 6
+    for row in quality:
+        part = rows[rows.split == row.split].rename(columns={f"{row.model}_probability": "fraud_probability"})
+        assert row.roc_auc == pytest.approx(held_out_auc(part.assign(split="test")))
+
+
 def test_importance_goes_to_the_planted_pattern(spark, planted_dir):
     importances = modeling.feature_importance(spark, planted_dir, QUICK_TRAINING)
     ranking = rows_of(importances, "position", "feature", "importance")
@@ -177,7 +236,7 @@ def test_a_saved_scorer_gives_redelivered_payments_their_training_features(spark
     inputs = Inputs(spark, odd_dir)
     train_scorer(inputs.payments, inputs.clean_companies(), store, settings=QUICK_TRAINING)
     redelivered = materialize(inputs.payments.distinct().withColumn("key", F.monotonically_increasing_id()))
-    features = PaymentScorer.load(store).features(redelivered, "key").drop("key")
+    features = PaymentScorer.load(store).history.features(redelivered, "key").drop("key")
     assert_same_table(as_doubles(features, *MODEL_FEATURES), modeling.model_feature_matrix(spark, odd_dir))
 
 
@@ -188,6 +247,14 @@ def test_a_new_or_corrected_payment_is_the_only_change_to_the_history(spark, tmp
     corrections = [payment(2, minute=50), payment(2, buyer="x")]
     updates = [payment(5, minute=30), payment(6, minute=31), *corrections, payment(7, minute=None)]
     arrivals = table(spark, "payment_updates", [{**row, "update_id": n} for n, row in enumerate(updates)])
-    features = PaymentScorer.load(store).features(arrivals, "update_id")
+    features = PaymentScorer.load(store).history.features(arrivals, "update_id")
     expected = [(0, 4, 20), (1, 4, 21), (2, 3, 50), (3, 1, 0), (4, 4, 0)]
     assert rows_of(features, "update_id", "transaction_count", "time_diff_minutes") == expected
+
+
+def test_updates_get_the_counts_and_gap_of_a_history_that_only_they_have_changed(spark, odd_dir):
+    found = modeling.update_feature_matrix(spark, odd_dir)
+    assert found.dtypes[2:-1] == [(name, "double") for name in MODEL_FEATURES]
+    expected = run_duckdb(modeling_sql.UPDATE_COUNTS_AND_GAPS, odd_dir)
+    assert len(expected) > 50
+    assert_same_table(found.select(*expected.column_names), expected)

@@ -6,8 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from paysieve.graph.edges import edge_totals, present_edges
+from paysieve.graph.edges import busiest_edges, edge_totals, present_edges
 from paysieve.graph.network import PaymentNetwork
+from paysieve.operators.marts import network_top
 from paysieve.plans import dashboard, network, network_sql, warehouse
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import AMOUNT, NETWORK_NODES
@@ -81,8 +82,11 @@ def test_top_pagerank_accounts(spark, odd_dir, accounts):
 
 def test_subgraph_of_the_most_central_accounts(spark, odd_dir, store, links, accounts):
     marks = {row["node"]: row["is_fraud_node"] for row in accounts[:30]}
-    found = network.top_pagerank_subgraph(spark, odd_dir, store.folder.path).drop("buyer_pagerank", "seller_pagerank")
-    assert rows_of(found) == sorted((a, b, n, marks[a], marks[b]) for a, b, n in links if a in marks and b in marks)
+    found = network.top_pagerank_subgraph(spark, odd_dir, store.folder.path)
+    expected = sorted((a, b, n, marks[a], marks[b]) for a, b, n in links if a in marks and b in marks)
+    assert rows_of(found.drop("buyer_pagerank", "seller_pagerank")) == expected
+    ranks = {row["node"]: pytest.approx(row["pagerank"], rel=1e-3) for row in accounts}
+    assert all(row[3:5] == (ranks[row.buyer_id], ranks[row.seller_id]) for row in found.collect())
     assert_accounts(store.read("subgraph_nodes"), accounts[:30])
 
 
@@ -112,3 +116,19 @@ def test_labelling_pairs_equals_labelling_payments(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     per_payment = edge_totals(inputs.labelled(inputs.screened(AMOUNT)))
     assert_same_table(present_edges(inputs.edges()), present_edges(per_payment))
+
+
+@pytest.mark.parametrize("query", [warehouse.flagged_accounts_view, warehouse.high_risk_accounts])
+def test_reports_show_each_account_s_own_pagerank(spark, odd_dir, accounts, query):
+    ranks, rows = {row["node"]: row["pagerank"] for row in accounts}, query(spark, odd_dir).collect()
+    assert any(row.pagerank for row in rows)
+    assert [row.pagerank for row in rows] == pytest.approx([ranks.get(row[0]) for row in rows], rel=1e-3)
+
+
+def test_ties_at_the_cuts_of_the_node_and_edge_exports_go_to_the_lower_ids(spark):
+    name = "format_string('%05d', id)"
+    edges = spark.range(5100).selectExpr(f"{name} AS buyer_id", "'s' AS seller_id", "if(id < 5090, 1, 2) AS tx_count")
+    assert sorted(int(row.buyer_id) for row in busiest_edges(edges).collect()) == [*range(4990), *range(5090, 5100)]
+    others = [f"0 AS {column}" for column in NETWORK_NODES if column not in ("node", "pagerank")]
+    nodes = spark.range(600).selectExpr(f"{name} AS node", "if(id < 590, 0.1, 0.2) AS pagerank", *others)
+    assert [int(row.node) for row in network_top(nodes).collect()] == [*range(590, 600), *range(490)]

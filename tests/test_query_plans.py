@@ -6,22 +6,14 @@ import re
 
 import pytest
 
+from paysieve.operators.features import GROUP_KEYS
 from paysieve.plans import dashboard, evaluation, exploration, network, warehouse
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_only_the_needed_columns_and_rows_are_read(spark, small_dir, plan_of):
     plan = plan_of(exploration.top_pair_frequency(spark, small_dir))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<buyer_id:string,seller_id:string>"]
-    plan = plan_of(warehouse.monthly_fraud_report(spark, small_dir))
+    plan = plan_of(warehouse.monthly_fraud_report(spark, small_dir, 2023, 6))
     assert "GreaterThanOrEqual(transaction_created_datetime,2023-05-01" in plan
 
 
@@ -39,3 +31,9 @@ def test_payments_and_scores_are_each_shuffled_by_id_once(spark, small_dir, as_i
 @pytest.mark.parametrize("query", [dashboard.transaction_mart, network.account_fraud_exposure])
 def test_large_tables_stay_spread_out_and_in_the_jvm(spark, small_dir, as_if_large, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(query(spark, small_dir)))
+
+
+@pytest.mark.parametrize("query", [dashboard.transaction_mart, warehouse.transaction_detail_view])
+def test_stored_payments_get_counts_label_and_parties_in_one_join(spark, small_dir, as_if_large, plan_of, query):
+    shuffles = re.findall("Arguments: hashpartitioning(.*)", plan_of(query(spark, small_dir)))
+    assert [set(re.findall(r"(\w+)#", keys)) for keys in shuffles] == [set(GROUP_KEYS)] * 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -11,8 +13,11 @@ import pytest
 from paysieve.jobs.upserts import LabelBook, PaymentLedger
 from paysieve.plans import ingestion_sql
 from paysieve.plans.inputs import Inputs
+from paysieve.schemas import conform
 from paysieve.scratch import Workspace, checkpoint_root, materialize
 from paysieve.session import concurrently, small_frame
+from paysieve.sources.csv_files import stage_csv
+from paysieve.sources.exports import CsvExports
 from paysieve.sources.keyed import KeyedTable
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of, run_duckdb
 from tests.failures import stopping_at
@@ -36,8 +41,42 @@ def test_a_missing_table_is_named(store):
 
 
 def test_any_text_survives_the_trip_through_csv(spark, odd_dir, store):
-    payments = Inputs(spark, odd_dir).payments
-    assert_same_table(store.write_csv("payments", payments), payments)
+    payments, exports = Inputs(spark, odd_dir).payments, CsvExports(store.folder)
+    exports.publish("payments", payments)
+    assert_same_table(exports.read("payments"), payments)
+    staged = stage_csv(spark, exports.path("payments"), payments.columns)
+    assert_same_table(conform(staged, dict(payments.dtypes)), payments)
+
+
+def test_a_plain_reader_sees_only_the_latest_export_and_other_files_stay(spark, store):
+    exports = CsvExports(store.folder)
+    folder = Path(exports.path("numbers"))
+    exports.publish("numbers", spark.range(0, 30, numPartitions=3))
+    (folder / "notes.txt").write_text("mine")
+    manifest = exports.publish_all({"numbers": lambda: spark.range(100, 104, numPartitions=2)})
+    parts = sorted(folder.glob("*.csv"))
+    assert [int(row["id"]) for part in parts for row in csv.DictReader(part.open())] == [100, 101, 102, 103]
+    assert rows_of(manifest) == [("numbers", 4, 1, sum(part.stat().st_size for part in parts))]
+    assert (folder / "notes.txt").read_text() == "mine" and list(folder.parent.iterdir()) == [folder]
+
+
+def test_looking_up_one_key_reads_one_bucket_of_each_version(spark, store, plan_of):
+    table = KeyedTable(store, "table", ["key"], buckets=4)
+    table.replace(spark.range(40).selectExpr("id AS key", "0 AS value"))
+    table.upsert(spark.range(20).selectExpr("id AS key", "1 AS value"))
+    nearby = table.read(near=small_frame(spark, [(7,)], "key int"))
+    assert (7, 1) in rows_of(nearby) and nearby.count() < 20 and table.read().count() == 40
+    plan = plan_of(nearby)
+    assert len(re.findall(r"PartitionFilters: .*key_bucket#\d+ = \d", plan)) == plan.count("Location: ") > 1
+
+
+def test_a_long_running_writer_retires_only_its_own_old_versions(spark, store):
+    KeyedTable(store, "table", ["id"]).replace(spark.range(1))
+    table = KeyedTable(store, "table", ["id"], max_change_sets=2)
+    for number in range(1, 9):
+        table.upsert(spark.range(number, number + 1, numPartitions=1))
+    versions = [int(version.name[1:]) for version in (store.folder / "table").children()]
+    assert versions == [1, 10, 11, 12, 13] and table.read().count() == 9
 
 
 def test_keyed_table_across_removals_and_compaction(spark, store):
