@@ -188,13 +188,7 @@ def _article(nodes: list[Node], template: Mapping[int, float | None]) -> str:
         template = {}
     favoured = [node.token for node in nodes if template.get(node.token)]
     slot = max(favoured, key=template.get) if favoured else Outline.of(nodes).vote(fixed=template)
-
-    article_around, inside = {-1: None}, set()
-    for at, node in enumerate(nodes):
-        article_around[at] = at if node.tag == "article" else article_around[node.parent]
-        if node.token == slot:
-            inside.add(article_around[at] or at)
-    blocks, headline = [], None
+    inside, blocks, headline = _roots(nodes, slot), [], None
     for at, node in enumerate(nodes[1:], 1):
         parent = nodes[node.parent]
         if node.parent in inside:
@@ -207,3 +201,15 @@ def _article(nodes: list[Node], template: Mapping[int, float | None]) -> str:
         elif parent.tag == "h1" and not blocks and node.unlinked_chars and (template or not node.is_furniture):
             headline = node.text
     return "\n".join([headline, *blocks] if headline and inside else blocks)
+
+
+def _roots(nodes: list[Node], slot: int | None) -> set[int]:
+    """The elements that fill a slot, widened to the article around them, and the headings between repeated ones."""
+    article_around = {-1: None}
+    for at, node in enumerate(nodes):
+        article_around[at] = at if node.tag == "article" else article_around[node.parent]
+    filling = [at for at, node in enumerate(nodes) if node.token == slot]
+    if not filling:
+        return set()
+    between = (at for at in range(filling[0], filling[-1]) if nodes[at].container == nodes[filling[0]].parent)
+    return {*between, *(article_around[at] or at for at in filling)}

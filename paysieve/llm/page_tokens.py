@@ -22,6 +22,7 @@ _EMPTY = set("area base br col embed hr input link meta param track".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre".split())
 _TEXT_STRUCTURE = PARAGRAPHS | set("address blockquote dd dl dt figcaption figure li ol ul".split())
 _CONTENT = {"article", "main"}
+_MARGINS = {"aside", "footer", "header", "nav"}
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {
     "body": {"head"},
@@ -78,12 +79,13 @@ class PageReader:
     def read(self, page: str) -> list[Node]:
         """The root and then all elements and blocks of text, in page order."""
         self._nodes, self._open, self._open_tags, self._siblings = [Node(0, -1, 0)], [0], Counter(), Counter()
-        parts, unlinked, in_link, hidden_inline = [], 0, False, None
+        parts, unlinked, in_link, hidden_inline = [], [], False, None
         pieces = _MARKUP.split(page) + [None, "", "br", ""]
         for text, is_end, tag, attributes in zip(pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]):
             if text and not hidden_inline:
                 parts.append(html.unescape(_ENDLESS_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-                unlinked += 0 if in_link or not any(map(str.isalnum, parts[-1])) else len(text)
+                if not in_link:
+                    unlinked.append(parts[-1])
             if tag is None:
                 continue
             tag = tag.lower()
@@ -95,8 +97,8 @@ class PageReader:
                     hidden_inline = tag
                 continue
             if parts:
-                self._add_block(" ".join("".join(parts).split()), unlinked)
-            parts, unlinked, hidden_inline = [], 0, None
+                self._add_block("".join(parts), "".join(unlinked))
+            parts, unlinked, hidden_inline = [], [], None
             if is_end:
                 self._close(tag)
                 in_link = False
@@ -104,8 +106,10 @@ class PageReader:
                 self._add_element(tag, attributes)
         return self._nodes
 
-    def _add_block(self, text: str, unlinked_chars: int) -> None:
-        if text:
+    def _add_block(self, written: str, unlinked: str) -> None:
+        """Mere separators between links do not count as unlinked text."""
+        if text := " ".join(written.split()):
+            unlinked_chars = min(len(unlinked), len(text)) * (unlinked == written or any(map(str.isalnum, unlinked)))
             at = self._open[-1]
             parent = self._nodes[at]
             token, marks = _token(text, parent), (parent.is_furniture, parent.in_content)
@@ -114,10 +118,14 @@ class PageReader:
     def _add_element(self, tag: str, attributes: str) -> None:
         while (parent := self._nodes[self._open[-1]]).tag == "p" or parent.tag in _CLOSES.get(tag, ()):
             self._close(parent.tag)
+        if tag in ("main", "h1") and parent.is_furniture and not any(map(self._open_tags.get, _MARGINS)):
+            # What holds the main part or the headline is a wrapper, even if it is a form or named for its sidebar.
+            for at in self._open:
+                self._nodes[at].is_furniture = False
         name, is_furniture, is_header = self._describe("" if tag in ("html", "body") else attributes)
         is_furniture |= tag in _FURNITURE_TAGS or (is_header or tag == "header") and not parent.in_content
         is_container, position = tag not in _TEXT_STRUCTURE, len(self._nodes)
-        is_anonymous = is_container and not name
+        is_anonymous = is_container and not name and tag != "section"
         if is_anonymous:
             # Only its place among its like tells one such container from another.
             self._siblings[self._open[-1], tag] += 1

@@ -18,7 +18,6 @@ from paysieve.llm.likelihood import DEFAULT_PIECES, SubwordModel, score_document
 from paysieve.llm.queries import document_likelihoods
 from paysieve.llm.vocabularies import read_piece_probabilities, vocabulary_path
 from paysieve.sources.tables import read_table
-from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, batch_of, by_id, documents_of, prose
 
 PIECES = {bytes([byte]): 0.001 for byte in range(256)} | {

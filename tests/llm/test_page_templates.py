@@ -97,6 +97,18 @@ def test_pages_without_a_template_and_hosts_full_of_copies(spark):
     assert extracted(spark, [given for given, _ in cases]) == [text for _, text in cases]
 
 
+def test_wrappers_sections_and_blocks_without_words(spark):
+    pages = {
+        '<form><div class="sidebar-right"><h1>Title</h1><p>Text</p><div class="sidebar">More</div>': "Title\nText",
+        '<div class="p">One, at length</div><h2>Next</h2><div class="x">No</div><div class="p">Two</div>': (
+            "One, at length\nNext\nTwo"
+        ),
+        "<section><p>One<p>Two</section><section><p>Three</section>": "One\nTwo\nThree",
+        "<div>Text<br>* * *<br><a>Back</a> | <a>On</a><p><a>A linked line</a></div>": "Text\n* * *\nA linked line",
+    }
+    assert extracted(spark, [(None, page) for page in pages]) == list(pages.values())
+
+
 def test_markup_is_read_as_in_a_browser():
     page = """<!DOCTYPE html><!-- <p>no --><SCRIPT>a="</p><p>no"</SCRIPT><P title="a>b">one <b>t</b>wo&nbsp;
         &amp;lt; 1 < 2<span hidden>no</span><p>caf&eacute; &#x1F642;<br>next</div></p><ul><li>a<li>b</ul>end<!-- open"""
