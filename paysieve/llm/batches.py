@@ -6,7 +6,7 @@ import string
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +125,20 @@ def map_texts(work: Callable[..., pa.Array], result_type: str, text: Column | st
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(whole_text(text), *others))
 
 
+def summed(batches: Iterable[pa.RecordBatch], most_bytes: int = 32 * BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Add up a task's partial counts by their first column, holding about `most_bytes` of them at a time."""
+    held, size = [], 0
+    for batch in chain(batches, [None]):
+        if held and (batch is None or size >= most_bytes):
+            key, *counts = names = held[0].schema.names
+            groups = pa.Table.from_batches(held).group_by(key, use_threads=False)
+            yield from groups.aggregate([(name, "sum") for name in counts]).rename_columns(names).to_batches()
+            held, size = [], 0
+        if batch:
+            held.append(batch)
+            size += batch.nbytes
+
+
 def arrow_type(spark_type: str) -> pa.DataType:
     """The Arrow type in which a task returns values of a Spark type."""
     return to_arrow_type(DataType.fromDDL(spark_type))

@@ -32,6 +32,7 @@ from paysieve.llm.batches import (
     arrow_type,
     as_bytes,
     map_texts,
+    summed,
     tally,
     text_batches,
     whole_text,
@@ -114,8 +115,8 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, policy: DisclosurePo
     meetings = meetings.agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
     pairs = materialize(meetings.where(F.col("n_texts") >= policy.min_different_texts))
 
-    count_terms = partial(_count_documents, KeyFilter(pairs, F.xxhash64("term")).for_tasks())
-    counted = documents.select(whole_text().alias("text")).mapInArrow(count_terms, "term string, n bigint")
+    is_wanted, texts = KeyFilter(pairs, F.xxhash64("term")).for_tasks(), documents.select(whole_text().alias("text"))
+    counted = texts.mapInArrow(lambda batches: summed(_count_documents(is_wanted, batches)), "term string, n bigint")
     term_counts = materialize(counted.groupBy("term").agg(F.sum("n").alias("n_term")))
     entity_counts = materialize(entities.groupBy("entity").agg(F.count("*").alias("n_entity")))
     counts = lookup_all(pairs, [Lookup(term_counts, ["term"], "entity"), Lookup(entity_counts, ["entity"], "term")])

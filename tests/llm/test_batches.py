@@ -5,12 +5,22 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paysieve.llm.batches import ALPHANUMERIC, BATCH_BYTES, BATCH_ROWS, NON_SPACE, batch_slices, map_texts, xxhash64
+from paysieve.llm.batches import (
+    ALPHANUMERIC,
+    BATCH_BYTES,
+    BATCH_ROWS,
+    NON_SPACE,
+    batch_slices,
+    map_texts,
+    summed,
+    xxhash64,
+)
 from paysieve.llm.joins import KeyFilter, join_heavy_in_place
 from paysieve.session import small_frame
 from tests.comparison import rows_of
@@ -35,6 +45,14 @@ def test_batches_are_bounded_and_cover_all_rows():
     assert max(len(sizes[rows]) for rows in slices) == BATCH_ROWS
 
 
+@pytest.mark.parametrize(("most_bytes", "counts"), [(BATCH_BYTES, [12, 6]), (0, [4, 2] * 3)])
+def test_partial_counts_are_added_up_as_far_as_memory_allows(most_bytes, counts):
+    batch = pa.record_batch({"word": ["a", "b", "a"], "n": [1, 2, 3]})
+    totals = pa.Table.from_batches(summed([batch, batch[:0], batch, batch], most_bytes))
+    assert totals.to_pydict() == {"word": ["a", "b"] * (len(counts) // 2), "n": counts}
+    assert not list(summed([]))
+
+
 def test_bytes_that_are_not_text_become_replacement_characters(spark):
     corrupted = F.unhex(F.lit("61ff62")).cast("string")
     [row] = spark.range(1).select(map_texts(lambda batch: batch.strings(), "string", corrupted)).collect()
