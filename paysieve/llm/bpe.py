@@ -53,7 +53,7 @@ class BytePairEncoding:
         return map_texts(self.encode_batch, "token_ids array<int>, token_offsets array<int>", text)
 
     def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that an array of ids stands for; none for null. An id outside the vocabulary is an error."""
+        """The bytes that an array of ids stands for; none for null. An id beyond the vocabulary is an error."""
 
         def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in arrays:
@@ -69,7 +69,7 @@ class BytePairEncoding:
         packed = TextBatch.of(self._packed_ids(distinct.dictionary).take(distinct.indices))
         ids = packed.data.view(np.int32)
         bounds = packed.offsets[np.searchsorted(pieces.offsets, batch.offsets)] // ids.itemsize
-        starts = offsets_of(pc.binary_length(self._tokens.value).to_numpy(zero_copy_only=False).take(ids))[:-1]
+        starts = offsets_of(pc.binary_length(self._tokens.value).take(ids).to_numpy())[:-1]
         starts -= np.repeat(batch.offsets[:-1], np.diff(bounds))
         return structs_of(token_ids=lists_of(bounds, ids), token_offsets=lists_of(bounds, starts.astype(np.int32)))
 

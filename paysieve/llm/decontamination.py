@@ -32,6 +32,7 @@ from paysieve.llm.batches import (
     structs_of,
     xxhash64,
 )
+from paysieve.llm.expressions import let
 from paysieve.llm.joins import KeyFilter, document_key, without
 from paysieve.operators.joins import lookup
 from paysieve.scratch import materialize, materialize_measured
@@ -114,7 +115,7 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, winnowing: Winnow
 
     hits = _extended_hits(winnowed.select("key", F.inline("fingerprints")), items, winnowing.gram)
     found = hits.groupBy("key").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
+        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     joined = winnowed.select("key", "n_words").join(found, "key", "left")
@@ -138,15 +139,14 @@ def _extended_hits(fingerprints: DataFrame, items: DataFrame, gram: int) -> Data
 
 
 def _merged(spans: Column) -> Column:
-    """Join those of some sorted spans that overlap or touch."""
+    """Join spans that overlap or touch. With starts and ends sorted apart, a gap is an end before the next start."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+    def between_gaps(bounds: Column) -> Column:
+        starts = F.filter(bounds.starts, lambda start, n: start > F.coalesce(F.get(bounds.ends, n - 1), start - 1))
+        ends = F.filter(bounds.ends, lambda end, n: end < F.coalesce(F.get(bounds.starts, n + 1), end + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
+    return let(F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends")), between_gaps)
 
 
 def _lowest_grams(

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.batches import TextBatch, arrow_type, map_texts
+from paysieve.llm.expressions import host_name
 from paysieve.llm.joins import join_heavy_in_place
 from paysieve.llm.page_tokens import PARAGRAPHS, Node, PageReader
-from paysieve.llm.quality import host_name
 from paysieve.operators.joins import lookup
 from paysieve.scratch import Workspace, materialize, materialize_measured
 

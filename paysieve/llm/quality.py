@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.llm.expressions import host_name, let
 from paysieve.llm.joins import join_heavy_in_place
 from paysieve.scratch import materialize
 
@@ -69,13 +70,6 @@ def judge_quality(
     return judged.select(*signals.columns, "host_failure_rate", rejected.alias("host_rejected"), kept.alias("kept"))
 
 
-def host_name(source: Column | str) -> Column:
-    """The host of a URL, or a plain name as it is; in lower case and without `www.`. Null if there is none."""
-    in_url = F.regexp_extract(source, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    name = F.lower(F.coalesce(F.nullif(in_url, F.lit("")), F.trim(source)))
-    return F.nullif(F.regexp_replace(name, r"^www\.", ""), F.lit(""))
-
-
 def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """From each document's `host` and `failed_rules`: per host its share, its shrunk failure rates and the verdict."""
     failures = {name: F.array_contains("failed_rules", name) for name in rules.broken()}
@@ -131,7 +125,7 @@ def text_signals(text: Column | str) -> Column:
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), signals)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), signals)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -163,9 +157,4 @@ def _recurring(items: Column, leading_part: Callable[[Column], Column]) -> Colum
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(items), beside_their_like)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. Spark would otherwise evaluate it again for each element that a lambda visits."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.sort_array(items), beside_their_like)

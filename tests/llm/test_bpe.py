@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import sys
+from base64 import b64encode
 from itertools import accumulate
 
 import pytest
@@ -82,6 +83,13 @@ def test_null_decodes_to_nothing_and_an_unknown_id_is_an_error(spark, encoding):
         spark.range(1).select(encoding.decode(F.lit([1, 99_999]))).collect()
 
 
+def test_a_vocabulary_with_a_gap_in_its_ranks(spark, tmp_path):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 300}
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (b64encode(token), rank) for token, rank in ranks.items()))
+    coded = BytePairEncoding(spark, str(tmp_path / "ranks")).encode_batch(batch_of(["cabc"]))
+    assert coded.to_pylist() == [{"token_ids": [99, 300, 99], "token_offsets": [0, 1, 3]}]
+
+
 def test_digests_of_the_sample_documents(spark, small_dir, library):
     rows = by_id(byte_pair_round_trip(spark, small_dir))
     for document in read_table(spark, small_dir, "documents").collect():

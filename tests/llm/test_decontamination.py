@@ -83,6 +83,11 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_dropped_but_nine_words_are_
     assert rows_of(drop_contaminated(documents_of(spark, texts), benchmark), "doc_id") == [(1,), (2,)]
 
 
+def test_very_many_separate_hits_in_one_text(spark):
+    found = find_contamination(documents_of(spark, ["yes no " * 60_000]), small_frame(spark, [(1, "Yes")], BENCHMARK))
+    assert rows_of(found.selectExpr("n_hit", "size(spans)")) == [(60_000, 60_000)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents_of(spark, ["one two"]), small_frame(spark, [], BENCHMARK))
     assert rows_of(found) == [(0, 2, 0, [], [])]

@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from paysieve.llm.quality import beta_priors, host_name, judge_quality, text_signals
+from paysieve.llm.expressions import host_name
+from paysieve.llm.quality import beta_priors, judge_quality, text_signals
 from paysieve.llm.queries import host_quality
 from paysieve.session import small_frame
 from paysieve.sources.tables import read_table
