@@ -92,14 +92,14 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     """The tokens of each `host`'s template, among those on at least `min_pages` and `min_share` of its pages.
 
     Each `token` has its `class`, the `parent_class` in which that is nested, whether it `is_text`, and its
-    `article_share`: of the pages that have it, the share on which it holds the most prose.
+    `article_share`: of the pages that have it, the share on which it holds the most prose. Copies of a
+    page count once.
     """
     outline = map_texts(partial(_outline, arrow_type(_OUTLINE)), _OUTLINE, "html").alias("outline")
     hosted = pages.select(host_name("url").alias("host"), "html").where(F.isnotnull("host"))
     with Workspace(pages.sparkSession) as workspace:
-        outlines, all_hosts = materialize_measured(
-            hosted.select("host", outline).select("host", "outline.*"), pages=F.count("*")
-        )
+        distinct = hosted.select("host", outline).select("host", "outline.*").distinct()
+        outlines, all_hosts = materialize_measured(distinct, pages=F.count("*"))
         hosts = materialize(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
         tokens = materialize(equivalence_classes(outlines).where(F.col("pages") >= min_pages))
         is_frequent = F.col("pages") >= F.col("host_pages") * min_share

@@ -36,9 +36,10 @@ _CLOSES = {
 # The tags, and the words in a class, id or role, by which a page itself marks what surrounds its article.
 _FURNITURE_TAGS = set("aside button dialog footer form label menu nav select svg".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu nav navbar navigation newsletter notice pagination
-    popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply share sidebar signup social
+    sponsor sponsored subscribe toolbar trending""".split()
 )
 
 _MARKUP = re.compile(
@@ -144,9 +145,9 @@ class PageReader:
     def _describe(self, attributes: str) -> tuple[str, bool, bool]:
         """An element's name, whether its attributes make it furniture, and whether they make it a header."""
         if attributes not in self._described:
-            values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+            values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
             name = _INCIDENTAL.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role"))).strip()
-            words = set(re.findall("[a-z0-9]+", name))
+            words = set(map(str.lower, re.findall("[A-Z]+[a-z0-9]*|[a-z0-9]+", name)))
             is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
             self._described[attributes] = (name, is_hidden or bool(words & _FURNITURE_WORDS), "header" in words)
         return self._described[attributes]

@@ -91,7 +91,9 @@ def test_pages_without_a_template_and_hosts_full_of_copies(spark):
     page, article = page_of("semantic", 2)
     long = prose(1, 250_000)
     cases = [((None, page), article), (("http://lone.example.org", page), article), (("?", "just text"), "just text")]
-    cases += [(("http://copies.example.org", page), article)] * 6
+    for copy, text in [(page, article)] * 6 + [page_of("table", n) for n in range(1, 5)]:
+        cases.append((("http://copies.example.org", copy), text))
+    cases += [(("http://near.example.org", page.replace("Cookies!", str(n))), article) for n in range(6)]
     cases += [(("http://a.example.org", empty), "") for empty in (None, "", "<nav>menu</nav><script>x</script>")]
     cases += [(("http://b.example.org", f"<p>{long}"), long)]
     assert extracted(spark, [given for given, _ in cases]) == [text for _, text in cases]
@@ -99,7 +101,7 @@ def test_pages_without_a_template_and_hosts_full_of_copies(spark):
 
 def test_wrappers_sections_and_blocks_without_words(spark):
     pages = {
-        '<form><div class="sidebar-right"><h1>Title</h1><p>Text</p><div class="sidebar">More</div>': "Title\nText",
+        '<form><div class="sidebar-right"><h1>Title</h1><p>Text</p><div id="userComments">No</div>': "Title\nText",
         '<div class="p">One, at length</div><h2>Next</h2><div class="x">No</div><div class="p">Two</div>': (
             "One, at length\nNext\nTwo"
         ),
