@@ -62,12 +62,14 @@ def amount_isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts on a 0-to-1 scale and as standard scores."""
-    return as_doubles(features.add_amount_scaling(Inputs(spark, data_dir).prepared(AMOUNT).drop(*PAIR)), AMOUNT)
+    amounts = materialize(Inputs(spark, data_dir).prepared(AMOUNT).drop(*PAIR))
+    return as_doubles(features.add_amount_scaling(amounts), AMOUNT)
 
 
 def pair_relationship_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusually often each payment's buyer pays its seller, with self-payments marked."""
-    return features.add_relationship_scores(features.add_self_payment_flag(Inputs(spark, data_dir).prepared()))
+    parties = materialize(Inputs(spark, data_dir).prepared())
+    return features.add_relationship_scores(features.add_self_payment_flag(parties))
 
 
 def buyer_burst_features(spark: SparkSession, data_dir: str) -> DataFrame:
