@@ -23,7 +23,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import DEFAULT_SEED
+from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
 from paysieve.llm.batches import ALPHANUMERIC, TextBatch, arrow_type, character_starts, map_texts, tally, whole_text
 from paysieve.llm.licence_texts import NAMES, PASSAGES, decoys, notices_of
 
@@ -161,7 +161,9 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray
 
 
 def _sample_paragraphs(documents: DataFrame, limit: int, seed: int) -> list[str]:
-    paragraphs = documents.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("paragraph"))
+    """About `limit` documents are drawn first, or every task would send in `limit` paragraphs of its own."""
+    chosen = documents.where(uniform_draw("prose", seed, "doc_id", "text") * documents.count() < limit)
+    paragraphs = chosen.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("paragraph"))
     eligible = paragraphs.where(F.length("paragraph").between(1, _LONGEST_SAMPLED_PARAGRAPH))
     drawn = eligible.select(F.xxhash64(F.lit(seed), "doc_id", "paragraph").alias("draw"), "paragraph")
     return [row.paragraph for row in drawn.orderBy("draw").take(limit)]
