@@ -3,11 +3,13 @@
 Each step gives every node the label of a node it is connected to, and merges nodes with the same
 label. Labels are chosen by a fresh random priority, so the graph shrinks geometrically and even
 a long chain takes few steps. Each task labels its own bounded chunk of links in full (Lattanzi
-et al., 2011); a chunk can be any set of links, so hubs need no special care.
+et al., 2011); a chunk can be any set of links, so hubs need no special care. The search ends
+when the links that are left make a single chunk.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -22,32 +24,35 @@ from paysieve.operators.joins import lookup
 from paysieve.scratch import Workspace, materialize, materialize_measured
 
 
-def connected_components(links: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
+def connected_components(links: DataFrame, chunk_links: int = 500_000) -> DataFrame:
     """A `label` for each `id` in stored links (`src`, `dst`), shared by exactly the nodes of one component.
 
-    Direction is ignored. A task holds at most `batches_per_chunk` Arrow batches of links at a time.
+    Direction is ignored. A task holds about `chunk_links` links at most.
     """
+    batch_rows = int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    batches_per_chunk = math.ceil(chunk_links / batch_rows) if batch_rows > 0 else 1
     with Workspace(links.sparkSession) as workspace:
-        mergers, remaining = [], True
-        while remaining:
-            labels = materialize(_choose_labels(links, len(mergers), batches_per_chunk))
+        mergers, remaining = [], links.count()
+        while remaining > chunk_links:
+            proposals = _propose_labels(links, len(mergers), batches_per_chunk).groupBy("id")
+            labels = materialize(proposals.agg(F.min_by("label", _priority("label", len(mergers))).alias("label")))
             links, measured = materialize_measured(_contract(links, labels), links=F.count("*"))
             mergers.append(labels)
-            remaining = measured["links"] > 0
-        final = mergers.pop()
+            remaining = measured["links"]
+        final = _propose_labels(links.coalesce(1), len(mergers), batches_per_chunk=max(remaining, 1))
         for labels in reversed(mergers):
-            merged = lookup(labels, final.toDF("label", "later_label"), ["label"], spread="id")
-            final = materialize(merged.select("id", F.coalesce("later_label", "label").alias("label")))
+            merged = lookup(labels, materialize(final).toDF("label", "later_label"), ["label"], spread="id")
+            final = merged.select("id", F.coalesce("later_label", "label").alias("label"))
         return workspace.keep(final)
 
 
-def _choose_labels(links: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node).alias(f"{node}_priority")
+def _priority(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node).alias(f"{node}_priority")
 
-    ranked = links.select("src", "dst", priority("src"), priority("dst"))
-    proposals = ranked.mapInArrow(partial(_label_chunks, size=batches_per_chunk), "id bigint, label bigint")
-    return proposals.groupBy("id").agg(F.min_by("label", priority("label")).alias("label"))
+
+def _propose_labels(links: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
+    ranked = links.select("src", "dst", _priority("src", step), _priority("dst", step))
+    return ranked.mapInArrow(partial(_label_chunks, size=batches_per_chunk), "id bigint, label bigint")
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -121,11 +121,12 @@ def test_packed_vectors_add_up_like_the_rows_of_their_matrix(matrix):
 
 def test_components_from_chunks_that_each_hold_a_few_links(spark, many_tasks):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        labels = connected_components(stored(spark, mixed_graph()), batches_per_chunk=1)
+        labels = connected_components(stored(spark, mixed_graph()), chunk_links=4)
     assert groups_of(labels) == brute_force.components(mixed_graph())
 
 
-def test_components_of_long_chains(spark):
+@pytest.mark.parametrize("chunk_links", [2000, 500_000])
+def test_components_of_long_chains(spark, chunk_links):
     links = [(n, n + 1, 1) for n in range(20_000) if n != 12_345]
-    labels = connected_components(stored(spark, links, files=8))
+    labels = connected_components(stored(spark, links, files=8), chunk_links)
     assert groups_of(labels) == {frozenset(range(12_346)), frozenset(range(12_346, 20_001))}
