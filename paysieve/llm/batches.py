@@ -11,7 +11,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -97,6 +97,15 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def prefer_small_transfers(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a few batches at a time, unless the session has chosen a size.
+
+    Spark's own size is 64 MB, of which both sides hold several copies outside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(4 * BATCH_BYTES)))
+
+
 def batch_slices(sizes: np.ndarray) -> Iterator[slice]:
     """Cut rows of the given sizes into consecutive batches."""
     ends, start = np.cumsum(sizes), 0

@@ -18,6 +18,7 @@ from paysieve.llm.batches import (
     NON_SPACE,
     batch_slices,
     map_texts,
+    prefer_small_transfers,
     summed,
     xxhash64,
 )
@@ -53,6 +54,15 @@ def test_partial_counts_are_added_up_as_far_as_memory_allows(most_bytes, counts)
     assert not list(summed([]))
 
 
+def test_small_transfers_are_preferred_but_not_forced(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    prefer_small_transfers(session)
+    assert session.conf.get(setting) == str(4 * BATCH_BYTES)
+    session.conf.set(setting, "9m")
+    prefer_small_transfers(session)
+    assert session.conf.get(setting) == "9m"
+
+
 def test_bytes_that_are_not_text_become_replacement_characters(spark):
     corrupted = F.unhex(F.lit("61ff62")).cast("string")
     [row] = spark.range(1).select(map_texts(lambda batch: batch.strings(), "string", corrupted)).collect()
