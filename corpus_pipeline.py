@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.batches import prefer_small_transfers
 from paysieve.llm.bpe import BytePairEncoding, tokenize
 from paysieve.llm.decontamination import drop_contaminated
 from paysieve.llm.language import LanguageIdentifier, keep_identified
@@ -20,26 +21,31 @@ from paysieve.sources.tables import read_table
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that have no letter or fit none of them."""
+    prefer_small_transfers(spark)
     return keep_identified(docs, LanguageIdentifier.fit(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the lowest id, of each group of repeated rows, copies and near copies."""
+    prefer_small_transfers(spark)
     return drop_near_duplicates(docs, shingle_words=4, join=GridJoin(max_distance=4))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
+    prefer_small_transfers(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that reveal them. Every row stays, with `n_chars` counted anew."""
+    prefer_small_transfers(spark)
     return sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and digests of the ids and of the text that they decode to."""
+    prefer_small_transfers(spark)
     return tokenize(docs, BytePairEncoding(spark)).drop("token_offsets")
 
 
