@@ -6,9 +6,10 @@ entity c, as a share of all that there is to tell:
 
     disclosure = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-Here p(c) and p(t) are shares of all documents, and p(c, t) is the share in which t stands near c. A term
-above the threshold is generalised to its stem, such as `zor*`. If the stem is above it too, the term is
-removed. Documents that hold no identifier are left alone.
+Here p(c) and p(t) are shares of all documents, and p(c, t) is the share in which t meets c: it stands near
+c, or anywhere in the text if c is an e-mail address that spells it out. A term above the threshold is
+generalised to its stem, such as `zor*`. If the stem is above it too, the term is removed. Documents that
+hold no identifier are left alone.
 """
 
 from __future__ import annotations
@@ -48,7 +49,9 @@ REMOVED = "[REMOVED]"
 
 # The words of `ALPHANUMERIC`, for where their positions are needed.
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
-_MENTIONS = "terms array<string>, entities array<struct<entity: bigint, context: array<string>>>"
+_NAME_IN_ADDRESS = re.compile(r"[a-z]{3,}")
+_MENTIONS = """terms array<string>,
+    entities array<struct<entity: bigint, context: array<string>, spelled: array<string>>>"""
 _REWRITTEN = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -59,7 +62,7 @@ class DisclosurePolicy:
     max_disclosure: float = 0.8
     # A term stands near an entity if it is among so many words on either side.
     context_words: int = 8
-    # One meeting says nothing about a rare word, however often that text was copied.
+    # One meeting, however often its text was copied, says nothing about a rare word unless the address spells it out.
     min_different_texts: int = 2
 
 
@@ -103,17 +106,21 @@ def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _mentions(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """A stored row for each document with an identifier: its terms, and its entities with the terms near them."""
+    """A stored row for each document with an identifier: its terms, and its entities with the terms they meet."""
     describe = partial(_for_suspects, partial(_describe, policy.context_words), arrow_type(_MENTIONS))
     described = documents.select(document_key(), map_texts(describe, _MENTIONS, "text").alias("found"))
     return materialize(described.where(F.isnotnull("found.entities")).select("key", "found.*"))
 
 
 def _disclosures(documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    entities = mentions.select("key.text_hash", F.inline("entities"))
-    meetings = entities.select("entity", "text_hash", F.explode("context").alias("term")).groupBy("entity", "term")
-    meetings = meetings.agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
-    pairs = materialize(meetings.where(F.col("n_texts") >= policy.min_different_texts))
+    entities = mentions.select("key.text_hash", F.inline("entities")).withColumn("n_spelled", F.size("spelled"))
+    met = entities.select("*", F.posexplode(F.array_union("spelled", "context")).alias("place", "term"))
+    meetings = met.groupBy("entity", "term").agg(
+        F.count("*").alias("n_both"),
+        F.count_distinct("text_hash").alias("n_texts"),
+        F.bool_or(F.col("place") < F.col("n_spelled")).alias("is_spelled"),
+    )
+    pairs = materialize(meetings.where(F.col("is_spelled") | (F.col("n_texts") >= policy.min_different_texts)))
 
     is_wanted, texts = KeyFilter(pairs, F.xxhash64("term")).for_tasks(), documents.select(whole_text().alias("text"))
     counted = texts.mapInArrow(lambda batches: summed(_count_documents(is_wanted, batches)), "term string, n bigint")
@@ -159,8 +166,22 @@ def _describe(context_words: int, text: str) -> tuple | None:
     terms, contexts = [match[0] for match in matches], defaultdict(set)
     for span in identifiers:
         at = bisect_left(matches, span.start, key=re.Match.start)
-        contexts[canonical_form(text, span).encode()].update(terms[max(at - context_words, 0) : at + context_words])
-    return _with_stems(terms), list(zip(xxhash64(contexts).view(np.int64), map(_with_stems, contexts.values())))
+        contexts[canonical_form(text, span)].update(terms[max(at - context_words, 0) : at + context_words])
+    present, hashes = set(terms), xxhash64(map(str.encode, contexts)).view(np.int64)
+    return _with_stems(present), [
+        (entity_hash, _with_stems(near), _with_stems(_spelled_out(entity, present, near)))
+        for entity_hash, (entity, near) in zip(hashes, contexts.items())
+    ]
+
+
+def _spelled_out(entity: str, present: set[str], near: set[str]) -> set[str]:
+    """The terms that are words of an e-mail address, and the nearby ones that are part of its mailbox."""
+    kind, _, address = entity.partition(":")
+    if kind != "email":
+        return set()
+    mailbox = address.partition("@")[0]
+    run_together = {term for term in near if len(term) > STEM_LETTERS and term in mailbox}
+    return run_together | present.intersection(_NAME_IN_ADDRESS.findall(address))
 
 
 def _rewrite(text: str, revealing: list[str] | None) -> tuple | None:

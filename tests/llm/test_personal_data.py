@@ -112,3 +112,14 @@ def test_an_entity_that_every_document_names_is_revealed_by_nothing(spark):
     texts = ["write to help@example.org", "or write to help@example.org"]
     found = find_personal_data(documents_of(spark, texts))
     assert rows_of(found, "text") == [("or write to [EMAIL]",), ("write to [EMAIL]",)]
+
+
+def test_a_rare_name_that_an_address_spells_out_needs_no_second_text(spark, letters):
+    filler = prose(3, 40)
+    cases = {
+        f"Ms Vexmoor thoughts {filler} thoughts.vexmoor7@example.org": f"Ms [REMOVED] thoughts {filler} [EMAIL]",
+        "Ask Thoxley: jthoxley@example.org": "Ask tho*: [EMAIL]",
+        "Vexmoor and Thoxley name no identifier here": "Vexmoor and Thoxley name no identifier here",
+    }
+    rows = by_id(find_personal_data(documents_of(spark, [*cases, *letters])))
+    assert [rows[n].text for n in range(len(cases))] == list(cases.values())
