@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.llm.batches import BATCH_ROWS, TextBatch, arrow_type, map_texts, text_batches, whole_text
@@ -53,13 +53,17 @@ def flatten_turns(
 
 
 def assemble_conversations(flattened: DataFrame, turns_per_piece: int = 256) -> DataFrame:
-    """Join the results of `flatten_turns` into one row, with its `n_turns`, per `conv_id` and `piece`.
+    """Join the results of `flatten_turns` into one row, with its `n_turns`, per `conv_id`, `piece` and `overflow`.
 
     Piece n holds the turn numbers from n times `turns_per_piece` on. Null turn numbers come last, in a null
     piece, and null ids form one conversation. Repeated turns all stay, and equal numbers are ordered by content.
+    No row has more than `turns_per_piece` turns: a piece with more goes on in rows with `overflow` 1, 2 and so on.
     """
+    in_order = Window.partitionBy("conv_id", "piece").orderBy("turn", "formatted", "attachments")
+    placed = flattened.withColumn("piece", F.floor(F.col("turn") / turns_per_piece))
+    placed = placed.withColumn("overflow", F.floor((F.row_number().over(in_order) - 1) / turns_per_piece))
     turn = F.struct("turn", "formatted", "loss_spans", "attachments", F.length("formatted").alias("n_chars"))
-    pieces = flattened.groupBy("conv_id", F.floor(F.col("turn") / turns_per_piece).alias("piece")).agg(
+    pieces = placed.groupBy("conv_id", "piece", "overflow").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count("*").alias("n_turns"),
         F.sum("n_tokens").alias("n_tokens"),
@@ -67,6 +71,7 @@ def assemble_conversations(flattened: DataFrame, turns_per_piece: int = 256) ->
     return pieces.select(
         "conv_id",
         "piece",
+        "overflow",
         "n_turns",
         F.array_join("turns.formatted", "").alias("formatted"),
         _within_piece("loss_spans", "start", "end"),
@@ -83,7 +88,7 @@ def read_back(pieces: DataFrame) -> DataFrame:
     conversation stream through one task, which holds only a batch of them at a time.
     """
     fields = f"conv_id {pieces.schema['conv_id'].dataType.simpleString()}, {_AUDIT}"
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("piece"))
+    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("piece"), "overflow")
     return ordered.mapInArrow(partial(_audit, pa.schema(arrow_type(fields))), fields)
 
 

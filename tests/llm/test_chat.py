@@ -105,3 +105,11 @@ def test_a_huge_conversation_is_assembled_in_bounded_pieces(spark, encoding):
     pieces = assemble_conversations(flatten_turns(small_frame(spark, ordered, TURNS), encoding), turns_per_piece=100)
     assert rows_of(pieces, "piece", "n_turns") == [(piece, 100) for piece in range(30)]
     assert rows_of(read_back(pieces), *AUDITED) == expected_audits(ordered)
+
+
+def test_pieces_stay_bounded_when_turn_numbers_repeat_or_are_null(spark, encoding):
+    ordered = [(1, turn, "assistant", f"text {n // 2:03d}") for turn in (7, None) for n in range(250)]
+    turns = small_frame(spark, reversed(ordered), TURNS)
+    pieces = assemble_conversations(flatten_turns(turns, encoding), turns_per_piece=100)
+    assert rows_of(pieces, "overflow", "n_turns") == sorted([(0, 100), (1, 100), (2, 50)] * 2)
+    assert rows_of(read_back(pieces), *AUDITED) == expected_audits(ordered)
