@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
-from paysieve.scratch import materialize
+from paysieve.scratch import materialize, reads_only_scratch
 from paysieve.session import shuffle_width, small_frame
 
 # A hot group is cut into pieces of about a quarter of an average task, but not into tiny ones.
@@ -21,12 +22,34 @@ MIN_PIECE_ROWS = 10_000
 # Key sizes are estimated from this share of the rows. The estimate only steers where rows are
 # joined; every row takes part in the join.
 _PROBE_SHARE = 0.01
+# A broadcast may take so many times the threshold in memory, since that threshold is meant for compressed files.
+_UNPACKING_ALLOWANCE = 8
+_FIELD_BYTES = 8
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table's planned size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(table)
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the table `is_small` and stays so in memory.
+
+    Files from outside can pack repeated text by any factor, so the rows that come from them are measured.
+    """
+    limit = _UNPACKING_ALLOWANCE * _broadcast_threshold(table)
+    return is_small(table) and (reads_only_scratch(table) or _unpacked_bytes(table) <= limit)
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    fixed_width = (BooleanType, DatetimeType, NumericType)
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, fixed_width)]
+    lengths = [F.zeroifnull(F.octet_length(table[name].cast("string"))).cast("bigint") for name in varying]
+    return table.agg(F.sum(sum(lengths, F.lit(_FIELD_BYTES * (len(table.columns) + 1))))).first()[0] or 0
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -59,8 +82,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     If either side of a join passes the size check, the other is not shuffled. Otherwise the hot keys
     of `rows` are salted; one pass finds them for all the joins.
     """
-    large = [index for index, each in enumerate(lookups) if not is_small(each.table)]
-    rows_are_few = bool(large) and is_small(rows)
+    large = [index for index, each in enumerate(lookups) if not can_broadcast(each.table)]
+    rows_are_few = bool(large) and can_broadcast(rows)
     at_risk = [index for index in large if lookups[index].spread and not rows_are_few]
     groupings = [(lookups[index].keys, lookups[index].spread) for index in at_risk]
     hot_keys = dict(zip(at_risk, find_hot_keys(rows, groupings)))
@@ -70,13 +93,16 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             table = F.broadcast(table)
         elif rows_are_few:
             table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        if index in large and is_small(table):
+            # Left to itself, Spark would broadcast the table by the size of its files.
+            table = table.hint("merge")
         joined = hot_keys[index].join(joined, table, how) if index in hot_keys else joined.join(table, keys, how)
     return joined
 
 
 def repeated_join(rows: DataFrame, keys: list[str], spread: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare stored `rows` for an inner `lookup` in a different table at each step of an iteration."""
-    if is_small(rows):
+    if can_broadcast(rows):
         return partial(F.broadcast(rows).join, on=keys)
     [hot_keys] = find_hot_keys(rows, [(keys, spread)])
     return partial(hot_keys.join, rows)

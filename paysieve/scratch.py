@@ -57,6 +57,11 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def reads_only_scratch(rows: DataFrame) -> bool:
+    """Whether all files behind `rows` were written by `materialize`, so that their size can be trusted."""
+    return all(_PROCESS_FOLDER in name and "/table-" in name for name in rows.inputFiles())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As `materialize`, for when the partitions and the order within them must be kept."""
     checkpoint_root(rows.sparkSession)

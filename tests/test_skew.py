@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordering
-from paysieve.operators.joins import Lookup, find_hot_keys, lookup, lookup_all
+from paysieve.operators.joins import Lookup, can_broadcast, find_hot_keys, is_small, lookup, lookup_all
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.operators.sampling import lowest_draws
 from paysieve.scratch import materialize
@@ -64,6 +64,15 @@ def test_lookup_of_a_few_rows_in_a_large_table(spark, skewed, how):
         assert rows_of(lookup(few, skewed, ["id"], how=how)) == rows_of(few.join(skewed, "id", how))
 
 
+def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, skewed, store, plan_of):
+    table = store.write("notes", spark.range(1, 3000, numPartitions=1).selectExpr("id", "repeat('x', 2000) AS note"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert is_small(table) and not can_broadcast(table) and can_broadcast(table.select("id"))
+        joined = lookup(skewed, table, ["id"])
+        assert "Broadcast" not in plan_of(joined)
+        assert joined.agg(F.count("note")).first()[0] == 2999
+
+
 def test_previous_time_equals_a_plain_window(skewed, many_tasks):
     previous = F.lag("time").over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time"), "id"))
     expected = skewed.withColumn("previous", F.when(F.col("time").isNotNull(), previous))
