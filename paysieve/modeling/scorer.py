@@ -3,12 +3,16 @@
 A payment gets the features it would have had as the only change to that history: it counts once in
 its groups, replacing its own earlier version if it has one, and the statistics stay as they were.
 Its score therefore does not depend on which other payments are scored, or when.
+
+The history is saved in hash buckets, once for each key by which it is looked up. Scoring a few payments reads
+only the buckets of their keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.ml import PipelineModel
@@ -25,11 +29,16 @@ from paysieve.operators.joins import Lookup, lookup, lookup_all
 from paysieve.operators.labels import PARTY_ATTRIBUTES, label_payments
 from paysieve.operators.moments import Moments
 from paysieve.operators.ordering import with_preceding_max
-from paysieve.schemas import CREATED
+from paysieve.schemas import CREATED, PAIR
 from paysieve.scratch import materialize
+from paysieve.session import concurrently
+from paysieve.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from paysieve.sources.store import TableStore
 
 _SAVED_AS = "scorer"
+_PAYMENTS_PER_BUCKET = 2_000_000
+# The tables of a history and their keys, the first of which chooses the bucket.
+_TABLE_KEYS = {"versions": ["dpt_id"], "timeline": ["buyer_id", "dpt_id"], "companies": ["company_id"], **COUNT_KEYS}
 
 
 @dataclass(frozen=True)
@@ -38,27 +47,38 @@ class PaymentHistory:
 
     amount_rules: AmountRules
     statistics: FeatureStatistics
-    tables: dict[str, DataFrame]
+    # A table by name: all of it, or at least what matches some rows that have its first key.
+    table: Callable[[str, DataFrame | None], DataFrame]
 
     @classmethod
     def of(cls, features: FeatureSet, companies: DataFrame) -> PaymentHistory:
         """The history behind a set of features, with the cleaned companies."""
-        history = features.timeline.select("dpt_id", *GROUP_KEYS, CREATED, PREVIOUS_CREATED)
-        counts = {name: history.groupBy(*keys).agg(F.count("*").alias(name)) for name, keys in COUNT_KEYS.items()}
-        tables = {"history": history, "companies": companies.select("company_id", *PARTY_ATTRIBUTES), **counts}
-        return cls(features.amount_rules, features.statistics, tables)
+        history = features.timeline
+        tables = {
+            "versions": history.select("dpt_id", F.struct(*GROUP_KEYS).alias("earlier")),
+            "timeline": history.select("buyer_id", "dpt_id", CREATED, PREVIOUS_CREATED).dropna(subset=CREATED),
+            "companies": companies.select("company_id", *PARTY_ATTRIBUTES),
+            **{name: history.groupBy(*keys).agg(F.count("*").alias(name)) for name, keys in COUNT_KEYS.items()},
+        }
+        return cls(features.amount_rules, features.statistics, lambda name, _: tables[name])
+
+    def save_tables(self, store: TableStore) -> None:
+        """Write the lookup tables, in more buckets the longer the history is."""
+        buckets = max(DEFAULT_BUCKETS, self.table("versions", None).count() // _PAYMENTS_PER_BUCKET)
+        stored = [KeyedTable(store, name, keys, buckets) for name, keys in _TABLE_KEYS.items()]
+        concurrently(store.spark, *[partial(each.replace, self.table(each.name, None)) for each in stored])
 
     def features(self, payments: DataFrame, key: str) -> DataFrame:
         """The `feature_matrix` of stored, raw payments, in which the column `key` is unique."""
         counted = materialize(self._with_counts(fill_defaults(payments, PAYMENT_DEFAULTS), key))
         timed = counted.join(self._previous_times(payments, key), key, "left")
         featured = materialize(self.amount_rules.apply(self.statistics.apply(timed)))
-        return feature_matrix(label_payments(featured, self.tables["companies"]), key)
+        parties = featured.select(F.explode(F.array(*PAIR)).alias("company_id"))
+        return feature_matrix(label_payments(featured, self.table("companies", parties)), key)
 
     def _with_counts(self, payments: DataFrame, key: str) -> DataFrame:
-        earlier_versions = self.tables["history"].select("dpt_id", F.struct(*GROUP_KEYS).alias("earlier"))
-        rows = materialize(lookup(payments, earlier_versions, ["dpt_id"], spread=key))
-        counted = lookup_all(rows, [Lookup(self.tables[name], keys, spread=key) for name, keys in COUNT_KEYS.items()])
+        rows = materialize(lookup(payments, self.table("versions", payments), ["dpt_id"], spread=key))
+        counted = lookup_all(rows, [Lookup(self.table(name, rows), keys, key) for name, keys in COUNT_KEYS.items()])
         for name, keys in COUNT_KEYS.items():
             already_counted = reduce(and_, [F.col("earlier")[column] == F.col(column) for column in keys])
             counted = counted.withColumn(name, F.zeroifnull(name) + 1 - indicator(already_counted))
@@ -68,7 +88,7 @@ class PaymentHistory:
         """An as-of join: merge the payments into their buyers' histories and carry the latest entry forward."""
         timed = payments.where(F.col(CREATED).isNotNull()).select(key, "buyer_id", CREATED, "dpt_id")
         buyers = timed.select("buyer_id").distinct()
-        history = self.tables["history"].where(F.col(CREATED).isNotNull())
+        history = self.table("timeline", timed)
         entries = lookup(history, buyers, ["buyer_id"], spread="dpt_id", how="left_semi").select(
             "buyer_id", CREATED, "dpt_id", F.struct(CREATED, "dpt_id", PREVIOUS_CREATED).alias("entry")
         )
@@ -91,7 +111,7 @@ class PaymentScorer:
 
         def write(path: str) -> None:
             self.classifier.model.save(f"{path}/model")
-            TableStore(store.spark, path).write_all(self.history.tables)
+            self.history.save_tables(TableStore(store.spark, path))
 
         figures = {
             "class_rows": list(self.classifier.class_rows.items()),
@@ -115,7 +135,7 @@ class PaymentScorer:
         history = PaymentHistory(
             AmountRules(Fences(*fences), [tuple(bounds) for bounds in ranges]),
             FeatureStatistics(count_moments, Moments(*gap), tuple(amount_range)),
-            {table: tables.read(table) for table in tables.contents()},
+            lambda name, near: KeyedTable(tables, name, _TABLE_KEYS[name]).read(near),
         )
         return cls(FraudClassifier(PipelineModel.load((version / "model").path), dict(figures["class_rows"])), history)
 

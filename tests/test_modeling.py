@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from unittest.mock import patch
 
@@ -252,6 +253,24 @@ def test_a_new_or_corrected_payment_is_the_only_change_to_the_history(spark, tmp
     assert rows_of(features, "update_id", "transaction_count", "time_diff_minutes") == expected
 
 
+def test_scoring_one_payment_reads_only_its_buckets_of_the_history(spark, odd_dir, store):
+    inputs, buckets_read = Inputs(spark, odd_dir), {}
+    train_scorer(inputs.payments, inputs.clean_companies(), store, settings=QUICK_TRAINING)
+    history = PaymentScorer.load(store).history
+
+    def buckets_of(rows):
+        return rows.select(F.regexp_extract(F.input_file_name(), r"key_bucket=(\d+)", 1)).distinct().count()
+
+    def watched(name, near):
+        buckets_read[name] = buckets_of(history.table(name, near))
+        return history.table(name, near)
+
+    arrival = table(spark, "payment_updates", [{**payment(5, minute=30), "update_id": 0}])
+    assert replace(history, table=watched).features(arrival, "update_id").count() == 1
+    assert buckets_read.pop("companies") <= 2 and len(buckets_read) == 5 and max(buckets_read.values()) == 1
+    assert buckets_of(history.table("versions", None)) > 2
+
+
 def test_updates_get_the_counts_and_gap_of_a_history_that_only_they_have_changed(spark, odd_dir):
     found = modeling.update_feature_matrix(spark, odd_dir)
     assert found.dtypes[2:-1] == [(name, "double") for name in MODEL_FEATURES]
