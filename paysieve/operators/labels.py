@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def join_parties(
 
     `companies` has one row per company. For each role, a mapping such as `{"type": "company_type_group"}`
     adds that column as `buyer_type` or `seller_type`. Defining a view must not start a job, so with `as_view`
-    hot accounts are not sought but left to Spark's adaptive skew join.
+    nothing is measured: broadcasts and hot accounts are left to Spark's adaptive execution.
     """
     companies = companies.select("company_id", *dict.fromkeys([*buyer.values(), *seller.values()]))
     if as_view:
@@ -46,7 +47,11 @@ def join_parties(
         spreads = ["dpt_id", "dpt_id"] if "dpt_id" in rows.columns else ["seller_id", "buyer_id"]
     lookups = [_party_lookup(companies, *party) for party in zip(ROLES, (buyer, seller), spreads)]
     added = [name for each in lookups for name in each.table.columns[1:]]
-    return lookup_all(rows, lookups).select(*rows.columns, *added)
+    if as_view:
+        joined = reduce(lambda result, each: result.join(each.table, each.keys, each.how), lookups, rows)
+    else:
+        joined = lookup_all(rows, lookups)
+    return joined.select(*rows.columns, *added)
 
 
 def with_missing_parties(
