@@ -6,17 +6,14 @@ entity c, as a share of all that there is to tell:
 
     disclosure = PMI(c, t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-Here p(c) and p(t) are shares of all documents, and p(c, t) is the share in which t meets c: it stands near
-c, or anywhere in the text if c is an e-mail address that spells it out. A term above the threshold is
-generalised to its stem, such as `zor*`. If the stem is above it too, the term is removed. Documents that
-hold no identifier are left alone.
+Here p(c), p(t) and p(c, t) are the shares of all documents that hold c, t and both, however far apart.
+A term above the threshold is generalised to its stem, such as `zor*`. If the stem is above it too, the
+term is removed. Documents that hold no identifier are left alone.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,8 +38,8 @@ from paysieve.llm.batches import (
 )
 from paysieve.llm.identifiers import Span, canonical_form, find_identifiers
 from paysieve.llm.joins import KeyFilter, document_key, with_findings
-from paysieve.operators.joins import Lookup, lookup, lookup_all
-from paysieve.scratch import Workspace, materialize
+from paysieve.operators.joins import lookup
+from paysieve.scratch import Workspace, materialize, materialize_measured
 
 STEM_LETTERS = 3
 REMOVED = "[REMOVED]"
@@ -50,8 +47,7 @@ REMOVED = "[REMOVED]"
 # The words of `ALPHANUMERIC`, for where their positions are needed.
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
 _NAME_IN_ADDRESS = re.compile(r"[a-z]{3,}")
-_MENTIONS = """terms array<string>,
-    entities array<struct<entity: bigint, context: array<string>, spelled: array<string>>>"""
+_MENTIONS = "terms array<string>, entities array<struct<entity: bigint, spelled: array<string>>>"
 _REWRITTEN = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -60,8 +56,6 @@ class DisclosurePolicy:
     """When a term counts as giving an entity away."""
 
     max_disclosure: float = 0.8
-    # A term stands near an entity if it is among so many words on either side.
-    context_words: int = 8
     # One meeting, however often its text was copied, says nothing about a rare word unless the address spells it out.
     min_different_texts: int = 2
 
@@ -83,17 +77,15 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
 def term_disclosures(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The highest `disclosure` of each `term` or stem that meets an entity often enough; for choosing a threshold."""
-    return _disclosures(documents, _mentions(documents, policy), policy)
+    return _disclosures(documents, _mentions(documents), policy)
 
 
 def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     with Workspace(documents.sparkSession) as workspace:
-        mentions = _mentions(documents, policy)
-        disclosures = _disclosures(documents, mentions, policy)
+        mentions = _mentions(documents)
+        disclosures = _disclosures(documents, mentions, policy, floor=policy.max_disclosure)
         revealing = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure).select("term"))
-        terms = mentions.select("key", F.explode("terms").alias("term"))
-        suspects, _ = KeyFilter(revealing, F.xxhash64("term")).split(terms, F.xxhash64("term"))
-        found = lookup(suspects, revealing, ["term"], spread="key", how="inner")
+        found = _uses(mentions, revealing)
         findings = workspace.keep(found.groupBy("key").agg(F.collect_set("term").alias("revealing")))
     rewrite = partial(_for_suspects, _rewrite, arrow_type(_REWRITTEN))
     rewritten = with_findings(documents, findings).select(
@@ -105,33 +97,60 @@ def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
-def _mentions(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """A stored row for each document with an identifier: its terms, and its entities with the terms they meet."""
-    describe = partial(_for_suspects, partial(_describe, policy.context_words), arrow_type(_MENTIONS))
+def _mentions(documents: DataFrame) -> DataFrame:
+    """A stored row for each document with an identifier: its distinct terms and stems, and its entities."""
+    describe = partial(_for_suspects, _describe, arrow_type(_MENTIONS))
     described = documents.select(document_key(), map_texts(describe, _MENTIONS, "text").alias("found"))
     return materialize(described.where(F.isnotnull("found.entities")).select("key", "found.*"))
 
 
-def _disclosures(documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    entities = mentions.select("key.text_hash", F.inline("entities")).withColumn("n_spelled", F.size("spelled"))
-    met = entities.select("*", F.posexplode(F.array_union("spelled", "context")).alias("place", "term"))
-    meetings = met.groupBy("entity", "term").agg(
-        F.count("*").alias("n_both"),
-        F.count_distinct("text_hash").alias("n_texts"),
-        F.bool_or(F.col("place") < F.col("n_spelled")).alias("is_spelled"),
-    )
-    pairs = materialize(meetings.where(F.col("is_spelled") | (F.col("n_texts") >= policy.min_different_texts)))
-
-    is_wanted, texts = KeyFilter(pairs, F.xxhash64("term")).for_tasks(), documents.select(whole_text().alias("text"))
-    counted = texts.mapInArrow(lambda batches: summed(_count_documents(is_wanted, batches)), "term string, n bigint")
-    term_counts = materialize(counted.groupBy("term").agg(F.sum("n").alias("n_term")))
-    entity_counts = materialize(entities.groupBy("entity").agg(F.count("*").alias("n_entity")))
-    counts = lookup_all(pairs, [Lookup(term_counts, ["term"], "entity"), Lookup(entity_counts, ["entity"], "term")])
+def _disclosures(
+    documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, floor: float | None = None
+) -> DataFrame:
+    """The highest `disclosure` of each `term`. With a `floor`, only pairs that might exceed it are formed.
 
-    information = F.log(documents.count() / F.col("n_entity"))
+    No pair is in more documents than its entity, so it can exceed the floor only if its term is in fewer than
+    n_entity * (total / n_entity) ** (1 - floor) documents. Every disclosure above the floor is thus exact.
+    """
+    total = documents.count()
+    information = F.log(total / F.col("n_entity"))
+    reach = F.lit(total) if floor is None else F.ceil(F.col("n_entity") * F.exp(information * (1 - floor)))
+    holders, widest = materialize_measured(_holders(mentions).withColumn("reach", reach), reach=F.max("reach"))
+    rare = materialize(_term_counts(documents, mentions).where(F.col("n_term") <= (widest["reach"] or 0)))
+    uses = _uses(mentions, rare).select("key.text_hash", "term", "n_term").distinct()
+
+    is_tested = F.col("is_spelled") | (F.col("n_texts") >= policy.min_different_texts)
+    met = uses.join(holders, "text_hash").withColumn("is_spelled", F.array_contains("spelled", F.col("term")))
+    by_pair = met.where(is_tested & (F.col("n_term") <= F.col("reach"))).groupBy("entity", "n_entity", "term", "n_term")
+    pairs = by_pair.agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.bool_or("is_spelled").alias("is_spelled")
+    ).where(is_tested)
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    return counts.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+
+
+def _holders(mentions: DataFrame) -> DataFrame:
+    """A row for each `entity` and text that holds it, with the text's `copies` and the entity's counts."""
+    held = mentions.select("key.text_hash", F.inline("entities"))
+    held = materialize(held.groupBy(*held.columns).agg(F.count("*").alias("copies")))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
+    return lookup(held, materialize(entities), ["entity"], spread="text_hash", how="inner")
+
+
+def _term_counts(documents: DataFrame, mentions: DataFrame) -> DataFrame:
+    """For each `term` of the mentions, the number `n_term` of all documents that have it."""
+    is_wanted = KeyFilter(mentions.select(F.explode("terms").alias("term")), F.xxhash64("term")).for_tasks()
+    texts = documents.select(whole_text().alias("text"))
+    counted = texts.mapInArrow(lambda batches: summed(_count_documents(is_wanted, batches)), "term string, n bigint")
+    return counted.groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _uses(mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each row of a stored table of terms, with the `key` of every mention that has its `term`."""
+    used = mentions.select("key", F.explode("terms").alias("term"))
+    suspects, _ = KeyFilter(terms, F.xxhash64("term")).split(used, F.xxhash64("term"))
+    return lookup(suspects, terms, ["term"], spread="key", how="inner")
 
 
 def _count_documents(is_wanted: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,29 +177,25 @@ def _for_suspects(work: Callable, result_type: pa.DataType, batch: TextBatch, *o
     return pa.array(results, result_type)
 
 
-def _describe(context_words: int, text: str) -> tuple | None:
+def _describe(text: str) -> tuple | None:
     identifiers = find_identifiers(text)
     if not identifiers:
         return None
-    matches = list(_terms(text, identifiers))
-    terms, contexts = [match[0] for match in matches], defaultdict(set)
-    for span in identifiers:
-        at = bisect_left(matches, span.start, key=re.Match.start)
-        contexts[canonical_form(text, span)].update(terms[max(at - context_words, 0) : at + context_words])
-    present, hashes = set(terms), xxhash64(map(str.encode, contexts)).view(np.int64)
+    present = {match[0] for match in _terms(text, identifiers)}
+    entities = sorted({canonical_form(text, span) for span in identifiers})
+    hashes = xxhash64(map(str.encode, entities)).view(np.int64)
     return _with_stems(present), [
-        (entity_hash, _with_stems(near), _with_stems(_spelled_out(entity, present, near)))
-        for entity_hash, (entity, near) in zip(hashes, contexts.items())
+        (entity_hash, _with_stems(_spelled_out(entity, present))) for entity_hash, entity in zip(hashes, entities)
     ]
 
 
-def _spelled_out(entity: str, present: set[str], near: set[str]) -> set[str]:
-    """The terms that are words of an e-mail address, and the nearby ones that are part of its mailbox."""
+def _spelled_out(entity: str, present: set[str]) -> set[str]:
+    """The terms that are words of an e-mail address or part of its mailbox."""
     kind, _, address = entity.partition(":")
     if kind != "email":
         return set()
     mailbox = address.partition("@")[0]
-    run_together = {term for term in near if len(term) > STEM_LETTERS and term in mailbox}
+    run_together = {term for term in present if len(term) > STEM_LETTERS and term in mailbox}
     return run_together | present.intersection(_NAME_IN_ADDRESS.findall(address))
 
 

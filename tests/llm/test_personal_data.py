@@ -71,6 +71,11 @@ def letters():
     return [*signed, f"Zorblax pays by 4111-1111-1111-1111 {prose(9, 30)}", *copied, *clean]
 
 
+def in_common_use(*texts: str) -> list[str]:
+    """Clean documents that keep the words of these texts from being tied to an identifier."""
+    return [" ".join(texts)] * 5
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark, letters):
     disclosures = dict(rows_of(term_disclosures(documents_of(spark, letters))))
     total = len(letters)
@@ -82,6 +87,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark, letter
 
 
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark, as_if_large, letters):
+    letters = [*letters, *in_common_use(*(prose(n, 30) for n in range(54)))]
     rows = by_id(find_personal_data(documents_of(spark, letters)))
     assert rows[0].text == letters[0].replace("Thorvald Zorblax TZ@example.org", "tho* [REMOVED] [EMAIL]")
     assert [(kind, letters[0][start:end]) for kind, start, end in rows[0].spans] == [
@@ -123,3 +129,16 @@ def test_a_rare_name_that_an_address_spells_out_needs_no_second_text(spark, lett
     }
     rows = by_id(find_personal_data(documents_of(spark, [*cases, *letters])))
     assert [rows[n].text for n in range(len(cases))] == list(cases.values())
+
+
+def test_a_name_reveals_an_identifier_at_any_distance(spark, as_if_large):
+    filler = prose(1, 20)
+    far = [f"Zorblax {filler} call +44 20 7946 0000 letter {n}" for n in range(20)]
+    seldom_near = [f"Vexmoor {filler * (n >= 4)} call 10.0.0.1 letter {n}" for n in range(20)]
+    clean = [f"{filler} call letter {n % 20}" for n in range(200)]
+    documents = documents_of(spark, [*far, *seldom_near, *clean])
+    disclosures = dict(rows_of(term_disclosures(documents)))
+    assert [disclosures.get("zorblax"), disclosures.get("vexmoor")] == pytest.approx([1, 1])
+    expected = [text.replace("Zorblax", "[REMOVED]").replace("+44 20 7946 0000", "[PHONE]") for text in far]
+    expected += [text.replace("Vexmoor", "[REMOVED]").replace("10.0.0.1", "[IP]") for text in seldom_near]
+    assert rows_of(find_personal_data(documents), "doc_id", "text") == list(enumerate([*expected, *clean]))
