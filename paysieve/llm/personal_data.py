@@ -8,7 +8,8 @@ entity c, as a share of all that there is to tell:
 
 Here p(c), p(t) and p(c, t) are the shares of all documents that hold c, t and both, however far apart.
 A term above the threshold is generalised to its stem, such as `zor*`. If the stem is above it too, the
-term is removed. Documents that hold no identifier are left alone.
+term is removed. One shared document is enough, so a word that is rare by chance is hidden like a name.
+Documents that hold no identifier are left alone.
 """
 
 from __future__ import annotations
@@ -46,8 +47,7 @@ REMOVED = "[REMOVED]"
 
 # The words of `ALPHANUMERIC`, for where their positions are needed.
 _TERM = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
-_NAME_IN_ADDRESS = re.compile(r"[a-z]{3,}")
-_MENTIONS = "terms array<string>, entities array<struct<entity: bigint, spelled: array<string>>>"
+_MENTIONS = "terms array<string>, entities array<bigint>"
 _REWRITTEN = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -56,8 +56,6 @@ class DisclosurePolicy:
     """When a term counts as giving an entity away."""
 
     max_disclosure: float = 0.8
-    # One meeting, however often its text was copied, says nothing about a rare word unless the address spells it out.
-    min_different_texts: int = 2
 
 
 def find_personal_data(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -76,14 +74,14 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
 
 def term_disclosures(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """The highest `disclosure` of each `term` or stem that meets an entity often enough; for choosing a threshold."""
-    return _disclosures(documents, _mentions(documents), policy)
+    """The highest `disclosure` of each `term` or stem that shares a text with an entity; for choosing a threshold."""
+    return _disclosures(documents, _mentions(documents))
 
 
 def _sanitised(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     with Workspace(documents.sparkSession) as workspace:
         mentions = _mentions(documents)
-        disclosures = _disclosures(documents, mentions, policy, floor=policy.max_disclosure)
+        disclosures = _disclosures(documents, mentions, floor=policy.max_disclosure)
         revealing = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure).select("term"))
         found = _uses(mentions, revealing)
         findings = workspace.keep(found.groupBy("key").agg(F.collect_set("term").alias("revealing")))
@@ -104,9 +102,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return materialize(described.where(F.isnotnull("found.entities")).select("key", "found.*"))
 
 
-def _disclosures(
-    documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, floor: float | None = None
-) -> DataFrame:
+def _disclosures(documents: DataFrame, mentions: DataFrame, floor: float | None = None) -> DataFrame:
     """The highest `disclosure` of each `term`. With a `floor`, only pairs that might exceed it are formed.
 
     No pair is in more documents than its entity, so it can exceed the floor only if its term is in fewer than
@@ -119,23 +115,24 @@ def _disclosures(
     rare = materialize(_term_counts(documents, mentions).where(F.col("n_term") <= (widest["reach"] or 0)))
     uses = _uses(mentions, rare).select("key.text_hash", "term", "n_term").distinct()
 
-    is_tested = F.col("is_spelled") | (F.col("n_texts") >= policy.min_different_texts)
-    met = uses.join(holders, "text_hash").withColumn("is_spelled", F.array_contains("spelled", F.col("term")))
-    by_pair = met.where(is_tested & (F.col("n_term") <= F.col("reach"))).groupBy("entity", "n_entity", "term", "n_term")
-    pairs = by_pair.agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.bool_or("is_spelled").alias("is_spelled")
-    ).where(is_tested)
+    met = uses.join(holders, "text_hash").where(F.col("n_term") <= F.col("reach"))
+    pairs = met.groupBy("entity", "n_entity", "term", "n_term").agg(F.sum("copies").alias("n_both"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
     return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
 def _holders(mentions: DataFrame) -> DataFrame:
-    """A row for each `entity` and text that holds it, with the text's `copies` and the entity's counts."""
-    held = mentions.select("key.text_hash", F.inline("entities"))
-    held = materialize(held.groupBy(*held.columns).agg(F.count("*").alias("copies")))
-    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
-    return lookup(held, materialize(entities), ["entity"], spread="text_hash", how="inner")
+    """A row for each `entity` and text that holds it, with the text's `copies` and the entity's documents `n_entity`.
+
+    Entities that are in the very same texts have the same disclosures, so one of them stands for all. A long
+    list of addresses is thus paired with its terms once.
+    """
+    held = mentions.select("key.text_hash", F.explode("entities").alias("entity"))
+    held = materialize(held.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("texts"))
+    distinct = entities.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    return lookup(held, materialize(distinct), ["entity"], spread="text_hash", how="inner")
 
 
 def _term_counts(documents: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -181,22 +178,8 @@ def _describe(text: str) -> tuple | None:
     identifiers = find_identifiers(text)
     if not identifiers:
         return None
-    present = {match[0] for match in _terms(text, identifiers)}
-    entities = sorted({canonical_form(text, span) for span in identifiers})
-    hashes = xxhash64(map(str.encode, entities)).view(np.int64)
-    return _with_stems(present), [
-        (entity_hash, _with_stems(_spelled_out(entity, present))) for entity_hash, entity in zip(hashes, entities)
-    ]
-
-
-def _spelled_out(entity: str, present: set[str]) -> set[str]:
-    """The terms that are words of an e-mail address or part of its mailbox."""
-    kind, _, address = entity.partition(":")
-    if kind != "email":
-        return set()
-    mailbox = address.partition("@")[0]
-    run_together = {term for term in present if len(term) > STEM_LETTERS and term in mailbox}
-    return run_together | present.intersection(_NAME_IN_ADDRESS.findall(address))
+    entities = {canonical_form(text, span).encode() for span in identifiers}
+    return _with_stems(match[0] for match in _terms(text, identifiers)), xxhash64(entities).view(np.int64)
 
 
 def _rewrite(text: str, revealing: list[str] | None) -> tuple | None:

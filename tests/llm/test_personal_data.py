@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
+from itertools import chain, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paysieve.llm.identifiers import IDENTIFIER_KINDS, find_identifiers
-from paysieve.llm.personal_data import find_personal_data, term_disclosures
+from paysieve.llm.personal_data import DisclosurePolicy, find_personal_data, term_disclosures
 from paysieve.llm.queries import personal_data_spans
 from paysieve.sources.tables import read_table
 from tests.comparison import rows_of
@@ -83,11 +85,11 @@ def test_disclosure_is_mutual_information_over_information_content(spark, letter
         frequency = sum(bool(re.search(rf"\b{term.rstrip('*')}", text.lower())) for text in letters)
         assert frequency >= documents
         assert disclosures[term] == pytest.approx(math.log(total / frequency) / math.log(total / 4))
-    assert "quillfeather" not in disclosures
+    assert disclosures["quillfeather"] == pytest.approx(1)
 
 
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark, as_if_large, letters):
-    letters = [*letters, *in_common_use(*(prose(n, 30) for n in range(54)))]
+    letters = [*letters, *in_common_use("A note from, at, pays by", *(prose(n, 30) for n in range(54)))]
     rows = by_id(find_personal_data(documents_of(spark, letters)))
     assert rows[0].text == letters[0].replace("Thorvald Zorblax TZ@example.org", "tho* [REMOVED] [EMAIL]")
     assert [(kind, letters[0][start:end]) for kind, start, end in rows[0].spans] == [
@@ -96,7 +98,7 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark,
         ("email", "TZ@example.org"),
     ]
     assert rows[4].text.startswith("[REMOVED] pays by [CARD] ")
-    assert rows[5].text == "A note from Quillfeather at [EMAIL]"
+    assert rows[5].text == "A note from [REMOVED] at [EMAIL]"
     assert all((rows[n].text, rows[n].spans) == (letters[n], []) for n in range(8, len(letters)))
 
 
@@ -109,7 +111,7 @@ def test_overlapping_adjacent_and_late_identifiers(spark):
         "4111111111111112 and 10.0.0.256": "4111111111111112 and 10.0.0.256",
         f"{long} jo@example.org": f"{long} [EMAIL]",
     }
-    rows = by_id(find_personal_data(documents_of(spark, cases)))
+    rows = by_id(find_personal_data(documents_of(spark, [*cases, *in_common_use(long, "🙂é ü")])))
     assert [rows[n].text for n in range(len(cases))] == list(cases.values())
     assert rows[len(ODD_TEXTS)].spans == [("phone", 3, 19), ("ip", 6, 19)]
 
@@ -127,7 +129,7 @@ def test_a_rare_name_that_an_address_spells_out_needs_no_second_text(spark, lett
         "Ask Thoxley: jthoxley@example.org": "Ask tho*: [EMAIL]",
         "Vexmoor and Thoxley name no identifier here": "Vexmoor and Thoxley name no identifier here",
     }
-    rows = by_id(find_personal_data(documents_of(spark, [*cases, *letters])))
+    rows = by_id(find_personal_data(documents_of(spark, [*cases, *letters, *in_common_use(filler, "Ms, Ask")])))
     assert [rows[n].text for n in range(len(cases))] == list(cases.values())
 
 
@@ -142,3 +144,32 @@ def test_a_name_reveals_an_identifier_at_any_distance(spark, as_if_large):
     expected = [text.replace("Zorblax", "[REMOVED]").replace("+44 20 7946 0000", "[PHONE]") for text in far]
     expected += [text.replace("Vexmoor", "[REMOVED]").replace("10.0.0.1", "[IP]") for text in seldom_near]
     assert rows_of(find_personal_data(documents), "doc_id", "text") == list(enumerate([*expected, *clean]))
+
+
+def test_one_text_ties_a_name_to_an_identifier_of_any_kind(spark):
+    filler = prose(1, 20)
+    cases = {
+        "Zorblax: +44 20 7946 0000": "[REMOVED]: [PHONE]",
+        f"Vexmoor {filler} 4111111111111111": f"[REMOVED] {filler} [CARD]",
+        f"10.0.0.1 {filler} Quillfeather": f"[IP] {filler} [REMOVED]",
+    }
+    rows = by_id(find_personal_data(documents_of(spark, [*cases, *in_common_use(filler)])))
+    assert [rows[n].text for n in range(len(cases))] == list(cases.values())
+
+
+@pytest.mark.parametrize("threshold", [0.45, 0.8])
+def test_the_hidden_terms_are_those_found_from_all_pairs(spark, letters, threshold):
+    texts = [*letters, *(f"10.0.0.{n % 3} {prose(n, 25)} 10.0.1.{n % 3} and 10.0.2.{n // 2}" for n in range(9))]
+    entities = [{text[start:end] for _, start, end in plain_matches(text)} for text in texts]
+    words = [re.findall(r"\w+", re.sub("|".join(PATTERNS.values()), " ", text).lower()) for text in texts]
+    terms = [{*own, *(f"{word[:3]}*" for word in own)} for own in words]
+    n_entity, n_term = Counter(chain(*entities)), Counter(chain(*terms))
+    revealing = set()
+    for (entity, term), n_both in Counter(chain(*map(product, entities, terms))).items():
+        odds = len(texts) / n_entity[entity]
+        if math.log(odds * n_both / n_term[term], odds) > threshold:
+            revealing.add(term)
+    rows = by_id(find_personal_data(documents_of(spark, texts), DisclosurePolicy(threshold)))
+    for n, text in enumerate(texts):
+        hidden = [text[start:end].lower() for kind, start, end in rows[n].spans if kind == "term"]
+        assert hidden == [word for word in words[n] if entities[n] and word in revealing]
