@@ -6,7 +6,8 @@
 2. A frequent class is valid as far as its tokens keep their order on all pages and its text lies within
    its own elements. Each class is nested in the class of the element around it. Together they are the template.
 3. Text that is not part of the template fills its slots. Each page votes for the slot with its most prose.
-   The article is what fills the host's favourite slot, also on a page where an advert is longer.
+   The article is what fills the host's favourite slot, also on a page where an advert is longer, and the other
+   slots with prose that belong to it: those in the same <main>, and unnamed sibling divs of several paragraphs.
 
 A page that fits no template, as on a host with very few pages, goes by its own vote.
 """
@@ -187,8 +188,9 @@ def _article(nodes: list[Node], template: Mapping[int, float | None]) -> str:
         # All pages of the host say the same, or there are too few to tell what is fixed.
         template = {}
     favoured = [node.token for node in nodes if template.get(node.token)]
-    slot = max(favoured, key=template.get) if favoured else Outline.of(nodes).vote(fixed=template)
-    inside, blocks, headline = _roots(nodes, slot), [], None
+    outline = Outline.of(nodes)
+    roots = _roots(nodes, max(favoured, key=template.get) if favoured else outline.vote(fixed=template))
+    inside, blocks, headline = roots | _further_blocks(nodes, outline, roots, fixed=template), [], None
     for at, node in enumerate(nodes[1:], 1):
         parent = nodes[node.parent]
         if node.parent in inside:
@@ -213,3 +215,18 @@ def _roots(nodes: list[Node], slot: int | None) -> set[int]:
         return set()
     between = (at for at in range(filling[0], filling[-1]) if nodes[at].container == nodes[filling[0]].parent)
     return {*between, *(article_around[at] or at for at in filling)}
+
+
+def _further_blocks(nodes: list[Node], outline: Outline, roots: set[int], fixed: Collection[int]) -> set[int]:
+    """The blocks of each slot with prose that shares a <main> with a root, or continues it as an unnamed div."""
+    main_around, prose_blocks = {-1: None}, Counter()
+    for at, (node, slot, weight) in enumerate(zip(nodes, outline.slots, outline.weights)):
+        main_around[at] = at if node.tag == "main" else main_around[node.parent]
+        if weight and node.token not in fixed:
+            prose_blocks[slot] += 1
+    mains = {main_around[at] for at in roots} - {None}
+    bare_divs = {at: node.parent for at, node in enumerate(nodes) if node.tag == "div" and node.is_anonymous}
+    parents = {bare_divs[at] for at in roots if at in bare_divs}
+    slots = {slot for slot in prose_blocks if main_around[slot] in mains}
+    slots |= {slot for slot, blocks in prose_blocks.items() if blocks > 1 and bare_divs.get(slot) in parents}
+    return {at for at, slot in enumerate(outline.slots) if slot in slots}

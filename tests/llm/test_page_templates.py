@@ -111,6 +111,23 @@ def test_wrappers_sections_and_blocks_without_words(spark):
     assert extracted(spark, [(None, page) for page in pages]) == list(pages.values())
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        """<main><div class=lead><p>{}</p></div><div class=ad>{other}</div><div class=body><p>{}<p>{}</div>
+        <div class=more><h3><a>{other}</a></h3></div><section><div class=end>{}</div></section></main><p>{other}""",
+        "<main><div class=lead><p>{}</div><article><p>{}<p>{}<p>{}</article><aside>{other}</aside></main>",
+        "<div><p>{}<p>{}</div><div><p>{}<p>{}</div><div class=x><p>{other}<p>{other}</div>",
+    ],
+    ids=["main", "lead_beside_article", "unnamed_siblings"],
+)
+def test_an_article_split_over_several_containers_is_kept_whole(spark, layout):
+    articles = [[prose(n * 10 + part, 20 + 10 * part) for part in range(4)] for n in range(9)]
+    pages = [layout.format(*parts, other=prose(500 + n, 5)) for n, parts in enumerate(articles)]
+    hosted = [("http://split.example.org", page.replace("</div>", "<p>Support us.</div>")) for page in pages[1:]]
+    assert extracted(spark, [(None, pages[0]), *hosted]) == ["\n".join(parts) for parts in articles]
+
+
 def test_markup_is_read_as_in_a_browser():
     page = """<!DOCTYPE html><!-- <p>no --><SCRIPT>a="</p><p>no"</SCRIPT><P title="a>b">one <b>t</b>wo&nbsp;
         &amp;lt; 1 < 2<span hidden>no</span><p>caf&eacute; &#x1F642;<br>next</div></p><ul><li>a<li>b</ul>end<!-- open"""
