@@ -93,8 +93,8 @@ def read_back(pieces: DataFrame) -> DataFrame:
 
 
 def format_and_read_back(turns: DataFrame, encoding: BytePairEncoding) -> DataFrame:
-    """All three steps for turns of plain text. Dealing the turns by conversation lets the last two share a shuffle."""
-    return read_back(assemble_conversations(flatten_turns(turns, encoding).repartition("conv_id")))
+    """All three steps for turns of plain text. Only the last brings a whole conversation into one task."""
+    return read_back(assemble_conversations(flatten_turns(turns, encoding)))
 
 
 def _within_piece(name: str, *positions: str) -> Column:

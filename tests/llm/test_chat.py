@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
@@ -85,10 +86,10 @@ def test_typed_parts_become_ordered_placeholders_with_their_token_counts(spark,
     assert piece.n_tokens == len(ids.values) + 4 * 3 + 30 + 38 + 1536 + 768 + 256
 
 
-def test_the_sample_conversations_come_back_after_one_shuffle(spark, medium_dir, encoding):
+def test_the_sample_conversations_come_back_after_two_shuffles(spark, medium_dir, encoding):
     turns = read_table(spark, medium_dir, "conversations")
     audits = format_and_read_back(turns, encoding)
-    assert audits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert audits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert rows_of(audits, *AUDITED) == expected_audits(rows_of(turns))
 
 
@@ -107,6 +108,15 @@ def test_a_huge_conversation_is_assembled_in_bounded_pieces(spark, encoding):
     assert rows_of(read_back(pieces), *AUDITED) == expected_audits(ordered)
 
 
+def test_a_long_conversation_meets_in_one_task_only_for_its_digest(spark, many_tasks, encoding):
+    ordered = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id in (None, 1) for turn in range(1500)]
+    audits = format_and_read_back(small_frame(spark, reversed(ordered), TURNS), encoding)
+    plan = re.sub(r"#\d+L?", "", audits._jdf.queryExecution().executedPlan().toString())
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", plan) == ["conv_id", "conv_id, piece"]
+    assert plan.index("Exchange") < plan.index("collect_list") < plan.index("Window") < plan.rindex("Exchange")
+    assert rows_of(audits, *AUDITED) == expected_audits(ordered)
+
+
 def test_pieces_stay_bounded_when_turn_numbers_repeat_or_are_null(spark, encoding):
     ordered = [(1, turn, "assistant", f"text {n // 2:03d}") for turn in (7, None) for n in range(250)]
     turns = small_frame(spark, reversed(ordered), TURNS)
