@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.graph.blocks import Block, BlockGraph, Step
+from paysieve.graph.blocks import Block, BlockGraph, Step, faces_hub
 from paysieve.graph.islands import island_dependencies, split_off_islands
 from paysieve.graph.links import with_end_values
 from paysieve.graph.vectors import occupied, pack, sums
@@ -119,6 +119,8 @@ def _advance(width: int, block: Block, vectors: pa.Table) -> pa.Table:
 
     ports = np.unique(block.ports[np.isin(block.ids, reached["key"])])
     onward = sums(reached, block.ids, block.ports, ports, width)
+    # A hub that has passed on the paths from a source was reached by it, and needs no answer.
+    onward[occupied(arriving, ports, width) & faces_hub(ports)[:, None]] = 0
     return pa.concat_tables([block.kept(_PATHS, reached), block.sent(_ARRIVING, ports, onward)])
 
 
@@ -145,8 +147,8 @@ def _of_kind(vectors: pa.Table, kind: str) -> pa.Table:
 
 
 def _vectors(step: Step, kind: str, with_values: bool = True) -> Step:
-    values = "values" if with_values else "binary(NULL) AS values"
-    chosen = step.vectors.where(f"kind = '{kind}'").selectExpr("block", "kind", "key", "positions", values)
+    values = [name if with_values else f"binary(NULL) AS {name}" for name in ("codes", "values")]
+    chosen = step.vectors.where(f"kind = '{kind}'").selectExpr("block", "kind", "key", "positions", *values)
     return Step(chosen, step.size)
 
 

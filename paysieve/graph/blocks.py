@@ -3,13 +3,14 @@
 Nodes are hashed into blocks. The links between a node and its less connected neighbours in one block form a
 bundle, with a port at either end (the hybrid cut of Chen, Shi, Chen and Chen, 2015). A port sends the sum of
 its nodes' vectors and hands what it receives to each of them. A hub thus exchanges one vector per block,
-however many neighbours it has, and one step over all links is a single shuffle.
+however many neighbours it has, and one step over all links is a single shuffle. Nodes with few links are hashed
+together with others of their smallest hub, which makes for fewer bundles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from paysieve.graph.links import with_end_values
 from paysieve.graph.vectors import VECTOR_SCHEMA, pack
-from paysieve.operators.joins import is_small
+from paysieve.operators.joins import is_small, lookup
 from paysieve.scratch import materialize, materialize_measured
 from paysieve.session import shuffle_width, small_frame
 
 # A graph is spread over all tasks only when that leaves each of them this many links.
 _FEWEST_LINKS_PER_TASK = 4_000
 _NOWHERE = -1
+# Spokes with up to so many hubs are placed in groups, of which a block has room for at least so many.
+_FEW_HUBS = 8
+_GROUPS_PER_BLOCK = 32
 
 
 class Block(NamedTuple):
@@ -72,10 +77,12 @@ class BlockGraph:
         needed = math.ceil(link_count / self.block_links)
         for_speed = min(link_count // _FEWEST_LINKS_PER_TASK, shuffle_width(spark))
         self._block_count = max(needed, for_speed, 1)
+        self._homes = materialize(self._place(links))
 
         # Bundles number their ports upward from 0, and entrances theirs downward from -1.
         doors = small_frame(spark, [(node, ~index) for index, node in enumerate(entrances)], "id bigint, port bigint")
-        self._doors = doors.withColumns({"block": self._block_of("id"), "peer": F.lit(_NOWHERE)})
+        place = {"block": F.coalesce("block", self._block_of("id")), "peer": F.lit(_NOWHERE)}
+        self._doors = materialize(lookup(doors, self._homes, ["id"]).withColumns(place))
         self._blocks = materialize(self._wire(links))
 
     def enter(self, entrances: Sequence[int], kind: str) -> Step:
@@ -89,7 +96,7 @@ class BlockGraph:
         """Bring the given vectors to their blocks, and store what `work` makes of them there."""
 
         def work_on_block(vectors: pa.Table, wiring: pa.Table) -> pa.Table:
-            wires, leaves = (pa.Table.from_struct_array(wiring[name][0].values) for name in ("wires", "leaves"))
+            wires, leaves = (pa.ipc.open_stream(wiring[name][0].as_py()).read_all() for name in ("wires", "leaves"))
             columns = [wires[name].to_numpy() for name in ("id", "port", "peer")]
             return work(Block(wiring["block"][0].as_py(), *columns, leaves), vectors)
 
@@ -98,32 +105,66 @@ class BlockGraph:
             blocks = blocks.join(F.broadcast(given.vectors.select("block")), "block", "left_semi")
         schema = ", ".join([VECTOR_SCHEMA, "kind string", "block int", *added_columns])
         made = self._by_block(given.vectors).cogroup(self._by_block(blocks)).applyInArrow(work_on_block, schema)
-        stored, measured = materialize_measured(made, size=F.count("*"))
+        stored, measured = materialize_measured(made, compact=True, size=F.count("*"))
         return Step(stored, measured["size"])
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         """One block per task, so that a Python worker has read all its input before it writes."""
         return rows.repartitionById(self._block_count, "block").groupBy("block")
 
-    def _block_of(self, node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(self._block_count)).cast("int")
+    def _block_of(self, *keys: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._block_count)).cast("int")
+
+    def _place(self, links: DataFrame) -> DataFrame:
+        """The `block` of each `id` that is not a leaf. Any placement gives the same sums."""
+        hubs = materialize(links.groupBy("hub").agg(F.count_if(~F.col("is_leaf")).alias("spokes")))
+        core = lookup(links.where("NOT is_leaf"), hubs, ["hub"], spread="spoke", how="inner")
+        smallest = F.min(F.struct("spokes", "hub")).alias("smallest")
+        spokes = core.groupBy(F.col("spoke").alias("id")).agg(smallest, F.count("*").alias("hubs"))
+        group_size = max(self.block_links // (_FEW_HUBS * _GROUPS_PER_BLOCK), 1)
+        group = F.pmod(F.xxhash64("id"), F.ceil(F.col("smallest.spokes") / group_size))
+        in_group = F.when(F.col("hubs") <= _FEW_HUBS, self._block_of("smallest.hub", group))
+        nodes = spokes.join(hubs.selectExpr("hub AS id"), "id", "full")
+        return nodes.select("id", in_group.otherwise(self._block_of("id")).alias("block"))
 
     def _wire(self, links: DataFrame) -> DataFrame:
         """One row per block, with its `wires` and the `leaves` of its nodes. No list here outgrows a block."""
-        bundled = links.where("NOT is_leaf").groupBy("hub", self._block_of("spoke").alias("spoke_block"))
-        bundles = bundled.agg(F.collect_list("spoke").alias("spokes"), self._block_of("hub").alias("hub_block"))
-        # The two ports of a bundle differ in their last bit.
+        core = links.where("NOT is_leaf").selectExpr("hub AS src", "spoke AS dst")
+        ends = with_end_values(core, self._homes, "block")
+        placed = ends.selectExpr("src AS hub", "dst AS spoke", "src_block AS hub_block", "dst_block AS spoke_block")
+        bundles = placed.groupBy("hub", "hub_block", "spoke_block").agg(F.collect_list("spoke").alias("spokes"))
+        # The two ports of a bundle differ in their last bit, which is 1 on the side of the spokes.
         ports = materialize(bundles.withColumn("port", 2 * F.monotonically_increasing_id())).selectExpr(
             "stack(2, hub_block, port, spoke_block, array(hub), spoke_block, port + 1, hub_block, spokes)"
             " AS (block, port, peer, ids)"
         )
         wires = ports.withColumn("id", F.explode("ids")).drop("ids").unionByName(self._doors)
-        leaves = links.where("is_leaf").groupBy(F.col("hub").alias("id")).count()
+        leaves = links.where("is_leaf").groupBy(F.col("hub").alias("id")).count().join(self._homes, "id")
         parts = wires.select("block", F.struct("id", "port", "peer").alias("wire")).unionByName(
-            leaves.select(self._block_of("id").alias("block"), F.struct("id", "count").alias("leaf")),
+            leaves.select("block", F.struct("id", "count").alias("leaf")),
             allowMissingColumns=True,
         )
-        return parts.groupBy("block").agg(F.collect_list("wire").alias("wires"), F.collect_list("leaf").alias("leaves"))
+        lists = F.sort_array(F.collect_list("wire")).alias("wires"), F.collect_list("leaf").alias("leaves")
+        return parts.groupBy("block").agg(*lists).mapInArrow(_compress_lists, "block int, wires binary, leaves binary")
+
+
+def faces_hub(ports: np.ndarray) -> np.ndarray:
+    """Whether each port is on the side of a bundle's spokes, so that a single node is at its other end."""
+    return ports & 1 == 1
+
+
+def _compress_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every step shuffles the lists of each block, so they are kept as compressed Arrow tables."""
+
+    def compressed(entries: pa.ListScalar) -> bytes:
+        sink, table = pa.BufferOutputStream(), pa.RecordBatch.from_struct_array(entries.values)
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write(table)
+        return sink.getvalue().to_pybytes()
+
+    for batch in batches:
+        lists = {name: pa.array(map(compressed, batch[name]), pa.binary()) for name in ("wires", "leaves")}
+        yield pa.record_batch({"block": batch["block"], **lists})
 
 
 def _placed(vectors: pa.Table, kind: str, blocks: np.ndarray) -> pa.Table:

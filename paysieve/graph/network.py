@@ -34,9 +34,9 @@ class PaymentNetwork:
 
     def __init__(self, totals: DataFrame, source_count: int = BETWEENNESS_SOURCES, seed: int = DEFAULT_SEED) -> None:
         self._spark, self._source_count, self._seed = totals.sparkSession, source_count, seed
-        self.edges = materialize(totals)
+        self.edges = materialize(totals, compact=True)
         numbered = account_totals(self.edges).withColumn("id", F.monotonically_increasing_id())
-        self._accounts, measured = materialize_measured(numbered, accounts=F.count("*"))
+        self._accounts, measured = materialize_measured(numbered, compact=True, accounts=F.count("*"))
         self.node_count: int = measured["accounts"]
 
     @property

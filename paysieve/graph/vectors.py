@@ -1,6 +1,7 @@
 """Sparse vectors in table rows, and their sums as NumPy matrices.
 
-A vector's `positions` and `values` are packed as bytes, which Spark shuffles and stores without visiting each number.
+A vector is packed as bytes, which Spark shuffles and stores without visiting each number. Its `positions` take a bit
+each. Path counts and their shares repeat a lot, so it lists its distinct `values`, and has a byte of `codes` per entry.
 """
 
 from __future__ import annotations
@@ -9,46 +10,84 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VECTOR_SCHEMA = "key bigint, positions binary, values binary"
+VECTOR_SCHEMA = "key bigint, positions binary, codes binary, values binary"
 
-_POSITION = np.dtype("<u2")
 _VALUE = np.dtype("<f8")
+# Each run of so many entries of a vector has its own list of values, so that a byte is always enough for a code.
+_RUN = 256
 
 
 def pack(keys: np.ndarray, matrix: np.ndarray) -> pa.Table:
-    """One vector for each row of the matrix that is not all zeros."""
-    height, width = matrix.shape
-    if width > np.iinfo(_POSITION).max:
-        raise ValueError(f"A vector cannot have {width} positions.")
-    cells = np.flatnonzero(matrix != 0)
-    starts = np.searchsorted(cells, np.arange(height + 1) * width)
-    filled = np.diff(starts) > 0
-    offsets = np.append(starts[:-1][filled], len(cells))
-    positions, values = (cells % max(width, 1)).astype(_POSITION), matrix.ravel()[cells].astype(_VALUE, copy=False)
-    return pa.table({"key": keys[filled], "positions": _packed(positions, offsets), "values": _packed(values, offsets)})
+    """One vector for each row of the matrix that is not all zeros. No value is rounded."""
+    marks = matrix != 0
+    entries, filled = matrix.take(np.flatnonzero(marks)).astype(_VALUE, copy=False), marks.any(axis=1)
+    bits = np.packbits(marks[filled], axis=1)
+    offsets, run_starts, run_sizes = _runs(bits)
+
+    run_keys = np.repeat(np.arange(len(run_starts)) * len(entries), run_sizes)
+    numbers = _numbered(run_keys + _numbered(entries))
+    values = np.empty(numbers.max(initial=-1) + 1, _VALUE)
+    values[numbers] = entries
+    codes = (numbers - np.repeat(numbers[run_starts], run_sizes)).astype(np.uint8)
+    return pa.table(
+        {
+            "key": keys[filled],
+            "positions": _packed(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]),
+            "codes": _packed(codes, offsets),
+            "values": _packed(values, np.append(numbers[offsets[:-1]], len(values))),
+        }
+    )
 
 
 def sums(vectors: pa.Table, senders: np.ndarray, receivers: np.ndarray, wanted: np.ndarray, width: int) -> np.ndarray:
     """Add the vector whose key is `senders[i]` to `receivers[i]`; return one row for each `wanted` receiver."""
     taken, rows = pc.index_in(senders, vectors["key"]), pc.index_in(receivers, pa.array(wanted))
     moves = pa.table({"taken": taken, "row": rows}).drop_null().sort_by("row")
-    moved = vectors.select(["positions", "values"]).take(moves["taken"])
-    totals = np.bincount(_cells(moved, moves["row"], width), _unpacked(moved["values"], _VALUE), len(wanted) * width)
+    moved = vectors.select(["positions", "codes", "values"]).take(moves["taken"])
+    bits = _bits(moved, width)
+    totals = np.bincount(_cells(bits, moves["row"], width), _entries(moved, bits), len(wanted) * width)
     return totals.astype(float, copy=False).reshape(len(wanted), width)
 
 
 def occupied(vectors: pa.Table, wanted: np.ndarray, width: int) -> np.ndarray:
     """For each `wanted` key, a row that is true at the positions of its vectors."""
     rows = pc.index_in(vectors["key"], pa.array(wanted))
-    marks = np.zeros(len(wanted) * width, bool)
-    marks[_cells(vectors.filter(rows.is_valid()), rows.drop_null(), width)] = True
-    return marks.reshape(len(wanted), width)
+    bits = _bits(vectors.select(["positions"]).filter(rows.is_valid()), width)
+    marks = np.zeros((len(wanted), bits.shape[1]), np.uint8)
+    np.bitwise_or.at(marks, rows.drop_null().to_numpy(), bits)
+    return np.unpackbits(marks, axis=1, count=width).view(bool)
 
 
-def _cells(vectors: pa.Table, rows: pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.binary_length(vectors["positions"]).to_numpy() // _POSITION.itemsize
-    cells = np.repeat(rows.to_numpy().astype(np.int64) * width, lengths)
-    cells += _unpacked(vectors["positions"], _POSITION)
+def _numbered(items: np.ndarray) -> np.ndarray:
+    """Number the distinct items from 0, in the order in which they first occur."""
+    return pc.dictionary_encode(items).indices.to_numpy()
+
+
+def _lengths(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+
+
+def _runs(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Among the entries of all vectors: the bounds of the vectors, and the start and size of each run."""
+    lengths = _lengths(bits)
+    offsets, counts = np.append(0, lengths.cumsum()), -(-lengths // _RUN)
+    starts = np.repeat(offsets[:-1] - _RUN * (counts.cumsum() - counts), counts) + _RUN * np.arange(counts.sum())
+    return offsets, starts, np.diff(starts, append=offsets[-1])
+
+
+def _entries(vectors: pa.Table, bits: np.ndarray) -> np.ndarray:
+    codes, (_, run_starts, run_sizes) = _unpacked(vectors["codes"], np.dtype(np.uint8)), _runs(bits)
+    distinct = np.maximum.reduceat(codes, run_starts).astype(np.int64) + 1
+    return _unpacked(vectors["values"], _VALUE).take(np.repeat(distinct.cumsum() - distinct, run_sizes) + codes)
+
+
+def _bits(vectors: pa.Table, width: int) -> np.ndarray:
+    return _unpacked(vectors["positions"], np.dtype(np.uint8)).reshape(len(vectors), -(-width // 8))
+
+
+def _cells(bits: np.ndarray, rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    cells = np.flatnonzero(np.unpackbits(bits, axis=1, count=width).view(bool))
+    cells += np.repeat((rows.to_numpy() - np.arange(len(bits))) * width, _lengths(bits))
     return cells
 
 

@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from paysieve.sources.files import Location
+from paysieve.sources.files import COMPACT_CODEC, Location
 
 # Without dictionaries a table is quicker to write, and its file size says more about its size in memory.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -43,22 +43,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_open_workspace.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and return them as a scan of a scratch table, by default in their own session."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+def materialize(rows: DataFrame, reader: SparkSession | None = None, compact: bool = False) -> DataFrame:
+    """Compute `rows` once and return them as a scan of a scratch table, by default in their own session.
+
+    A `compact` table takes less disk, but its file size says too little about its size in memory to be trusted.
+    """
+    path = scratch_path(rows.sparkSession, "compact" if compact else "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, compression=COMPACT_CODEC if compact else None)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, compact: bool = False, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """As `materialize`, with aggregates over the rows that are taken while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    return materialize(observed, compact=compact), observation.get
 
 
 def reads_only_scratch(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` were written by `materialize`, so that their size can be trusted."""
+    """Whether all files behind `rows` are plain tables of `materialize`, so that their size can be trusted."""
     return all(_PROCESS_FOLDER in name and "/table-" in name for name in rows.inputFiles())
 
 

@@ -6,6 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# For large Parquet tables. Unlike Spark's default it also shrinks text without repeats, such as ids.
+COMPACT_CODEC = "zstd"
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store. Meant for listings and small marker files."""

@@ -92,6 +92,18 @@ def test_a_long_side_chain_adds_no_steps_to_the_search_of_the_main_component(spa
     assert 0 < step.call_count <= 6
 
 
+def test_the_spokes_of_a_small_hub_share_a_bundle(spark):
+    links = materialize(spark.range(1000).selectExpr("-1 - id DIV 4 AS hub", "id AS spoke", "false AS is_leaf"))
+    graph = BlockGraph(links, link_count=8 * 1024, entrances=[-1, -2, -3], block_links=1024)
+
+    def ports_of_entrances(block, given):
+        entered = block.ids[np.isin(block.ports, given["key"])]
+        ports = block.ports[np.isin(block.ids, entered)]
+        return block.sent("sent", ports, np.ones((len(ports), 1)))
+
+    assert graph.step(graph.enter([-1, -2, -3], "start"), ports_of_entrances).size == 3
+
+
 def test_betweenness_of_a_single_link(spark):
     assert dict(betweenness(stored(spark, [(0, 1, 1)]), [0, 1]).collect()) == {0: 0, 1: 0}
 
@@ -119,6 +131,15 @@ def test_packed_vectors_add_up_like_the_rows_of_their_matrix(matrix):
     assert np.allclose(totals, [matrix[1::2].sum(axis=0), matrix[::2].sum(axis=0), np.zeros(width)])
 
 
+def test_repeated_values_take_about_a_byte_and_distinct_ones_lose_nothing():
+    random, keys = np.random.default_rng(2), np.arange(40)
+    counts = random.integers(1, 6, (40, 500)).astype(float)
+    shares = random.random((40, 700)) * (random.random((40, 700)) < np.linspace(0, 1, 40)[:, None])
+    assert vectors.pack(keys, counts).nbytes < 1.5 * counts.size
+    for matrix in (counts, shares):
+        assert np.array_equal(vectors.sums(vectors.pack(keys, matrix), keys, keys, keys, matrix.shape[1]), matrix)
+
+
 def test_components_from_chunks_that_each_hold_a_few_links(spark, many_tasks):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         labels = connected_components(stored(spark, mixed_graph()), chunk_links=4)
