@@ -36,7 +36,7 @@ def label_edges(totals: DataFrame, flagged: DataFrame) -> DataFrame:
     """Count all payments of a pair as fraud if either party is flagged; cheaper than labelling each payment."""
     flagged = sized(flagged)
     # A join that is not a broadcast also searches the totals for hot keys, so they are then stored first.
-    labelled = with_fraud_label(totals if is_small(flagged) else materialize(totals), flagged)
+    labelled = with_fraud_label(totals if is_small(flagged) else materialize(totals, compact=True), flagged)
     return labelled.withColumn("fraud_count", F.col("tx_count") * F.col("is_fraud")).drop("is_fraud")
 
 

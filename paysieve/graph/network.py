@@ -44,34 +44,28 @@ class PaymentNetwork:
         """Each account's payments received and made, and its exposure to fraud over both roles."""
         return self._accounts.drop("id")
 
-    @cached_property
+    @property
     def pagerank(self) -> DataFrame:
         """PageRank, with each link weighted by its number of payments."""
-        return self._named(pagerank(self._links))
+        return self._named(self._pagerank)
 
-    @cached_property
+    @property
     def betweenness(self) -> DataFrame:
         """Betweenness from a repeatable uniform sample of sources, which `is_source` marks."""
-        drawn = self._accounts.orderBy(uniform_draw("sources", self._seed, "node"), "node").limit(self._source_count)
-        sources = [row.id for row in drawn.select("id").collect()]
-        marks = F.broadcast(drawn.select("id", F.lit(True).alias("is_source")))
-        marked = betweenness(self._links, sources).join(marks, "id", "left").fillna({"is_source": False})
-        return self._named(marked.select("id", "is_source", "betweenness"))
+        return self._named(self._betweenness)
 
-    @cached_property
+    @property
     def components(self) -> DataFrame:
         """Each account's trading cluster, numbered from 0 by descending size, ties by smallest member."""
-        members = materialize(self._named(connected_components(self._links)))
-        sizes = members.groupBy("label").agg(F.count("*").alias("component_size"), F.min("node").alias("first_node"))
-        numbered = with_position(sizes, [F.desc("component_size"), "first_node"], "component_id", start=0)
-        return lookup(members, numbered, ["label"], spread="node").select("node", "component_id", "component_size")
+        return self._members.drop("id")
 
     def accounts_with(self, *measures: str) -> DataFrame:
         """`accounts` with any of 'pagerank', 'betweenness' and 'components', which are computed side by side."""
         # All three start from the numbered links, which must exist before the threads ask for them.
         links = self._links
-        tables = concurrently(links.sparkSession, *[partial(getattr, self, name) for name in measures])
-        return materialize(reduce(lambda left, right: left.join(right, "node"), tables, self.accounts))
+        sources = {"pagerank": "_pagerank", "betweenness": "_betweenness", "components": "_components"}
+        tables = concurrently(links.sparkSession, *[partial(getattr, self, sources[name]) for name in measures])
+        return materialize(reduce(lambda left, right: left.join(right, "id"), tables, self._accounts).drop("id"))
 
     def degrees(self, hub_quantile: float = HUB_QUANTILE) -> DataFrame:
         """Payments received, made and in total, and whether the account is a hub."""
@@ -143,6 +137,29 @@ class PaymentNetwork:
             links = lookup(links, ends, [f"{role}_id"], spread=f"{other_role}_id", how="inner")
         return links.select(*PAIR, "tx_count", *[f"{role}_{name}" for name in details for role in ROLES])
 
+    @cached_property
+    def _pagerank(self) -> DataFrame:
+        return pagerank(self._links)
+
+    @cached_property
+    def _betweenness(self) -> DataFrame:
+        drawn = self._accounts.orderBy(uniform_draw("sources", self._seed, "node"), "node").limit(self._source_count)
+        sources = [row.id for row in drawn.select("id").collect()]
+        marks = F.broadcast(drawn.select("id", F.lit(True).alias("is_source")))
+        marked = betweenness(self._links, sources).join(marks, "id", "left").fillna({"is_source": False})
+        return marked.select("id", "is_source", "betweenness")
+
+    @property
+    def _components(self) -> DataFrame:
+        return self._members.drop("node")
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        members = materialize(self._accounts.select("id", "node").join(connected_components(self._links), "id"))
+        sizes = members.groupBy("label").agg(F.count("*").alias("component_size"), F.min("node").alias("first_node"))
+        numbered = with_position(sizes, [F.desc("component_size"), "first_node"], "component_id", start=0)
+        return lookup(members, numbered, ["label"], spread="id").select("id", "node", "component_id", "component_size")
+
     @cached_property
     def _links(self) -> DataFrame:
         """The edges between account numbers, which are a fraction of the size of account ids."""

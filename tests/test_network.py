@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -132,3 +133,10 @@ def test_ties_at_the_cuts_of_the_node_and_edge_exports_go_to_the_lower_ids(spark
     others = [f"0 AS {column}" for column in NETWORK_NODES if column not in ("node", "pagerank")]
     nodes = spark.range(600).selectExpr(f"{name} AS node", "if(id < 590, 0.1, 0.2) AS pagerank", *others)
     assert [int(row.node) for row in network_top(nodes).collect()] == [*range(590, 600), *range(490)]
+
+
+def test_measures_are_joined_by_account_number_and_named_once(spark, odd_dir):
+    graph = Inputs(spark, odd_dir).network()
+    with patch.object(type(graph), "_named", side_effect=AssertionError("shuffles the account ids for one measure")):
+        accounts = graph.accounts_with("pagerank", "components")
+    assert_same_table(accounts, graph.accounts.join(graph.pagerank, "node").join(graph.components, "node"))
