@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.calendar import MICROS_PER_MINUTE, elapsed_micros
 from paysieve.functions.numbers import UNUSUAL_SIGMAS, fraction, indicator
 from paysieve.operators.cleaning import NO_PROMOTION, exclude_self_payments
-from paysieve.operators.joins import Lookup, lookup, lookup_all
+from paysieve.operators.joins import lookup, with_group_totals
 from paysieve.operators.labels import attribute_lookups, with_label_from_parties
 from paysieve.operators.moments import Moments, integer_moments
 from paysieve.operators.ordering import top, with_previous_time
@@ -67,7 +67,7 @@ def build_features(payments: DataFrame, companies: DataFrame | None = None) -> D
 
 def store_timeline(payments: DataFrame) -> DataFrame:
     """The payments with the time of their buyer's previous one, stored for the passes that follow."""
-    return materialize(_with_previous(payments))
+    return materialize(_with_previous(payments), compact=True)
 
 
 def learn_features(
@@ -183,23 +183,24 @@ def _count_table(
 ) -> DataFrame:
     """The named counts for each combination of all their keys, and its number of `payments`.
 
-    Coarser counts and any company attributes are joined on this smaller table, so payments are
-    aggregated once and joined once however much they get.
+    Coarser counts and any company attributes are added to this smaller table, in one shuffle for each party,
+    so payments are aggregated once and joined once however much they get.
     """
     keys = [key for key in GROUP_KEYS if any(key in COUNT_KEYS[name] for name in names)]
-    finest, parties = concurrently(
+    table, parties = concurrently(
         payments.sparkSession,
-        lambda: materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments"))),
-        lambda: [] if companies is None else attribute_lookups(companies, "_combination", carried),
+        lambda: materialize(payments.groupBy(*keys).agg(F.count("*").alias("payments")), compact=True),
+        lambda: [] if companies is None else attribute_lookups(companies, carried),
     )
     if len(names) == 1 and not parties:
-        return finest.withColumn(names[0], F.col("payments"))
-    counts = [
-        Lookup(finest.groupBy(*COUNT_KEYS[name]).agg(F.sum("payments").alias(name)), COUNT_KEYS[name], "_combination")
-        for name in names
-    ]
-    table = lookup_all(finest.withColumn("_combination", F.xxhash64(*keys)), [*counts, *parties]).drop("_combination")
-    return materialize(with_label_from_parties(table) if parties else table)
+        return table.withColumn(names[0], F.col("payments"))
+    for party in PAIR:
+        groups = {name: COUNT_KEYS[name] for name in names if COUNT_KEYS[name][0] == party}
+        attributes = [each.table for each in parties if each.keys == [party]]
+        if groups or attributes:
+            table = materialize(with_group_totals(table, party, "payments", groups, attributes), compact=True)
+    table = table.select(*keys, "payments", *names, *[name for each in parties for name in each.table.columns[1:]])
+    return with_label_from_parties(table) if parties else table
 
 
 def _counts_with_moments(

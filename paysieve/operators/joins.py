@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from paysieve.functions.numbers import DEFAULT_SEED, uniform_draw
 from paysieve.scratch import materialize, reads_only_scratch
-from paysieve.session import shuffle_width, small_frame
+from paysieve.session import concurrently, shuffle_width, small_frame
 
 # A hot group is cut into pieces of about a quarter of an average task, but not into tiny ones.
 PIECES_PER_TASK = 4
@@ -100,6 +101,34 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return joined
 
 
+def with_group_totals(
+    rows: DataFrame, key: str, value: str, groups: Mapping[str, list[str]], tables: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Add to distinct, stored rows the sum of `value` over each of the named `groups`, and look `key` up in `tables`.
+
+    All groups include `key`, so one shuffle by it serves them all. Only the rows of hot keys, which would swamp
+    a window, take a salted join for each. A group with a null in its columns has no total.
+    """
+    spread_out = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    [hot_keys] = find_hot_keys(spread_out, [([key], "_spread")])
+    is_hot = hot_keys.key_hash.isin(list(hot_keys.shards))
+    totals = {
+        name: F.when(reduce(and_, map(F.isnotnull, keys)), F.sum(value).over(Window.partitionBy(*keys)))
+        for name, keys in groups.items()
+    }
+    usual = rows.where(~is_hot).repartition(key).withColumns(totals)
+    for table in tables:
+        usual = usual.join(F.broadcast(table) if can_broadcast(table) else table.hint("merge"), key, "left")
+    if not hot_keys.shards:
+        return usual
+    hot = spread_out.where(is_hot)
+    lookups = [Lookup(hot.groupBy(keys).agg(F.sum(value).alias(name)), keys) for name, keys in groups.items()]
+    lookups += [Lookup(table.where(is_hot), [key]) for table in tables]
+    stored = concurrently(rows.sparkSession, *[partial(materialize, each.table) for each in lookups])
+    salted = [Lookup(table, each.keys, "_spread") for table, each in zip(stored, lookups)]
+    return usual.unionByName(lookup_all(hot, salted).drop("_spread"))
+
+
 def repeated_join(rows: DataFrame, keys: list[str], spread: str) -> Callable[[DataFrame], DataFrame]:
     """Prepare stored `rows` for an inner `lookup` in a different table at each step of an iteration."""
     if can_broadcast(rows):

@@ -67,11 +67,11 @@ def label_payments(payments: DataFrame, companies: DataFrame) -> DataFrame:
     return with_label_from_parties(join_parties(payments, companies, _UNRENAMED_ATTRIBUTES, _UNRENAMED_ATTRIBUTES))
 
 
-def attribute_lookups(companies: DataFrame, spread: str, carried: Sequence[str] = ()) -> list[Lookup]:
+def attribute_lookups(companies: DataFrame, carried: Sequence[str] = ()) -> list[Lookup]:
     """The joins of `label_payments` and of any further `carried` columns, for a caller that runs them with others."""
     columns = {name: name for name in (*PARTY_ATTRIBUTES, *carried)}
     attributes = sized(companies.select("company_id", *columns))
-    return [_party_lookup(attributes, role, columns, spread) for role in ROLES]
+    return [_party_lookup(attributes, role, columns, spread=None) for role in ROLES]
 
 
 def with_label_from_parties(rows: DataFrame) -> DataFrame:

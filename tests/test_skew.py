@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paysieve.operators import ordering
+from paysieve.operators import joins, ordering
 from paysieve.operators.joins import Lookup, can_broadcast, find_hot_keys, is_small, lookup, lookup_all
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.operators.sampling import lowest_draws
@@ -73,6 +73,23 @@ def test_a_small_file_of_long_repeated_text_is_not_broadcast(spark, skewed, stor
         assert joined.agg(F.count("note")).first()[0] == 2999
 
 
+def test_group_totals_equal_plain_joins_and_spread_the_hot_key(spark, skewed, many_tasks):
+    table, groups = spark.range(0, 5000, 2).selectExpr("id AS key", "-id AS value"), {"total": ["key", "time"]}
+    totals = materialize(skewed.groupBy("key", "time").agg(F.sum("id").alias("total")))
+    expected = skewed.join(totals, ["key", "time"], "left").join(table, "key", "left")
+    found = joins.with_group_totals(skewed, "key", "id", groups, [table])
+    found = materialize(found.select(*expected.columns, F.spark_partition_id().alias("task")))
+    assert_same_rows(found.drop("task"), expected)
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < ROWS / 4
+
+
+def test_group_totals_and_attributes_share_one_shuffle_of_the_rows(spark, as_if_large, plan_of):
+    rows = materialize(spark.range(100).selectExpr("id", "id % 10 AS key", "id % 3 AS a", "id % 7 AS b"))
+    table = materialize(spark.range(10).selectExpr("id AS key", "-id AS value"))
+    found = joins.with_group_totals(rows, "key", "id", {"by_a": ["key", "a"], "by_b": ["key", "b"]}, [table])
+    assert plan_of(found).count("Arguments: hashpartitioning") == 2
+
+
 def test_previous_time_equals_a_plain_window(skewed, many_tasks):
     previous = F.lag("time").over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time"), "id"))
     expected = skewed.withColumn("previous", F.when(F.col("time").isNotNull(), previous))
