@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import joins, ordering
 from paysieve.operators.joins import Lookup, can_broadcast, find_hot_keys, is_small, lookup, lookup_all
+from paysieve.operators.keys import without_repeats
 from paysieve.operators.quantiles import exact_quantiles
 from paysieve.operators.sampling import lowest_draws
 from paysieve.scratch import materialize
@@ -90,6 +91,17 @@ def test_group_totals_and_attributes_share_one_shuffle_of_the_rows(spark, as_if_
     assert plan_of(found).count("Arguments: hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 2**19])
+def test_repeats_go_and_other_rows_stay_in_their_task(spark, as_if_large, monkeypatch, bitmap_words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    key = "string(CASE WHEN id < 1000 THEN 0 WHEN id < 1005 THEN NULL WHEN id < 1100 THEN id DIV 2 ELSE id END) AS key"
+    rows = spark.range(3000, numPartitions=3).selectExpr("id", key)
+    found = without_repeats(rows, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.key for row in found), key=str) == sorted({row.key for row in rows.collect()}, key=str)
+    if bitmap_words > 1:
+        assert {row.task - row.id // 1000 for row in found if row.id >= 1100} == {0}
+
+
 def test_previous_time_equals_a_plain_window(skewed, many_tasks):
     previous = F.lag("time").over(Window.partitionBy("key").orderBy(F.asc_nulls_last("time"), "id"))
     expected = skewed.withColumn("previous", F.when(F.col("time").isNotNull(), previous))
