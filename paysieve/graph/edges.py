@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import measures
 from paysieve.functions.numbers import fraction, indicator
-from paysieve.operators.joins import is_small, sized
+from paysieve.operators.joins import is_small, sized, split_by_keys, union_all
 from paysieve.operators.labels import with_fraud_label
 from paysieve.schemas import PAIR
 from paysieve.scratch import materialize
@@ -35,8 +35,16 @@ def unlabelled_edge_totals(scored: DataFrame) -> DataFrame:
 def label_edges(totals: DataFrame, flagged: DataFrame) -> DataFrame:
     """Count all payments of a pair as fraud if either party is flagged; cheaper than labelling each payment."""
     flagged = sized(flagged)
-    # A join that is not a broadcast also searches the totals for hot keys, so they are then stored first.
-    labelled = with_fraud_label(totals if is_small(flagged) else materialize(totals, compact=True), flagged)
+    if is_small(flagged):
+        labelled = with_fraud_label(totals, flagged)
+    else:
+        # The joins are shuffles here, so they get only the pairs that may have a flagged party.
+        clear, suspects = materialize(totals, compact=True), []
+        for party in PAIR:
+            listed = flagged.select(F.xxhash64(F.col("company_id").try_cast(totals.schema[party].dataType)).alias("id"))
+            found, clear = split_by_keys(clear, F.xxhash64(party), listed)
+            suspects.append(found)
+        labelled = with_fraud_label(union_all(suspects), flagged).unionByName(clear.withColumn("is_fraud", F.lit(0)))
     return labelled.withColumn("fraud_count", F.col("tx_count") * F.col("is_fraud")).drop("is_fraud")
 
 

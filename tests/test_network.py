@@ -7,8 +7,9 @@ from unittest.mock import patch
 
 import pytest
 
-from paysieve.graph.edges import busiest_edges, edge_totals, present_edges
+from paysieve.graph.edges import busiest_edges, edge_totals, label_edges, present_edges
 from paysieve.graph.network import PaymentNetwork
+from paysieve.operators.labels import with_fraud_label
 from paysieve.operators.marts import network_top
 from paysieve.plans import dashboard, network, network_sql, warehouse
 from paysieve.plans.inputs import Inputs
@@ -140,3 +141,11 @@ def test_measures_are_joined_by_account_number_and_named_once(spark, odd_dir):
     with patch.object(type(graph), "_named", side_effect=AssertionError("shuffles the account ids for one measure")):
         accounts = graph.accounts_with("pagerank", "components")
     assert_same_table(accounts, graph.accounts.join(graph.pagerank, "node").join(graph.components, "node"))
+
+
+def test_only_pairs_with_a_flagged_party_are_shuffled_for_their_label(spark, as_if_large):
+    totals = spark.range(100).selectExpr("string(id) AS buyer_id", "string(id + 1) AS seller_id", "2 AS tx_count")
+    with patch("paysieve.graph.edges.with_fraud_label", side_effect=with_fraud_label) as joined:
+        labelled = label_edges(totals, spark.range(7, 9).selectExpr("string(id) AS company_id"))
+    assert rows_of(labelled, "buyer_id", "fraud_count") == sorted((str(n), 2 * (6 <= n <= 8)) for n in range(100))
+    assert joined.call_args.args[0].count() == 3
