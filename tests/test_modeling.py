@@ -93,6 +93,12 @@ def test_oversampling_fills_up_the_smaller_class(spark, normal, fraud, synthetic
     assert balanced.where("NOT is_synthetic").count() == normal + fraud
 
 
+def test_synthetic_rows_are_made_from_their_parents_without_a_stored_copy(spark, as_if_large):
+    balanced = smote(labelled_rows(spark, 500, 10), ["transaction_amount"])
+    assert balanced.where("is_synthetic").count() == 490
+    assert spark.read.parquet(*balanced.inputFiles()).count() == 10
+
+
 def test_synthetic_rows_lie_between_near_training_neighbours(spark, odd_dir, as_if_large):
     rows = modeling.smote_oversampling(spark, odd_dir).toPandas()
     train = modeling.stratified_split(spark, odd_dir).where("split = 'train'").toPandas()
