@@ -25,7 +25,7 @@ from paysieve.modeling.matrix import feature_matrix
 from paysieve.operators.cleaning import PAYMENT_DEFAULTS, AmountRules, Fences, fill_defaults
 from paysieve.operators.feature_set import FeatureSet
 from paysieve.operators.features import COUNT_KEYS, GROUP_KEYS, PREVIOUS_CREATED, FeatureStatistics
-from paysieve.operators.joins import Lookup, lookup, lookup_all
+from paysieve.operators.joins import Lookup, is_small, lookup, lookup_all, split_by_keys
 from paysieve.operators.labels import PARTY_ATTRIBUTES, label_payments
 from paysieve.operators.moments import Moments
 from paysieve.operators.ordering import with_preceding_max
@@ -77,7 +77,11 @@ class PaymentHistory:
         return feature_matrix(label_payments(featured, self.table("companies", parties)), key)
 
     def _with_counts(self, payments: DataFrame, key: str) -> DataFrame:
-        rows = materialize(lookup(payments, self.table("versions", payments), ["dpt_id"], spread=key))
+        versions = self.table("versions", payments)
+        if not is_small(versions):
+            key_hash = F.xxhash64(F.col("dpt_id").try_cast(versions.schema["dpt_id"].dataType))
+            versions, _ = split_by_keys(versions, key_hash, payments.select(key_hash.alias("key_hash")))
+        rows = materialize(lookup(payments, versions, ["dpt_id"], spread=key))
         counted = lookup_all(rows, [Lookup(self.table(name, rows), keys, key) for name, keys in COUNT_KEYS.items()])
         for name, keys in COUNT_KEYS.items():
             already_counted = reduce(and_, [F.col("earlier")[column] == F.col(column) for column in keys])
@@ -89,14 +93,13 @@ class PaymentHistory:
         timed = payments.where(F.col(CREATED).isNotNull()).select(key, "buyer_id", CREATED, "dpt_id")
         buyers = timed.select("buyer_id").distinct()
         history = self.table("timeline", timed)
-        entries = lookup(history, buyers, ["buyer_id"], spread="dpt_id", how="left_semi").select(
-            "buyer_id", CREATED, "dpt_id", F.struct(CREATED, "dpt_id", PREVIOUS_CREATED).alias("entry")
-        )
-        merged = timed.unionByName(entries, allowMissingColumns=True)
-        placed = with_preceding_max(merged, ["buyer_id"], [CREATED, "dpt_id", key], {"latest": F.col("entry")})
+        entries = lookup(history, buyers, ["buyer_id"], spread="dpt_id", how="left_semi")
+        merged = timed.unionByName(entries.withColumn("is_entry", F.lit(True)), allowMissingColumns=True)
+        entry = F.when(F.col("is_entry"), F.struct(CREATED, "dpt_id", PREVIOUS_CREATED))
+        placed = with_preceding_max(merged, ["buyer_id"], [CREATED, "dpt_id", key], {"latest": entry})
         latest = F.col("latest")
         previous = F.when(latest["dpt_id"] == F.col("dpt_id"), latest[PREVIOUS_CREATED]).otherwise(latest[CREATED])
-        return placed.where(F.col("entry").isNull()).select(key, previous.alias(PREVIOUS_CREATED))
+        return placed.where(F.col("is_entry").isNull()).select(key, previous.alias(PREVIOUS_CREATED))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from paysieve.jobs.training import train_scorer
-from paysieve.modeling import metrics, neighbours
+from paysieve.modeling import metrics, neighbours, scorer
 from paysieve.modeling.classifiers import DEFAULT_TRAINING, TRAINERS
 from paysieve.modeling.experiment import Experiment
 from paysieve.modeling.matrix import class_weights
@@ -283,3 +283,12 @@ def test_updates_get_the_counts_and_gap_of_a_history_that_only_they_have_changed
     expected = run_duckdb(modeling_sql.UPDATE_COUNTS_AND_GAPS, odd_dir)
     assert len(expected) > 50
     assert_same_table(found.select(*expected.column_names), expected)
+
+
+def test_only_the_corrected_payments_of_the_history_go_into_the_join_with_updates(spark, tmp_path, as_if_large):
+    updates = [{**payment(7, minute=500), "update_id": 1}]
+    folder = write_tables(tmp_path, payments=[payment(n, minute=n) for n in range(100)], payment_updates=updates)
+    with patch.object(scorer, "lookup", side_effect=scorer.lookup) as lookup:
+        features = modeling.update_feature_matrix(spark, folder)
+    assert rows_of(lookup.call_args_list[0].args[1], "dpt_id") == [("7",)]
+    assert rows_of(features, "transaction_count", "time_diff_minutes") == [(100, 401)]
