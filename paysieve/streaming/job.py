@@ -67,6 +67,6 @@ class StreamJob(ABC):
         spark = self.table.store.spark
         with Workspace(spark):
             # Even a batch to skip is evaluated, because that is what commits the stream's state.
-            rows = materialize(batch, reader=spark)
+            rows = materialize(batch, reader=spark, compact=True)
             if not self.is_applied(batch_id):
                 self.apply(rows, batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions import measures
 from paysieve.graph.edges import label_edges, present_edges, unlabelled_edge_totals
 from paysieve.operators.cleaning import exclude_self_payments
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import is_small, lookup, split_by_keys
 from paysieve.operators.labels import with_fraud_label, with_screening_verdict
 from paysieve.operators.profiling import mark_spikes
 from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR
@@ -66,7 +66,7 @@ class NetworkEdges(StreamJob):
         return self.waiting.has_batch(batch_id)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        paired = materialize(self._paired(rows))
+        paired = materialize(self._paired(rows), compact=True)
         is_matched = F.col("buyer_id").isNotNull() & F.col(LIVE_SCORE).isNotNull()
         # Edges go first. After a stop between the two tables, the same partners are still waiting.
         if not self.table.has_batch(batch_id):
@@ -81,8 +81,11 @@ class NetworkEdges(StreamJob):
         """One row per id of the batch, with as much of its payment and its score as has arrived so far."""
         known = rows.withColumn("has_waited", F.lit(False))
         if self.waiting.exists():
-            partners = lookup(self.waiting.read(near=rows), rows.select("dpt_id"), ["dpt_id"], how="left_semi")
-            known = known.unionByName(materialize(partners).withColumn("has_waited", F.lit(True)))
+            waiting, key_hash = self.waiting.read(near=rows), F.xxhash64("dpt_id")
+            if not is_small(waiting):
+                waiting, _ = split_by_keys(waiting, key_hash, rows.select(key_hash.alias("key_hash")))
+            partners = lookup(waiting, rows.select("dpt_id"), ["dpt_id"], how="left_semi")
+            known = known.unionByName(materialize(partners, compact=True).withColumn("has_waited", F.lit(True)))
         is_score = F.col(LIVE_SCORE).isNotNull()
         by_payment = known.where(is_score).groupBy("dpt_id")
         scores = by_payment.agg(F.max(LIVE_SCORE).alias(LIVE_SCORE), F.bool_or("has_waited").alias("score_has_waited"))
@@ -93,8 +96,12 @@ class NetworkEdges(StreamJob):
         added = label_edges(unlabelled_edge_totals(with_screening_verdict(matched)), self._flagged)
         if not self.table.exists():
             return added
-        added = materialize(added)
-        return _add_up(lookup(self.table.read(near=added), added.select(*PAIR), PAIR, how="left_semi"), added, PAIR)
+        added = materialize(added, compact=True)
+        stored, key_hash = self.table.read(near=added), F.xxhash64(*PAIR)
+        if not is_small(stored):
+            stored, _ = split_by_keys(stored, key_hash, added.select(key_hash.alias("key_hash")))
+        totals = _add_up(stored.withColumn("changes", F.lit(0)), added.withColumn("changes", F.lit(1)), PAIR)
+        return totals.where("changes > 0").drop("changes")
 
 
 def _add_up(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
