@@ -39,7 +39,7 @@ def feature_build_job(
 
 def feature_review_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables behind all feature charts from one feature build, and return the label breakdown."""
-    labelled = materialize(Inputs(spark, data_dir).labelled_features())
+    labelled = materialize(Inputs(spark, data_dir).labelled_features(), compact=True)
     return preparation.review_features(labelled, output_store(spark, output_dir))
 
 
