@@ -91,9 +91,9 @@ class AmountRules(NamedTuple):
     anomalous_ranges: list[Range]
 
     @classmethod
-    def learn(cls, payments: DataFrame, seed: int = DEFAULT_SEED) -> AmountRules:
-        """Find the quartile fences and fit the isolation forest."""
-        with _amounts(payments) as amounts:
+    def learn(cls, payments: DataFrame, seed: int = DEFAULT_SEED, is_stored: bool = False) -> AmountRules:
+        """Find the quartile fences and fit the isolation forest. Stored payments are read in place."""
+        with _amounts(payments, is_stored) as amounts:
             fences, ranges = concurrently(
                 payments.sparkSession,
                 lambda: _fences(amounts, FENCE_WIDTH),
@@ -154,10 +154,11 @@ def clean_promotions(promotions: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _amounts(payments: DataFrame) -> Iterator[DataFrame]:
+def _amounts(payments: DataFrame, is_stored: bool = False) -> Iterator[DataFrame]:
     """Sixteen stored bytes per payment: all that the repeated passes over the amounts need."""
+    amounts = payments.select(F.xxhash64("dpt_id").alias("key"), F.col(AMOUNT).cast("double"))
     with Workspace(payments.sparkSession):
-        yield materialize(payments.select(F.xxhash64("dpt_id").alias("key"), F.col(AMOUNT).cast("double")))
+        yield amounts if is_stored else materialize(amounts)
 
 
 def _fences(amounts: DataFrame, width: float) -> Fences:

@@ -37,7 +37,7 @@ class FeatureSet(NamedTuple):
         timeline = store_timeline(prepared)
         amount_rules, (featured, statistics) = concurrently(
             prepared.sparkSession,
-            lambda: AmountRules.learn(timeline, seed),
+            lambda: AmountRules.learn(timeline, seed, is_stored=True),
             lambda: learn_features(timeline, companies, carried),
         )
         return cls(amount_rules.apply(featured), timeline, amount_rules, statistics)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -133,3 +134,10 @@ def test_feature_job_replaces_its_exports(spark, odd_dir, small_dir, store):
     assert_matches_sql(store.read("buyer_seller_network"), features_sql.BUYER_SELLER_SUMMARY, odd_dir)
     for feature, *figures in store.read("relationship_statistics").drop("skewness", "kurtosis").collect():
         assert figures == pytest.approx(everything.select(feature).toPandas()[feature].describe().tolist())
+
+
+def test_amount_rules_are_learned_from_the_stored_payments_without_a_copy(spark, odd_dir):
+    prepared = cleaning.prepare_payments(Inputs(spark, odd_dir).payments)
+    with patch.object(cleaning, "materialize", side_effect=AssertionError("copies the amounts")):
+        rules = FeatureSet.learn(prepared).amount_rules
+    assert rules == cleaning.AmountRules.learn(prepared)
