@@ -20,7 +20,7 @@ from paysieve.operators import briefing, cleaning, reports, views, warehouse
 from paysieve.operators.features import add_counts
 from paysieve.operators.labels import with_live_score
 from paysieve.plans.inputs import AS_OF, Inputs, only_screened, output_store
-from paysieve.schemas import AMOUNT, CREATED, LIVE_SCORE, PAIR, ROLES
+from paysieve.schemas import AMOUNT, CREATED, FRAUD_PREDICTIONS, LIVE_SCORE, PAIR, ROLES
 from paysieve.scratch import materialize
 from paysieve.session import concurrently
 from paysieve.sources.tables import read_datasets
@@ -34,13 +34,8 @@ def warehouse_load_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Recreate and fill the six typed tables with their keys enforced, and return their row counts."""
-    inputs = Inputs(spark, data_dir, as_of)
-    network = inputs.network()
-    predictions, nodes = concurrently(
-        spark,
-        lambda: _screened_features(inputs),
-        lambda: network.accounts_with("pagerank", "betweenness"),
-    )
+    predictions, network = _predictions_and_network(Inputs(spark, data_dir, as_of))
+    nodes = network.accounts_with("pagerank", "betweenness")
     raw, store = read_datasets(spark, data_dir), output_store(spark, output_dir)
     return load_warehouse(raw, predictions, nodes, present_edges(network.edges), store, as_of)
 
@@ -192,5 +187,11 @@ def _featured_predictions(inputs: Inputs) -> DataFrame:
     return warehouse.prediction_table(_screened_features(inputs))
 
 
+def _predictions_and_network(inputs: Inputs) -> tuple[DataFrame, PaymentNetwork]:
+    """The warehouse's columns of the screened payments, stored before any rounding, and the network that they form."""
+    predictions = materialize(_screened_features(inputs).select(*FRAUD_PREDICTIONS), compact=True)
+    return predictions, PaymentNetwork(edge_totals(predictions))
+
+
 def _edges(inputs: Inputs) -> DataFrame:
     return warehouse.edge_table(present_edges(inputs.edges()))
