@@ -52,9 +52,9 @@ def report_catalog_job(
 ) -> DataFrame:
     """Publish five views and three reports in SQL, answer the standard questions, and list what was published."""
     inputs = Inputs(spark, data_dir, as_of)
-    network = inputs.network()
+    predictions, network = _predictions_and_network(inputs)
     sources = {
-        "fraud_predictions": lambda: materialize(_featured_predictions(inputs)),
+        "fraud_predictions": lambda: warehouse.prediction_table(predictions),
         "dim_company": lambda: materialize(inputs.dim_company()),
         "network_nodes": lambda: warehouse.node_table(network.accounts_with("pagerank")),
         "network_edges": lambda: warehouse.edge_table(present_edges(network.edges)),
@@ -183,10 +183,6 @@ def _screened_features(inputs: Inputs) -> DataFrame:
     return only_screened(inputs.labelled_features(LIVE_SCORE))
 
 
-def _featured_predictions(inputs: Inputs) -> DataFrame:
-    return warehouse.prediction_table(_screened_features(inputs))
-
-
 def _predictions_and_network(inputs: Inputs) -> tuple[DataFrame, PaymentNetwork]:
     """The warehouse's columns of the screened payments, stored before any rounding, and the network that they form."""
     predictions = materialize(_screened_features(inputs).select(*FRAUD_PREDICTIONS), compact=True)
