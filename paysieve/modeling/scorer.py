@@ -111,16 +111,18 @@ class PaymentScorer:
 
     def save(self, store: TableStore) -> None:
         """Publish the model, tables and statistics together, so that they can never be mixed with another's."""
+        self.fit_and_save(lambda: self.classifier, self.history, store)
+
+    @staticmethod
+    def fit_and_save(fit: Callable[[], FraudClassifier], history: PaymentHistory, store: TableStore) -> None:
+        """As `save`, writing the tables during the `fit`, which leaves cores idle between its many short jobs."""
+        figures = {"amount_rules": history.amount_rules, "statistics": history.statistics}
 
         def write(path: str) -> None:
-            self.classifier.model.save(f"{path}/model")
-            self.history.save_tables(TableStore(store.spark, path))
+            classifier, _ = concurrently(store.spark, fit, partial(history.save_tables, TableStore(store.spark, path)))
+            classifier.model.save(f"{path}/model")
+            figures["class_rows"] = list(classifier.class_rows.items())
 
-        figures = {
-            "class_rows": list(self.classifier.class_rows.items()),
-            "amount_rules": self.history.amount_rules,
-            "statistics": self.history.statistics,
-        }
         store.publish(_SAVED_AS, write, figures)
 
     @staticmethod
