@@ -148,7 +148,7 @@ def _of_kind(vectors: pa.Table, kind: str) -> pa.Table:
 
 def _vectors(step: Step, kind: str, with_values: bool = True) -> Step:
     values = [name if with_values else f"binary(NULL) AS {name}" for name in ("codes", "values")]
-    chosen = step.vectors.where(f"kind = '{kind}'").selectExpr("block", "kind", "key", "positions", *values)
+    chosen = step.vectors.where(f"kind = '{kind}'").selectExpr("block", "kind", "keys", "positions", *values)
     return Step(chosen, step.size)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paysieve.graph.links import with_end_values
-from paysieve.graph.vectors import VECTOR_SCHEMA, pack
+from paysieve.graph.vectors import PARCEL_SCHEMA, from_parcels, pack, to_parcels
 from paysieve.operators.joins import is_small, lookup
 from paysieve.scratch import materialize, materialize_measured
 from paysieve.session import shuffle_width, small_frame
@@ -58,7 +58,7 @@ class Block(NamedTuple):
 
 
 class Step(NamedTuple):
-    """At most `size` stored vectors that came out of a step, each with its `block` and `kind`."""
+    """At most `size` vectors that came out of a step, stored in parcels that each have a `block` and `kind`."""
 
     vectors: DataFrame
     size: int
@@ -90,22 +90,29 @@ class BlockGraph:
         doors = self._doors.toArrow()
         doors = doors.take(pc.index_in(pa.array(entrances), doors["id"]))
         vectors = _placed(pack(doors["port"].to_numpy(), np.eye(len(doors))), kind, doors["block"].to_numpy())
-        return Step(self.spark.createDataFrame(vectors), len(vectors))
+        return Step(self.spark.createDataFrame(_parcelled(vectors)), len(vectors))
 
     def step(self, given: Step, work: Callable[[Block, pa.Table], pa.Table], *added_columns: str) -> Step:
-        """Bring the given vectors to their blocks, and store what `work` makes of them there."""
+        """Bring the given vectors to their blocks, and store what `work` makes of them there.
 
-        def work_on_block(vectors: pa.Table, wiring: pa.Table) -> pa.Table:
+        Rows with a `key` and `added_columns` in place of a vector are stored as they are.
+        """
+
+        def work_on_block(parcels: pa.Table, wiring: pa.Table) -> pa.Table:
             wires, leaves = (pa.ipc.open_stream(wiring[name][0].as_py()).read_all() for name in ("wires", "leaves"))
             columns = [wires[name].to_numpy() for name in ("id", "port", "peer")]
-            return work(Block(wiring["block"][0].as_py(), *columns, leaves), vectors)
+            made = work(Block(wiring["block"][0].as_py(), *columns, leaves), _opened(parcels))
+            is_vector = made["positions"].is_valid()
+            stored = [_parcelled(made.filter(is_vector)), made.filter(pc.invert(is_vector))]
+            return pa.concat_tables(stored, promote_options="default")
 
         blocks = self._blocks
         if given.size < self._block_count and is_small(given.vectors):
             blocks = blocks.join(F.broadcast(given.vectors.select("block")), "block", "left_semi")
-        schema = ", ".join([VECTOR_SCHEMA, "kind string", "block int", *added_columns])
+        schema = ", ".join([PARCEL_SCHEMA, "kind string", "block int", "key bigint", *added_columns])
         made = self._by_block(given.vectors).cogroup(self._by_block(blocks)).applyInArrow(work_on_block, schema)
-        stored, measured = materialize_measured(made, compact=True, size=F.count("*"))
+        size = F.zeroifnull(F.sum(F.coalesce("size", F.lit(1))))
+        stored, measured = materialize_measured(made, compact=True, size=size)
         return Step(stored, measured["size"])
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
@@ -167,6 +174,23 @@ def _compress_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"block": batch["block"], **lists})
 
 
+def _parcelled(vectors: pa.Table) -> pa.Table:
+    """One parcel for each kind and block."""
+    ordered = vectors.sort_by([(name, "ascending") for name in ("kind", "block", "key")]).combine_chunks()
+    kinds = pc.index_in(ordered["kind"], ordered["kind"].unique()).to_numpy()
+    starts = np.flatnonzero(np.diff(kinds, prepend=-1) | np.diff(ordered["block"].to_numpy(), prepend=-1))
+    parcels, firsts = to_parcels(ordered, np.append(starts, len(ordered))), ordered.take(starts)
+    return parcels.append_column("kind", firsts["kind"]).append_column("block", firsts["block"])
+
+
+def _opened(parcels: pa.Table) -> pa.Table:
+    """The vectors in any number of parcels, each with its `kind`."""
+    kinds = parcels["kind"].unique().to_pylist()
+    found = [(kind, from_parcels(parcels.filter(pc.equal(parcels["kind"], kind)))) for kind in kinds]
+    found = found or [("", pack(np.empty(0, np.int64), np.empty((0, 1))))]
+    return pa.concat_tables(vectors.append_column("kind", pa.repeat(kind, len(vectors))) for kind, vectors in found)
+
+
 def _placed(vectors: pa.Table, kind: str, blocks: np.ndarray) -> pa.Table:
     labelled = vectors.append_column("kind", pa.repeat(kind, len(vectors)))
     return labelled.append_column("block", pa.array(blocks, pa.int32()))

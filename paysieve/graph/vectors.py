@@ -2,19 +2,26 @@
 
 A vector is packed as bytes, which Spark shuffles and stores without visiting each number. Its `positions` take a bit
 each. Path counts and their shares repeat a lot, so it lists its distinct `values`, and has a byte of `codes` per entry.
+Vectors that go to the same place travel as one parcel, in which each of these parts is compressed for all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VECTOR_SCHEMA = "key bigint, positions binary, codes binary, values binary"
+PARCEL_SCHEMA = "keys binary, positions binary, codes binary, values binary, size bigint"
 
 _VALUE = np.dtype("<f8")
 # Each run of so many entries of a vector has its own list of values, so that a byte is always enough for a code.
 _RUN = 256
+# A part of a parcel starts with its length. Short parts gain nothing from compression, and stay as they are.
+_LENGTH_BYTES = 4
+_SHORT_PART = 48
 
 
 def pack(keys: np.ndarray, matrix: np.ndarray) -> pa.Table:
@@ -58,6 +65,53 @@ def occupied(vectors: pa.Table, wanted: np.ndarray, width: int) -> np.ndarray:
     return np.unpackbits(marks, axis=1, count=width).view(bool)
 
 
+def to_parcels(vectors: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """One row for the vectors between each two neighbouring `bounds`, with their number as its `size`."""
+    parts = {"keys": _packed(vectors["key"].to_numpy().astype(np.int64), bounds)}
+    for name in ("positions", "codes", "values"):
+        offsets = np.append(0, pc.binary_length(vectors[name]).to_numpy().cumsum())
+        parts[name] = _packed(_unpacked(vectors[name], np.dtype(np.uint8)), offsets[bounds])
+    return pa.table({name: _compressed(part.to_pylist()) for name, part in parts.items()} | {"size": np.diff(bounds)})
+
+
+def from_parcels(parcels: pa.Table) -> pa.Table:
+    """The vectors in one or more parcels; only their keys and positions if the values were left behind."""
+    keys = _decompressed(parcels["keys"], np.dtype(np.int64))
+    bits = _decompressed(parcels["positions"], np.dtype(np.uint8)).reshape(len(keys), -1)
+    codes = values = pa.nulls(len(keys), pa.binary())
+    if not parcels["values"].null_count:
+        numbers, (offsets, run_starts, _) = _decompressed(parcels["codes"], np.dtype(np.uint8)), _runs(bits)
+        first_values = np.append(0, _distinct(numbers, run_starts).cumsum())[np.searchsorted(run_starts, offsets)]
+        codes, values = _packed(numbers, offsets), _packed(_decompressed(parcels["values"], _VALUE), first_values)
+    positions = _packed(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+    return pa.table({"key": keys, "positions": positions, "codes": codes, "values": values})
+
+
+def _compressed(parts: Iterable[bytes]) -> pa.Array:
+    codec = pa.Codec("zstd")
+
+    def compress(part: bytes) -> bytes:
+        content = codec.compress(part, asbytes=True) if len(part) > _SHORT_PART else part
+        return len(part).to_bytes(_LENGTH_BYTES) + content
+
+    return pa.array(map(compress, parts), pa.binary())
+
+
+def _decompressed(parts: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    codec = pa.Codec("zstd")
+
+    def decompress(part: bytes) -> bytes:
+        size, content = int.from_bytes(part[:_LENGTH_BYTES]), part[_LENGTH_BYTES:]
+        return codec.decompress(content, size, asbytes=True) if size > _SHORT_PART else content
+
+    return np.frombuffer(b"".join(map(decompress, parts.to_pylist())), kind)
+
+
+def _distinct(codes: np.ndarray, run_starts: np.ndarray) -> np.ndarray:
+    """How many values each run lists."""
+    return np.maximum.reduceat(codes, run_starts).astype(np.int64) + 1
+
+
 def _numbered(items: np.ndarray) -> np.ndarray:
     """Number the distinct items from 0, in the order in which they first occur."""
     return pc.dictionary_encode(items).indices.to_numpy()
@@ -77,7 +131,7 @@ def _runs(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _entries(vectors: pa.Table, bits: np.ndarray) -> np.ndarray:
     codes, (_, run_starts, run_sizes) = _unpacked(vectors["codes"], np.dtype(np.uint8)), _runs(bits)
-    distinct = np.maximum.reduceat(codes, run_starts).astype(np.int64) + 1
+    distinct = _distinct(codes, run_starts)
     return _unpacked(vectors["values"], _VALUE).take(np.repeat(distinct.cumsum() - distinct, run_sizes) + codes)
 
 

@@ -151,3 +151,22 @@ def test_components_of_long_chains(spark, chunk_links):
     links = [(n, n + 1, 1) for n in range(20_000) if n != 12_345]
     labels = connected_components(stored(spark, links, files=8), chunk_links)
     assert groups_of(labels) == {frozenset(range(12_346)), frozenset(range(12_346, 20_001))}
+
+
+def test_vectors_travel_in_compressed_parcels_without_loss():
+    random, keys = np.random.default_rng(3), np.arange(-5, 295)
+    matrix = random.integers(1, 4, (300, 600)) / 3 * (random.random((300, 600)) < 0.05)
+    matrix[7] = random.random(600)
+    packed = vectors.pack(keys, matrix)
+    parcels = vectors.to_parcels(packed, np.array([0, 1, 100, 300]))
+    assert parcels["size"].to_pylist() == [1, 99, 200] and parcels.nbytes < 0.6 * packed.nbytes
+    assert vectors.from_parcels(parcels).equals(packed)
+    bare = parcels.select(["keys", "positions"]).append_column("values", pa.nulls(3, pa.binary()))
+    assert np.array_equal(vectors.occupied(vectors.from_parcels(bare), keys, 600), matrix != 0)
+
+
+def test_a_step_stores_one_row_for_all_vectors_that_go_to_a_block(spark):
+    links = materialize(spark.range(100).selectExpr("-1 - id AS hub", "id AS spoke", "false AS is_leaf"))
+    graph = BlockGraph(links, link_count=100, entrances=[-1], block_links=1024)
+    step = graph.step(graph.enter([-1], "start"), lambda block, _: block.sent("sent", block.ports, np.ones((201, 1))))
+    assert (step.size, step.vectors.count()) == (200, 1)
